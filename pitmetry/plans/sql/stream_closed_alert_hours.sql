@@ -1,0 +1,7 @@
+-- Holds as long as no fault comes more than two days behind the newest.
+WITH faults AS (SELECT * FROM sensor_data WHERE alert_label <> 'Normal' AND timestamp IS NOT NULL)
+SELECT date_trunc('hour', timestamp) AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
+    alert_label, count(*) AS alerts
+FROM faults
+GROUP BY window_start, alert_label
+HAVING window_end <= (SELECT max(timestamp) FROM faults) - INTERVAL 48 HOUR

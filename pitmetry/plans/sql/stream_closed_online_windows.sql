@@ -1,0 +1,7 @@
+-- Holds as long as no reading comes more than two days behind the newest.
+WITH placed AS {{placed_readings}}
+SELECT time_bucket(INTERVAL 2 MINUTE, timestamp) AS window_start, window_start + INTERVAL 2 MINUTE AS window_end,
+    count(DISTINCT machine_id) AS online_machines
+FROM placed
+GROUP BY window_start
+HAVING window_end <= (SELECT max(timestamp) FROM placed) - INTERVAL 48 HOUR

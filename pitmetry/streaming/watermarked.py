@@ -1,0 +1,46 @@
+"""Stream operators with bounded state, for dashboards that prefer low cost to counting very late rows.
+
+Each takes a streaming DataFrame of readings and returns one for append mode. A reading that comes more
+than ``delay`` behind the newest is ignored, and a window appears once it can no longer change. Store
+the raw readings before these operators, so that late ones survive.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitmetry.functions.clock import HOUR, ONLINE_GAP, interval, time_window
+from pitmetry.operators.filters import anomalous_readings, placed_readings
+from pitmetry.streaming.aggregates import flatten_window
+
+
+def drop_redeliveries(readings: DataFrame, delay: timedelta) -> DataFrame:
+    """Keep one reading per machine and instant. Readings that lack either drop out."""
+    watched = placed_readings(readings).withWatermark("timestamp", interval(delay))
+    return watched.dropDuplicatesWithinWatermark(["machine_id", "timestamp"])
+
+
+def closed_alert_windows(
+    readings: DataFrame,
+    delay: timedelta,
+    length: timedelta = HOUR,
+    slide: timedelta | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """The number of faults per window and ``keys``. The newest fault moves the watermark."""
+    faults = anomalous_readings(readings).where(F.col("timestamp").isNotNull())
+    windows = faults.withWatermark("timestamp", interval(delay)).groupBy(time_window("timestamp", length, slide), *keys)
+    return flatten_window(windows.agg(F.count("*").alias("alerts")))
+
+
+def closed_online_windows(
+    readings: DataFrame, delay: timedelta, length: timedelta = ONLINE_GAP, slide: timedelta | None = None
+) -> DataFrame:
+    """The exact number of reporting machines per window. Streams have no distinct count, so it takes two steps."""
+    watched = placed_readings(readings).withWatermark("timestamp", interval(delay))
+    sightings = watched.groupBy(time_window("timestamp", length, slide), "machine_id").count()
+    return flatten_window(sightings.groupBy("window").agg(F.count("*").alias("online_machines")))
