@@ -92,7 +92,13 @@ def assign_ids(new_rows: DataFrame, stored: DataFrame, key: str, order: Sequence
     return numbered.withColumn(key, F.col(key) + highest_id(stored, key))
 
 
+def storable(offered: DataFrame, table: Table) -> DataFrame:
+    """The offers that have the table's unique columns and whose values fit it. Empty text does."""
+    misfit = breaks(table, offered.columns, "length") | breaks(table, offered.columns, "allowed")
+    return offered.dropna(subset=list(table.unique)).where(~misfit)
+
+
 def missing_entries(stored: DataFrame, offered: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """The complete rows, with ids, to add so that every valid offer exists. Stored rows never change."""
-    valid = offered.where(~breaks(table, offered.columns))
-    return apply_defaults(assign_ids(unseen(stored, valid, table.unique, order), stored, table.key, order), table)
+    """The complete rows, with ids, to add so that every storable offer exists. Stored rows never change."""
+    new = unseen(stored, storable(offered, table), table.unique, order)
+    return apply_defaults(assign_ids(new, stored, table.key, order), table)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,46 +33,63 @@ _MOMENTS_SCHEMA = (
 )
 
 
-class _Moments:
-    """Sums over the rows of one task and type. Entry (a, b) covers variable a where b is present too."""
-
-    def __init__(self, first_rows: np.ndarray):
-        size = first_rows.shape[1]
-        # Sums of squares lose precision far from the origin, so they are taken around an early mean.
-        self.origin = np.nansum(first_rows, axis=0) / np.maximum((~np.isnan(first_rows)).sum(axis=0), 1)
-        self.count, self.sum, self.square, self.product = np.zeros((4, size, size))
-        self.low, self.high = np.full((2, size, size), np.nan)
-
-    def add(self, rows: np.ndarray) -> None:
-        present = ~np.isnan(rows)
-        weights = present.astype(float)
-        centred = np.where(present, rows - self.origin, 0.0)
-        self.count += weights.T @ weights
-        self.sum += centred.T @ weights
-        self.square += (centred**2).T @ weights
-        self.product += centred.T @ centred
-        complete = present.all(axis=1)
-        for extreme, pick in ((self.low, np.fmin), (self.high, np.fmax)):
-            pick(extreme, pick.reduce(rows[complete], initial=np.nan)[:, None], out=extreme)
-            beside = np.where(present[~complete, None, :], rows[~complete, :, None], np.nan)
-            pick(extreme, pick.reduce(beside, initial=np.nan), out=extreme)
+class _Moments(NamedTuple):
+    """Matrices whose entry (a, b) describes variable a over the rows in which b is present too."""
+
+    pairs: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+    joint_scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of_complete(cls, rows: np.ndarray) -> _Moments:
+        """Rows without a gap, which most are, need only one matrix product."""
+        mean = rows.mean(axis=0)
+        joint = (rows - mean).T @ (rows - mean)
+        own = (np.full(len(mean), len(rows)), mean, joint.diagonal(), rows.min(axis=0), rows.max(axis=0))
+        pairs, mean, scatter, low, high = (np.broadcast_to(values[:, None], joint.shape) for values in own)
+        return cls(pairs, mean, scatter, joint, low, high)
+
+    @classmethod
+    def of_incomplete(cls, rows: np.ndarray) -> _Moments:
+        """Rows with gaps are spread out per pair, so that each pair is centred on its own means."""
+        paired = rows[:, :, None] + 0 * rows[:, None, :]
+        present = ~np.isnan(paired)
+        pairs = present.sum(axis=0)
+        mean = paired.sum(axis=0, where=present) / np.maximum(pairs, 1)
+        centred = np.where(present, paired - mean, 0.0)
+        scatter, joint = np.einsum("nab,nab->ab", centred, centred), np.einsum("nab,nba->ab", centred, centred)
+        return cls(pairs, mean, scatter, joint, np.fmin.reduce(paired), np.fmax.reduce(paired))
+
+    def merged(self, other: _Moments) -> _Moments:
+        """The moments of both sets of rows together, by the pairwise update of Chan, Golub and LeVeque."""
+        pairs = self.pairs + other.pairs
+        drift, share = other.mean - self.mean, other.pairs / np.maximum(pairs, 1)
+        return _Moments(
+            pairs,
+            self.mean + drift * share,
+            self.scatter + other.scatter + drift * drift * self.pairs * share,
+            self.joint_scatter + other.joint_scatter + drift * drift.T * self.pairs * share,
+            np.fmin(self.low, other.low),
+            np.fmax(self.high, other.high),
+        )
 
     def as_batch(self, type_id: int) -> pa.RecordBatch:
         a, b = np.triu_indices(len(VARIABLES), k=1)
         names = np.array(VARIABLES)
-        offset = self.sum / np.maximum(self.count, 1)
-        scatter = self.square - self.sum * offset
         return pa.record_batch(
             {
                 "type_id": np.full(len(a), type_id),
                 "variable_a": names[a],
                 "variable_b": names[b],
-                "pairs": self.count[a, b].astype(np.int64),
-                "mean_a": self.origin[a] + offset[a, b],
-                "mean_b": self.origin[b] + offset[b, a],
-                "scatter_aa": scatter[a, b],
-                "scatter_bb": scatter[b, a],
-                "scatter_ab": self.product[a, b] - self.sum[a, b] * offset[b, a],
+                "pairs": self.pairs[a, b],
+                "mean_a": self.mean[a, b],
+                "mean_b": self.mean[b, a],
+                "scatter_aa": self.scatter[a, b],
+                "scatter_bb": self.scatter[b, a],
+                "scatter_ab": self.joint_scatter[a, b],
                 "low_a": self.low[a, b],
                 "high_a": self.high[a, b],
                 "low_b": self.low[b, a],
@@ -85,11 +103,11 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         types = batch["type_id"].to_numpy()
         values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in VARIABLES])
-        for type_id in np.unique(types):
-            rows = values[types == type_id]
-            if type_id not in moments:
-                moments[type_id] = _Moments(rows)
-            moments[type_id].add(rows)
+        has_gap = np.isnan(values).any(axis=1)
+        for chosen, measure in ((~has_gap, _Moments.of_complete), (has_gap, _Moments.of_incomplete)):
+            for type_id in np.unique(types[chosen]):
+                new = measure(values[chosen & (types == type_id)])
+                moments[type_id] = moments[type_id].merged(new) if type_id in moments else new
     for type_id, of_type in moments.items():
         yield of_type.as_batch(type_id)
 

@@ -98,7 +98,8 @@ def frequent_faults(readings: DataFrame, share: float = 0.002) -> DataFrame:
     partial = pairs.groupBy(F.pmod(F.spark_partition_id(), F.lit(256))).agg(
         F.count("*").alias("faults"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch")
     )
-    whole = partial.agg(
+    # With a grouping key, no faults give no row. Combining no sketches at all would be an error.
+    whole = partial.groupBy(F.lit(True)).agg(
         F.sum("faults").alias("total_faults"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     pair = F.from_json("item", "array<string>")

@@ -8,41 +8,42 @@ from pyspark.sql import functions as F
 from pitmetry.jobs import registration as job
 from pitmetry.jobs.exchange import export_configs
 from pitmetry.operators import catalog, joins, registration
-from pitmetry.operators.constraints import breaks
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.operators.constraints import storable
+from pitmetry.operators.ranking import first_per_key
+from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import BATCHES, BRANDS, CONFIGS, MACHINE_TYPES, MACHINES, MODEL, SITES, Table
 
 
-def fleet_catalog_pages(spark: SparkSession, data_dir: str, per_page: int = 10, page: int | None = None) -> DataFrame:
+def fleet_catalog_pages(spark: SparkSession, data: Tables, per_page: int = 10, page: int | None = None) -> DataFrame:
     """The fleet with type, brand and site names, cut into pages: all of them, or one."""
-    return catalog.fleet_pages(*read(spark, data_dir, MACHINES, MACHINE_TYPES, BRANDS, SITES), per_page, page)
+    return catalog.fleet_pages(*read(spark, data, MACHINES, MACHINE_TYPES, BRANDS, SITES), per_page, page)
 
 
-def machine_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_roster(spark: SparkSession, data: Tables) -> DataFrame:
     """The machines that have a known type, and so can be asked for telemetry, with the name of that type."""
-    return joins.machine_roster(*read(spark, data_dir, MACHINES, MACHINE_TYPES))
+    return joins.machine_roster(*read(spark, data, MACHINES, MACHINE_TYPES))
 
 
-def config_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_catalog(spark: SparkSession, data: Tables) -> DataFrame:
     """Export the limits of every named model as nested JSON, and return the documents flattened."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return catalog.flatten_config_documents(export_configs(store, store).rows)
 
 
-def lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_lists(spark: SparkSession, data: Tables) -> DataFrame:
     """The pick lists of brands, machine types and sites, each sorted by name."""
-    return catalog.lookup_lists(*read(spark, data_dir, BRANDS, MACHINE_TYPES, SITES))
+    return catalog.lookup_lists(*read(spark, data, BRANDS, MACHINE_TYPES, SITES))
 
 
-def unconfigured_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def unconfigured_models(spark: SparkSession, data: Tables) -> DataFrame:
     """The models in use whose machines run without alert limits."""
-    return registration.unconfigured_models(*read(spark, data_dir, MACHINES, CONFIGS))
+    return registration.unconfigured_models(*read(spark, data, MACHINES, CONFIGS))
 
 
-def fleet_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_bootstrap_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Build a whole catalog from the batches and the machine types, and return its machines."""
     store = new_store(spark)
-    job.bootstrap(store, *read(spark, data_dir, BATCHES, MACHINE_TYPES))
+    job.bootstrap(store, *read(spark, data, BATCHES, MACHINE_TYPES))
     machines = joins.configured_machines(store.read(MACHINES), store.read(CONFIGS), "temp_threshold_max")
     lookups = map(store.read, (MACHINE_TYPES, BRANDS, SITES))
     return catalog.fleet_catalog(machines, *lookups, "date_achat", "temp_threshold_max").select(
@@ -50,16 +51,16 @@ def fleet_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_get_or_create(spark: SparkSession, data: Tables) -> DataFrame:
     """The id and values of each brand and site that batches name, creating those that are missing."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     batches = store.read(BATCHES)
     new_brands, new_sites = job.create_lookups(store, batches)
 
     def resolved(kind: str, table: Table, mentions: DataFrame, new: DataFrame, **shown: str) -> DataFrame:
-        names = mentions.where(~breaks(table, mentions.columns)).select("name").distinct()
+        names = storable(mentions, table).select("name").distinct()
         return (
-            store.read(table)
+            first_per_key(store.read(table), ["name"], [table.key])
             .join(names, "name", "left_semi")
             .join(new.select(table.key, "batch_id"), table.key, "left")
             .select(
@@ -77,27 +78,27 @@ def lookup_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.unionByName(sites, allowMissingColumns=True)
 
 
-def register_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_fleet(spark: SparkSession, data: Tables) -> DataFrame:
     """Register the machines of single-brand batches, and return the fleet with the batch of each new one."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     before = store.read(MACHINES)
     return before.unionByName(job.register_named_brands(store, store.read(BATCHES)), allowMissingColumns=True)
 
 
-def register_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_per_brand(spark: SparkSession, data: Tables) -> DataFrame:
     """Register the machines of batches that apply to every brand, and return the new ones."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return job.register_every_brand(store, store.read(BATCHES)).select(
         "machine_id", "batch_id", *MACHINES.links, "niveau_elevation_machine", "date_achat", "status"
     )
 
 
-def named_model_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_model_configs(spark: SparkSession, data: Tables) -> DataFrame:
     """Add the configurations that batches offer by type and brand name, and return the new ones."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return job.add_named_configs(store, store.read(BATCHES)).select(*MODEL, "config_id", "batch_id", *CONFIGS.defaults)
 
 
-def config_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_backfill(spark: SparkSession, data: Tables) -> DataFrame:
     """Give each unconfigured model the defaults of its type, and return the new configurations."""
-    return job.backfill_configs(new_store(spark, data_dir)).select(*MODEL, "config_id", *CONFIGS.defaults)
+    return job.backfill_configs(new_store(spark, data)).select(*MODEL, "config_id", *CONFIGS.defaults)

@@ -8,37 +8,37 @@ from pyspark.sql import functions as F
 from pitmetry.jobs import intake
 from pitmetry.jobs.housekeeping import CONFIG_HISTORY, refresh_config_history
 from pitmetry.operators import requests
-from pitmetry.plans.workspace import new_store
+from pitmetry.plans.workspace import Tables, new_store, stream
 from pitmetry.schemas import CONFIGS, MACHINES, MAINTENANCE_LOG, REQUESTS
 from pitmetry.streaming.changes import start_change_replay
 
 
-def brand_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_intake_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Add the requested brands, and return each request with its outcome and new id."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     intake.add_brands(store, store.read(REQUESTS))
     return store.read(intake.BRAND_LEDGER).select("request_id", "name", "outcome", "brand_id")
 
 
-def machine_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_intake_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Add the requested machines, and return the fleet with the request behind each new one."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     intake.add_machines(store, store.read(REQUESTS))
     added = store.read(intake.MACHINE_LEDGER).where(requests.is_accepted())
     return store.read(MACHINES).join(added.select("machine_id", "request_id"), "machine_id", "left")
 
 
-def config_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_update_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Apply the requested limits, and return the configurations with the last request applied to each."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     intake.update_configs(store, store.read(REQUESTS))
     last = requests.last_config_updates(store.read(intake.CONFIG_LEDGER))
     return store.read(CONFIGS).join(last.select("config_id", "request_id"), "config_id", "left")
 
 
-def maintenance_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_intake_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Record the reported interventions, and return the new log entries with their machine's status."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     intake.record_maintenance(store, store.read(REQUESTS))
     statuses = store.read(MACHINES).select("machine_id", F.col("status").alias("machine_status"))
     return (
@@ -49,9 +49,9 @@ def maintenance_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def machine_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_reactivation(spark: SparkSession, data: Tables) -> DataFrame:
     """Put serviced machines back in service, and return every machine's status before and after."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     before = store.read(MACHINES)
     decisions = requests.check_maintenance(store.read(REQUESTS), before)
     store.replace(MACHINES, requests.reactivate_machines(before, decisions))
@@ -63,15 +63,15 @@ def machine_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_history(spark: SparkSession, data: Tables) -> DataFrame:
     """Store and return every version of each model's adjustable limits, with the period in which it held."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     refresh_config_history(store, store.read(REQUESTS))
     return store.read(CONFIG_HISTORY)
 
 
-def change_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_replay(spark: SparkSession, data: Tables) -> DataFrame:
     """Apply all four kinds of request as one ordered stream, and return the outcome of each."""
-    store = new_store(spark, data_dir)
-    start_change_replay(store.base.stream(REQUESTS), store).awaitTermination()
+    store = new_store(spark, data)
+    start_change_replay(stream(spark, data, REQUESTS), store).awaitTermination()
     return intake.request_outcomes(store)

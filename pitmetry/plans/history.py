@@ -7,61 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pitmetry.jobs.exchange import publish_readings
 from pitmetry.jobs.housekeeping import HOURLY_SUMMARY, merge_hourly_summary
 from pitmetry.operators import activity, summaries
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import FAN_READINGS, MACHINES, READINGS, Table
 from pitmetry.session import scratch_path
 from pitmetry.sources.archive import DayArchive
 
 
-def machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """The periods in which each machine was online."""
-    return activity.machine_sessions(*read(spark, data_dir, READINGS))
+    return activity.machine_sessions(*read(spark, data, READINGS))
 
 
-def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_episodes(spark: SparkSession, data: Tables) -> DataFrame:
     """Consecutive faulty readings merged into episodes, each with the fault that came before it."""
-    return activity.fault_episodes(*read(spark, data_dir, READINGS))
+    return activity.fault_episodes(*read(spark, data, READINGS))
 
 
-def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_reliability(spark: SparkSession, data: Tables) -> DataFrame:
     """The online hours between faults of each model."""
-    return activity.model_reliability(*read(spark, data_dir, READINGS, MACHINES))
+    return activity.model_reliability(*read(spark, data, READINGS, MACHINES))
 
 
-def fuel_use_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_use_by_site(spark: SparkSession, data: Tables) -> DataFrame:
     """The litres burnt per site and day, and the part of them burnt idling."""
-    return activity.fuel_use_by_site(*read(spark, data_dir, READINGS, MACHINES))
+    return activity.fuel_use_by_site(*read(spark, data, READINGS, MACHINES))
 
 
-def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_trends(spark: SparkSession, data: Tables) -> DataFrame:
     """Each reading beside its machine's heat, vibration and faults of the past 15 minutes."""
-    return activity.rolling_trends(*read(spark, data_dir, READINGS))
+    return activity.rolling_trends(*read(spark, data, READINGS))
 
 
-def hourly_rollup_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def hourly_rollup_merge(spark: SparkSession, data: Tables, loads: int = 3) -> DataFrame:
     """Merge the whole history, load by load, into a stored summary per machine and hour, and return that."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     merge_hourly_summary(store, loads)
     return summaries.hourly_means(store.read(HOURLY_SUMMARY))
 
 
-def _archived(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _archived(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
     archive = DayArchive(spark, scratch_path(spark, "archive"), table)
-    archive.write(*read(spark, data_dir, table))
+    archive.write(*read(spark, data, table))
     return archive.read()
 
 
-def readings_by_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_by_day_store(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the readings in one folder per day, and return what each folder holds."""
-    return summaries.daily_inventory(_archived(spark, data_dir, READINGS))
+    return summaries.daily_inventory(_archived(spark, data, READINGS))
 
 
-def ventilation_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventilation_daily_summary(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the fan readings in one folder per day, and summarise each fan's day."""
-    return summaries.ventilation_by_day(_archived(spark, data_dir, FAN_READINGS))
+    return summaries.ventilation_by_day(_archived(spark, data, FAN_READINGS))
 
 
-def telemetry_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_publish_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Publish the readings of all typed machines as JSON messages, and return the messages."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return publish_readings(store, store).rows

@@ -9,43 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pitmetry.jobs.housekeeping import HEALTH_REPORT, refresh_health_report
 from pitmetry.operators import maintenance
 from pitmetry.operators.monitoring import newest_time
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import MACHINES, MAINTENANCE_LOG, MAINTENANCE_PLAN, READINGS
 
 
-def recent_maintenance(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def recent_maintenance(spark: SparkSession, data: Tables, count: int = 20) -> DataFrame:
     """The newest interventions of the whole fleet."""
-    return maintenance.recent_maintenance(*read(spark, data_dir, MAINTENANCE_LOG), count)
+    return maintenance.recent_maintenance(*read(spark, data, MAINTENANCE_LOG), count)
 
 
-def machine_health_report(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def machine_health_report(spark: SparkSession, data: Tables, as_of: datetime | None = None) -> DataFrame:
     """Store and return one line per machine with its status, connection, faults and maintenance."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     refresh_health_report(store, as_of or newest_time(store.read(READINGS)))
     return store.read(HEALTH_REPORT)
 
 
-def readings_since_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_since_service(spark: SparkSession, data: Tables) -> DataFrame:
     """Every reading with the last maintenance that its machine had before it."""
-    served = maintenance.with_last_service(*read(spark, data_dir, READINGS, MAINTENANCE_LOG))
+    served = maintenance.with_last_service(*read(spark, data, READINGS, MAINTENANCE_LOG))
     return served.select("id", "machine_id", "alert_label", "log_id", "service_date", "days_since")
 
 
-def maintenance_effect(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+def maintenance_effect(spark: SparkSession, data: Tables, days: int = 7) -> DataFrame:
     """Each machine's fault rate in the days before and after every intervention."""
-    return maintenance.maintenance_effect(*read(spark, data_dir, MAINTENANCE_LOG, READINGS), days)
+    return maintenance.maintenance_effect(*read(spark, data, MAINTENANCE_LOG, READINGS), days)
 
 
-def service_due(spark: SparkSession, data_dir: str, today: date = date(2025, 4, 7)) -> DataFrame:
+def service_due(spark: SparkSession, data: Tables, today: date = date(2025, 4, 7)) -> DataFrame:
     """Which planned service tasks are due, by calendar days or by meter hours."""
-    return maintenance.service_due(*read(spark, data_dir, MAINTENANCE_PLAN, MACHINES, MAINTENANCE_LOG, READINGS), today)
+    return maintenance.service_due(*read(spark, data, MAINTENANCE_PLAN, MACHINES, MAINTENANCE_LOG, READINGS), today)
 
 
-def maintenance_cost_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_cost_by_model(spark: SparkSession, data: Tables) -> DataFrame:
     """The cost of spares per model, month by month."""
-    return maintenance.cost_by_model(*read(spark, data_dir, MAINTENANCE_LOG, MACHINES))
+    return maintenance.cost_by_model(*read(spark, data, MAINTENANCE_LOG, MACHINES))
 
 
-def wear_metal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def wear_metal_summary(spark: SparkSession, data: Tables) -> DataFrame:
     """Each wear metal in each machine's oil analyses."""
-    return maintenance.wear_metal_summary(*read(spark, data_dir, READINGS))
+    return maintenance.wear_metal_summary(*read(spark, data, READINGS))

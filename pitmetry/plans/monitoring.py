@@ -13,67 +13,67 @@ from pyspark.sql import functions as F
 
 from pitmetry.operators import filters, limits, monitoring
 from pitmetry.operators.requests import decide_config_updates
-from pitmetry.plans.workspace import read
+from pitmetry.plans.workspace import Tables, read
 from pitmetry.schemas import CONFIGS, MACHINES, MEASURES, READINGS, REQUESTS
 
 
-def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_telemetry(spark: SparkSession, data: Tables) -> DataFrame:
     """Each machine's newest reading beside its status and its model's temperature limit."""
-    return monitoring.latest_telemetry(*read(spark, data_dir, READINGS, MACHINES, CONFIGS))
+    return monitoring.latest_telemetry(*read(spark, data, READINGS, MACHINES, CONFIGS))
 
 
-def machine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_stats(spark: SparkSession, data: Tables) -> DataFrame:
     """Readings, heat, vibration, fuel and alerts over the whole history of every machine."""
-    return monitoring.machine_stats(*read(spark, data_dir, READINGS))
+    return monitoring.machine_stats(*read(spark, data, READINGS))
 
 
-def machine_recent_alerts(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def machine_recent_alerts(spark: SparkSession, data: Tables, count: int = 5) -> DataFrame:
     """The newest faults of every machine."""
-    return monitoring.recent_alerts(*read(spark, data_dir, READINGS), count)
+    return monitoring.recent_alerts(*read(spark, data, READINGS), count)
 
 
-def machine_details(spark: SparkSession, data_dir: str, machine_id: str | None = None) -> DataFrame:
+def machine_details(spark: SparkSession, data: Tables, machine_id: str | None = None) -> DataFrame:
     """The detail page of every machine, or of one: its statistics, with its newest faults as a JSON list."""
-    details = monitoring.machine_details(*read(spark, data_dir, READINGS), machine_id)
+    details = monitoring.machine_details(*read(spark, data, READINGS), machine_id)
     return details.withColumn("recent_alerts", F.to_json("recent_alerts", {"ignoreNullFields": "false"}))
 
 
-def machine_history(spark: SparkSession, data_dir: str, machine_id: str = "VOR-BR0-001") -> DataFrame:
+def machine_history(spark: SparkSession, data: Tables, machine_id: str = "VOR-BR0-001") -> DataFrame:
     """Every reading of one machine."""
-    history = filters.machine_readings(*read(spark, data_dir, READINGS), machine_id)
+    history = filters.machine_readings(*read(spark, data, READINGS), machine_id)
     return history.select("id", "timestamp", *MEASURES, "alert_label")
 
 
-def global_monitoring(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def global_monitoring(spark: SparkSession, data: Tables, as_of: datetime | None = None) -> DataFrame:
     """The five counters: readings, last update, recent alerts, fleet size and machines online."""
-    readings, machines = read(spark, data_dir, READINGS, MACHINES)
+    readings, machines = read(spark, data, READINGS, MACHINES)
     return monitoring.global_monitoring(readings, machines, as_of or monitoring.newest_time(readings))
 
 
-def active_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def active_alerts(spark: SparkSession, data: Tables, as_of: datetime | None = None) -> DataFrame:
     """The faults of the last 15 minutes."""
-    (readings,) = read(spark, data_dir, READINGS)
+    (readings,) = read(spark, data, READINGS)
     return monitoring.active_alerts(readings, as_of or monitoring.newest_time(readings))
 
 
 def dashboard_series(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 29), end: datetime = datetime(2025, 4, 1)
+    spark: SparkSession, data: Tables, start: datetime = datetime(2025, 3, 29), end: datetime = datetime(2025, 4, 1)
 ) -> DataFrame:
     """The points of the oil temperature, vibration and fuel charts in a time range."""
-    return monitoring.dashboard_series(*read(spark, data_dir, READINGS), start, end)
+    return monitoring.dashboard_series(*read(spark, data, READINGS), start, end)
 
 
-def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_breaches(spark: SparkSession, data: Tables) -> DataFrame:
     """Each measure of each reading that is outside its model's alert limits."""
-    return limits.threshold_breaches(*read(spark, data_dir, READINGS, MACHINES, CONFIGS))
+    return limits.threshold_breaches(*read(spark, data, READINGS, MACHINES, CONFIGS))
 
 
-def threshold_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_label_agreement(spark: SparkSession, data: Tables) -> DataFrame:
     """The hits, misses and false alarms of each model's alert limits, judged by the recorded faults."""
-    return limits.label_agreement(*read(spark, data_dir, READINGS, MACHINES, CONFIGS))
+    return limits.label_agreement(*read(spark, data, READINGS, MACHINES, CONFIGS))
 
 
-def overheats_under_changing_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def overheats_under_changing_limits(spark: SparkSession, data: Tables) -> DataFrame:
     """The readings that were too hot for the limit in force at their time, as requests change that limit."""
-    readings, machines, configs, requests = read(spark, data_dir, READINGS, MACHINES, CONFIGS, REQUESTS)
+    readings, machines, configs, requests = read(spark, data, READINGS, MACHINES, CONFIGS, REQUESTS)
     return limits.overheats_over_time(readings, machines, configs, decide_config_updates(requests, configs))

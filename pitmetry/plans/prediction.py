@@ -9,90 +9,90 @@ from pyspark.sql import functions as F
 
 from pitmetry.jobs import prediction as job
 from pitmetry.ml import detector
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import MACHINES, READINGS
 
 # Models that are tested on later days learn from the readings before this time.
 SPLIT_TIME = datetime(2025, 4, 4)
 
 
-def detector_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_training_set(spark: SparkSession, data: Tables) -> DataFrame:
     """The detector's labelled feature rows, each drawn at random for training or for the test."""
-    rows = detector.with_split(detector.detector_rows(*read(spark, data_dir, READINGS, MACHINES)))
+    rows = detector.with_split(detector.detector_rows(*read(spark, data, READINGS, MACHINES)))
     split = F.when(F.col("held_out"), "test").otherwise("train")
     return rows.select("id", *detector.DETECTOR.features, "label", split.alias("split"))
 
 
-def predictive_maintenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictive_maintenance_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Train the detector, report its accuracy, and store and return its verdict on the newest readings."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.refresh_predictions(store, store)
     return store.read(job.PREDICTIVE_ALERTS)
 
 
-def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_accuracy(spark: SparkSession, data: Tables) -> DataFrame:
     """The detector's confusion counts and accuracy on readings that it hasn't seen."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.refresh_predictions(store, store)
     return store.read(job.DETECTOR_ACCURACY)
 
 
-def top_predicted_machines(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_predicted_machines(spark: SparkSession, data: Tables, count: int = 10) -> DataFrame:
     """Store the predictions for the newest readings, then serve the machines with most predicted faults."""
-    return detector.top_predicted_machines(predictive_maintenance_job(spark, data_dir), count)
+    return detector.top_predicted_machines(predictive_maintenance_job(spark, data), count)
 
 
-def fleet_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_fault_scores(spark: SparkSession, data: Tables) -> DataFrame:
     """A fault probability for every reading, from the detector as it was saved and loaded again."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.score_history(store)
     return store.read(job.FAULT_SCORES)
 
 
-def detector_recall_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_recall_by_fault(spark: SparkSession, data: Tables) -> DataFrame:
     """Which kinds of fault the detector sees, and which it is blind to."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.measure_recall(store)
     return store.read(job.DETECTOR_RECALL)
 
 
-def fault_detector_all_measures(spark: SparkSession, data_dir: str, split_time: datetime = SPLIT_TIME) -> DataFrame:
+def fault_detector_all_measures(spark: SparkSession, data: Tables, split_time: datetime = SPLIT_TIME) -> DataFrame:
     """The later readings as scored by a detector that learned from all measures of the earlier ones."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.train_wide_detector(store, split_time)
     return store.read(job.WIDE_SCORES)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data: Tables) -> DataFrame:
     """The measures, ranked by how much a forest relies on them to recognise faults."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.rank_features(store)
     return store.read(job.FEATURE_IMPORTANCE)
 
 
-def detector_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_cross_validation(spark: SparkSession, data: Tables) -> DataFrame:
     """Trials of the detector's depth on machines that it has never seen, with the best one marked."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.tune_detector(store)
     return store.read(job.DEPTH_TRIALS)
 
 
-def fault_kind_classifier(spark: SparkSession, data_dir: str, split_time: datetime = SPLIT_TIME) -> DataFrame:
+def fault_kind_classifier(spark: SparkSession, data: Tables, split_time: datetime = SPLIT_TIME) -> DataFrame:
     """The later faults as named by a classifier that learned from the earlier ones."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.classify_faults(store, split_time)
     return store.read(job.FAULT_KINDS)
 
 
-def fault_forecast(spark: SparkSession, data_dir: str, split_time: datetime = SPLIT_TIME) -> DataFrame:
+def fault_forecast(spark: SparkSession, data: Tables, split_time: datetime = SPLIT_TIME) -> DataFrame:
     """For each later healthy reading, the chance that its machine faults within the next minute."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.forecast_faults(store, split_time)
     return store.read(job.FORECASTS)
 
 
-def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_useful_life(spark: SparkSession, data: Tables) -> DataFrame:
     """The running hours that each reporting machine can be expected to last before it next breaks down."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.estimate_remaining_life(store)
     return store.read(job.REMAINING_LIFE)

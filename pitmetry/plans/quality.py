@@ -6,47 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitmetry.jobs.housekeeping import REMOVED_COPIES, audit_links, remove_stored_copies
 from pitmetry.operators import audits, messages, quality
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read, read_spread
 from pitmetry.schemas import BATCHES, BRANDS, MACHINES, MEASURES, MESSAGES, READINGS, REQUESTS
-from pitmetry.sources.tables import ParquetFolder
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Every required-value, length, allowed-value and uniqueness rule that pending changes break."""
-    return audits.constraint_audit(*read(spark, data_dir, REQUESTS, BATCHES, BRANDS, MACHINES))
+    return audits.constraint_audit(*read(spark, data, REQUESTS, BATCHES, BRANDS, MACHINES))
 
 
-def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the orphaned rows of all tables, and count the null, matched and orphaned rows of every link."""
-    return audit_links(new_store(spark, data_dir))
+    return audit_links(new_store(spark, data))
 
 
-def stored_copy_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_copy_cleanup(spark: SparkSession, data: Tables) -> DataFrame:
     """Write the history without the readings that were stored again, and return those copies."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     remove_stored_copies(store)
     return store.read(REMOVED_COPIES)
 
 
-def sensor_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_quality_profile(spark: SparkSession, data: Tables) -> DataFrame:
     """Every measure per machine type, profiled to tell sensors that aren't fitted from failing ones."""
-    return quality.sensor_profile(*read(spark, data_dir, READINGS, MACHINES))
+    return quality.sensor_profile(*read(spark, data, READINGS, MACHINES))
 
 
 def stuck_sensor_runs(
-    spark: SparkSession, data_dir: str, measure: str = "oil_temp_c", min_readings: int = 6
+    spark: SparkSession, data: Tables, measure: str = "oil_temp_c", min_readings: int = 6
 ) -> DataFrame:
     """The stretches in which a machine's probe keeps repeating one value."""
-    return quality.stuck_runs(*read(spark, data_dir, READINGS), measure, min_readings)
+    return quality.stuck_runs(*read(spark, data, READINGS), measure, min_readings)
 
 
-def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_key_profile(spark: SparkSession, data: Tables) -> DataFrame:
     """Which keys and kinds of value arrive on the queue."""
-    return messages.key_profile(ParquetFolder(spark, data_dir).read(MESSAGES, spread=True))
+    return messages.key_profile(read_spread(spark, data, MESSAGES))
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, data: Tables) -> DataFrame:
     """A dry run of ingest: what each waiting delivery would be stored as, or why it would be rejected."""
-    folder = ParquetFolder(spark, data_dir)
-    checked = messages.validate_messages(folder.read(MESSAGES, spread=True), folder.read(MACHINES))
+    checked = messages.validate_messages(read_spread(spark, data, MESSAGES), *read(spark, data, MACHINES))
     return checked.select("delivery_id", "reason", "machine_id", "message_time", *MEASURES, "alert_label")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import iso_timestamp
 from pitmetry.jobs import signatures as job
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read, read_spread
 from pitmetry.schemas import READINGS
 from pitmetry.session import literal_rows
 from pitmetry.similarity import matching
 from pitmetry.similarity.vectors import FULL_SCALE, THRESHOLD
-from pitmetry.sources.tables import ParquetFolder
 
 # Vibration, current, oil temperature, cycle time and fuel rate of a sound machine and of one in distress.
 EXAMPLE_PROBES = {"healthy": (2.1, 50, 60, 30, 15), "danger": (15, 300, 120, 10, 55)}
@@ -22,19 +21,19 @@ EXAMPLE_PROBES = {"healthy": (2.1, 50, 60, 30, 15), "danger": (15, 300, 120, 10,
 _COMPONENT_NAMES = ("v_vibration", "v_amperage", "v_oil_temp", "v_cycle", "v_fuel")
 
 
-def _stored_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = new_store(spark, data_dir)
+def _stored_library(spark: SparkSession, data: Tables) -> DataFrame:
+    store = new_store(spark, data)
     job.rebuild_library(store, store)
     return store.read(job.SIGNATURES)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetFolder(spark, data_dir).read(READINGS, spread=True)
+def _readings(spark: SparkSession, data: Tables) -> DataFrame:
+    return read_spread(spark, data, READINGS)
 
 
-def signature_library_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_library_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Rebuild the library of fault signatures from the history, and return it."""
-    return _stored_library(spark, data_dir).select(
+    return _stored_library(spark, data).select(
         F.col("id").alias("signature_id"),
         "machine_id",
         "alert_label",
@@ -43,51 +42,51 @@ def signature_library_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similarity_alerts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def similarity_alerts(spark: SparkSession, data: Tables, threshold: float = THRESHOLD) -> DataFrame:
     """Every reading with the past fault that it resembles, if any."""
-    return matching.similarity_alerts(_readings(spark, data_dir), _stored_library(spark, data_dir), threshold)
+    return matching.similarity_alerts(_readings(spark, data), _stored_library(spark, data), threshold)
 
 
 def signature_probe_search(
-    spark: SparkSession, data_dir: str, probes: Mapping[str, Sequence[float]] = EXAMPLE_PROBES
+    spark: SparkSession, data: Tables, probes: Mapping[str, Sequence[float]] = EXAMPLE_PROBES
 ) -> DataFrame:
     """The closest stored signature for each set of hand-entered measurements."""
     columns = {"probe": "string", **dict.fromkeys(FULL_SCALE, "double")}
     entered = literal_rows(spark, [(name, *values) for name, values in probes.items()], columns)
-    return matching.probe_search(entered, _stored_library(spark, data_dir))
+    return matching.probe_search(entered, _stored_library(spark, data))
 
 
-def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_threshold_sweep(spark: SparkSession, data: Tables) -> DataFrame:
     """How many faults and how many healthy readings each similarity threshold would flag."""
-    return matching.threshold_sweep(_readings(spark, data_dir), _stored_library(spark, data_dir))
+    return matching.threshold_sweep(_readings(spark, data), _stored_library(spark, data))
 
 
-def standardized_signature_match(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def standardized_signature_match(spark: SparkSession, data: Tables, threshold: float = THRESHOLD) -> DataFrame:
     """The readings that resemble a signature once each measure is scaled by the fleet's mean and spread."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.rebuild_standardized_library(store, store)
     library, scaling = job.standardized_library(store)
-    matches = matching.match_signatures(_readings(spark, data_dir), library, threshold=threshold, scaling=scaling)
+    matches = matching.match_signatures(_readings(spark, data), library, threshold=threshold, scaling=scaling)
     return matches.where("matched").select("id", "signature_id", "fault_label", "score")
 
 
-def latest_fault_precedents(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def latest_fault_precedents(spark: SparkSession, data: Tables, count: int = 3) -> DataFrame:
     """For each machine's latest fault, the most similar earlier faults of other machines."""
-    return matching.fault_precedents(*read(spark, data_dir, READINGS), count)
+    return matching.fault_precedents(*read(spark, data, READINGS), count)
 
 
-def approx_signature_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_signature_search(spark: SparkSession, data: Tables) -> DataFrame:
     """Every reading's best or near-best match among all recorded faults."""
-    return matching.search_all_faults(_readings(spark, data_dir))
+    return matching.search_all_faults(_readings(spark, data))
 
 
-def signature_library_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_library_cover(spark: SparkSession, data: Tables) -> DataFrame:
     """Store a small library that recognises every recorded fault, and return each fault's signature."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return job.rebuild_covering_library(store, store).select("id", "alert_label", "signature_id", "score")
 
 
-def signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_clusters(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the families into which the faults fall by direction, and return each fault's family."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     return job.rebuild_clusters(store, store)

@@ -9,25 +9,25 @@ from pitmetry.jobs import statistics as job
 from pitmetry.jobs.housekeeping import MACHINE_SKETCHES, refresh_machine_sketches
 from pitmetry.jobs.main_path import queue_to_statistics
 from pitmetry.operators import correlations, estimates, statistics
-from pitmetry.plans.workspace import new_store, read
+from pitmetry.plans.workspace import Tables, new_store, read, stream
 from pitmetry.schemas import BRANDS, MACHINE_TYPES, MACHINES, MESSAGES, MODEL, READINGS, SITES
 
 _MODEL_FIGURES = ("temp_moyenne", "vibration_moyenne", "total_releves")
 
 
-def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_counts(spark: SparkSession, data: Tables) -> DataFrame:
     """The number of faults per machine and label, straight from the readings."""
-    return statistics.anomaly_counts(*read(spark, data_dir, READINGS))
+    return statistics.anomaly_counts(*read(spark, data, READINGS))
 
 
-def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_stats(spark: SparkSession, data: Tables) -> DataFrame:
     """Mean heat and vibration per model, straight from the readings."""
-    return statistics.model_stats(*read(spark, data_dir, READINGS, MACHINES)).select(*MODEL, *_MODEL_FIGURES)
+    return statistics.model_stats(*read(spark, data, READINGS, MACHINES)).select(*MODEL, *_MODEL_FIGURES)
 
 
-def fleet_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_statistics_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Replace the fault counts and the model statistics, and return both tables, told apart by ``result``."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.refresh_statistics(store, store)
     anomalies = store.read(job.ANOMALY_COUNTS).select(F.lit("anomalies").alias("result"), "*")
     models = store.read(job.MODEL_STATS).select(F.lit("models").alias("result"), *MODEL, *_MODEL_FIGURES)
@@ -35,58 +35,58 @@ def fleet_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("result", "machine_id", "alert_label", *MODEL, "nombre_alertes", *_MODEL_FIGURES)
 
 
-def queue_to_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_to_statistics_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Drain the queue into the history, recompute the statistics and serve the models by name."""
-    store = new_store(spark, data_dir)
-    return queue_to_statistics(store.base.stream(MESSAGES, spread=True), store)
+    store = new_store(spark, data)
+    return queue_to_statistics(stream(spark, data, MESSAGES), store)
 
 
-def top_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_anomalies(spark: SparkSession, data: Tables, count: int = 10) -> DataFrame:
     """Store the fault counts, then serve the most frequent machine and fault pairs from them."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.refresh_anomaly_counts(store, store)
     return statistics.top_anomalies(store.read(job.ANOMALY_COUNTS), count)
 
 
-def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_ranking(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the model statistics, then serve the models from them by name, hottest first."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     job.refresh_model_stats(store, store)
     return statistics.model_ranking(*map(store.read, (job.MODEL_STATS, MACHINE_TYPES, BRANDS)))
 
 
-def site_fault_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_fault_rollup(spark: SparkSession, data: Tables) -> DataFrame:
     """Fault rates by surface or underground, site and machine type, with subtotals."""
-    return statistics.site_fault_rollup(*read(spark, data_dir, READINGS, MACHINES, SITES, MACHINE_TYPES))
+    return statistics.site_fault_rollup(*read(spark, data, READINGS, MACHINES, SITES, MACHINE_TYPES))
 
 
-def environment_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def environment_fault_rates(spark: SparkSession, data: Tables) -> DataFrame:
     """How the fault rate varies with humidity, ambient heat and depth."""
-    return statistics.environment_fault_rates(*read(spark, data_dir, READINGS, MACHINES))
+    return statistics.environment_fault_rates(*read(spark, data, READINGS, MACHINES))
 
 
-def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_correlations(spark: SparkSession, data: Tables) -> DataFrame:
     """The correlation of every measure with every other and with faults, per machine type."""
-    return correlations.measure_correlations(*read(spark, data_dir, READINGS, MACHINES))
+    return correlations.measure_correlations(*read(spark, data, READINGS, MACHINES))
 
 
-def machine_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_peer_comparison(spark: SparkSession, data: Tables) -> DataFrame:
     """Which machines run hotter or shake more than others of their model while they report normal."""
-    return statistics.peer_comparison(*read(spark, data_dir, READINGS, MACHINES))
+    return statistics.peer_comparison(*read(spark, data, READINGS, MACHINES))
 
 
-def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_measure_percentiles(spark: SparkSession, data: Tables) -> DataFrame:
     """The estimated healthy range of every measure per model."""
-    return estimates.healthy_ranges(*read(spark, data_dir, READINGS, MACHINES))
+    return estimates.healthy_ranges(*read(spark, data, READINGS, MACHINES))
 
 
-def approx_reporting_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_machines(spark: SparkSession, data: Tables) -> DataFrame:
     """Store a sketch per hour, then estimate from those the machines that reported per hour, day and week."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data)
     refresh_machine_sketches(store)
     return estimates.reporting_machines(store.read(MACHINE_SKETCHES))
 
 
-def approx_frequent_faults(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_frequent_faults(spark: SparkSession, data: Tables, share: float = 0.002) -> DataFrame:
     """The machine and fault pairs that flood the alert feed, with estimated counts."""
-    return estimates.frequent_faults(*read(spark, data_dir, READINGS), share)
+    return estimates.frequent_faults(*read(spark, data, READINGS), share)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitmetry.jobs.statistics import MODEL_STATS
-from pitmetry.plans.workspace import new_store
+from pitmetry.plans.workspace import Tables, new_store, open_tables, stream
 from pitmetry.schemas import MESSAGES, MODEL, READINGS, REQUESTS, Table
 from pitmetry.session import scratch_path
 from pitmetry.sources.store import PERIOD, Store
-from pitmetry.sources.tables import ParquetFolder
 from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, repairs, scoring, transitions, watermarked
 
 # Readings reach the store up to two days late.
@@ -21,117 +20,116 @@ LATENESS = timedelta(days=2)
 
 
 def _drain(
-    spark: SparkSession, data_dir: str, table: Table, start: Callable[[DataFrame, Store], StreamingQuery | None]
+    spark: SparkSession, data: Tables, table: Table, start: Callable[[DataFrame, Store], StreamingQuery | None]
 ) -> Store:
-    store = new_store(spark, data_dir)
-    query = start(store.base.stream(table, spread=table is MESSAGES), store)
+    store = new_store(spark, data)
+    query = start(stream(spark, data, table), store)
     if query is not None:
         query.awaitTermination()
     return store
 
 
-def _drain_to_files(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
+def _drain_to_files(spark: SparkSession, rows: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "stream")
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     writer.start(f"{folder}/rows", format="parquet").awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> Store:
-    folder, store = ParquetFolder(spark, data_dir), new_store(spark)
-    ingest.start_ingest(folder.stream(MESSAGES, spread=True), store, catalog=folder).awaitTermination()
+def _ingested(spark: SparkSession, data: Tables) -> Store:
+    store = new_store(spark)
+    ingest.start_ingest(stream(spark, data, MESSAGES), store, catalog=open_tables(spark, data)).awaitTermination()
     return store
 
 
-def telemetry_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_ingest_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Consume the queue, and return the readings that its valid messages were stored as."""
-    return ingest.ingested_readings(_ingested(spark, data_dir)).drop("wear_metals_ppm")
+    return ingest.ingested_readings(_ingested(spark, data)).drop("wear_metals_ppm")
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data: Tables) -> DataFrame:
     """Consume the queue, and return the messages that couldn't be stored, with the reason."""
-    return _ingested(spark, data_dir).read(ingest.QUARANTINE)
+    return _ingested(spark, data).read(ingest.QUARANTINE)
 
 
-def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time(spark: SparkSession, data: Tables) -> DataFrame:
     """Each message's own time where usable, else its arrival time, and its network delay."""
-    return _drain(spark, data_dir, MESSAGES, ingest.start_event_times).read(ingest.EVENT_TIMES)
+    return _drain(spark, data, MESSAGES, ingest.start_event_times).read(ingest.EVENT_TIMES)
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data: Tables) -> DataFrame:
     """The earliest delivery of each machine's reading for one instant."""
-    return _drain(spark, data_dir, MESSAGES, dedupe.start_dedupe).read(dedupe.UNIQUE_MESSAGES).drop(PERIOD)
+    return _drain(spark, data, MESSAGES, dedupe.start_dedupe).read(dedupe.UNIQUE_MESSAGES).drop(PERIOD)
 
 
-def stream_latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_telemetry(spark: SparkSession, data: Tables) -> DataFrame:
     """The board of each machine's newest values, straight from the queue."""
-    return _drain(spark, data_dir, MESSAGES, aggregates.start_status_board).read(aggregates.STATUS_BOARD)
+    return _drain(spark, data, MESSAGES, aggregates.start_status_board).read(aggregates.STATUS_BOARD)
 
 
-def stream_similarity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_similarity_alerts(spark: SparkSession, data: Tables) -> DataFrame:
     """An alert for each message that resembles a past fault."""
-    return _drain(spark, data_dir, MESSAGES, scoring.start_similarity_alerts).read(scoring.SIMILARITY_ALERTS)
+    return _drain(spark, data, MESSAGES, scoring.start_similarity_alerts).read(scoring.SIMILARITY_ALERTS)
 
 
-def stream_fault_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fault_scoring(spark: SparkSession, data: Tables) -> DataFrame:
     """Each valid message as scored by the detector trained on the stored history."""
-    return _drain(spark, data_dir, MESSAGES, scoring.start_fault_scoring).read(scoring.MESSAGE_SCORES)
+    return _drain(spark, data, MESSAGES, scoring.start_fault_scoring).read(scoring.MESSAGE_SCORES)
 
 
-def stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_alerts(spark: SparkSession, data: Tables) -> DataFrame:
     """The fleet's readings and alerts per hour."""
-    return _drain(spark, data_dir, READINGS, aggregates.start_hourly_alerts).read(aggregates.HOURLY_ALERTS)
+    return _drain(spark, data, READINGS, aggregates.start_hourly_alerts).read(aggregates.HOURLY_ALERTS)
 
 
-def stream_active_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_active_alert_windows(spark: SparkSession, data: Tables) -> DataFrame:
     """Which machines are in alert over a sliding quarter of an hour."""
-    return _drain(spark, data_dir, READINGS, aggregates.start_alert_windows).read(aggregates.ALERT_WINDOWS).drop(PERIOD)
+    return _drain(spark, data, READINGS, aggregates.start_alert_windows).read(aggregates.ALERT_WINDOWS).drop(PERIOD)
 
 
-def stream_online_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_machines(spark: SparkSession, data: Tables) -> DataFrame:
     """The number of machines that are online in every two-minute window."""
-    return _drain(spark, data_dir, READINGS, aggregates.start_online_machines).read(aggregates.ONLINE_WINDOWS)
+    return _drain(spark, data, READINGS, aggregates.start_online_machines).read(aggregates.ONLINE_WINDOWS)
 
 
-def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_stats(spark: SparkSession, data: Tables) -> DataFrame:
     """The statistics per model, kept current instead of recomputed."""
-    stats = _drain(spark, data_dir, READINGS, aggregates.start_model_stats).read(MODEL_STATS)
+    stats = _drain(spark, data, READINGS, aggregates.start_model_stats).read(MODEL_STATS)
     return stats.select(*MODEL, "total_releves", "temp_moyenne", "vibration_moyenne", "last_update")
 
 
-def stream_overheat_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overheat_onsets(spark: SparkSession, data: Tables) -> DataFrame:
     """One alert for each time that a machine's oil temperature crosses its model's limit."""
-    store = _drain(spark, data_dir, READINGS, transitions.start_overheat_onsets)
+    store = _drain(spark, data, READINGS, transitions.start_overheat_onsets)
     return store.read(transitions.OVERHEAT_ONSETS).drop(PERIOD)
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data: Tables) -> DataFrame:
     """Each time that a machine stays silent for more than two minutes, and when it comes back."""
-    return transitions.outages(_drain(spark, data_dir, READINGS, transitions.start_silence_alerts))
+    return transitions.outages(_drain(spark, data, READINGS, transitions.start_silence_alerts))
 
 
-def stream_faults_after_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_faults_after_service(spark: SparkSession, data: Tables) -> DataFrame:
     """The maintenance reports whose machine fails again within a day."""
-    store = new_store(spark, data_dir)
-    repairs.start_failed_repairs(store.base.stream(REQUESTS), store.base.stream(READINGS), store).awaitTermination()
+    store = new_store(spark, data)
+    repairs.start_failed_repairs(stream(spark, data, REQUESTS), stream(spark, data, READINGS), store).awaitTermination()
     return store.read(repairs.FAILED_REPAIRS).drop(PERIOD)
 
 
-def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_refresh(spark: SparkSession, data: Tables) -> DataFrame:
     """Refresh the panels and counters every five seconds while ingest runs, and return the last state."""
-    store = new_store(spark, data_dir)
-    dashboard.keep_refreshing(store, ingest.start_ingest(store.base.stream(MESSAGES, spread=True), store))
+    store = new_store(spark, data)
+    dashboard.keep_refreshing(store, ingest.start_ingest(stream(spark, data, MESSAGES), store))
     return store.read(dashboard.DASHBOARD)
 
 
-def stream_closed_alert_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_alert_hours(spark: SparkSession, data: Tables) -> DataFrame:
     """Faults per hour and label with bounded state: an hour is written once, when no reading can still come."""
-    readings = ParquetFolder(spark, data_dir).stream(READINGS)
-    return _drain_to_files(watermarked.closed_alert_windows(readings, LATENESS, keys=["alert_label"]))
+    readings = stream(spark, data, READINGS)
+    return _drain_to_files(spark, watermarked.closed_alert_windows(readings, LATENESS, keys=["alert_label"]))
 
 
-def stream_closed_online_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_online_windows(spark: SparkSession, data: Tables) -> DataFrame:
     """Machines online per two minutes with bounded state: a window is written once, when it is final."""
-    readings = ParquetFolder(spark, data_dir).stream(READINGS)
-    return _drain_to_files(watermarked.closed_online_windows(readings, LATENESS))
+    readings = stream(spark, data, READINGS)
+    return _drain_to_files(spark, watermarked.closed_online_windows(readings, LATENESS))

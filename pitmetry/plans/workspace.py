@@ -4,19 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitmetry.schemas import Table
+from pitmetry.schemas import MESSAGES, Table
 from pitmetry.session import scratch_path
 from pitmetry.sources.store import Store
-from pitmetry.sources.tables import ParquetFolder
+from pitmetry.sources.tables import ParquetFolder, TableSource
 
+# What a query reads: the path of a folder of Parquet tables, or a store on top of such a folder.
+Tables = str | Store
 
-def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The given tables of ``data_dir``."""
-    folder = ParquetFolder(spark, data_dir)
-    return [folder.read(table) for table in tables]
 
+def open_tables(spark: SparkSession, data: Tables) -> TableSource:
+    """``data`` as something to read tables from."""
+    return data if isinstance(data, Store) else ParquetFolder(spark, data)
 
-def new_store(spark: SparkSession, data_dir: str | None = None) -> Store:
-    """A store that nothing has written to, on top of the tables of ``data_dir`` if that is given."""
-    base = None if data_dir is None else ParquetFolder(spark, data_dir)
-    return Store(spark, scratch_path(spark, "store"), base)
+
+def read(spark: SparkSession, data: Tables, *tables: Table) -> list[DataFrame]:
+    """The given tables."""
+    return list(map(open_tables(spark, data).read, tables))
+
+
+def read_spread(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
+    """A table for costly per-row work, on all cores even if it is a single file."""
+    return data.read(table) if isinstance(data, Store) else ParquetFolder(spark, data).read(table, spread=True)
+
+
+def stream(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
+    """The files of a table as a stream. Those of a store are the ones in the folder under it."""
+    folder = data.base if isinstance(data, Store) else ParquetFolder(spark, data)
+    return folder.stream(table, spread=table is MESSAGES)
+
+
+def new_store(spark: SparkSession, data: Tables | None = None) -> Store:
+    """A store that nothing has written to, on top of ``data`` if that is given."""
+    return Store(spark, scratch_path(spark, "store"), None if data is None else open_tables(spark, data))

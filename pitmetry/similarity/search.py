@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitmetry.operators.ranking import top_per_key
@@ -156,14 +157,18 @@ def _match_in_tiles(
     cell = ["tile", "block", "lane"]
     query_side, signature_side = visits.drop("tile"), tiled.drop("tile")
     query_columns, signature_columns = query_side.columns, signature_side.columns
+    schema = _match_schema(query_side, signature_side)
+    arrow_schema = to_arrow_schema(schema)
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
         matcher = Matcher(offered.select(signature_columns), count, rules)
-        return matcher.match(asking.select(query_columns).combine_chunks(), asking["floor"].to_numpy())
+        matches = matcher.match(asking.select(query_columns).combine_chunks(), asking["floor"].to_numpy())
+        # Timestamps come in with the session's zone, but must go back marked as UTC.
+        return matches.cast(arrow_schema)
 
     return (
         askers.select(*cell, *query_columns)
         .groupBy(*cell)
         .cogroup(answers.select(*cell, *signature_columns).groupBy(*cell))
-        .applyInArrow(match, _match_schema(query_side, signature_side))
+        .applyInArrow(match, schema)
     )

@@ -55,6 +55,6 @@ def accumulate(
     merge(store, table, update, lambda stored, new: stored.union(new).groupBy(*keys).agg(*totals), label)
 
 
-def upsert(store: Store, table: Table, update: DataFrame, keys: Sequence[str], label: str = "") -> None:
+def upsert(store: Store, table: Table, update: DataFrame, keys: Sequence[str], label: str) -> None:
     """Insert the rows of ``update`` in place of the stored ones with the same non-null keys."""
     merge(store, table, update, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), label)

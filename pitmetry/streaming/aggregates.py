@@ -22,7 +22,7 @@ from pitmetry.operators.monitoring import ACTIVE_ALERT_SPAN, status_board
 from pitmetry.operators.ranking import top_per_key
 from pitmetry.operators.statistics import add_model_sums, model_stats, with_model_means
 from pitmetry.schemas import CONFIGS, MACHINES, derived_table
-from pitmetry.session import cached
+from pitmetry.session import cached, materialize
 from pitmetry.sources.store import Store
 from pitmetry.sources.upserts import accumulate, merge, periods_of, upsert, with_period
 from pitmetry.streaming.runner import start
@@ -66,9 +66,9 @@ def start_hourly_alerts(readings: DataFrame, store: Store, every: timedelta | No
         F.count("*").alias("readings"), F.count_if(is_fault()).alias("alerts"), F.max("timestamp").alias("last_update")
     )
 
-    def handle(changed: DataFrame, _label: str) -> None:
-        # Totals can be written twice, and a repeated batch must run for Spark to rebuild its state.
-        upsert(store, HOURLY_ALERTS, changed, ["window_start"])
+    def handle(changed: DataFrame, label: str) -> None:
+        # A batch must run even if the store has it already, or Spark couldn't rebuild its state.
+        upsert(store, HOURLY_ALERTS, materialize(changed), ["window_start"], label)
 
     return start(flatten_window(hours), store, HOURLY_ALERTS.name, handle, every, output_mode="update")
 

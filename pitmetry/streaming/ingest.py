@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitmetry.operators.constraints import apply_defaults, highest_id
-from pitmetry.operators.messages import stamp_event_time, validate_messages
+from pitmetry.operators.messages import stamp_event_time, valid_readings, validate_messages
 from pitmetry.schemas import MACHINES, READINGS, derived_table
 from pitmetry.session import cached
 from pitmetry.sources.store import APPEND, Store
@@ -64,6 +64,14 @@ def start_ingest(
     return start(messages, store, _STREAM_PREFIX + feed, handle, every)
 
 
+def live_readings(messages: DataFrame, machines: DataFrame) -> DataFrame:
+    """The valid messages as a stream of readings, for streams that consume the queue beside ingest.
+
+    A reading's id is its delivery id and its time is its arrival. The fleet is the one at the start.
+    """
+    return valid_readings(messages, machines).withColumnsRenamed({"delivery_id": "id", "received_at": "timestamp"})
+
+
 def ingested_readings(store: Store) -> DataFrame:
     """The readings that the store holds itself, without the history that it inherits from its base."""
     return store.read_writes(INGESTED, store.writes(INGESTED.name))
