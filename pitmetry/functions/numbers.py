@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Measures have at most four decimal places, so this factor turns them into whole numbers.
+UNITS = 10_000
+
 
 def or_default(value: Column, default: object) -> Column:
     """``default`` in place of null and, if the default is text, also in place of empty text."""
@@ -17,6 +20,11 @@ def as_number(value: Column, default: float = 0.0) -> Column:
     return or_default(value.cast("double"), float(default))
 
 
+def in_units(measure: Column) -> Column:
+    """A measure as a whole number of ``1 / UNITS``, which can be added and subtracted without error."""
+    return F.rint(measure.cast("double") * UNITS).cast("long")
+
+
 def round_measure(value: Column, half_even: bool = False) -> Column:
     """Two decimal places. Halves go away from zero, or to the even neighbour."""
     return F.bround(value, 2) if half_even else F.round(value, 2)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import cutoff, instant
 from pitmetry.functions.labels import is_fault, is_normal
-from pitmetry.functions.numbers import as_number, ratio
+from pitmetry.functions.numbers import UNITS, as_number, in_units, ratio
 from pitmetry.ml.forest import Forest
-from pitmetry.operators.activity import UNITS, Span, in_units, totals_around
+from pitmetry.operators.activity import Span, totals_around
 from pitmetry.operators.monitoring import newest_time
 
 HORIZON = timedelta(seconds=60)
@@ -41,7 +41,7 @@ def forecast_cases(readings: DataFrame, horizon: timedelta = HORIZON, lookback:
     past, future = Span(-lookback, timedelta(0)), Span(timedelta(microseconds=1), horizon)
     amounts = {"recent_faults": (is_fault().cast("int"), past), "coming_faults": (is_fault().cast("int"), future)}
     for name in SYMPTOMS:
-        healthy = F.when(is_normal(), in_units(name))
+        healthy = F.when(is_normal(), in_units(F.col(name)))
         amounts[f"{name}_sum"] = (healthy, past)
         amounts[f"{name}_count"] = (healthy.isNotNull().cast("int"), past)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import HOUR, ONLINE_GAP, micros, micros_between, utc_date
 from pitmetry.functions.labels import is_fault
-from pitmetry.functions.numbers import as_number, ratio
+from pitmetry.functions.numbers import UNITS, as_number, in_units, ratio
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import with_machine
 from pitmetry.operators.sequences import Step, following, in_order, previous, running_total, runs
@@ -22,9 +22,6 @@ from pitmetry.session import materialize
 
 TREND_SPAN = timedelta(minutes=15)
 
-# Measures have at most four decimal places, so this factor turns them into whole numbers.
-UNITS = 10_000
-
 
 def along_history(readings: DataFrame, **steps: Step) -> DataFrame:
     """Apply ordered steps to each machine's readings, by time and then id. Unplaced readings drop out."""
@@ -37,11 +34,6 @@ def online_micros(start: Column, end: Column) -> Column:
     return F.when(pause <= micros(ONLINE_GAP), pause)
 
 
-def in_units(measure: str) -> Column:
-    """A measure as a whole number of ``1 / UNITS``, which can be added and subtracted without error."""
-    return F.rint(F.col(measure).cast("double") * UNITS).cast("long")
-
-
 def machine_sessions(readings: DataFrame, max_gap: timedelta = ONLINE_GAP) -> DataFrame:
     """The periods in which each machine was online, numbered in time order."""
     faults = {"faults": (F.sum, F.when(is_fault(), 1).otherwise(0))}
@@ -168,7 +160,7 @@ def rolling_trends(readings: DataFrame, length: timedelta = TREND_SPAN) -> DataF
     span = Span(-length, timedelta(0))
     amounts = {"window_readings": (F.lit(1), span), "window_faults": (is_fault().cast("int"), span)}
     for name, measure in (("temp", "oil_temp_c"), ("vibration", "vibration_rms_mm_s")):
-        amounts[f"{name}_sum"] = (in_units(measure), span)
+        amounts[f"{name}_sum"] = (in_units(F.col(measure)), span)
         amounts[f"{name}_count"] = (F.col(measure).isNotNull().cast("int"), span)
     return totals_around(readings, amounts).select(
         "id",

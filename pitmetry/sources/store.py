@@ -170,9 +170,7 @@ class Store:
         if PERIOD not in table.columns:
             rows.write.parquet(path)
             return
-        # Rebalancing gives each period few files, and splits one that is too large for a task.
-        by_period = rows.withColumn("in_period", rows[PERIOD]).hint("rebalance", "in_period")
-        by_period.write.partitionBy("in_period").parquet(path)
+        rows.withColumn("in_period", rows[PERIOD]).write.partitionBy("in_period").parquet(path)
         for period in periods:
             self._files.make_folder(f"{path}/in_period={period}")
 
