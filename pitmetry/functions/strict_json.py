@@ -1,12 +1,14 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 Values are read as variants. That keeps the written digits of a number, tells a number from a quoted
-one, and tells an absent key (SQL null) from a null value (variant null), all in one parse.
+one, and tells an absent key (SQL null) from a null value (variant null), all in one parse. Converting
+variants is slow, so :func:`plain_object` offers a short cut for objects that need none of this care.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,26 +19,48 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
+# A key that no sender can know, so that no text can imitate the end of the wrapper around it.
+_SEAL = f"_{secrets.token_hex(8)}"
+
+# The JSON kind of a variant by the first letters of its SQL type. Every other type is a number.
+_KINDS = {"STRI": "string", "VOID": "null", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
+
+
+def plain_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """A flat object parsed straight into ``fields``, with their SQL types. Null if ``text`` isn't plain.
+
+    Plain means that only the string fields are quoted and that all other values are numbers without an
+    exponent. Spark's typed parser is too lenient for anything else: it reads ``"12,5"`` as 125. The
+    struct can be trusted if its field ``_corrupt`` is null.
+    """
+    string_keys = "|".join(key for key, sql_type in fields.items() if sql_type == "string")
+    entry = rf'"(?:(?:{string_keys})": ?"(?:[^"\\]++|\\.)*+"|\w++": ?[-.\d]++)'
+    is_plain = text.rlike(rf"\A\{{{entry}(?:, ?{entry})*+\}}\s*+\z")
+    columns = ", ".join(f"`{key}` {sql_type}" for key, sql_type in fields.items())
+    return F.from_json(F.when(is_plain, text), f"{columns}, _corrupt string", _OPTIONS)
+
 
 def _parse_once(text: Column, object_type: str) -> Column:
     """A generator of exactly one row: the parsed object, or null if ``text`` is anything else.
 
-    ``from_json`` ignores what follows the first value. As the first of two array items, the text
-    has to end where the object ends. Being a generator keeps the optimizer from copying the parse
-    into every filter that looks at the result.
+    ``from_json`` ignores what follows the first value. So the text is put in an array, followed by a
+    seal, and counts only if that seal is found right after it. Being a generator keeps the optimizer
+    from copying the parse into every filter that looks at the result.
     """
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"_items array<{object_type}>, _corrupt string", _OPTIONS)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":0}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<{object_type}>, _corrupt string", _OPTIONS)
 
     def unwrap(result: Column) -> Column:
-        return F.when(result["_corrupt"].isNull() & (F.size(result["_items"]) == 2), result["_items"][0])
+        items = result[_SEAL]
+        is_whole = result["_corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(is_whole, F.get(items, 0))
 
     return F.explode(F.transform(F.array(parsed), unwrap))
 
 
 def object_fields(text: Column, keys: Iterable[str]) -> Column:
     """Select this to get a struct with a variant for each of ``keys``. Of a repeated key the last counts."""
-    return _parse_once(text, "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">")
+    return _parse_once(text, "struct<" + ", ".join(f"`{key}`: variant" for key in (*keys, _SEAL)) + ">")
 
 
 def object_map(text: Column) -> Column:
@@ -57,12 +81,6 @@ def last_entries(entries: Column) -> Column:
 
 def value_kind(value: Column) -> Column:
     """The JSON kind of a variant: null, boolean, number, string, array or object."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.isNotNull(), "number")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    named = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))

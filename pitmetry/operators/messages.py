@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import ONLINE_GAP, iso_timestamp, micros, micros_between, parse_timestamp
-from pitmetry.functions.strict_json import last_entries, object_fields, object_map, value_kind
+from pitmetry.functions.strict_json import last_entries, object_fields, object_map, plain_object, value_kind
 from pitmetry.schemas import MEASURES, NORMAL, READINGS
 
-MESSAGE_KEYS = ("machine_id", "timestamp", "alert_label", *MEASURES)
+MESSAGE_FIELDS = {"machine_id": "string", "timestamp": "string", "alert_label": "string", **MEASURES}
+MESSAGE_KEYS = tuple(MESSAGE_FIELDS)
 REQUIRED_KEYS = ("machine_id", *MEASURES)
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# Such a number rounds to 0 anyway, but working that out from "1e-99999999" would block a task for minutes.
+_VANISHING_EXPONENT = r"[eE]-0*[1-9]\d{4,}"
+
 
 def encode_messages(readings: DataFrame) -> DataFrame:
     """Add ``body``: the reading as one line of JSON that :func:`decode_messages` reads back exactly."""
@@ -33,35 +37,54 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Measures are rounded from their written digits to the stored precision. They may be null or
     quoted, but not absent. An absent label means ``Normal``. ``reason`` is null for a message that
     can be stored, else the first of: malformed, missing_key, bad_number, overflow, label_too_long.
-    """
-    field = {key: F.col(f"_message.{key}") for key in MESSAGE_KEYS}
-    text = {key: value.try_cast("string") for key, value in field.items()}
-    unlabelled = F.col("_message").isNotNull() & field["alert_label"].isNull()
-    decoded = messages.select("*", object_fields(F.col("body"), MESSAGE_KEYS).alias("_message")).withColumns(
-        {
-            "machine_id": text["machine_id"],
-            "message_time": parse_timestamp(text["timestamp"]),
-            "alert_label": F.when(unlabelled, NORMAL).otherwise(text["alert_label"]),
-            **{name: text[name].try_cast(sql_type) for name, sql_type in MEASURES.items()},
-        }
-    )
 
-    # The values that were sent but gave no measure. There are none in nearly every message.
-    lost = F.filter(
-        F.array(*(F.when(F.col(name).isNull(), field[name]) for name in MEASURES)),
-        lambda value: value.try_cast("string").isNotNull(),
+    Nearly every message is plain and complete, and is parsed straight into its columns. Only the
+    others are read as variants and inspected value by value.
+    """
+    quick, careful = F.col("_quick"), F.col("_careful")
+    is_complete = reduce(and_, (quick[key].isNotNull() for key in MESSAGE_KEYS), quick["_corrupt"].isNull())
+    decoded = (
+        messages.withColumn("_quick", plain_object(F.col("body"), MESSAGE_FIELDS))
+        .withColumn("_quick", F.when(is_complete, quick))
+        .withColumn("_variants", object_fields(F.when(quick.isNull(), F.col("body")), MESSAGE_KEYS))
+        .withColumn("_careful", _converted(F.col("_variants")))
+        .withColumn("_values", F.coalesce(quick, careful))
     )
-    no_number = F.exists(
-        "_lost", lambda value: (value_kind(value) != "number") & ~value.try_cast("string").rlike(_DECIMAL_NUMBER)
+    reason = F.coalesce(
+        F.when(quick.isNull(), _flaw(F.col("_variants"), careful)),
+        F.when(F.length("_values.alert_label") > READINGS.lengths["alert_label"], "label_too_long"),
     )
-    reason = (
-        F.when(F.col("_message").isNull(), "malformed")
-        .when(reduce(or_, (field[key].isNull() for key in REQUIRED_KEYS)), "missing_key")
-        .when(no_number, "bad_number")
-        .when(F.size("_lost") > 0, "overflow")
-        .when(F.length("alert_label") > READINGS.lengths["alert_label"], "label_too_long")
+    values = {key: F.col(f"_values.{key}") for key in MESSAGE_KEYS}
+    values["message_time"] = parse_timestamp(values.pop("timestamp"))
+    return decoded.withColumns({**values, "reason": reason}).drop("_quick", "_variants", "_careful", "_values")
+
+
+def _converted(variants: Column) -> Column:
+    """A message's variants in the shape of a plain message. A value that doesn't convert is null."""
+    values = {key: variants[key].try_cast("string") for key in MESSAGE_KEYS}
+    for name, sql_type in MEASURES.items():
+        values[name] = F.regexp_replace(values[name], _VANISHING_EXPONENT, "e-9999").try_cast(sql_type)
+    values["alert_label"] = F.when(variants["alert_label"].isNull(), NORMAL).otherwise(values["alert_label"])
+    values["_corrupt"] = F.lit(None)
+    return F.when(variants.isNotNull(), F.struct(*(value.alias(key) for key, value in values.items())))
+
+
+def _flaw(variants: Column, values: Column) -> Column:
+    """Why a message that was read as ``variants`` and converted to ``values`` can't be stored, or null."""
+
+    def was_sent(value: Column) -> Column:
+        return value.try_cast("string").isNotNull()
+
+    def is_no_number(value: Column) -> Column:
+        return (value_kind(value) != "number") & ~value.try_cast("string").rlike(_DECIMAL_NUMBER)
+
+    lost = F.filter(F.array(*(F.when(values[name].isNull(), variants[name]) for name in MEASURES)), was_sent)
+    return (
+        F.when(variants.isNull(), "malformed")
+        .when(reduce(or_, (variants[key].isNull() for key in REQUIRED_KEYS)), "missing_key")
+        .when(F.exists(lost, is_no_number), "bad_number")
+        .when(F.size(lost) > 0, "overflow")
     )
-    return decoded.withColumn("_lost", lost).withColumn("reason", reason).drop("_message", "_lost")
 
 
 def validate_messages(messages: DataFrame, machines: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def test_only_strict_json_objects_are_messages(spark):
         body() + "}",
         body() + "]",
         body() + ",1",
+        body() + ",null]} rest",
+        body() + ',{}],"more":[1',
         body() + " // note",
         "﻿" + body(),
         body({"extra": "01"}),
@@ -44,6 +46,21 @@ def test_only_strict_json_objects_are_messages(spark):
     assert decoded(spark, lax, "reason") == [("malformed",)] * len(lax)
 
 
+def test_extreme_exponents_are_settled_at_once(spark):
+    written = ["1e-99999999", '"1e-99999999"', "1e99999999", '"1e99999999"', '"12500e-00004"']
+    outcomes = decoded(spark, [body({"oil_temp_c": text}) for text in written], "oil_temp_c", "reason")
+    assert outcomes == [(0, None), (0, None), (None, "overflow"), (None, "overflow"), (Decimal("1.25"), None)]
+
+
+def test_plain_messages_decode_as_they_do_with_odd_spacing(spark, awkward_rows):
+    bodies = [row["body"] for row in awkward_rows[MESSAGES] if row["body"]]
+    repeats = [', "idle_time_pct": 1000}', ', "idle_time_pct": 2}', ', "_corrupt": 1}', ', "extra": 1.2.3}']
+    bodies += [body()[:-1] + ending for ending in repeats] + [body({"amperage": "1."}), body({"amperage": "-0.00004"})]
+    # A leading space changes no meaning, but keeps a message off the short cut.
+    as_sent, spaced = (decode_messages(deliveries(spark, [lead + text for text in bodies])) for lead in ("", " "))
+    assert_same_rows(as_sent.drop("body"), spaced.drop("body"))
+
+
 def test_the_last_of_a_repeated_key_counts_also_when_escaped(spark):
     bodies = [
         body(oil_temp_c="n/a")[:-1] + r', "oil_temp_c": 70}',
