@@ -16,6 +16,9 @@ DAY = timedelta(days=1)
 # A machine counts as online for this long after a reading.
 ONLINE_GAP = timedelta(minutes=2)
 
+# Options with which Spark's JSON functions keep the microseconds of a time, whatever the session's zone.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 

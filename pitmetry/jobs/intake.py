@@ -27,7 +27,7 @@ from pitmetry.schemas import (
     SITES,
     derived_table,
 )
-from pitmetry.session import side_by_side
+from pitmetry.session import materialize, side_by_side
 from pitmetry.sources.store import Store
 
 _DECISION = {"request_id": "bigint", "received_at": "timestamp", "outcome": "string"}
@@ -80,11 +80,13 @@ def _intake(
 
 
 def _with_creators(store: Store, route: str) -> DataFrame:
-    """The route's table with ``created_by``: the place in line of the request that added a row, if any."""
+    """The keys of the route's table and, once requests have added any, ``created_by``: their place in line."""
     ledger, table = _ROUTES[route]
+    if not store.exists(ledger):
+        return store.read(table)
     added = store.read(ledger).where(is_accepted())
     creators = added.groupBy(*table.unique).agg(F.max(place_in_line()).alias("created_by"))
-    return store.read(table).join(creators, list(table.unique), "left")
+    return materialize(store.read(table).join(creators, list(table.unique), "left").select(table.key, "created_by"))
 
 
 def add_brands(store: Store, requests: DataFrame) -> None:
@@ -100,18 +102,19 @@ def add_brands(store: Store, requests: DataFrame) -> None:
 
 def add_machines(store: Store, requests: DataFrame) -> None:
     """Add the machines that are asked for with a free id and valid links. They start active, at 0 hours."""
-    lookups = {
-        MACHINE_TYPES: store.read(MACHINE_TYPES),
-        BRANDS: _with_creators(store, rules.ADD_BRAND),
-        SITES: store.read(SITES),
-    }
-    _intake(
-        store,
-        rules.ADD_MACHINE,
-        requests,
-        lambda pending: rules.decide_machines(pending, store.read(MACHINES), lookups),
-        lambda accepted, label: store.append(MACHINES, apply_defaults(accepted, MACHINES), label),
-    )
+
+    def decide(pending: DataFrame) -> DataFrame:
+        lookups = {
+            MACHINE_TYPES: store.read(MACHINE_TYPES),
+            BRANDS: _with_creators(store, rules.ADD_BRAND),
+            SITES: store.read(SITES),
+        }
+        return rules.decide_machines(pending, store.read(MACHINES), lookups)
+
+    def apply(accepted: DataFrame, label: str) -> None:
+        store.append(MACHINES, apply_defaults(accepted, MACHINES), label)
+
+    _intake(store, rules.ADD_MACHINE, requests, decide, apply)
 
 
 def update_configs(store: Store, requests: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import instant
-from pitmetry.ml import detector, fault_kinds, forecast, lifetime
+from pitmetry.ml import detector, fault_kinds, forecast, lifetime, tuning
 from pitmetry.ml.forest import MIN_ROWS, area_under_roc, score
 from pitmetry.operators.filters import has_rows
 from pitmetry.schemas import MACHINES, MAINTENANCE_LOG, READINGS, Table, derived_table
@@ -63,7 +63,7 @@ WIDE_SCORES = derived_table(
     "wide_detector_scores", id="bigint", target="double", probability="double", prediction="double"
 )
 FEATURE_IMPORTANCE = derived_table("feature_importance", **detector.IMPORTANCE_COLUMNS)
-DEPTH_TRIALS = derived_table("depth_trials", **detector.TRIAL_COLUMNS)
+DEPTH_TRIALS = derived_table("depth_trials", **tuning.TRIAL_COLUMNS)
 FAULT_KINDS = derived_table(
     "fault_kinds", id="bigint", alert_label="string", predicted_label="string", confidence="double"
 )
@@ -169,7 +169,7 @@ def tune_detector(store: Store) -> bool:
     readings = store.read(READINGS)
     if not _enough(readings.where(F.col("machine_id").isNotNull())):
         return False
-    choice = detector.choose_depth(readings, store.read(MACHINES))
+    choice = tuning.choose_depth(readings, store.read(MACHINES))
     _publish(store, "tuned_detector", choice.model, DEPTH_TRIALS, choice.trials)
     return True
 

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-from statistics import fmean
-from typing import NamedTuple
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitmetry.functions.labels import fault_target
 from pitmetry.functions.numbers import as_number, ratio, uniform_draw
-from pitmetry.ml.forest import SEED, Forest, accuracy_report, area_under_roc, score
+from pitmetry.ml.forest import SEED, Forest, accuracy_report, score
 from pitmetry.operators.filters import newest_readings
 from pitmetry.operators.joins import with_elevation
 from pitmetry.operators.ranking import top
-from pitmetry.operators.sequences import in_order, row_number
 from pitmetry.schemas import MEASURES
-from pitmetry.session import literal_rows, materialize, side_by_side
+from pitmetry.session import literal_rows
 
 ELEVATION = "niveau_elevation_machine"
 
@@ -32,15 +26,6 @@ WIDE_DETECTOR = Forest((*MEASURES, ELEVATION), depth=8)
 TRAIN_SHARE = 0.8
 
 IMPORTANCE_COLUMNS = {"feature": "string", "importance": "double", "rank_no": "int"}
-TRIAL_COLUMNS = {
-    "max_depth": "int",
-    "fold": "int",
-    "train_rows": "bigint",
-    "test_rows": "bigint",
-    "test_faults": "bigint",
-    "auc": "double",
-    "chosen": "boolean",
-}
 
 
 def detector_rows(readings: DataFrame, machines: DataFrame, forest: Forest = DETECTOR) -> DataFrame:
@@ -116,49 +101,3 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     ordered = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ordered, start=1)]
     return literal_rows(spark, rows, IMPORTANCE_COLUMNS)
-
-
-class DepthChoice(NamedTuple):
-    """The scores of all trials, and the best depth trained on all rows."""
-
-    trials: DataFrame
-    model: PipelineModel
-
-
-def choose_depth(
-    readings: DataFrame, machines: DataFrame, depths: tuple[int, ...] = (3, 5, 8), folds: int = 3
-) -> DepthChoice:
-    """Cross-validate the detector's depth on machines that it hasn't seen.
-
-    Machines are dealt to the folds in order of id, so no machine is on both sides of a trial. The best
-    depth has the highest mean area under the ROC curve, and the smaller wins a tie.
-    """
-    named = readings.where(F.col("machine_id").isNotNull())
-    dealt = in_order(materialize(named.select("machine_id").distinct()), [], ["machine_id"], number=row_number())
-    fold_of = dealt.select("machine_id", F.pmod(F.col("number") - 1, F.lit(folds)).alias("fold"))
-    rows = materialize(
-        detector_rows(named, machines).join(fold_of, "machine_id").select("id", "fold", "label", *DETECTOR.features)
-    )
-    tally = rows.groupBy("fold").agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
-    sizes = dict.fromkeys(range(folds), (0, 0)) | {fold: (total, faults) for fold, total, faults in tally}
-    all_rows, all_faults = map(sum, zip(*sizes.values()))
-
-    def trial(depth: int, fold: int) -> float | None:
-        tested, faults = sizes[fold]
-        if not (0 < faults < tested and 0 < all_faults - faults < all_rows - tested):
-            return None
-        model = replace(DETECTOR, depth=depth).fit(rows.where(F.col("fold") != fold))
-        return area_under_roc(score(model, rows.where(F.col("fold") == fold)))
-
-    grid = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in range(folds)]
-    areas = dict(zip(grid, side_by_side(rows.sparkSession, *(partial(trial, *cell) for cell in grid))))
-
-    def mean_area(depth: int) -> float:
-        return fmean([area for (tried, _), area in areas.items() if tried == depth and area is not None] or [0.0])
-
-    best = max(sorted(depths), key=mean_area)
-    trials = [
-        (depth, fold, all_rows - sizes[fold][0], *sizes[fold], areas[depth, fold], depth == best)
-        for depth, fold in sorted(grid)
-    ]
-    return DepthChoice(literal_rows(rows.sparkSession, trials, TRIAL_COLUMNS), replace(DETECTOR, depth=best).fit(rows))

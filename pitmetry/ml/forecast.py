@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitmetry.functions.clock import cutoff, instant
+from pitmetry.functions.clock import cutoff, instant, period_number, shifted
 from pitmetry.functions.labels import is_fault, is_normal
 from pitmetry.functions.numbers import UNITS, as_number, in_units, ratio
 from pitmetry.ml.forest import Forest
-from pitmetry.operators.activity import Span, totals_around
+from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.monitoring import newest_time
 
 HORIZON = timedelta(seconds=60)
@@ -30,34 +30,55 @@ SYMPTOMS = (
 
 FORECASTER = Forest((*SYMPTOMS, *(f"{name}_drift" for name in SYMPTOMS), "recent_faults"), depth=8)
 
+_PERIOD = ["machine_id", "period"]
+
 
 def forecast_cases(readings: DataFrame, horizon: timedelta = HORIZON, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The normal readings, with features from their machine's past and a ``label`` from its future.
 
-    The features are the symptoms, how far each is from its mean over the normal readings of the last
-    ``lookback``, and the faults of that time. The label is 1.0 if a fault follows within ``horizon``.
-    Readings so new that their horizon isn't over are left out.
+    The clock is cut into periods as long as ``horizon``, and a reading is compared with a summary of the
+    periods around its own, so the readings themselves are never put in order. The features are the
+    symptoms, how far each is from the machine's usual level in all earlier periods, and the faults in the
+    periods of the last ``lookback``. The label is 1.0 if a fault follows within ``horizon``. Readings so
+    new that their horizon isn't over are left out.
     """
-    past, future = Span(-lookback, timedelta(0)), Span(timedelta(microseconds=1), horizon)
-    amounts = {"recent_faults": (is_fault().cast("int"), past), "coming_faults": (is_fault().cast("int"), future)}
-    for name in SYMPTOMS:
-        healthy = F.when(is_normal(), in_units(F.col(name)))
-        amounts[f"{name}_sum"] = (healthy, past)
-        amounts[f"{name}_count"] = (healthy.isNotNull().cast("int"), past)
-
-    def drift(name: str) -> Column:
-        usual = ratio(F.col(f"{name}_sum"), F.col(f"{name}_count") * UNITS)
-        return as_number(F.col(name) - usual).alias(f"{name}_drift")
-
-    is_case = is_normal() & (F.col("timestamp") <= cutoff(newest_time(readings), horizon))
-    return totals_around(readings, amounts, wanted=is_case).select(
+    time = F.col("timestamp")
+    timed = placed_readings(readings).withColumn("period", period_number(time, horizon))
+    cases = timed.where(is_normal() & (time <= cutoff(newest_time(readings), horizon)))
+
+    # A fault within the horizon comes later in the reading's own period, or early enough in the next.
+    fault_follows = (F.col("last_fault") > time) | (F.col("next_first_fault") <= shifted(time, horizon))
+    return cases.join(_surroundings(timed, lookback // horizon), _PERIOD).select(
         "id",
         "machine_id",
         "timestamp",
         *(as_number(F.col(name)).alias(name) for name in SYMPTOMS),
-        *map(drift, SYMPTOMS),
-        F.col("recent_faults").cast("double"),
-        (F.col("coming_faults") > 0).cast("double").alias("label"),
+        *(as_number(F.col(name) - F.col(f"{name}_usual")).alias(f"{name}_drift") for name in SYMPTOMS),
+        as_number(F.col("recent_faults")).alias("recent_faults"),
+        as_number(fault_follows).alias("label"),
+    )
+
+
+def _surroundings(timed: DataFrame, recent_periods: int) -> DataFrame:
+    """One row per machine and period with what came before it, and with the faults in it and right after."""
+    # Sums of whole units are exact, so the features don't depend on the order in which rows are added.
+    healthy = {name: F.when(is_normal(), in_units(F.col(name))) for name in SYMPTOMS}
+    fault_time = F.when(is_fault(), F.col("timestamp"))
+    periods = timed.groupBy(*_PERIOD).agg(
+        F.count(fault_time).alias("faults"),
+        F.min(fault_time).alias("first_fault"),
+        F.max(fault_time).alias("last_fault"),
+        *(ratio(F.sum(units), F.count(units) * UNITS).alias(name) for name, units in healthy.items()),
+    )
+    # One row per period, so the calendar bounds this window however busy the machine is.
+    in_time = Window.partitionBy("machine_id").orderBy("period")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    return periods.select(
+        *_PERIOD,
+        "last_fault",
+        F.lead("first_fault").over(in_time).alias("next_first_fault"),
+        F.sum("faults").over(in_time.rangeBetween(-recent_periods, -1)).alias("recent_faults"),
+        *(F.avg(name).over(earlier).alias(f"{name}_usual") for name in SYMPTOMS),
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.numbers import as_percent, ratio
+from pitmetry.session import cached
 
 SEED = 42
 
@@ -40,16 +42,25 @@ class Forest:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, classes: int = 2) -> PipelineModel:
-        """Learn ``label``, from 0 to ``classes - 1``, from rows with a unique ``id`` and the features.
+        """Learn ``label``, from 0 to ``classes - 1``, from rows with a unique ``id`` and the features."""
+        with cached(self.examples(rows, classes)) as examples:
+            return self.pipeline(self.grow(examples))
+
+    def examples(self, rows: DataFrame, classes: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+        """The feature vector, the label and the columns ``keep`` of each row, for :meth:`grow`.
 
         MLlib draws each tree's rows per partition. Laying the rows out by id makes the forest a
         function of the data alone, and lets a lost partition be rebuilt exactly.
         """
         partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+        narrow = rows.select("id", "label", *self.features, *keep)
+        laid_out = narrow.repartition(partitions, "id").sortWithinPartitions("id")
         # Declaring the classes saves a pass, and keeps a class that the rows happen to lack.
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-        laid_out = rows.select("id", *self.features, label).repartition(partitions, "id").sortWithinPartitions("id")
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+        return self._assembler().transform(laid_out).select("features", label, *keep)
+
+    def grow(self, examples: DataFrame) -> RandomForestClassificationModel:
+        """Grow the trees. MLlib reads ``examples`` several times, so they should be cached."""
         classifier = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -57,12 +68,18 @@ class Forest:
             featureSubsetStrategy=self.features_per_split,
             seed=self.seed,
         )
-        forest = classifier.fit(assembler.transform(laid_out))
         # Each output column of a forest walks the trees or copies their votes. One is enough.
-        return PipelineModel([assembler, forest.setRawPredictionCol("").setPredictionCol("")])
+        return classifier.fit(examples).setRawPredictionCol("").setPredictionCol("")
+
+    def pipeline(self, trees: RandomForestClassificationModel) -> PipelineModel:
+        """Grown trees as a model that takes the features as columns."""
+        return PipelineModel([self._assembler(), trees])
+
+    def _assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=list(self.features), outputCol="features")
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``probability``, that of label 1, and ``prediction``: 1.0 above one half, else 0.0."""
     return (
         model.transform(rows)

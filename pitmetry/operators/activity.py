@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitmetry.functions.clock import HOUR, ONLINE_GAP, micros, micros_between, utc_date
+from pitmetry.functions.clock import HOUR, ONLINE_GAP, micros, micros_between, period_number, utc_date
 from pitmetry.functions.labels import is_fault
 from pitmetry.functions.numbers import UNITS, as_number, in_units, ratio
 from pitmetry.operators.filters import placed_readings
@@ -35,13 +31,33 @@ def online_micros(start: Column, end: Column) -> Column:
 
 
 def machine_sessions(readings: DataFrame, max_gap: timedelta = ONLINE_GAP) -> DataFrame:
-    """The periods in which each machine was online, numbered in time order."""
-    faults = {"faults": (F.sum, F.when(is_fault(), 1).otherwise(0))}
-    sessions = runs(placed_readings(readings), F.lit(True), max_gap, faults)
-    # Sessions lie more than ``max_gap`` apart, so the calendar bounds how many one machine can have.
-    number = F.row_number().over(Window.partitionBy("machine_id").orderBy("started_at"))
-    return sessions.select(
-        "machine_id", number.cast("long").alias("session_no"), "started_at", "ended_at", "readings", "faults"
+    """The periods in which each machine was online, numbered in time order.
+
+    No session can end between two readings in the same stretch of ``max_gap`` on the clock, so each
+    stretch shrinks to one row before the shuffle. The window then holds a calendar, not a history.
+    """
+    stretches = (
+        placed_readings(readings)
+        .groupBy("machine_id", period_number(F.col("timestamp"), max_gap))
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count("*").alias("readings"),
+            F.count_if(is_fault()).alias("faults"),
+        )
+    )
+    in_time = Window.partitionBy("machine_id").orderBy("started_at")
+    pause = micros_between(F.lag("ended_at").over(in_time), F.col("started_at"))
+    return (
+        stretches.withColumn("opens", F.when(pause <= micros(max_gap), 0).otherwise(1))
+        .withColumn("session_no", F.sum("opens").over(in_time))
+        .groupBy("machine_id", "session_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("readings").alias("readings"),
+            F.sum("faults").alias("faults"),
+        )
     )
 
 
@@ -117,57 +133,45 @@ def fuel_use_by_site(readings: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-class Span(NamedTuple):
-    """A stretch of time relative to a reading, both ends included."""
-
-    start: timedelta
-    end: timedelta
-
-
-def totals_around(
-    readings: DataFrame, amounts: Mapping[str, tuple[Column, Span]], wanted: Column | None = None
-) -> DataFrame:
-    """Give each (``wanted``) reading the sum of each amount over its machine's readings in a span around it.
+def trailing_totals(readings: DataFrame, length: timedelta, **amounts: Column) -> DataFrame:
+    """id, machine_id and timestamp of each reading, with sums over its machine's readings of the last ``length``.
 
     A sliding frame costs its whole length for every row, which is quadratic for a busy machine.
-    Instead a reading adds its amounts when it comes into a span and takes them back when it leaves,
+    Instead a reading adds its amounts at its own time and takes them back once ``length`` has passed,
     and the running total of those events is read at each reading's time. Amounts should be whole
     numbers, so that nothing is left over. Unplaced readings drop out.
     """
     time = F.unix_micros("timestamp")
-    spans = list(dict.fromkeys(span for _, span in amounts.values()))
-    asking = len(spans)
-
-    def event(at: Column, kind: int, sign: int) -> Column:
-        return F.struct(at.alias("_at"), F.lit(kind).alias("_kind"), F.lit(sign).alias("_sign"))
-
-    events = [F.when(F.lit(True) if wanted is None else wanted, event(time, asking, 0))]
-    for kind, span in enumerate(spans):
-        counts = reduce(or_, (amount != 0 for amount, its_span in amounts.values() if its_span == span))
-        events.append(F.when(counts, event(time - micros(span.end), kind, 1)))
-        events.append(F.when(counts, event(time - micros(span.start) + 1, kind, -1)))
-    timeline = placed_readings(readings).select("*", F.inline(F.array(*events))).where(F.col("_at").isNotNull())
-    totals = {
-        name: running_total(F.when(F.col("_kind") == spans.index(span), F.col("_sign") * amount))
-        for name, (amount, span) in amounts.items()
-    }
-    summed = in_order(timeline, ["machine_id"], ["_at", "_kind", "id"], **totals)
-    return summed.where(F.col("_kind") == asking).select(*readings.columns, *amounts)
+
+    def event(at: Column, sign: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(sign == 0).alias("asks"), F.lit(sign).alias("sign"))
+
+    events = F.array(event(time, 1), event(time, 0), event(time + micros(length) + 1, -1))
+    timeline = (
+        placed_readings(readings)
+        .withColumns(amounts)
+        .select("id", "machine_id", *amounts, F.inline(events))
+    )
+    totals = {f"total_{name}": running_total(F.col("sign") * F.col(name)) for name in amounts}
+    return (
+        in_order(timeline, ["machine_id"], ["at", "asks", "id"], **totals)
+        .where("asks")
+        .select(
+            "id",
+            "machine_id",
+            F.timestamp_micros("at").alias("timestamp"),
+            *(F.col(f"total_{name}").alias(name) for name in amounts),
+        )
+    )
 
 
 def rolling_trends(readings: DataFrame, length: timedelta = TREND_SPAN) -> DataFrame:
     """Each reading beside its machine's readings, faults, mean heat and mean vibration of the last ``length``."""
-    span = Span(-length, timedelta(0))
-    amounts = {"window_readings": (F.lit(1), span), "window_faults": (is_fault().cast("int"), span)}
+    amounts = {"window_readings": F.lit(1), "window_faults": is_fault().cast("int")}
+    means = []
     for name, measure in (("temp", "oil_temp_c"), ("vibration", "vibration_rms_mm_s")):
-        amounts[f"{name}_sum"] = (in_units(F.col(measure)), span)
-        amounts[f"{name}_count"] = (F.col(measure).isNotNull().cast("int"), span)
-    return totals_around(readings, amounts).select(
-        "id",
-        "machine_id",
-        "timestamp",
-        "window_readings",
-        "window_faults",
-        ratio(F.col("temp_sum"), F.col("temp_count") * UNITS).alias("mean_temp"),
-        ratio(F.col("vibration_sum"), F.col("vibration_count") * UNITS).alias("mean_vibration"),
-    )
+        amounts[f"{name}_sum"] = in_units(F.col(measure))
+        amounts[f"{name}_count"] = F.col(measure).isNotNull().cast("int")
+        means.append(ratio(F.col(f"{name}_sum"), F.col(f"{name}_count") * UNITS).alias(f"mean_{name}"))
+    totals = trailing_totals(readings, length, **amounts)
+    return totals.select("id", "machine_id", "timestamp", "window_readings", "window_faults", *means)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitmetry.functions.clock import EXACT_JSON_TIMES
 from pitmetry.operators.constraints import check_rows, check_unique, orphans
 from pitmetry.operators.registration import site_mentions
 from pitmetry.operators.requests import ADD_BRAND, ADD_MACHINE, ADD_MAINTENANCE, of_route
@@ -23,6 +24,7 @@ from pitmetry.schemas import (
     SITES,
     Table,
 )
+from pitmetry.session import materialize
 
 LINKING_TABLES = (READINGS, MAINTENANCE_LOG, MAINTENANCE_PLAN, MACHINES, CONFIGS, REQUESTS)
 LINKED_TABLES = tuple(dict.fromkeys(parent for child in LINKING_TABLES for parent in child.links.values()))
@@ -33,7 +35,7 @@ def constraint_audit(requests: DataFrame, batches: DataFrame, brands: DataFrame,
 
     def contested(route: str, stored: DataFrame, key: str) -> DataFrame:
         claims = of_route(requests, route).where(F.col(key) != "")
-        shared = check_unique(claims.select(key).union(stored.select(key)), [key])
+        shared = materialize(check_unique(claims.select(key).union(stored.select(key)), [key]))
         return claims.join(shared, key, "left_semi").withColumns({"column_name": F.lit(key), "rule": F.lit("unique")})
 
     def report(findings: DataFrame, table: Table) -> DataFrame:
@@ -81,8 +83,8 @@ def _links_to(tables: Mapping[Table, DataFrame], parent: Table) -> DataFrame:
     )
     is_null, exists = F.col(parent.key).isNull(), F.col(parent.name) > 0
 
-    def verdict(child: Table):
-        def rows_where(condition):
+    def verdict(child: Table) -> Column:
+        def rows_where(condition: Column) -> Column:
             return F.coalesce(F.sum(F.when(condition, F.col(child.name))), F.lit(0))
 
         return F.struct(
@@ -99,7 +101,6 @@ def _links_to(tables: Mapping[Table, DataFrame], parent: Table) -> DataFrame:
 
 def orphaned_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every row whose link leads nowhere, once per broken link, with the whole row as JSON."""
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     return reduce(
         DataFrame.union,
         (
@@ -107,7 +108,7 @@ def orphaned_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
                 F.lit(child.name).alias("child_table"),
                 F.lit(parent.key).alias("column_name"),
                 F.col(parent.key).cast("string").alias("missing_key"),
-                F.to_json(F.struct(*child.columns), exact_times).alias("record"),
+                F.to_json(F.struct(*child.columns), EXACT_JSON_TIMES).alias("record"),
             )
             for parent in LINKED_TABLES
             for child, rows in _children(tables, parent).items()

@@ -4,6 +4,9 @@ No side is forced into a broadcast, because the fleet grows with the data. Spark
 its size is under the session's threshold. Beyond that the join is shuffled and adaptive execution
 splits the partition of a busy machine. Aggregates avoid the question by reducing the readings to one
 row per machine before they join.
+
+Adaptive execution can't split a join that shares its stage with an aggregate on the same key. Wherever
+such an aggregate meets rows with a busy key, it is therefore materialized first.
 """
 
 from __future__ import annotations

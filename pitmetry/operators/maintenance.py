@@ -17,6 +17,7 @@ from pitmetry.operators.joins import with_machine
 from pitmetry.operators.ranking import top
 from pitmetry.operators.sequences import in_order, last_known, previous, running_total
 from pitmetry.schemas import MODEL
+from pitmetry.session import materialize
 
 
 def _amount(total: Column) -> Column:
@@ -191,7 +192,7 @@ def service_due(plan: DataFrame, machines: DataFrame, log: DataFrame, readings:
         .agg(F.sum(rise).alias("rise"))
     )
     since_service = F.col("since_date").isNull() | (F.col("from_date") > F.col("since_date"))
-    usage = (
+    usage = materialize(
         fleet.join(daily_rises, "machine_id", "left")
         .groupBy("machine_id", "since_date")
         .agg(_amount(F.sum(F.when(since_service, F.col("rise")))).alias("hours_run"))

@@ -1,40 +1,35 @@
 """Ordered computations over histories that are too long for one task.
 
-A window partitioned by machine hands the busiest machine to a single task. Here the sorted rows are
-cut into slices of about equal size instead, wherever that falls: between two machines, inside one,
-even among readings of the same instant. Windows run per key and slice, and what a slice must know
-of the others comes from a hand-over table with at most two rows per cut.
+A window partitioned by machine hands the busiest machine to a single task. Here windows run per key and
+slice (see :mod:`pitmetry.operators.slicing`), and what a slice must know of the others comes from a
+hand-over table with one row for each slice of a busy key. Without busy keys, this is a plain window.
 
 The input is scanned several times and shuffled once. Pass a plain scan, or materialize it first.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from pitmetry.functions.clock import micros, micros_between
-
-# Session setting: inputs are not cut into slices with fewer rows than this.
-MIN_SLICE_ROWS_SETTING = "spark.pitmetry.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 5000
-
-_MAX_SLICES = 2**15
-_SLICES_PER_PARTITION = 4
-_DRAWS_PER_SLICE = 16
-_SLICE = "_slice"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+from pitmetry.operators.slicing import SLICE, slice_busy_keys
 
 
 @dataclass(frozen=True)
 class Step:
-    """A window function, split into the part inside a slice and the part between slices."""
+    """A window function, split into the part inside a slice and the part between slices.
+
+    Attributes:
+        within: the function over a window of the rows of one slice.
+        summary: an aggregate of one slice's rows, given their position in the order.
+        between: what a slice inherits, from a window over the summaries of its key's slices.
+        combine: the result, from the value within the slice and the inherited one.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -112,81 +107,30 @@ def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], **steps:
     ``order`` must tell the rows of a key apart. Null keys form a group like any other, and
     without keys the whole table is one sequence.
     """
-    sliced, may_be_cut = _slices(df, keys, order)
-    own = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    sliced, is_busy = slice_busy_keys(df, keys, order)
+    own = Window.partitionBy(*keys, SLICE).orderBy(*order)
     result = sliced.withColumns({f"_own_{name}": step.within(own) for name, step in steps.items()})
     handed = dict.fromkeys(steps, F.lit(None))
-    if may_be_cut is not None:
-        handover = _handover(sliced.where(may_be_cut), keys, order, steps)
-        same_place = [F.col(name).eqNullSafe(F.col(f"_to_{name}")) for name in (_SLICE, *keys)]
+    if is_busy is not None:
+        handover = _handover(sliced.where(is_busy), keys, order, steps)
+        same_place = [F.col(name).eqNullSafe(F.col(f"_to_{name}")) for name in (SLICE, *keys)]
         result = result.join(F.broadcast(handover), same_place, "left")
         handed = {name: F.col(f"_handed_{name}") for name in steps}
     added = (step.combine(F.col(f"_own_{name}"), handed[name]).alias(name) for name, step in steps.items())
     return result.select(*df.columns, *added)
 
 
-def _handover(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
-) -> DataFrame:
-    """What each slice of a cut key inherits from its other slices: under 2 * ``_MAX_SLICES`` rows."""
+def _handover(busy: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
+    """What each slice of a busy key inherits from its other slices: under ``2 * MAX_SLICES`` rows."""
     position = F.struct(*order)
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
+    summaries = busy.groupBy(SLICE, *keys).agg(
         *(step.summary(position).alias(f"_all_{name}") for name, step in steps.items())
     )
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    is_cut = F.coalesce(F.lag(_SLICE).over(across), F.lead(_SLICE).over(across)).isNotNull()
+    across = Window.partitionBy(*keys).orderBy(SLICE)
     return summaries.select(
-        *(F.col(name).alias(f"_to_{name}") for name in (_SLICE, *keys)),
+        *(F.col(name).alias(f"_to_{name}") for name in (SLICE, *keys)),
         *(step.between(F.col(f"_all_{name}"), across).alias(f"_handed_{name}") for name, step in steps.items()),
-        is_cut.alias("_is_cut"),
-    ).where("_is_cut")
-
-
-def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column | None]:
-    """Number the slices. Also gives a filter for the keys that a cut may fall in, or None without cuts.
-
-    The cuts are constants of the plan, so a row is in the same slice in every branch and retry.
-    """
-    position = F.struct(*keys, *order)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    cuts = _choose_cuts(df.select(position.alias("position"), key_hash.alias("key_hash")))
-    sliced = df.withColumn(_SLICE, F.lit(0))
-    if not cuts:
-        return sliced, None
-
-    # A binary search, one projection per level, so that it stays in generated code.
-    pivots_type = ArrayType(df.select(*keys, *order).schema)
-    stride = len(cuts) + 1
-    while stride > 1:
-        pivots_json = "[" + ",".join(text for text, _ in cuts[stride // 2 - 1 :: stride]) + "]"
-        pivot = F.get(F.from_json(F.lit(pivots_json), pivots_type, _EXACT_TIMES), F.col(_SLICE))
-        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(position > pivot, 1).otherwise(0))
-        stride //= 2
-    return sliced, key_hash.isin(sorted({cut_key for _, cut_key in cuts}))
-
-
-def _choose_cuts(positions: DataFrame) -> list[tuple[str, int]]:
-    """Estimate 2^n - 1 quantiles of the positions, each as JSON with the hash of its key.
-
-    The estimate decides only how even the slices are. Any cuts give the same results.
-    """
-    spark = positions.sparkSession
-    rows = positions.count()
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    wanted = min(rows // min_rows, partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    if wanted < 2:
-        return []
-    slices = 2 ** math.ceil(math.log2(wanted))
-    draws = slices * _DRAWS_PER_SLICE
-    drawn = (
-        positions.sample(fraction=min(1.0, draws / rows), seed=0)
-        .orderBy("position")
-        .limit(2 * draws)
-        .select(F.to_json("position", _EXACT_TIMES), "key_hash")
-        .collect()
     )
-    return [tuple(drawn[number * len(drawn) // slices]) for number in range(1, slices)] if drawn else []
 
 
 def runs(
@@ -215,7 +159,7 @@ def runs(
         **(totals or {}),
     }
     keep = F.lit(True) if keep is None else keep
-    window = Window.partitionBy("machine_id", _SLICE).orderBy("started_at", "first_id")
+    window = Window.partitionBy("machine_id", SLICE).orderBy("started_at", "first_id")
 
     def merge(pieces: DataFrame, may_continue: Column) -> DataFrame:
         pause = micros_between(F.lag("ended_at").over(window), F.col("started_at"))
@@ -224,7 +168,7 @@ def runs(
         return (
             pieces.withColumn("_opens", F.when(continues, 0).otherwise(1))
             .withColumn("_run", F.sum("_opens").over(_so_far(window)))
-            .groupBy("machine_id", _SLICE, "_run", "value")
+            .groupBy("machine_id", SLICE, "_run", "value")
             .agg(
                 F.min(F.when(F.col("_opens") == 1, F.col("first_id"))).alias("first_id"),
                 F.max("_head").alias("_head"),
@@ -233,10 +177,10 @@ def runs(
             )
         )
 
-    sliced, _ = _slices(readings, ["machine_id"], ["timestamp", "id"])
+    sliced, is_busy = slice_busy_keys(readings, ["machine_id"], ["timestamp", "id"])
     singles = sliced.select(
         "machine_id",
-        _SLICE,
+        SLICE,
         value.alias("value"),
         F.col("id").alias("first_id"),
         *(expression.alias(name) for name, (_, expression) in totals.items()),
@@ -244,8 +188,10 @@ def runs(
         {"_head": F.lag("first_id").over(window).isNull(), "_tail": F.lead("first_id").over(window).isNull()}
     )
 
-    # Only the first and last piece of a slice can go on in another. They meet in a slice of their own.
-    at_edge = F.col("_head") | F.col("_tail")
-    pieces = merge(singles, F.lit(True)).where(at_edge | keep)
-    regrouped = pieces.withColumn(_SLICE, F.when(at_edge, -1).otherwise(F.col(_SLICE)))
-    return merge(regrouped, F.col("_head")).where(keep).select("machine_id", "value", "first_id", *totals)
+    found = merge(singles, F.lit(True))
+    if is_busy is not None:
+        # Only the first and last piece of a slice can go on in another. They meet in a slice of their own.
+        at_edge = is_busy & (F.col("_head") | F.col("_tail"))
+        pieces = found.where(at_edge | keep).withColumn(SLICE, F.when(at_edge, -1).otherwise(F.col(SLICE)))
+        found = merge(pieces, F.col("_head"))
+    return found.where(keep).select("machine_id", "value", "first_id", *totals)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +25,32 @@ _REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that is repeated inside a nested value doesn't make a message invalid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A shuffled join must split the partition of a busy machine, even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
+class Setting(NamedTuple):
+    """A whole number that tunes the library, and that a session may override."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force in this session."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
 def build_session(app_name: str = "pitmetry") -> SparkSession:
     """Open a session for the command line. Master and resources come from ``spark-submit``."""
     return configure(
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording the Python line behind every column expression takes longer than building it.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -144,12 +144,13 @@ def _possible_precedents(faults: DataFrame, count: int) -> DataFrame:
     ``count`` copies from the fault's own machine settles it. So does losing to twice as many with at
     most ``count`` per machine, since a search excludes only one machine.
     """
-    crowded = faults.groupBy("vector").count().where(F.col("count") > 8 * count).select("vector")
+    crowded = materialize(faults.groupBy("vector").count().where(F.col("count") > 8 * count).select("vector"))
     if crowded.isEmpty():
         return faults
     copies = faults.join(crowded, "vector", "left_semi").withColumn("origin", F.struct("vector", "machine_id"))
     first = top_per_key(top_per_key(copies, "origin", count, "id"), "vector", 2 * count, "id")
-    rivals = first.groupBy("vector").agg(F.collect_list(F.struct("id", "machine_id", "timestamp")).alias("rivals"))
+    short_list = F.collect_list(F.struct("id", "machine_id", "timestamp"))
+    rivals = materialize(first.groupBy("vector").agg(short_list.alias("rivals")))
 
     def beats(rival: Column) -> Column:
         return (rival["id"] < F.col("id")) & (rival["timestamp"] <= F.col("timestamp"))

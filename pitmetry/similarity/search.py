@@ -18,23 +18,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitmetry.operators.ranking import top_per_key
-from pitmetry.session import materialize
+from pitmetry.session import Setting, materialize
 from pitmetry.similarity.kernel import Matcher, Rule, Tiling, directions, in_tables, reach
 from pitmetry.similarity.vectors import DIMENSIONS, has_direction, unit_components
 
-# Session settings: the largest library that is broadcast, and the rows of each side in one task beyond it.
-BROADCAST_BYTES_SETTING = "spark.pitmetry.search.broadcastBytes"
-BLOCK_ROWS_SETTING = "spark.pitmetry.search.blockRows"
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 16 * 2**20, BLOCK_ROWS_SETTING: 50_000}
+# The largest library that is broadcast, and the rows of each side in one task beyond it.
+BROADCAST_BYTES = Setting("spark.pitmetry.search.broadcastBytes", 16 * 2**20)
+BLOCK_ROWS = Setting("spark.pitmetry.search.blockRows", 50_000)
 
 _MAX_DEPTH = 16
 _DRAWS_PER_TILE = 16
 
 
-def _setting(df: DataFrame, name: str) -> int:
-    return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def nearest(
     queries: DataFrame, library: DataFrame, threshold: float, count: int = 1, rules: Sequence[Rule] = ()
 ) -> DataFrame:
@@ -52,7 +47,7 @@ def nearest(
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in signatures.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (DIMENSIONS + len(signatures.columns))))
     rows, size = signatures.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    if size <= _setting(queries, BROADCAST_BYTES_SETTING):
+    if size <= BROADCAST_BYTES.of(queries.sparkSession):
         return _search_broadcast(queries, signatures, threshold, count, rules)
     return _search_tiled(queries, signatures, rows, threshold, count, rules)
 
@@ -79,7 +74,7 @@ def _search_broadcast(
 def _search_tiled(
     queries: DataFrame, signatures: DataFrame, rows: int, threshold: float, count: int, rules: Sequence[Rule]
 ) -> DataFrame:
-    block_rows = _setting(queries, BLOCK_ROWS_SETTING)
+    block_rows = BLOCK_ROWS.of(queries.sparkSession)
     tiling, tiled = _tile_library(signatures, rows, block_rows)
 
     at_home = materialize(_with_home_tile(queries.withColumn("floor", F.lit(threshold)), "vector", tiling))

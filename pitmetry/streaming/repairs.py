@@ -53,7 +53,7 @@ def start_failed_repairs(
         # The result is recomputed from the stored events, batch included, so here they are written first.
         store.append(REPAIR_EVENTS, batch, label)
         arrived = store.read_writes(REPAIR_EVENTS, store.writes(REPAIR_EVENTS.name)[-1:])
-        machines = arrived.select("machine_id").distinct()
+        machines = materialize(arrived.select("machine_id").distinct())
         report_days = {day - back for day in periods_of(arrived) for back in days}
         fault_days = {day + ahead for day in report_days for ahead in days}
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pitmetry.operators.sequences import MIN_SLICE_ROWS_SETTING
+from pitmetry.operators.slicing import MIN_SLICE_ROWS
 from pitmetry.session import configure
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
@@ -31,9 +31,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(MIN_SLICE_ROWS_SETTING, "3")
+        .config(MIN_SLICE_ROWS.name, "3")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -190,16 +190,30 @@ def test_rare_labels_are_learned_but_never_named(spark):
 
 def test_forecast_features_come_from_the_past_and_labels_from_the_next_minute(awkward, awkward_dir):
     expected = """
-        SELECT c.id,
-            bool_or(o.alert_label IS NOT NULL AND o.alert_label <> 'Normal' AND o.timestamp > c.timestamp)::DOUBLE AS label,
-            (count(*) FILTER (o.alert_label <> 'Normal' AND o.timestamp <= c.timestamp))::DOUBLE AS recent_faults,
-            coalesce(c.oil_temp_c - avg(o.oil_temp_c) FILTER (o.alert_label = 'Normal' AND o.timestamp <= c.timestamp), 0)
-                AS oil_temp_c_drift
-        FROM sensor_data c
-        JOIN sensor_data o ON o.machine_id = c.machine_id
-            AND o.timestamp BETWEEN c.timestamp - INTERVAL 5 MINUTE AND c.timestamp + INTERVAL 60 SECOND
-        WHERE c.alert_label = 'Normal' AND c.timestamp <= (SELECT max(timestamp) FROM sensor_data) - INTERVAL 60 SECOND
-        GROUP BY c.id, c.oil_temp_c
+        WITH timed AS (SELECT *, date_trunc('minute', timestamp) AS minute FROM sensor_data),
+        levels AS (
+            SELECT machine_id, minute, avg(oil_temp_c) AS temp FROM timed WHERE alert_label = 'Normal' GROUP BY ALL
+        ),
+        faults AS (SELECT machine_id, timestamp FROM sensor_data WHERE alert_label <> 'Normal')
+        SELECT
+            id,
+            EXISTS (
+                FROM faults f
+                WHERE f.machine_id = c.machine_id
+                    AND f.timestamp > c.timestamp AND f.timestamp <= c.timestamp + INTERVAL 60 SECOND
+            )::DOUBLE AS label,
+            (
+                SELECT count(*) FROM faults f
+                WHERE f.machine_id = c.machine_id
+                    AND f.timestamp >= c.minute - INTERVAL 5 MINUTE AND f.timestamp < c.minute
+            )::DOUBLE AS recent_faults,
+            coalesce(
+                oil_temp_c - (SELECT avg(temp) FROM levels l WHERE l.machine_id = c.machine_id AND l.minute < c.minute),
+                0
+            ) AS oil_temp_c_drift
+        FROM timed c
+        WHERE alert_label = 'Normal' AND machine_id IS NOT NULL
+            AND timestamp <= (SELECT max(timestamp) FROM sensor_data) - INTERVAL 60 SECOND
     """
     cases = forecast.forecast_cases(awkward.read(READINGS))
     assert_same_rows(cases.select("id", "label", "recent_faults", "oil_temp_c_drift"), run_sql(awkward_dir, expected))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitmetry.operators import sequences
+from pitmetry.operators import sequences, slicing
 from pitmetry.schemas import READINGS
 from tests.builders import frame, reading, rows_of
 from tests.comparison import assert_same_rows
@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows
 @pytest.mark.parametrize("min_rows", [1, 40, 10_000])
 @pytest.mark.parametrize("keys", [[], ["machine_id"], ["alert_label", "amperage"]])
 def test_every_step_equals_its_window_function(awkward, settings, keys, min_rows):
-    settings(sequences.MIN_SLICE_ROWS_SETTING, min_rows)
+    settings(slicing.MIN_SLICE_ROWS.name, min_rows)
     readings, order, value = awkward.read(READINGS), ["timestamp", "id"], F.col("tbn_value")
     window = Window.partitionBy(*keys).orderBy(*order)
     pairs = {

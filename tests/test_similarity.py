@@ -12,7 +12,7 @@ from pitmetry.similarity import matching
 from pitmetry.similarity.clusters import cluster_faults
 from pitmetry.similarity.cover import cover_faults
 from pitmetry.similarity.kernel import Rule
-from pitmetry.similarity.search import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING, nearest
+from pitmetry.similarity.search import BLOCK_ROWS, BROADCAST_BYTES, nearest
 from pitmetry.similarity.vectors import FULL_SCALE, fleet_scaling
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
@@ -24,8 +24,8 @@ from tests.comparison import assert_same_rows, run_sql
 def strategy(request, settings):
     """Both ways to search. The tiled one gets blocks so small that crowded tiles are salted."""
     if request.param == "tiled":
-        settings(BROADCAST_BYTES_SETTING, 0)
-        settings(BLOCK_ROWS_SETTING, 40)
+        settings(BROADCAST_BYTES.name, 0)
+        settings(BLOCK_ROWS.name, 40)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
