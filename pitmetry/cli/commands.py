@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitmetry import schemas
 from pitmetry.cli.deployment import Deployment
 from pitmetry.jobs import exchange, housekeeping, intake, prediction, registration, signatures, statistics
+from pitmetry.jobs.compaction import compact_appends
 from pitmetry.jobs.main_path import queue_to_statistics
 from pitmetry.ml.detector import top_predicted_machines
 from pitmetry.operators.estimates import reporting_machines
@@ -121,6 +122,7 @@ JOBS = {
         lambda at: exchange.load_message_files(at.store, at.required("files")),
     ),
     "archive": Command("Write the readings of machines and fans in one folder per day", _archive),
+    "compact": Command("Merge the small files that streams have appended", lambda at: compact_appends(at.store)),
     "remove_copies": Command(
         "Replace the history by one without stored copies", lambda at: housekeeping.remove_stored_copies(at.store)
     ),

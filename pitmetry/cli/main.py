@@ -11,6 +11,7 @@ from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormat
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from pitmetry.plans.index import all_queries
 from pitmetry.session import build_session, temporary_intermediates
 from pitmetry.streaming.dashboard import keep_refreshing
 
+logger = logging.getLogger(__name__)
+
 # The exit status of a job or stream that found too little data and changed nothing.
 NOT_ENOUGH_DATA = 3
 
@@ -94,16 +97,22 @@ def _follow(command: Command, at: Deployment) -> bool:
     query = command.run(at)
     if query is None:
         return False
-    previous_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
+
+    def stop(*_: object) -> None:
+        logger.info("Stopping; the next start goes on from here")
+        # The signal interrupts a call into the JVM, and that call's connection can't carry a second one.
+        Thread(target=query.stop, daemon=True).start()
+
+    earlier_handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         if at.options.dashboard:
             keep_refreshing(at.store, query)
         query.awaitTermination()
-    except KeyboardInterrupt:
-        logging.getLogger(__name__).info("Stopping; the next start goes on from here")
     finally:
-        signal.signal(signal.SIGTERM, previous_handler)
-        query.stop()
+        for number, handler in earlier_handlers.items():
+            signal.signal(number, handler)
+        if query.isActive:
+            query.stop()
     return True
 
 

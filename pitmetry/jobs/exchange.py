@@ -12,9 +12,10 @@ from pitmetry.operators.catalog import config_documents
 from pitmetry.operators.joins import machine_roster, with_machine
 from pitmetry.operators.messages import encode_messages
 from pitmetry.schemas import BRANDS, CONFIGS, MACHINE_TYPES, MACHINES, READINGS
+from pitmetry.session import materialize
 from pitmetry.sources.files import literal_glob
 from pitmetry.sources.queue import file_messages
-from pitmetry.sources.store import REPLACE, Store
+from pitmetry.sources.store import APPEND, REPLACE, Store
 from pitmetry.sources.tables import TableSource
 from pitmetry.streaming.ingest import start_ingest
 
@@ -28,7 +29,8 @@ class Export(NamedTuple):
 
 def publish_readings(source: TableSource, store: Store) -> Export:
     """Write each reading of a typed machine as one line of JSON that the ingest job can consume."""
-    roster = machine_roster(source.read(MACHINES), source.read(MACHINE_TYPES))
+    # As a table the roster has a known size, so a small one is joined without shuffling the readings.
+    roster = materialize(machine_roster(source.read(MACHINES), source.read(MACHINE_TYPES)))
     messages = encode_messages(with_machine(source.read(READINGS), roster))
     folder = store.commit("outbox", REPLACE, "", messages.select("body").write.text)
     return Export(folder, messages.select("id", "machine_id", "type_name", "body"))
@@ -49,7 +51,8 @@ def load_message_files(store: Store, folder: str) -> DataFrame:
     """
     before = store.writes(READINGS.name)
     start_ingest(file_messages(store.spark, folder), store, feed="files").awaitTermination()
-    added = store.read_writes(READINGS, [write for write in store.writes(READINGS.name) if write not in before])
+    since = set(store.writes(READINGS.name)).difference(before)
+    added = store.read_writes(READINGS, [write for write in since if write.mode == APPEND])
 
     is_new = F.col("is_new")
     old = store.read_as_of(READINGS, before).withColumn("is_new", F.lit(False))

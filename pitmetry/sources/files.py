@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -16,22 +17,31 @@ class FileSystem:
     """The file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern`` under ``folder``, relative to that folder."""
-        matches = self._system.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or []
+        matches = self._system.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
+        if not matches:
+            return []
+        # The JVM joins the paths, as fetching thousands of them one by one takes seconds.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def touch(self, path: str) -> None:
@@ -39,4 +49,8 @@ class FileSystem:
         self._system.create(self._path(path), False).close()
 
     def remove_folder(self, path: str) -> None:
+        """Delete a folder with its content. Only for folders that the same run made."""
         self._system.delete(self._path(path), True)
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)

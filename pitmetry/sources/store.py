@@ -3,11 +3,11 @@
 Parquet can't be changed in place, so every write goes to a new numbered folder and counts only once
 its marker file exists::
 
-    <root>/<table>/<number>.<attempt>.<append or replace>.<label>/[in_period=<day>/]
+    <root>/<table>/<number>.<attempt>.<mode>.<label>/[in_period=<day>/]
 
 That one convention gives the jobs what they need. A failed write leaves the table as it was, a job
 may read the table that it replaces, and a write that is repeated under the same label is skipped.
-A table has one writer at a time and any number of readers.
+A table has one writer at a time, any number of readers, and one compaction that may run beside them.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ PERIOD = "period"
 
 APPEND = "append"
 REPLACE = "replace"
+COMPACT = "compact"
 _MARKER = "_COMMITTED"
 
 
@@ -45,6 +46,16 @@ class Write(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:010d}.{self.attempt}.{self.mode}.{self.label}"
 
+    @property
+    def writer(self) -> str:
+        """The stream or job behind a label like ``<writer>-<batch>``."""
+        return self.label.rpartition("-")[0]
+
+    @property
+    def compacted(self) -> range:
+        """The numbers of the appends that a compaction stands for: from its label up to its own number."""
+        return range(int(self.label), self.number + 1) if self.mode == COMPACT else range(0)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that was never written."""
@@ -75,6 +86,7 @@ class Store:
         self._replaced_at: dict[str, float | None] = {}
 
     def exists(self, table: Table) -> bool:
+        """Whether the table was written here or is inherited."""
         return bool(self.writes(table.name)) or self._in_base(table)
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
@@ -91,9 +103,7 @@ class Store:
         inherited = self.base.read(table)
         return inherited.unionByName(self.read_writes(table, writes)) if writes else inherited
 
-    def read_writes(
-        self, table: Table, writes: list[Write], periods: Collection[int] | None = None
-    ) -> DataFrame:
+    def read_writes(self, table: Table, writes: list[Write], periods: Collection[int] | None = None) -> DataFrame:
         """The rows that the given writes leave, without opening any other folder."""
         folders = self._live_folders(table, writes, periods)
         if not folders:
@@ -113,28 +123,43 @@ class Store:
         self.commit(table.name, REPLACE, label, lambda path: self._save(table, rows, path, periods))
         self._remove_own_leftovers(table)
 
+    def compact(self, table: Table, *order: str) -> int:
+        """Copy the appends since the last compaction into one folder of sorted files, which readers then prefer.
+
+        Returns how many appends that were. The copy takes no new number, so a stream may go on appending.
+        """
+        writes = self.writes(table.name)
+        settled = max((write.number for write in writes if write.mode != APPEND), default=0)
+        recent = [write for write in writes if write.number > settled]
+        if len(recent) < 2:
+            return 0
+        rows = self.read_writes(table, recent).orderBy(*order)
+        write = Write(recent[-1].number, secrets.token_hex(4), COMPACT, str(recent[0].number))
+        self._fill(self.path(table.name, write), lambda path: self._save(table, rows, path, ()))
+        return len(recent)
+
     def commit(self, name: str, mode: str, label: str, save: Callable[[str], None]) -> str:
         """Let ``save`` fill the next folder of ``name``, mark that folder as finished and return it."""
         writes = self.writes(name)
         for write in writes:
-            if label and write.label == label:
+            if label and write.label == label and write.mode != COMPACT:
                 return self.path(name, write)
         path = self.path(name, Write(writes[-1].number + 1 if writes else 1, secrets.token_hex(4), mode, label))
-        save(path)
-        self._files.touch(f"{path}/{_MARKER}")
-        self._replaced_at[path] = None
+        self._fill(path, save)
         return path
 
     def writes(self, name: str) -> list[Write]:
-        """The finished writes to a table or model, oldest first."""
+        """The finished writes to a table or model, oldest first. The last is never a compaction."""
         folders = (marker.split("/")[0] for marker in self._files.glob(f"{self.root}/{name}", f"*/{_MARKER}"))
-        parts = (folder.split(".", 3) for folder in folders)
-        return [Write(int(number), *rest) for number, *rest in parts]
+        writes = (Write(int(number), *rest) for number, *rest in (folder.split(".", 3) for folder in folders))
+        return sorted(writes, key=lambda write: (write.number, write.mode != COMPACT))
 
     def has_write(self, table: Table, label: str) -> bool:
-        return bool(label) and any(write.label == label for write in self.writes(table.name))
+        """Whether an append or a replacement with this label has finished."""
+        return bool(label) and any(write.label == label and write.mode != COMPACT for write in self.writes(table.name))
 
     def path(self, name: str, write: Write) -> str:
+        """The folder of a write to the table or model ``name``."""
         return f"{self.root}/{name}/{write.folder}"
 
     def checkpoint_path(self, stream_name: str) -> str:
@@ -145,15 +170,18 @@ class Store:
         """The folders that no longer hold a current row, for a retention policy to expire."""
         writes = self.writes(table.name)
         live = {folder.split("/")[0] for folder in self._live_folders(table, writes, None)}
-        # The newest write stays even if it is empty: its label tells a restart where to go on.
-        return [self.path(table.name, write) for write in writes[:-1] if write.folder not in live]
+        # The newest write of each writer stays in any case: its label tells a restart where to go on.
+        newest = {write.writer: write.folder for write in writes if write.mode != COMPACT}
+        needed = live.union(newest.values())
+        return [self.path(table.name, write) for write in writes if write.folder not in needed]
 
     def _in_base(self, table: Table) -> bool:
         return not table.derived and self.base is not None and self.base.exists(table)
 
     def _live_folders(self, table: Table, writes: list[Write], periods: Collection[int] | None) -> list[str]:
         """For the table, or for each of its periods: the last replacement and the appends since."""
-        modes = {write.folder: write.mode for write in writes}
+        compacted = {number for write in writes for number in write.compacted}
+        modes = {write.folder: write.mode for write in writes if write.mode == COMPACT or write.number not in compacted}
         folders = list(modes)
         if writes and PERIOD in table.columns:
             folders = self._files.glob(f"{self.root}/{table.name}", "*/*=*")
@@ -161,10 +189,16 @@ class Store:
         for folder in folders:
             write, _, period = folder.partition("/")
             if write in modes and (periods is None or int(period.partition("=")[2]) in periods):
-                earlier = live.get(period, []) if modes[write] == APPEND else []
-                live[period] = [*earlier, folder]
+                if modes[write] == REPLACE:
+                    live.pop(period, None)
+                live.setdefault(period, []).append(folder)
         return [folder for group in live.values() for folder in group]
 
+    def _fill(self, path: str, save: Callable[[str], None]) -> None:
+        save(path)
+        self._files.touch(f"{path}/{_MARKER}")
+        self._replaced_at[path] = None
+
     def _save(self, table: Table, rows: DataFrame, path: str, periods: Collection[int]) -> None:
         rows = typed(rows, table)
         if PERIOD not in table.columns:

@@ -13,7 +13,7 @@ from pitmetry.schemas import BRANDS, FANS, MACHINES, READINGS, derived_table
 from pitmetry.session import materialize, shared_folder, temporary_intermediates
 from pitmetry.sources.archive import DayArchive
 from pitmetry.sources.database import SETTINGS_PREFIX, Database
-from pitmetry.sources.store import MissingTableError, Store
+from pitmetry.sources.store import APPEND, MissingTableError, Store
 from pitmetry.sources.upserts import accumulate
 from tests.builders import at, frame, reading, rows_of
 from tests.comparison import assert_same_rows
@@ -83,6 +83,48 @@ def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
     assert [Path(folder).name[:10] for folder in store.superseded(NOTES)] == ["0000000001"]
 
 
+def test_compaction_keeps_the_rows_and_copies_each_append_once(spark, store):
+    store.replace(NOTES, notes(spark, "first"))
+    for batch, text in enumerate("cab"):
+        store.append(NOTES, notes(spark, text), f"feed-{batch}")
+    assert store.compact(NOTES, "text") == 3
+    store.append(NOTES, notes(spark, "repeated"), "feed-2")
+    assert store.compact(NOTES, "text") == 0
+    for batch, text in enumerate("ed", start=3):
+        store.append(NOTES, notes(spark, text), f"feed-{batch}")
+    assert store.compact(NOTES, "text") == 2
+
+    assert rows_of(store.read(NOTES), "text") == [*"abcde", "first"]
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 3
+    assert [folder.rpartition(".")[2] for folder in store.superseded(NOTES)] == [f"feed-{n}" for n in range(4)]
+
+
+def test_an_append_that_finishes_during_a_compaction_survives(spark, store):
+    def save_slowly(path):
+        Store(spark, store.root).compact(NOTES, "text")
+        notes(spark, "c").write.parquet(path)
+
+    for text in "ab":
+        store.append(NOTES, notes(spark, text))
+    store.commit(NOTES.name, APPEND, "", save_slowly)
+    assert rows_of(store.read(NOTES), "text") == ["a", "b", "c"]
+
+
+def test_a_compacted_period_can_still_be_replaced(spark, store):
+    store.append(TALLIES, tallies(spark, ("a", 1, 1), ("a", 1, 2)))
+    store.append(TALLIES, tallies(spark, ("b", 1, 1), ("b", 1, 2)))
+    store.compact(TALLIES, "period")
+    store.replace(TALLIES, tallies(spark, ("c", 1, 2)))
+    assert rows_of(store.read(TALLIES), "period", "name") == [(1, "a"), (1, "b"), (2, "c")]
+
+
+def test_the_last_label_of_a_stream_outlives_a_replacement_by_a_job(spark, store):
+    for batch in range(2):
+        store.append(NOTES, notes(spark, "streamed"), f"feed-{batch}")
+    store.replace(NOTES, notes(spark, "cleaned"))
+    assert [folder.rpartition(".")[2] for folder in store.superseded(NOTES)] == ["feed-0"]
+
+
 def test_a_running_read_outlives_a_replacement(spark, store):
     store.replace(NOTES, notes(spark, "old"))
     running = store.read(NOTES)
