@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.labels import fault_target
 from pitmetry.functions.numbers import as_number, ratio, uniform_draw
-from pitmetry.ml.forest import SEED, Forest, accuracy_report, score
+from pitmetry.ml.forest import Forest, accuracy_report, score
+from pitmetry.ml.layout import SEED
 from pitmetry.operators.filters import newest_readings
 from pitmetry.operators.joins import with_elevation
 from pitmetry.operators.ranking import top

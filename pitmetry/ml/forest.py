@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,16 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.numbers import as_percent, ratio
+from pitmetry.ml.layout import SEED, in_stable_order
 from pitmetry.session import cached
 
-SEED = 42
-
 # With fewer rows than this, no model is trained.
 MIN_ROWS = 100
 
-_MIN_PARTITIONS = 8
-_ROWS_PER_PARTITION = 1_000_000
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -47,14 +42,8 @@ class Forest:
             return self.pipeline(self.grow(examples))
 
     def examples(self, rows: DataFrame, classes: int = 2, keep: Sequence[str] = ()) -> DataFrame:
-        """The feature vector, the label and the columns ``keep`` of each row, for :meth:`grow`.
-
-        MLlib draws each tree's rows per partition. Laying the rows out by id makes the forest a
-        function of the data alone, and lets a lost partition be rebuilt exactly.
-        """
-        partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
-        narrow = rows.select("id", "label", *self.features, *keep)
-        laid_out = narrow.repartition(partitions, "id").sortWithinPartitions("id")
+        """The feature vector, the label and the columns ``keep`` of each row, for :meth:`grow`."""
+        laid_out = in_stable_order(rows.select("id", "label", *self.features, *keep), "id")
         # Declaring the classes saves a pass, and keeps a class that the rows happen to lack.
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
         return self._assembler().transform(laid_out).select("features", label, *keep)

@@ -1,29 +1,25 @@
-"""Families of fault signatures, found by k-means on their directions.
-
-MLlib's k-means depends on how the rows are partitioned and may leave a cluster empty. This one gives
-the same families for the same faults: each iteration is one aggregate with whole-number sums.
-"""
+"""Families of fault signatures, found by k-means on their directions."""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from operator import add
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitmetry.functions.numbers import uniform_draw
+from pitmetry.ml.layout import SEED, in_stable_order
 from pitmetry.operators.filters import anomalous_readings
-from pitmetry.session import materialize
+from pitmetry.operators.ranking import ranked
+from pitmetry.session import cached, materialize, side_by_side
 from pitmetry.similarity.vectors import DIMENSIONS, has_direction, signature_vector, unit_components
 
 _AXES = [f"unit_{axis}" for axis in range(DIMENSIONS)]
 _SUM_SCALE = 10**6
 
-_SEED_VECTORS = 4096
-_SEED_ATTEMPTS = 10
-_MAX_ITERATIONS = 100
-
 
 class Clusters(NamedTuple):
     """``members``: id, alert_label, cluster_no and distance. ``centres``: cluster_no, size and centre."""
@@ -32,97 +28,61 @@ class Clusters(NamedTuple):
     centres: DataFrame
 
 
-def cluster_faults(readings: DataFrame, count: int = 6, tolerance: float = 0.002, seed: int = 42) -> Clusters:
+def cluster_faults(readings: DataFrame, count: int = 6, attempts: int = 3) -> Clusters:
     """Split the faults with a non-zero vector into ``count`` clusters, or one per direction if fewer.
 
-    Iterations stop once at most the share ``tolerance`` of the faults is nearer to the mean of another
-    cluster. ``distance`` is the Euclidean distance of a fault's unit vector to the mean of its own.
+    Clusters are numbered in the order of their first fault. ``distance`` is the Euclidean distance of a
+    fault's unit vector to the mean of its cluster. The same faults give the same result.
     """
-    faults = anomalous_readings(readings).select("id", "alert_label", signature_vector())
-    # Rounding makes parallel vectors of different lengths exactly equal.
-    units = (F.rint(component * 1e12) / 1e12 for component in unit_components(F.col("vector")))
-    directed = faults.where(has_direction(F.col("vector")))
-    points = materialize(directed.withColumns(dict(zip(_AXES, units))).drop("vector"))
-
-    centres = _starting_centres(points, count, seed)
-    means, _ = _regroup(points, centres, centres)
-    for _ in range(_MAX_ITERATIONS):
-        next_means, moved = _regroup(points, means, centres)
-        if moved <= tolerance or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-
-    assigned = points.withColumn("cluster_no", _nearest(centres))
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster_no")])
-    sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    return Clusters(
-        assigned.select("id", "alert_label", "cluster_no", distance.alias("distance")),
-        sizes.withColumn("centre", F.lit(means.tolist())[F.col("cluster_no")]),
+    points = materialize(_directions(readings))
+    if points.isEmpty():
+        grouped = points.withColumn("family", F.lit(0))
+    else:
+        model = _best_model(points, count, attempts).setPredictionCol("family")
+        grouped = model.transform(points.withColumn("features", _features()))
+
+    # Sums of whole numbers don't depend on the order in which they are added.
+    means = (F.sum(F.rint(F.col(axis) * _SUM_SCALE).cast("long")) / F.count("*") / _SUM_SCALE for axis in _AXES)
+    families = grouped.groupBy("family").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("size"), F.array(*means).alias("centre")
     )
+    centres = materialize(ranked(families, "first_id").withColumn("cluster_no", F.col("rank_no") - 1))
 
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    def to(centre: list[float]) -> Column:
-        return F.expr(" + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre)))
-
-    return F.array(*map(to, centres.tolist()))
+    offsets = [F.col(name) - F.col("centre")[axis] for axis, name in enumerate(_AXES)]
+    distance = F.sqrt(reduce(add, (offset * offset for offset in offsets)))
+    # The broadcast side has at most ``count`` rows.
+    members = grouped.join(F.broadcast(centres), "family", "left")
+    return Clusters(
+        members.select("id", "alert_label", "cluster_no", distance.alias("distance")),
+        centres.select("cluster_no", "size", "centre"),
+    )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _directions(readings: DataFrame) -> DataFrame:
+    """The faults with their unit vectors. Rounding makes parallel vectors of different lengths exactly equal."""
+    faults = anomalous_readings(readings).select("id", "alert_label", signature_vector())
+    units = (F.rint(component * 1e12) / 1e12 for component in unit_components(F.col("vector")))
+    return faults.where(has_direction(F.col("vector"))).withColumns(dict(zip(_AXES, units))).drop("vector")
 
 
-def _regroup(points: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the non-empty clusters around ``centres``, and the share of points that changed cluster."""
-    clusters = (
-        points.withColumns({"cluster_no": _nearest(centres), "was": _nearest(before)})
-        .groupBy("cluster_no")
-        .agg(
-            F.count("*"),
-            F.count_if(F.col("cluster_no") != F.col("was")),
-            F.array(*(F.sum(F.rint(F.col(axis) * _SUM_SCALE).cast("long")) for axis in _AXES)),
-        )
-        .collect()
-    )
-    if not clusters:
-        return centres, 0.0
-    _, sizes, moved, sums = map(np.array, zip(*sorted(clusters)))
-    return sums / _SUM_SCALE / sizes[:, None], moved.sum() / sizes.sum()
+def _features() -> Column:
+    return array_to_vector(F.array(*_AXES))
 
 
-def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ attempts on at most ``_SEED_VECTORS`` distinct directions.
+def _best_model(points: DataFrame, count: int, attempts: int) -> KMeansModel:
+    """Of several starts, the one that fills most clusters and then has the least squared distance.
 
-    They are drawn by priority sampling, which never misses a direction that many faults share.
+    Copies of a direction are one weighted point, so they cost nothing and can't crowd others out of a start.
     """
-    priority = F.col("count") / (uniform_draw(seed, *_AXES) + 1e-18)
-    distinct = points.groupBy(*_AXES).count().withColumn("priority", priority)
-    drawn = np.array(distinct.orderBy(F.desc("priority"), *_AXES).limit(_SEED_VECTORS + 1).collect())
-    if len(drawn) == 0:
-        return np.zeros((1, DIMENSIONS))
-    least_weight = drawn[-1, -1] if len(drawn) > _SEED_VECTORS else 0.0
-    vectors, weights = drawn[:_SEED_VECTORS, :DIMENSIONS], np.maximum(drawn[:_SEED_VECTORS, -2], least_weight)
-    random = np.random.default_rng(seed)
-    attempts = (_attempt(vectors, weights, min(count, len(vectors)), random) for _ in range(_SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: weights @ _spreads(vectors, centres).min(axis=1))
-
-
-def _spreads(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _attempt(vectors: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres, chances = vectors[:0], weights
-    while len(centres) < count:
-        centres = np.vstack([centres, vectors[random.choice(len(vectors), p=chances / chances.sum())]])
-        chances = weights * _spreads(vectors, centres).min(axis=1)
-    members = _spreads(vectors, centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        shares = weights * (members == np.arange(count)[:, None])
-        means = shares @ vectors / shares.sum(axis=1, keepdims=True)
-        regrouped = _spreads(vectors, means).argmin(axis=1)
-        if len(np.unique(regrouped)) < count or np.array_equal(means, centres):
-            break
-        centres, members = means, regrouped
-    return centres
+    weighted = in_stable_order(points.groupBy(*_AXES).count(), *_AXES).select(_features().alias("features"), "count")
+
+    def attempt(seed: int) -> tuple[int, float, KMeansModel]:
+        # For a handful of directions, the default start can miss some and the default solver fails.
+        kmeans = KMeans(k=count, initSteps=count, solver="row", maxIter=100, weightCol="count", seed=seed)
+        model = kmeans.fit(weighted)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return -filled, model.summary.trainingCost, model
+
+    with cached(weighted):
+        results = side_by_side(points.sparkSession, *(partial(attempt, SEED + number) for number in range(attempts)))
+    return min(results, key=lambda result: result[:2])[2]
