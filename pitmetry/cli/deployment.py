@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import timedelta
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ class Deployment:
         self.spark = spark
         self.options = options
 
-    def required(self, option: str):
+    def required(self, option: str) -> Any:
         """The value of an option that only some commands need."""
         value = getattr(self.options, option)
         if value is None:
@@ -41,6 +42,7 @@ class Deployment:
 
     @cached_property
     def store(self) -> Store:
+        """The writable tables, on top of the input folder."""
         return Store(self.spark, self.required("store"), self.folder)
 
     @cached_property
@@ -50,6 +52,7 @@ class Deployment:
 
     @property
     def every(self) -> timedelta | None:
+        """How often a stream looks for new rows. None lets it end once it is drained."""
         return None if self.options.every is None else timedelta(seconds=self.options.every)
 
     def messages(self) -> DataFrame:

@@ -53,7 +53,8 @@ def _run_query(query: Callable[..., DataFrame], at: Deployment) -> DataFrame:
 
 
 QUERIES = {
-    name: Command(inspect.getdoc(query).rstrip("."), partial(_run_query, query)) for name, query in all_queries().items()
+    name: Command(inspect.getdoc(query).rstrip("."), partial(_run_query, query))
+    for name, query in all_queries().items()
 }
 
 

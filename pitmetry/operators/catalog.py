@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import iso_date
@@ -108,17 +108,12 @@ def flatten_config_documents(documents: DataFrame) -> DataFrame:
 def lookup_lists(brands: DataFrame, types: DataFrame, sites: DataFrame) -> DataFrame:
     """The pick lists of brands, machine types and sites, each ranked by name."""
 
-    def entries(kind: str, lookup: DataFrame, key: str, site_type=F.lit(None)) -> DataFrame:
-        return lookup.select(
-            F.lit(kind).alias("kind"),
-            F.col(key).alias("lookup_id"),
-            "name",
-            site_type.cast("string").alias("site_type"),
-        )
+    def entries(kind: str, lookup: DataFrame, key: str, *more: Column) -> DataFrame:
+        return lookup.select(F.lit(kind).alias("kind"), F.col(key).alias("lookup_id"), "name", *more)
 
     return (
         entries("brand", brands, BRANDS.key)
         .union(entries("type", types, MACHINE_TYPES.key))
-        .union(entries("site", sites, SITES.key, F.col("type")))
+        .unionByName(entries("site", sites, SITES.key, F.col("type").alias("site_type")), allowMissingColumns=True)
         .withColumn("rank_no", F.row_number().over(Window.partitionBy("kind").orderBy("name", "lookup_id")))
     )

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitmetry.functions.labels import is_fault
@@ -121,15 +121,15 @@ def measure_correlations(readings: DataFrame, machines: DataFrame) -> DataFrame:
     pair = ("type_id", "variable_a", "variable_b")
     tasks = Window.partitionBy(*pair)
 
-    def drift(side: str):
+    def drift(side: str) -> Column:
         mean = F.col(f"mean_{side}")
         return mean - F.try_divide(F.sum(mean * F.col("pairs")).over(tasks), F.sum("pairs").over(tasks))
 
-    def scatter(one: str, other: str):
+    def scatter(one: str, other: str) -> Column:
         between_tasks = F.col("pairs") * F.col(f"drift_{one}") * F.col(f"drift_{other}")
         return F.sum(F.col(f"scatter_{one}{other}") + between_tasks)
 
-    def varies(side: str):
+    def varies(side: str) -> Column:
         seen = F.col("pairs") > 0
         return F.min(F.when(seen, F.col(f"low_{side}"))) < F.max(F.when(seen, F.col(f"high_{side}")))
 

@@ -106,5 +106,6 @@ def frequent_faults(readings: DataFrame, share: float = 0.002) -> DataFrame:
     return (
         whole.select("total_faults", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
         .where(F.col("count") >= 0.75 * share * F.col("total_faults"))
-        .select(pair[0].alias("machine_id"), pair[1].alias("alert_label"), F.col("count").alias("alerts"), "total_faults")
+        .withColumns({"machine_id": pair[0], "alert_label": pair[1], "alerts": F.col("count")})
+        .select("machine_id", "alert_label", "alerts", "total_faults")
     )

@@ -110,6 +110,34 @@ def label_agreement(readings: DataFrame, machines: DataFrame, configs: DataFrame
     )
 
 
+def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Each limit of each model, how often normal readings breach it, and a suggestion to compare it with.
+
+    The suggestion lies ``deviations`` standard deviations beyond the mean of the normal readings. Zeros
+    mean that no sensor is fitted and are left out, as are limits without any value to judge them by.
+    """
+
+    def figures(limit: Limit) -> Column:
+        value = F.nullif(F.col(limit.measure).cast("double"), F.lit(0.0))
+        margin = F.stddev_samp(value) * (deviations if limit.side == "max" else -deviations)
+        return F.struct(
+            F.lit(limit.measure).alias("measure"),
+            F.lit(limit.side).alias("side"),
+            F.first(limit.value()).cast("double").alias("limit_value"),
+            F.count(value).alias("normal_values"),
+            F.count_if(value.isNotNull() & limit.is_breached()).alias("false_alarms"),
+            (F.avg(value) + margin).alias("suggested_limit"),
+        )
+
+    return (
+        _with_all_limits(readings.where(is_normal()), machines, configs)
+        .groupBy(*MODEL)
+        .agg(F.array(*map(figures, LIMITS)).alias("limits"))
+        .select(*MODEL, F.inline("limits"))
+        .where(F.col("normal_values") > 0)
+    )
+
+
 def overheats_over_time(
     readings: DataFrame, machines: DataFrame, configs: DataFrame, decisions: DataFrame
 ) -> DataFrame:

@@ -215,11 +215,17 @@ def service_due(plan: DataFrame, machines: DataFrame, log: DataFrame, readings:
 def cost_by_model(log: DataFrame, machines: DataFrame) -> DataFrame:
     """The cost of spares per model and month, with its running total and its rank in that month."""
     month = F.trunc("date_intervention", "month").alias("month_start")
-    per_machine = log.groupBy("machine_id", month).agg(F.count("*").alias("visits"), F.sum("cout_pieces").alias("spent"))
+    per_machine = log.groupBy("machine_id", month).agg(
+        F.count("*").alias("visits"), F.sum("cout_pieces").alias("spent")
+    )
     monthly = (
         with_machine(per_machine, machines, *MODEL)
         .groupBy(*MODEL, "month_start")
-        .agg(F.sum("visits").alias("interventions"), F.count("*").alias("machines"), _amount(F.sum("spent")).alias("cost"))
+        .agg(
+            F.sum("visits").alias("interventions"),
+            F.count("*").alias("machines"),
+            _amount(F.sum("spent")).alias("cost"),
+        )
     )
     return monthly.withColumns(
         {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import EPOCH, HOUR, ONLINE_GAP, iso_timestamp
@@ -70,7 +70,7 @@ def recent_alerts(readings: DataFrame, count: int = 5) -> DataFrame:
 def machine_stats(readings: DataFrame) -> DataFrame:
     """Readings, heat, vibration, fuel and alerts over each machine's history. Missing figures are 0."""
 
-    def mean(measure: str):
+    def mean(measure: str) -> Column:
         return as_number(rounded_mean(F.sum(measure), F.count(measure), places=2))
 
     return (

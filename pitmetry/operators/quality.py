@@ -1,4 +1,4 @@
-"""The health of the data itself: stored copies, dead sensors and stuck probes."""
+"""The health of the data itself: stored copies, dead sensors, stuck probes and restarted meters."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import micros
 from pitmetry.functions.numbers import floor_div, ratio
+from pitmetry.operators.activity import along_history
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import with_machine
-from pitmetry.operators.sequences import in_order, running_least, runs
+from pitmetry.operators.sequences import in_order, previous, running_least, runs
 from pitmetry.schemas import MEASURES
 from pitmetry.session import materialize
 
@@ -107,3 +108,26 @@ def stuck_runs(readings: DataFrame, measure: str = "oil_temp_c", min_readings: i
     return runs(placed_readings(readings), F.col(measure), keep=stuck).select(
         "first_id", "machine_id", "started_at", "ended_at", F.col("value").alias(measure), "readings"
     )
+
+
+def meter_restarts(readings: DataFrame, min_fall: float = 1.0) -> DataFrame:
+    """The readings at which an hour meter fell by at least ``min_fall`` hours: it was reset or replaced."""
+    metered = along_history(readings.where(F.col("hours_hmr") > 0), hours_before=previous(F.col("hours_hmr")))
+    return metered.where(F.col("hours_before") - F.col("hours_hmr") >= min_fall).select(
+        "id", "machine_id", "timestamp", "hours_before", F.col("hours_hmr").alias("hours_after")
+    )
+
+
+def repeated_interventions(log: DataFrame) -> DataFrame:
+    """The entries of the maintenance log that equal an earlier one in all but their id, and so inflate costs."""
+    entries = log.withColumn("content", F.struct(*log.drop("log_id").columns))
+    repeated = (
+        entries.groupBy("content")
+        .agg(F.min("log_id").alias("original_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+    )
+    return (
+        entries.join(materialize(repeated), "content")
+        .where(F.col("log_id") > F.col("original_id"))
+        .select("log_id", "original_id", "machine_id", "date_intervention", "cout_pieces")
+    )

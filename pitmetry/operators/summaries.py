@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitmetry.functions.clock import HOUR, period_start, utc_date
+from pitmetry.functions.clock import HOUR, period_start
 from pitmetry.functions.labels import is_fault
 from pitmetry.functions.numbers import ratio
 from pitmetry.operators.filters import placed_readings
@@ -51,27 +51,3 @@ def daily_inventory(archive: DataFrame) -> DataFrame:
         F.max("id").alias("max_id"),
         F.sum("oil_temp_c").cast("decimal(28,2)").alias("oil_temp_sum"),
     )
-
-
-def ventilation_by_day(fan_readings: DataFrame) -> DataFrame:
-    """Each fan's day: how often it stood still, and its speed, current and air flow while it turned."""
-    speed = F.col("vitesse_rotation_rpm")
-
-    def while_turning(column: str):
-        return F.when(speed > 0, F.col(column))
-
-    def mean(column: str):
-        return ratio(F.sum(while_turning(column)), F.count(while_turning(column)))
-
-    return (
-        fan_readings.where(F.col("fan_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("fan_id", utc_date(F.col("timestamp")).alias("reading_date"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(speed == 0).alias("stopped_readings"),
-            mean("vitesse_rotation_rpm").alias("mean_rpm"),
-            mean("amp_consommee").alias("mean_amps"),
-            F.min(while_turning("debit_air_actuel")).alias("min_flow"),
-            mean("debit_air_actuel").alias("mean_flow"),
-        )
-    )

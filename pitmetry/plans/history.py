@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitmetry.jobs.exchange import publish_readings
 from pitmetry.jobs.housekeeping import HOURLY_SUMMARY, merge_hourly_summary
-from pitmetry.operators import activity, summaries
+from pitmetry.operators import activity, summaries, ventilation
 from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import FAN_READINGS, MACHINES, READINGS, Table
 from pitmetry.session import scratch_path
@@ -58,7 +58,12 @@ def readings_by_day_store(spark: SparkSession, data: Tables) -> DataFrame:
 
 def ventilation_daily_summary(spark: SparkSession, data: Tables) -> DataFrame:
     """Store the fan readings in one folder per day, and summarise each fan's day."""
-    return summaries.ventilation_by_day(_archived(spark, data, FAN_READINGS))
+    return ventilation.ventilation_by_day(_archived(spark, data, FAN_READINGS))
+
+
+def fan_stoppages(spark: SparkSession, data: Tables) -> DataFrame:
+    """The periods in which each fan stood still."""
+    return ventilation.fan_stoppages(*read(spark, data, FAN_READINGS))
 
 
 def telemetry_publish_job(spark: SparkSession, data: Tables) -> DataFrame:

@@ -73,6 +73,11 @@ def threshold_label_agreement(spark: SparkSession, data: Tables) -> DataFrame:
     return limits.label_agreement(*read(spark, data, READINGS, MACHINES, CONFIGS))
 
 
+def limit_review(spark: SparkSession, data: Tables, deviations: float = 3.0) -> DataFrame:
+    """Each model's alert limits beside their false alarms and the limits that its normal readings suggest."""
+    return limits.limit_review(*read(spark, data, READINGS, MACHINES, CONFIGS), deviations)
+
+
 def overheats_under_changing_limits(spark: SparkSession, data: Tables) -> DataFrame:
     """The readings that were too hot for the limit in force at their time, as requests change that limit."""
     readings, machines, configs, requests = read(spark, data, READINGS, MACHINES, CONFIGS, REQUESTS)

@@ -1,13 +1,13 @@
-"""Audits and profiles of the data."""
+"""Audits and profiles of the data, and of the network that carries it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitmetry.jobs.housekeeping import REMOVED_COPIES, audit_links, remove_stored_copies
-from pitmetry.operators import audits, messages, quality
+from pitmetry.operators import audits, messages, network, quality
 from pitmetry.plans.workspace import Tables, new_store, read, read_spread
-from pitmetry.schemas import BATCHES, BRANDS, MACHINES, MEASURES, MESSAGES, READINGS, REQUESTS
+from pitmetry.schemas import BATCHES, BRANDS, MACHINES, MAINTENANCE_LOG, MEASURES, MESSAGES, READINGS, REQUESTS
 
 
 def constraint_audit(spark: SparkSession, data: Tables) -> DataFrame:
@@ -39,6 +39,26 @@ def stuck_sensor_runs(
     return quality.stuck_runs(*read(spark, data, READINGS), measure, min_readings)
 
 
+def hour_meter_restarts(spark: SparkSession, data: Tables, min_fall: float = 1.0) -> DataFrame:
+    """The readings at which a machine's hour meter was reset or replaced."""
+    return quality.meter_restarts(*read(spark, data, READINGS), min_fall)
+
+
+def repeated_interventions(spark: SparkSession, data: Tables) -> DataFrame:
+    """The interventions that were entered in the maintenance log more than once."""
+    return quality.repeated_interventions(*read(spark, data, MAINTENANCE_LOG))
+
+
+def delivery_quality_by_site(spark: SparkSession, data: Tables) -> DataFrame:
+    """The network delay, jitter and redeliveries of each site's messages."""
+    return network.delivery_quality(read_spread(spark, data, MESSAGES), *read(spark, data, MACHINES))
+
+
+def lost_reports_by_site(spark: SparkSession, data: Tables) -> DataFrame:
+    """The share of reports that never arrived, per site and day."""
+    return network.lost_reports(*read(spark, data, READINGS, MACHINES))
+
+
 def message_key_profile(spark: SparkSession, data: Tables) -> DataFrame:
     """Which keys and kinds of value arrive on the queue."""
     return messages.key_profile(read_spread(spark, data, MESSAGES))

@@ -1,4 +1,5 @@
-SELECT machine_id, id AS reading_id, replace(strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS time_text,
+SELECT machine_id, id AS reading_id,
+    replace(strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS time_text,
     coalesce(oil_temp_c, 0)::DOUBLE AS "temp", coalesce(cycle_speed_s, 0)::DOUBLE AS speed, status,
     coalesce(nullif(alert_label, ''), 'Normal') AS alert_label, temp_max::DOUBLE AS temp_max
 FROM sensor_data

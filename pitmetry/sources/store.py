@@ -44,6 +44,7 @@ class Write(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The name of the write's folder."""
         return f"{self.number:010d}.{self.attempt}.{self.mode}.{self.label}"
 
     @property

@@ -17,15 +17,18 @@ ANY_FILE_AGE = "36500d"
 class TableSource(Protocol):
     """Somewhere to read tables from: a folder, a store or a database."""
 
-    def exists(self, table: Table) -> bool: ...
+    def exists(self, table: Table) -> bool:
+        """Whether the table is there."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, under its declared schema."""
 
 
 class TableTarget(TableSource, Protocol):
     """Somewhere to put result tables: a store or a database."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None: ...
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -51,6 +54,7 @@ class ParquetFolder:
         return f"{self.folder}/{table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
+        """Whether the folder holds the table."""
         return self._files.exists(self._path(table))
 
     def read(self, table: Table, spread: bool = False) -> DataFrame:

@@ -20,7 +20,8 @@ BRAND_NAMES = ["Vorquel", "Vormizal", "vorquel", "Écluvarn", "Xq", "Xq"]
 TYPE_NAMES = ["Camion", "Pompe", "Broyeur", "Élévateur"]
 SITE_NAMES = ["Nord", "Puits", "Sud"]
 LABELS = ["Normal"] * 9 + ["Balourd"] * 3 + ["Fuite", 'Fuite "d\'huile"', "", "normal", "Normal ", None]
-DATE_TEXTS = ["2025-03-31", "2024-02-29", "2025-04-01"] * 3 + ["2025-02-29", "2025-4-1", " 2025-04-01", "hier", "", None]
+BAD_DATES = ["2025-02-29", "2025-4-1", " 2025-04-01", "hier", "", None]
+DATE_TEXTS = ["2025-03-31", "2024-02-29", "2025-04-01"] * 3 + BAD_DATES
 
 ODD_BODIES = [
     None,
@@ -100,6 +101,8 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
         schemas.MAINTENANCE_PLAN: [_task(draw, key) for key in range(30)],
         schemas.FAN_READINGS: [_fan_reading(draw, key) for key in range(40)],
     }
+    log = tables[schemas.MAINTENANCE_LOG]
+    log += [{**entry, "log_id": key} for key, entry in enumerate(draw.choices(log[:4], k=6), start=len(log))]
     for rows in tables.values():
         draw.shuffle(rows)
     return tables
@@ -120,7 +123,8 @@ def _date(draw: random.Random) -> date:
 
 def _config(draw: random.Random, key: int) -> dict:
     limits = {name: draw.choice([None, None, None, 0, 2.12, 85, 90]) for name in CONFIGS.defaults}
-    return {"config_id": key, "type_id": draw.choice([0, 0, 1, 1, None]), "brand_id": draw.choice([0, 1, None]), **limits}
+    model = {"type_id": draw.choice([0, 0, 1, 1, None]), "brand_id": draw.choice([0, 1, None])}
+    return {"config_id": key, **model, **limits}
 
 
 def _machine(draw: random.Random, machine_id: str) -> dict:
@@ -151,7 +155,8 @@ def _readings(draw: random.Random) -> list[dict]:
         if machine_id == HOT and (len(rows) < 3 or draw.random() < 0.6):
             values["oil_temp_c"] = 85.01
         analysis = draw.choice(ANALYSES + [None] * 9)
-        rows.append(reading(key, seconds, machine_id, alert_label=draw.choice(LABELS), wear_metals_ppm=analysis, **values))
+        label = draw.choice(LABELS)
+        rows.append(reading(key, seconds, machine_id, alert_label=label, wear_metals_ppm=analysis, **values))
     return rows
 
 
