@@ -35,7 +35,8 @@ def reading(id: int, seconds: float | None = 0, machine_id: str | None = "A", **
 
 def request(request_id: int, route: str, seconds: float | None = None, **values) -> dict:
     """A write request, received in the order of its id unless ``seconds`` says otherwise."""
-    return {"request_id": request_id, "received_at": at(request_id if seconds is None else seconds), "route": route, **values}
+    received_at = at(request_id if seconds is None else seconds)
+    return {"request_id": request_id, "received_at": received_at, "route": route, **values}
 
 
 def body(raw: Mapping[str, str] | None = None, **values) -> str:
@@ -46,6 +47,11 @@ def body(raw: Mapping[str, str] | None = None, **values) -> str:
     return "{" + ", ".join(f'"{key}": {text}' for key, text in texts.items()) + "}"
 
 
+def deliveries(bodies: Iterable[str | None], seconds: float = 0) -> list[dict]:
+    """One delivery for each body, numbered from 0."""
+    return [{"delivery_id": key, "received_at": at(seconds), "body": text} for key, text in enumerate(bodies)]
+
+
 def _fitted(value: object, kind: pa.DataType) -> object:
     if value is not None and pa.types.is_struct(kind):
         return {field.name: _fitted(value.get(field.name), field.type) for field in kind}

@@ -12,12 +12,11 @@ from pitmetry.operators.slicing import MIN_SLICE_ROWS
 from pitmetry.session import configure
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
-
-pytest.register_assert_rewrite("tests.comparison")
-
 from tests.awkward import awkward_tables
 from tests.builders import write_table
 
+pytest.register_assert_rewrite("tests.comparison", "tests.streams")
+
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder of sample tables under TEST_DATA_DIR")
@@ -25,9 +24,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that exposes mistakes: its zone is far from UTC, and even tiny inputs are cut into slices."""
+    """A session that exposes mistakes: its zone is far from UTC, and even tiny inputs are cut into slices.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -99,3 +101,9 @@ def empty_dir(spark, awkward_rows, tmp_path_factory) -> str:
 def store(spark, awkward, tmp_path) -> Store:
     """A new store on top of the awkward tables."""
     return Store(spark, tmp_path / "store", awkward)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> ParquetFolder:
+    """A folder into which a test drops files for a stream."""
+    return ParquetFolder(spark, tmp_path / "inbox")

@@ -4,7 +4,7 @@ import pytest
 
 from pitmetry.cli.main import NOT_ENOUGH_DATA, main
 from pitmetry.schemas import MESSAGES, REQUESTS
-from tests.builders import at, body, request, rows_of, write_table
+from tests.builders import body, deliveries, request, rows_of, write_table
 
 
 @pytest.fixture
@@ -23,8 +23,9 @@ def test_a_new_deployment_from_catalog_to_ranking(run, tmp_path):
     assert "Caterpillar" not in run("show", "model_ranking", *store)
 
     write_table(tmp_path, REQUESTS, [request(1, "add_machine", machine_id="NEW-1", type_id=5, brand_id=1)])
-    bodies = [body(machine_id="CAT-TRK-001", oil_temp_c=90), body(machine_id="NEW-1", oil_temp_c=101, alert_label="Fuite"), "PING"]
-    write_table(tmp_path, MESSAGES, [{"delivery_id": key, "received_at": at(key), "body": text} for key, text in enumerate(bodies)])
+    sound = body(machine_id="CAT-TRK-001", oil_temp_c=90)
+    leaking = body(machine_id="NEW-1", oil_temp_c=101, alert_label="Fuite")
+    write_table(tmp_path, MESSAGES, deliveries([sound, leaking, "PING"]))
     run("job", "requests", *store)
     run("stream", "ingest", "--dashboard", *store)
     run("stream", "overheat_onsets", "--from-queue", *store)
@@ -42,7 +43,8 @@ def test_a_query_takes_typed_parameters_and_can_write_its_rows(spark, run, awkwa
     paging = ("--set", "per_page=2", "--set", "page=2")
     run("query", "fleet_catalog_pages", "--tables", awkward_dir, *paging, "--output", tmp_path / "page")
     assert rows_of(spark.read.parquet(str(tmp_path / "page")), "row_no", "machine_id") == [(3, "A"), (4, "A ")]
-    assert "mine" in run("query", "signature_probe_search", "--tables", awkward_dir, "--set", 'probes={"mine": [1, 2, 3, 4, 5]}')
+    probes = ("--set", 'probes={"mine": [1, 2, 3, 4, 5]}')
+    assert "mine" in run("query", "signature_probe_search", "--tables", awkward_dir, *probes)
     assert "Balourd" not in run("query", "active_alerts", "--tables", awkward_dir, "--set", "as_of=2030-01-01T00:00")
 
 

@@ -97,14 +97,19 @@ def assert_frequent(reported, counts):
 
 
 def test_frequent_faults_miss_no_flood(spark, folder):
-    pairs = "SELECT machine_id, alert_label, count(*) FROM sensor_data WHERE alert_label <> 'Normal' AND machine_id IS NOT NULL GROUP BY ALL"
+    pairs = """
+        SELECT machine_id, alert_label, count(*) FROM sensor_data
+        WHERE alert_label <> 'Normal' AND machine_id IS NOT NULL GROUP BY ALL
+    """
     counts = {(machine, label): count for machine, label, count in zip(*run_sql(folder, pairs).to_pydict().values())}
     assert_frequent(statistics.approx_frequent_faults(spark, folder).collect(), counts)
 
 
 def test_frequent_faults_stand_out_from_more_pairs_than_the_sketch_holds(spark):
     key = F.col("id")
-    machine = F.when(key % 3 == 0, "hot").when(key % 300 == 1, "warm").when(key % 1200 == 2, "mild").otherwise(key.cast("string"))
-    readings = spark.range(0, 150_000, numPartitions=3).select(machine.alias("machine_id"), F.lit("Fuite").alias("alert_label"))
-    counts = {(machine, label): count for machine, label, count in readings.groupBy(*readings.columns).count().collect()}
+    frequent = F.when(key % 3 == 0, "hot").when(key % 300 == 1, "warm").when(key % 1200 == 2, "mild")
+    machine = frequent.otherwise(key.cast("string")).alias("machine_id")
+    readings = spark.range(0, 150_000, numPartitions=3).select(machine, F.lit("Fuite").alias("alert_label"))
+    exact = readings.groupBy(*readings.columns).count().collect()
+    counts = {(machine, label): count for machine, label, count in exact}
     assert_frequent(estimates.frequent_faults(readings).collect(), counts)

@@ -12,16 +12,17 @@ from pitmetry.jobs.exchange import load_message_files, publish_readings
 from pitmetry.operators.messages import MESSAGE_KEYS, decode_messages, key_profile
 from pitmetry.schemas import MEASURES, MESSAGES, READINGS
 from pitmetry.streaming.ingest import QUARANTINE, ingested_readings
-from tests.builders import body, frame, rows_of
+from tests.builders import body, deliveries, frame, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
-def deliveries(spark, bodies):
-    return frame(spark, MESSAGES, [{"delivery_id": key, "body": text} for key, text in enumerate(bodies)])
+def queued(spark, bodies):
+    return frame(spark, MESSAGES, deliveries(bodies))
 
 
 def decoded(spark, bodies, *columns):
-    return [tuple(values) for _, *values in rows_of(decode_messages(deliveries(spark, bodies)), "delivery_id", *columns)]
+    rows = rows_of(decode_messages(queued(spark, bodies)), "delivery_id", *columns)
+    return [tuple(values) for _, *values in rows]
 
 
 def test_only_strict_json_objects_are_messages(spark):
@@ -57,7 +58,7 @@ def test_plain_messages_decode_as_they_do_with_odd_spacing(spark, awkward_rows):
     repeats = [', "idle_time_pct": 1000}', ', "idle_time_pct": 2}', ', "_corrupt": 1}', ', "extra": 1.2.3}']
     bodies += [body()[:-1] + ending for ending in repeats] + [body({"amperage": "1."}), body({"amperage": "-0.00004"})]
     # A leading space changes no meaning, but keeps a message off the short cut.
-    as_sent, spaced = (decode_messages(deliveries(spark, [lead + text for text in bodies])) for lead in ("", " "))
+    as_sent, spaced = (decode_messages(queued(spark, [lead + text for text in bodies])) for lead in ("", " "))
     assert_same_rows(as_sent.drop("body"), spaced.drop("body"))
 
 
@@ -68,7 +69,7 @@ def test_the_last_of_a_repeated_key_counts_also_when_escaped(spark):
         body({"extra": '{"a": 1, "a": 2}'}),
     ]
     assert decoded(spark, bodies, "reason", "oil_temp_c") == [(None, 70), (None, None), (None, 1.5)]
-    profile = key_profile(deliveries(spark, bodies)).where("key_name IN ('oil_temp_c', 'extra')")
+    profile = key_profile(queued(spark, bodies)).where("key_name IN ('oil_temp_c', 'extra')")
     kinds = [("extra", "object", 1), ("oil_temp_c", "null", 1), ("oil_temp_c", "number", 2)]
     assert rows_of(profile, "key_name", "value_kind", "deliveries") == kinds
 
@@ -99,7 +100,8 @@ def test_numbers_are_rounded_from_their_written_digits(spark):
 def test_rounding_and_overflow_agree_with_decimal_arithmetic(spark, numbers):
     rounded = [number.quantize(Decimal("0.01"), ROUND_HALF_UP) for number in numbers]
     expected = [(None, value) if abs(value) < 1000 else ("overflow", None) for value in rounded]
-    assert decoded(spark, [body({"idle_time_pct": f"{number:f}"}) for number in numbers], "reason", "idle_time_pct") == expected
+    bodies = [body({"idle_time_pct": f"{number:f}"}) for number in numbers]
+    assert decoded(spark, bodies, "reason", "idle_time_pct") == expected
 
 
 def test_published_messages_decode_to_the_readings_of_typed_machines(store, awkward_dir):
@@ -108,7 +110,8 @@ def test_published_messages_decode_to_the_readings_of_typed_machines(store, awkw
         SELECT id, machine_id, name AS type_name, timestamp AS message_time, alert_label, {", ".join(MEASURES)}
         FROM sensor_data JOIN machines USING (machine_id) JOIN machine_types USING (type_id)
     """
-    assert_same_rows(decode_messages(export.rows).where("reason IS NULL").drop("body", "reason"), run_sql(awkward_dir, expected))
+    read_back = decode_messages(export.rows).where("reason IS NULL").drop("body", "reason")
+    assert_same_rows(read_back, run_sql(awkward_dir, expected))
 
     lines = [line for file in Path(export.folder).glob("part-*") for line in file.read_text("utf-8").splitlines()]
     assert sorted(lines) == rows_of(export.rows, "body")

@@ -71,7 +71,8 @@ def test_prediction_job_beats_always_answering_normal(sample_store, sample_dir):
     assert job.refresh_predictions(sample_store, sample_store)
 
     report = sample_store.read(job.DETECTOR_ACCURACY).first()
-    totals = run_sql(sample_dir, "SELECT count(*) a, count(*) FILTER (alert_label IS DISTINCT FROM 'Normal') b FROM sensor_data")
+    counting = "SELECT count(*) a, count(*) FILTER (alert_label IS DISTINCT FROM 'Normal') b FROM sensor_data"
+    totals = run_sql(sample_dir, counting)
     assert totals.to_pylist() == [{"a": report.total_rows, "b": report.total_faults}]
     assert report.test_rows == report.true_pos + report.false_pos + report.true_neg + report.false_neg
     assert 0.18 < report.test_rows / report.total_rows < 0.22
@@ -100,7 +101,8 @@ def test_earlier_predictions_survive_too_few_readings_and_unreadable_input(spark
     assert not job.refresh_predictions(store, store)
     with pytest.raises(MissingTableError):
         job.refresh_predictions(Store(spark, tmp_path / "nowhere"), store)
-    assert rows_of(store.read(job.PREDICTIVE_ALERTS), "id", "predicted_anomaly_flag") == [(key, 0) for key in range(100)]
+    kept = rows_of(store.read(job.PREDICTIVE_ALERTS), "id", "predicted_anomaly_flag")
+    assert kept == [(key, 0) for key in range(100)]
 
 
 def test_saved_detector_scores_like_the_trained_one(sample_store):
@@ -127,7 +129,10 @@ def test_detector_sees_vibration_faults_and_spares_normal_readings(spark, sample
 def test_wide_detector_holds_up_on_later_days(sample_store, sample_dir):
     assert job.train_wide_detector(sample_store, SPLIT_TIME)
     scores = sample_store.read(job.WIDE_SCORES)
-    later = "SELECT id, (alert_label IS DISTINCT FROM 'Normal')::DOUBLE AS target FROM sensor_data WHERE timestamp >= '2025-04-04'"
+    later = """
+        SELECT id, (alert_label IS DISTINCT FROM 'Normal')::DOUBLE AS target
+        FROM sensor_data WHERE timestamp >= '2025-04-04'
+    """
     assert_same_rows(scores.select("id", "target"), run_sql(sample_dir, later))
     assert area_under_roc(to_pandas(scores)) >= 0.85
     assert load_model(sample_store, "wide_detector") is not None
@@ -139,7 +144,8 @@ def test_vibration_outweighs_measures_that_faults_do_not_move(spark, sample_dir)
     assert ranking["importance"].is_monotonic_decreasing
     share = ranking.set_index("feature")["importance"]
     assert share.sum() == pytest.approx(1)
-    assert share[["vibration_rms_mm_s", "vibration_accel_g"]].sum() > share[["idle_time_pct", "cycle_speed_s", "ambient_temp"]].sum()
+    unmoved = ["idle_time_pct", "cycle_speed_s", "ambient_temp"]
+    assert share[["vibration_rms_mm_s", "vibration_accel_g"]].sum() > share[unmoved].sum()
 
 
 def test_cross_validation_keeps_machines_apart_and_saves_the_best_depth(sample_store, sample_dir):

@@ -5,23 +5,34 @@ import pytest
 from pitmetry.plans import sql
 from pitmetry.plans.index import all_queries
 from tests.comparison import assert_same_rows, run_sql
+from tests.concurrency import run_ahead
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample_dir": sample_dir, "awkward_dir": awkward_dir, "empty_dir": empty_dir}
+
+    def answer(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    yield from run_ahead(request, answer, "name", "tables")
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, sql.statement(name))
+def test_result_equals_its_sql(request, answers, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    assert_same_rows(answers[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_empty_tables_are_no_error(answers, empty_dir, name, tables):
+    result = answers[name, tables].result()
     if name in STATED:
         assert_same_rows(result, run_sql(empty_dir, sql.statement(name)))
     else:

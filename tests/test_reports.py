@@ -48,7 +48,14 @@ def test_text_formats(spark):
         fleet.machine_code(F.lit("Xq"), F.lit("PO"), F.lit(1234)),
         clock.iso_timestamp(clock.instant(datetime(2025, 11, 2, 4, 0, 0, 600))),
         clock.iso_timestamp(clock.instant(datetime(1969, 12, 31, 23, 59, 59))),
-    ) == ["99.87%", "100.00%", "ÉCL-PO-007", "XQ-PO-1234", "2025-11-02T04:00:00.000600+00:00", "1969-12-31T23:59:59+00:00"]
+    ) == [
+        "99.87%",
+        "100.00%",
+        "ÉCL-PO-007",
+        "XQ-PO-1234",
+        "2025-11-02T04:00:00.000600+00:00",
+        "1969-12-31T23:59:59+00:00",
+    ]
 
 
 def test_a_machine_rounds_halves_up_and_the_ranking_to_even(spark, awkward):
@@ -129,7 +136,8 @@ def test_cleanup_keeps_all_other_rows_and_leaves_no_copy(store):
 
 
 def test_readings_with_the_same_hash_but_other_values_are_no_copies(spark):
-    readings = frame(spark, READINGS, [reading(1, silicon_ppm=5), reading(2, water_ppm=5), reading(3, 120, water_ppm=5)])
+    rows = [reading(1, silicon_ppm=5), reading(2, water_ppm=5), reading(3, 120, water_ppm=5)]
+    readings = frame(spark, READINGS, rows)
     assert rows_of(quality.stored_copies(readings), "id", "original_id") == [(3, 2)]
 
 

@@ -31,7 +31,8 @@ REAL_DATES = ("2025-03-31", "2024-02-29", "2025-04-01")
 
 
 def in_line(requests):
-    return sorted({row["request_id"]: row for row in requests}.values(), key=lambda row: (row["received_at"], row["request_id"]))
+    once_each = {row["request_id"]: row for row in requests}.values()
+    return sorted(once_each, key=lambda row: (row["received_at"], row["request_id"]))
 
 
 def one_by_one(tables):
@@ -102,7 +103,8 @@ def test_a_late_request_does_not_overwrite_newer_limits(spark, store):
     for request_id, temp in [(2, 70), (1, 99)]:
         update = request(request_id, "update_config", config_id=1, limits={"temp": temp})
         intake.update_configs(store, frame(spark, REQUESTS, [update]))
-    assert rows_of(store.read(CONFIGS).where("config_id = 1"), "temp_threshold_max", "idle_time_max_pct") == [(70, None)]
+    changed = store.read(CONFIGS).where("config_id = 1")
+    assert rows_of(changed, "temp_threshold_max", "idle_time_max_pct") == [(70, None)]
 
 
 def test_maintenance_intake_completes_after_a_stop_between_any_two_writes(store, awkward_dir, awkward_rows):

@@ -36,7 +36,9 @@ def test_every_step_equals_its_window_function(awkward, settings, keys, min_rows
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([0, 10, 11]), st.integers(1, 25)), min_size=3, max_size=12
+        st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([0, 10, 11]), st.integers(1, 25)),
+        min_size=3,
+        max_size=12,
     )
 )
 def test_runs_that_cross_many_slices_are_found_whole(spark, stretches):
@@ -48,5 +50,6 @@ def test_runs_that_cross_many_slices_are_found_whole(spark, stretches):
             rows.append(reading(len(rows), seconds, oil_temp_c=value, run=run))
     whole = [list(members) for _, members in groupby(rows, key=lambda row: row["run"])]
 
-    found = sequences.runs(frame(spark, READINGS, rows), F.col("oil_temp_c"), timedelta(seconds=10), keep=F.col("readings") > 2)
+    readings = frame(spark, READINGS, rows)
+    found = sequences.runs(readings, F.col("oil_temp_c"), timedelta(seconds=10), keep=F.col("readings") > 2)
     assert rows_of(found, "first_id", "readings") == [(run[0]["id"], len(run)) for run in whole if len(run) > 2]

@@ -35,7 +35,8 @@ def folder(request):
 
 def unit_vectors(folder):
     """The readings with a non-zero vector, by id, and their unit vectors in the same order."""
-    rows = run_sql(folder, f"FROM ({statement('parts/vectors')}) WHERE list_dot_product(vector, vector) > 0").to_pandas()
+    directed = f"FROM ({statement('parts/vectors')}) WHERE list_dot_product(vector, vector) > 0"
+    rows = run_sql(folder, directed).to_pandas()
     vectors = np.stack(rows["vector"])
     rows["is_fault"] = rows["alert_label"].notna() & (rows["alert_label"] != "Normal")
     return rows.set_index("id"), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -90,7 +91,8 @@ def test_precedents_stay_exact_among_many_copies(spark, strategy, tmp_path):
 
 def test_a_distant_probe_names_its_closest_signature_without_matching(spark, tmp_path):
     write_table(tmp_path, READINGS, [fault(1, similarity.EXAMPLE_PROBES["danger"]), fault(0, [None] * 5)])
-    found = rows_of(similarity.signature_probe_search(spark, str(tmp_path)), "probe", "matched", "signature_id", "score")
+    answers = similarity.signature_probe_search(spark, str(tmp_path))
+    found = rows_of(answers, "probe", "matched", "signature_id", "score")
     assert found == [("danger", True, 1, 1.0), ("healthy", False, 1, pytest.approx(0.622715, abs=1e-6))]
 
 
@@ -175,7 +177,8 @@ def test_clusters_are_tight_and_stable(spark, sample, sample_dir, tmp_path):
 @pytest.mark.parametrize("directions", [1, 4, 6, 7])
 def test_few_directions_fill_as_many_clusters_as_they_can(spark, directions):
     rows = [fault(key, (1, 0, 0, 0, 0)) for key in range(100, 300)] + [fault(-1, [0] * 5)]
-    rows += [fault(10 * scale + step, (scale, scale * step, 0, 0, 0)) for step in range(directions) for scale in (1, 3, 7)]
+    for step in range(directions):
+        rows += [fault(10 * scale + step, (scale, scale * step, 0, 0, 0)) for scale in (1, 3, 7)]
     numbers = dict(rows_of(cluster_faults(frame(spark, READINGS, rows)).members, "id", "cluster_no"))
     assert set(numbers.values()) == set(range(min(directions, 6))) and -1 not in numbers
     assert all(numbers[10 + step] == numbers[30 + step] == numbers[70 + step] for step in range(directions))

@@ -68,7 +68,8 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, store):
     for _ in range(2):
         accumulate(store, TALLIES, tallies(spark, (None, 5, 2), ("b", 1, 3)), ["name"], "2")
     assert store.read(TALLIES, [-1]).inputFiles() == untouched
-    assert rows_of(store.read(TALLIES), "period", "name", "total") == [(-1, "a", 1), (2, None, 6), (2, "a", 1), (3, "b", 1)]
+    merged = rows_of(store.read(TALLIES), "period", "name", "total")
+    assert merged == [(-1, "a", 1), (2, None, 6), (2, "a", 1), (3, "b", 1)]
 
     store.replace(TALLIES, tallies(spark), periods=[2])
     assert rows_of(store.read(TALLIES), "period") == [-1, 3]
@@ -146,7 +147,9 @@ def test_archive_returns_every_row_from_ordered_files(spark, awkward, tmp_path):
     assert_same_rows(archive.read().drop("reading_date"), awkward.read(READINGS))
     for file in Path(archive.path).glob("*/*.parquet"):
         rows = pq.ParquetFile(file).read(["timestamp", "machine_id"]).to_pylist()
-        order = [(at(0) - (row["timestamp"] or at(0)), row["machine_id"] is not None, row["machine_id"]) for row in rows]
+        order = [
+            (at(0) - (row["timestamp"] or at(0)), row["machine_id"] is not None, row["machine_id"]) for row in rows
+        ]
         assert order == sorted(order)
 
 

@@ -1,73 +1,19 @@
-"""Streams give the batch answer however their input is cut and ordered, and wherever they are stopped."""
+"""What each stream does with late, repeated and unusable input."""
 
 from datetime import timedelta
-from itertools import count
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from pitmetry.jobs.statistics import MODEL_STATS
+from pitmetry.jobs.compaction import compact_appends
 from pitmetry.operators import monitoring
 from pitmetry.plans.sql import statement
-from pitmetry.schemas import MACHINES, MESSAGES, READINGS, REQUESTS
+from pitmetry.schemas import MACHINES, MESSAGES, READINGS
 from pitmetry.sources.queue import kafka_deliveries
-from pitmetry.sources.tables import ParquetFolder
-from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, repairs, scoring, transitions, watermarked
-from tests.builders import Crash, CrashingStore, at, body, frame, reading, rows_of, write_table
+from pitmetry.streaming import dashboard, dedupe, ingest, scoring, transitions, watermarked
+from tests.builders import at, body, deliveries, frame, reading, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
-
-
-def stored(table):
-    return lambda store: store.read(table)
-
-
-# By the query whose SQL states the result: how the stream starts, what it reads, and where it writes.
-STREAMS = {
-    "stream_quarantine": (ingest.start_ingest, [MESSAGES], stored(ingest.QUARANTINE)),
-    "stream_event_time": (ingest.start_event_times, [MESSAGES], stored(ingest.EVENT_TIMES)),
-    "stream_dedupe": (dedupe.start_dedupe, [MESSAGES], stored(dedupe.UNIQUE_MESSAGES)),
-    "stream_latest_telemetry": (aggregates.start_status_board, [MESSAGES], stored(aggregates.STATUS_BOARD)),
-    "stream_similarity_alerts": (scoring.start_similarity_alerts, [MESSAGES], stored(scoring.SIMILARITY_ALERTS)),
-    "stream_hourly_alerts": (aggregates.start_hourly_alerts, [READINGS], stored(aggregates.HOURLY_ALERTS)),
-    "stream_active_alert_windows": (aggregates.start_alert_windows, [READINGS], stored(aggregates.ALERT_WINDOWS)),
-    "stream_online_machines": (aggregates.start_online_machines, [READINGS], stored(aggregates.ONLINE_WINDOWS)),
-    "stream_model_stats": (aggregates.start_model_stats, [READINGS], stored(MODEL_STATS)),
-    "stream_overheat_onsets": (transitions.start_overheat_onsets, [READINGS], stored(transitions.OVERHEAT_ONSETS)),
-    "stream_silence_alerts": (transitions.start_silence_alerts, [READINGS], transitions.outages),
-    "stream_faults_after_service": (repairs.start_failed_repairs, [REQUESTS, READINGS], stored(repairs.FAILED_REPAIRS)),
-}
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    """A folder into which a test drops files for a stream."""
-    return ParquetFolder(spark, tmp_path / "inbox")
-
-
-def drain_through_crashes(start, streams, store):
-    """Restart a stream that dies after every single write, until it gets through. Returns how often it died."""
-    for crashes in count():
-        try:
-            start(*streams, CrashingStore(store, writes=1)).awaitTermination()
-            return crashes
-        except (Crash, StreamingQueryException) as error:
-            assert "stopped after writing" in str(error) and crashes < 8
-
-
-def arrive(inbox, start, store, table, rows):
-    write_table(inbox.folder, table, rows)
-    start(inbox.stream(table), store).awaitTermination()
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_crashes_give_the_batch_answer(name, store, inbox, awkward_rows, awkward_dir):
-    start, tables, result = STREAMS[name]
-    for part in range(3):
-        for table in tables:
-            write_table(inbox.folder, table, awkward_rows[table][part::3])
-        assert drain_through_crashes(start, [inbox.stream(table) for table in tables], store) > 0
-    expected = run_sql(awkward_dir, statement(name))
-    assert_same_rows(result(store).select(*expected.column_names), expected)
+from tests.streams import STREAMS, arrive, drain_through_crashes
 
 
 @pytest.mark.parametrize("name", ["stream_overheat_onsets", "stream_silence_alerts"])
@@ -87,7 +33,8 @@ def test_ingest_stores_each_valid_delivery_once_with_a_new_id(store, inbox, awkw
         drain_through_crashes(ingest.start_ingest, [inbox.stream(MESSAGES).repartition(3)], store)
         arrive(inbox, ingest.start_ingest, store, MESSAGES, [])
 
-    valid = f"SELECT * EXCLUDE (message_time) RENAME (received_at AS timestamp) FROM ({statement('parts/valid_messages')})"
+    valid_messages = statement("parts/valid_messages")
+    valid = f"SELECT * EXCLUDE (message_time) RENAME (received_at AS timestamp) FROM ({valid_messages})"
     added = ingest.ingested_readings(store)
     assert_same_rows(added.drop("id", "wear_metals_ppm"), run_sql(awkward_dir, valid))
     ids = rows_of(added, "id")
@@ -95,9 +42,22 @@ def test_ingest_stores_each_valid_delivery_once_with_a_new_id(store, inbox, awkw
     assert store.read(READINGS).count() == len(awkward_rows[READINGS]) + len(ids)
 
 
+def test_ingest_and_the_dashboard_go_on_across_a_compaction(store, inbox, awkward_rows, awkward_dir):
+    for part in range(3):
+        arrive(inbox, ingest.start_ingest, store, MESSAGES, awkward_rows[MESSAGES][part::3])
+        assert compact_appends(store) == (4 if part == 1 else 0)
+        dashboard.refresh_dashboard(store)
+
+    valid = run_sql(awkward_dir, f"SELECT delivery_id FROM ({statement('parts/valid_messages')})")
+    assert_same_rows(ingest.ingested_readings(store).select("delivery_id"), valid)
+    assert_same_rows(store.read(ingest.QUARANTINE), run_sql(awkward_dir, statement("stream_quarantine")))
+    total = rows_of(store.read(dashboard.DASHBOARD).where("metric = 'total_records'"), "value")
+    assert total == [len(set(rows_of(store.read(READINGS), "id")))] == [len(awkward_rows[READINGS]) + len(valid)]
+
+
 def test_ingest_can_trust_the_clocks_of_the_senders(store, inbox):
     messages = [body(timestamp="2025-03-31T23:30:05"), body(timestamp="soon")]
-    write_table(inbox.folder, MESSAGES, [{"delivery_id": n, "received_at": at(60), "body": text} for n, text in enumerate(messages)])
+    write_table(inbox.folder, MESSAGES, deliveries(messages, seconds=60))
     ingest.start_ingest(inbox.stream(MESSAGES), store, trust_clocks=True).awaitTermination()
     assert rows_of(ingest.ingested_readings(store), "delivery_id", "timestamp") == [(0, at(5)), (1, at(60))]
 
@@ -118,8 +78,7 @@ def test_a_running_consumer_sees_machines_that_are_added_meanwhile(spark, store,
 
 def test_dedupe_sets_aside_what_it_cannot_identify(store, inbox):
     bodies = [body(), body(machine_id=7), body(timestamp="hier"), "PING"]
-    rows = [{"delivery_id": key, "received_at": at(0), "body": text} for key, text in enumerate(bodies)]
-    arrive(inbox, dedupe.start_dedupe, store, MESSAGES, rows)
+    arrive(inbox, dedupe.start_dedupe, store, MESSAGES, deliveries(bodies))
     assert rows_of(store.read(dedupe.UNIDENTIFIED_MESSAGES), "delivery_id", "body") == list(enumerate(bodies))[1:]
 
 
@@ -185,12 +144,14 @@ def test_redeliveries_are_dropped_across_a_restart(spark, inbox):
 
 
 @pytest.mark.parametrize(
-    "operator, column", [(watermarked.closed_alert_windows, "alerts"), (watermarked.closed_online_windows, "online_machines")]
+    "operator, column",
+    [(watermarked.closed_alert_windows, "alerts"), (watermarked.closed_online_windows, "online_machines")],
 )
 def test_a_closed_window_counts_late_readings_only_within_the_delay(spark, inbox, operator, column):
     arrivals = [[(0, "A"), (200, "A")], [(60, "B"), (9000, "A")], [(61, "C")]]
     batches = [[reading(time, time, machine, alert_label="Fuite") for time, machine in rows] for rows in arrivals]
-    closed = run_watermarked(spark, inbox, lambda rows: operator(rows, timedelta(minutes=5), timedelta(minutes=2)), batches)
+    windows = partial(operator, delay=timedelta(minutes=5), length=timedelta(minutes=2))
+    closed = run_watermarked(spark, inbox, windows, batches)
     assert rows_of(closed, "window_start", column) == [(at(0), 2), (at(120), 1)]
 
 
