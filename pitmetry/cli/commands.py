@@ -52,6 +52,10 @@ JOBS = {
         "Reset the store and build its catalog from the registration batches",
         lambda at: registration.bootstrap(at.store, at.store.read(BATCHES), at.store.read(MACHINE_TYPES)),
     ),
+    "import_database": Command(
+        "Replace the store's fleet tables by those of the database and print their names",
+        lambda at: " ".join(exchange.copy_fleet_tables(at.database, at.store)),
+    ),
     "register": Command("Add the brands, sites, machines and configurations of the registration batches", _register),
     "backfill_configs": Command(
         "Give unconfigured models the defaults of their type", lambda at: registration.backfill_configs(at.store)

@@ -46,9 +46,17 @@ class Deployment:
         return Store(self.spark, self.required("store"), self.folder)
 
     @cached_property
+    def database(self) -> Database:
+        """The database that the session's settings name."""
+        try:
+            return Database.from_settings(self.spark)
+        except ValueError as error:
+            raise UsageError(str(error)) from error
+
+    @property
     def tables(self) -> TableTarget:
         """The store, or the database if the command asks for that."""
-        return Database.from_settings(self.spark) if self.options.database else self.store
+        return self.database if self.options.database else self.store
 
     @property
     def every(self) -> timedelta | None:

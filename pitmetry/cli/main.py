@@ -19,6 +19,7 @@ from pitmetry.cli.commands import JOBS, RESULTS, STREAMS, Command
 from pitmetry.cli.deployment import Deployment, UsageError
 from pitmetry.plans.index import all_queries
 from pitmetry.session import build_session, temporary_intermediates
+from pitmetry.sources.store import MissingTableError
 from pitmetry.streaming.dashboard import keep_refreshing
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ def _run_query(query: Callable[..., DataFrame], at: Deployment) -> DataFrame:
             arguments[name] = next(parsers, json.loads)(text)
         except ValueError as error:
             raise UsageError(f"--set {name}: {error}") from error
-    return query(at.spark, at.store if at.options.store else at.required("tables"), **arguments)
+    data = at.tables if at.options.store or at.options.database else at.required("tables")
+    return query(at.spark, data, **arguments)
 
 
 QUERIES = {
@@ -85,9 +87,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--dashboard", action="store_true", help="refresh the dashboard table while this runs")
     for sub in (job, stream):
         sub.add_argument("--kafka", **pairs, help="read the queue from Kafka, with this option of Spark's connector")
-    for sub in (job, show):
-        sub.add_argument("--database", action="store_true", help="use the tables that spark.pitmetry.jdbc.* names")
     for sub in (query, job, show):
+        sub.add_argument("--database", action="store_true", help="use the tables that spark.pitmetry.jdbc.* names")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
         sub.add_argument("--output", metavar="DIR", help="write all rows to this new Parquet folder instead")
     return parser
@@ -140,5 +141,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run = _follow if options.kind == "stream" else _report
     try:
         return 0 if run(options.commands[options.name], deployment) else NOT_ENOUGH_DATA
-    except UsageError as error:
+    except (UsageError, MissingTableError) as error:
         parser.error(str(error))

@@ -1,4 +1,4 @@
-"""JSON files for other systems, and from them."""
+"""Data for other systems, and from them."""
 
 from __future__ import annotations
 
@@ -11,12 +11,12 @@ from pitmetry.functions.labels import is_fault
 from pitmetry.operators.catalog import config_documents
 from pitmetry.operators.joins import machine_roster, with_machine
 from pitmetry.operators.messages import encode_messages
-from pitmetry.schemas import BRANDS, CONFIGS, MACHINE_TYPES, MACHINES, READINGS
+from pitmetry.schemas import BRANDS, CONFIGS, FLEET_TABLES, MACHINE_TYPES, MACHINES, READINGS
 from pitmetry.session import materialize
 from pitmetry.sources.files import literal_glob
 from pitmetry.sources.queue import file_messages
 from pitmetry.sources.store import APPEND, REPLACE, Store
-from pitmetry.sources.tables import TableSource
+from pitmetry.sources.tables import TableSource, TableTarget
 from pitmetry.streaming.ingest import start_ingest
 
 
@@ -27,6 +27,14 @@ class Export(NamedTuple):
     rows: DataFrame
 
 
+def copy_fleet_tables(source: TableSource, target: TableTarget) -> list[str]:
+    """Replace the fleet's tables in ``target`` by those that ``source`` has, and return their names."""
+    present = [table for table in FLEET_TABLES if source.exists(table)]
+    for table in present:
+        target.replace(table, source.read(table))
+    return [table.name for table in present]
+
+
 def publish_readings(source: TableSource, store: Store) -> Export:
     """Write each reading of a typed machine as one line of JSON that the ingest job can consume."""
     # As a table the roster has a known size, so a small one is joined without shuffling the readings.

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitmetry.schemas import MESSAGES, Table
 from pitmetry.session import scratch_path
-from pitmetry.sources.store import Store
+from pitmetry.sources.store import MissingTableError, Store
 from pitmetry.sources.tables import ParquetFolder, TableSource
 
-# What a query reads: the path of a folder of Parquet tables, or a store on top of such a folder.
-Tables = str | Store
+# What a query reads: the path of a folder of Parquet tables, a store or a database.
+Tables = str | PathLike | TableSource
 
 
 def open_tables(spark: SparkSession, data: Tables) -> TableSource:
     """``data`` as something to read tables from."""
-    return data if isinstance(data, Store) else ParquetFolder(spark, data)
+    return ParquetFolder(spark, data) if isinstance(data, (str, PathLike)) else data
 
 
 def read(spark: SparkSession, data: Tables, *tables: Table) -> list[DataFrame]:
@@ -25,12 +27,15 @@ def read(spark: SparkSession, data: Tables, *tables: Table) -> list[DataFrame]:
 
 def read_spread(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
     """A table for costly per-row work, on all cores even if it is a single file."""
-    return data.read(table) if isinstance(data, Store) else ParquetFolder(spark, data).read(table, spread=True)
+    source = open_tables(spark, data)
+    return source.read(table, spread=True) if isinstance(source, ParquetFolder) else source.read(table)
 
 
 def stream(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
     """The files of a table as a stream. Those of a store are the ones in the folder under it."""
-    folder = data.base if isinstance(data, Store) else ParquetFolder(spark, data)
+    folder = data.base if isinstance(data, Store) else open_tables(spark, data)
+    if not isinstance(folder, ParquetFolder):
+        raise MissingTableError(f"only a folder of Parquet files can give {table.name} as a stream")
     return folder.stream(table, spread=table is MESSAGES)
 
 

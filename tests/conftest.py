@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from pitmetry.operators.slicing import MIN_SLICE_ROWS
 from pitmetry.session import configure
+from pitmetry.sources.database import SETTINGS_PREFIX, Database
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
 from tests.awkward import awkward_tables
@@ -107,3 +108,12 @@ def store(spark, awkward, tmp_path) -> Store:
 def inbox(spark, tmp_path) -> ParquetFolder:
     """A folder into which a test drops files for a stream."""
     return ParquetFolder(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def database(spark, settings, tmp_path) -> Database:
+    """An embedded database inside Spark's own process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    settings(f"{SETTINGS_PREFIX}url", f"jdbc:derby:memory:{tmp_path.name};create=true")
+    settings(f"{SETTINGS_PREFIX}pushDownPredicate", "false")
+    return Database.from_settings(spark)

@@ -3,7 +3,7 @@
 import pytest
 
 from pitmetry.cli.main import NOT_ENOUGH_DATA, main
-from pitmetry.schemas import MESSAGES, REQUESTS
+from pitmetry.schemas import MACHINES, MESSAGES, READINGS, REQUESTS
 from tests.builders import body, deliveries, request, rows_of, write_table
 
 
@@ -48,6 +48,14 @@ def test_a_query_takes_typed_parameters_and_can_write_its_rows(spark, run, awkwa
     assert "Balourd" not in run("query", "active_alerts", "--tables", awkward_dir, "--set", "as_of=2030-01-01T00:00")
 
 
+def test_a_database_can_be_queried_and_moved_into_a_store(run, awkward, database, tmp_path):
+    for table in (MACHINES, READINGS):
+        database.replace(table, awkward.read(table))
+    store = ("--store", tmp_path / "mine")
+    assert run("job", "import_database", *store) == "machines sensor_data\n"
+    assert run("query", "top_anomalies", "--database") == run("query", "top_anomalies", *store)
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
@@ -56,6 +64,8 @@ def test_a_query_takes_typed_parameters_and_can_write_its_rows(spark, run, awkwa
         (["query", "top_anomalies", "--tables", "x", "--set", "count=many"], "--set count"),
         (["job", "statistics", "--tables", "x"], "needs --store"),
         (["job", "forecast", "--store", "x"], "needs --split-time"),
+        (["query", "machine_stats", "--database"], "no database is named"),
+        (["query", "machine_stats", "--store", "x"], "no table sensor_data in x"),
     ],
 )
 def test_wrong_usage_is_explained(spark, capsys, arguments, complaint):
