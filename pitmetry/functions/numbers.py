@@ -20,6 +20,11 @@ def as_number(value: Column, default: float = 0.0) -> Column:
     return or_default(value.cast("double"), float(default))
 
 
+def fitted_value(measure: Column) -> Column:
+    """A measure as a double, or null where a zero says that the machine has no such sensor."""
+    return F.nullif(measure.cast("double"), F.lit(0.0))
+
+
 def in_units(measure: Column) -> Column:
     """A measure as a whole number of ``1 / UNITS``, which can be added and subtracted without error."""
     return F.rint(measure.cast("double") * UNITS).cast("long")

@@ -13,6 +13,7 @@ from pitmetry.operators.maintenance import health_report
 from pitmetry.operators.quality import stored_copies, without_copies
 from pitmetry.operators.summaries import HOURLY_KEY, hourly_sums
 from pitmetry.schemas import ADJUSTABLE_LIMITS, CONFIGS, MACHINES, MAINTENANCE_LOG, READINGS, derived_table
+from pitmetry.session import materialize
 from pitmetry.sources.store import Store
 from pitmetry.sources.upserts import accumulate, with_period
 
@@ -109,6 +110,7 @@ def refresh_config_history(store: Store, pending: DataFrame) -> None:
 
 def audit_links(store: Store) -> DataFrame:
     """Store the rows whose links lead nowhere, and return the counts for every link."""
-    tables = {table: store.read(table) for table in (*audits.LINKING_TABLES, *audits.LINKED_TABLES)}
-    store.replace(ORPHANED_ROWS, audits.orphaned_rows(tables).hint("rebalance"))
-    return audits.link_audit(tables)
+    tables = {table: store.read(table) for table in set().union(*audits.LINKS)}
+    usage = materialize(audits.key_usage(tables))
+    store.replace(ORPHANED_ROWS, audits.orphaned_rows(tables, usage).hint("rebalance"))
+    return audits.link_audit(usage)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import EXACT_JSON_TIMES
-from pitmetry.operators.constraints import check_rows, check_unique, orphans
+from pitmetry.operators.constraints import check_rows, check_unique
 from pitmetry.operators.registration import site_mentions
 from pitmetry.operators.requests import ADD_BRAND, ADD_MACHINE, ADD_MAINTENANCE, of_route
 from pitmetry.schemas import (
@@ -24,10 +25,37 @@ from pitmetry.schemas import (
     SITES,
     Table,
 )
-from pitmetry.session import materialize
+from pitmetry.session import literal_rows, materialize
 
-LINKING_TABLES = (READINGS, MAINTENANCE_LOG, MAINTENANCE_PLAN, MACHINES, CONFIGS, REQUESTS)
-LINKED_TABLES = tuple(dict.fromkeys(parent for child in LINKING_TABLES for parent in child.links.values()))
+
+class Link(NamedTuple):
+    """A column of ``child`` that names a row of ``parent`` by its key."""
+
+    child: Table
+    parent: Table
+
+    def linking_rows(self, tables: Mapping[Table, DataFrame]) -> DataFrame:
+        """The child's rows. Of the requests, only maintenance reports link to an existing machine."""
+        if self == (REQUESTS, MACHINES):
+            return tables[REQUESTS].where(F.col("route") == ADD_MAINTENANCE)
+        return tables[self.child]
+
+    def mention(self) -> list[Column]:
+        """For a row of either table: child_table and column_name, which name the link, and its ``key`` as text."""
+        return [
+            F.lit(self.child.name).alias("child_table"),
+            F.lit(self.parent.key).alias("column_name"),
+            F.col(self.parent.key).cast("string").alias("key"),
+        ]
+
+
+LINKS = tuple(
+    Link(child, parent)
+    for child in (READINGS, MAINTENANCE_LOG, MAINTENANCE_PLAN, MACHINES, CONFIGS, REQUESTS)
+    for parent in child.links.values()
+)
+
+_USAGE = {"child_table": "string", "column_name": "string", "key": "string", "rows": "bigint", "exists": "boolean"}
 
 
 def constraint_audit(requests: DataFrame, batches: DataFrame, brands: DataFrame, machines: DataFrame) -> DataFrame:
@@ -57,60 +85,57 @@ def constraint_audit(requests: DataFrame, batches: DataFrame, brands: DataFrame,
     )
 
 
-def _children(tables: Mapping[Table, DataFrame], parent: Table) -> dict[Table, DataFrame]:
-    """The rows that link to ``parent``, by table. A request for a new machine links to no machine."""
-    children = {child: tables[child] for child in LINKING_TABLES if parent.key in child.links}
-    if parent is MACHINES:
-        children[REQUESTS] = children[REQUESTS].where(F.col("route") == ADD_MAINTENANCE)
-    return children
-
+def key_usage(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per link and key, how many child ``rows`` name it and whether it ``exists`` in the parent.
 
-def link_audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For every link between the tables, its null, matched and orphaned rows and its unused parents."""
-    return reduce(DataFrame.union, (_links_to(tables, parent) for parent in LINKED_TABLES))
+    One aggregate over the keys of both sides takes the place of a join for each link.
+    """
 
+    def mentions(link: Link) -> DataFrame:
+        naming = link.linking_rows(tables).select(*link.mention(), F.lit(False).alias("is_parent"))
+        return naming.union(tables[link.parent].select(*link.mention(), F.lit(True)))
 
-def _links_to(tables: Mapping[Table, DataFrame], parent: Table) -> DataFrame:
-    """Count each key in the parent and in all its children with one aggregate, instead of a join each."""
-    children = _children(tables, parent)
-    holders = {parent: tables[parent], **children}
-    mentions = reduce(
-        DataFrame.union,
-        (rows.select(parent.key, F.lit(table.name).alias("holder")) for table, rows in holders.items()),
-    )
-    per_key = mentions.groupBy(parent.key).agg(
-        *(F.count_if(F.col("holder") == table.name).alias(table.name) for table in holders)
+    return (
+        reduce(DataFrame.union, map(mentions, LINKS))
+        .groupBy("child_table", "column_name", "key")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("exists"))
     )
-    is_null, exists = F.col(parent.key).isNull(), F.col(parent.name) > 0
-
-    def verdict(child: Table) -> Column:
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col(child.name))), F.lit(0))
-
-        return F.struct(
-            F.lit(child.name).alias("child_table"),
-            F.lit(parent.key).alias("column_name"),
-            rows_where(is_null).alias("null_rows"),
-            rows_where(~is_null & exists).alias("matched_rows"),
-            rows_where(~is_null & ~exists).alias("orphan_rows"),
-            F.count_if(exists & (F.col(child.name) == 0)).alias("unused_parents"),
-        )
 
-    return per_key.agg(F.array(*map(verdict, children)).alias("links")).select(F.inline("links"))
 
+def _is_missing() -> Column:
+    return F.col("key").isNotNull() & ~F.col("exists")
 
-def orphaned_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every row whose link leads nowhere, once per broken link, with the whole row as JSON."""
-    return reduce(
-        DataFrame.union,
-        (
-            orphans(rows, tables[parent], parent.key).select(
-                F.lit(child.name).alias("child_table"),
-                F.lit(parent.key).alias("column_name"),
-                F.col(parent.key).cast("string").alias("missing_key"),
-                F.to_json(F.struct(*child.columns), EXACT_JSON_TIMES).alias("record"),
-            )
-            for parent in LINKED_TABLES
-            for child, rows in _children(tables, parent).items()
-        ),
+
+def link_audit(usage: DataFrame) -> DataFrame:
+    """From :func:`key_usage`, the null, matched and orphaned rows and the unused parents of every link."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    # A link between two empty tables is reported too.
+    nothing = [(link.child.name, link.parent.key, None, 0, False) for link in LINKS]
+    return (
+        usage.unionByName(literal_rows(usage.sparkSession, nothing, _USAGE))
+        .groupBy("child_table", "column_name")
+        .agg(
+            rows_where(F.col("key").isNull()).alias("null_rows"),
+            rows_where(F.col("exists")).alias("matched_rows"),
+            rows_where(_is_missing()).alias("orphan_rows"),
+            F.count_if(F.col("exists") & (F.col("rows") == 0)).alias("unused_parents"),
+        )
     )
+
+
+def orphaned_rows(tables: Mapping[Table, DataFrame], usage: DataFrame) -> DataFrame:
+    """Every row whose link leads nowhere, once per broken link, with the whole row as JSON.
+
+    Rows are matched with the missing keys, which are few, so that no table is shuffled to meet its parent.
+    """
+    missing = materialize(usage.where(_is_missing()).select("child_table", "column_name", "key"))
+
+    def orphans(link: Link) -> DataFrame:
+        found = link.linking_rows(tables).select("*", *link.mention()).join(missing, missing.columns, "left_semi")
+        record = F.to_json(F.struct(*link.child.columns), EXACT_JSON_TIMES)
+        return found.select("child_table", "column_name", F.col("key").alias("missing_key"), record.alias("record"))
+
+    return reduce(DataFrame.union, map(orphans, LINKS))

@@ -1,4 +1,4 @@
-"""Table rules applied to whole batches of new rows: types, defaults, checks, links, keys and ids."""
+"""Table rules applied to whole batches of new rows: types, defaults, checks, keys and ids."""
 
 from __future__ import annotations
 
@@ -71,11 +71,6 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("holders") > 1)
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose link names no parent. A null link is no orphan."""
-    return children.where(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
-
-
 def unseen(stored: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows to insert when conflicts are ignored: the first offer of each key that isn't stored."""
     return first_per_key(offered, list(keys), list(order)).join(stored.select(*keys), list(keys), "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import DAY, HOUR, period_start, shifted
 from pitmetry.functions.labels import is_normal
+from pitmetry.functions.numbers import fitted_value
 from pitmetry.operators.filters import anomalous_readings, placed_readings
 from pitmetry.operators.joins import with_machine
 from pitmetry.schemas import MEASURES, MODEL
@@ -24,15 +25,15 @@ def healthy_ranges(readings: DataFrame, machines: DataFrame, accuracy: int = 100
     """
 
     def sketch(name: str) -> Column:
-        value = F.nullif(F.col(name).cast("double"), F.lit(0.0))
         return F.struct(
             F.lit(name).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, list(QUANTILES.values()), accuracy).alias("quantiles"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, list(QUANTILES.values()), accuracy).alias("quantiles"),
         )
 
     return (
         with_machine(readings.where(is_normal()), machines, *MODEL)
+        .withColumns({name: fitted_value(F.col(name)) for name in MEASURES})
         .groupBy(*MODEL)
         .agg(F.array(*map(sketch, MEASURES)).alias("sketches"))
         .select(*MODEL, F.inline("sketches"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.labels import is_fault, is_normal
-from pitmetry.functions.numbers import ratio
+from pitmetry.functions.numbers import fitted_value, ratio
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import temperature_limit, with_limits
 from pitmetry.operators.requests import is_accepted
@@ -118,7 +118,7 @@ def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, d
     """
 
     def figures(limit: Limit) -> Column:
-        value = F.nullif(F.col(limit.measure).cast("double"), F.lit(0.0))
+        value = fitted_value(F.col(limit.measure))
         margin = F.stddev_samp(value) * (deviations if limit.side == "max" else -deviations)
         return F.struct(
             F.lit(limit.measure).alias("measure"),

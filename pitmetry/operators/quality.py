@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import micros
-from pitmetry.functions.numbers import floor_div, ratio
+from pitmetry.functions.numbers import fitted_value, floor_div, ratio
 from pitmetry.operators.activity import along_history
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import with_machine
@@ -73,7 +73,7 @@ def sensor_profile(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """
 
     def figures(name: str) -> Column:
-        measured = F.nullif(F.col(name).cast("double"), F.lit(0.0))
+        measured = fitted_value(F.col(name))
         return F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("present"),

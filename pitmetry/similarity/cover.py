@@ -16,6 +16,8 @@ from pitmetry.similarity.kernel import Rule, directions, spaced_subset
 from pitmetry.similarity.search import nearest
 from pitmetry.similarity.vectors import THRESHOLD, has_direction, signature_vector
 
+_LANES = 256
+
 
 def cover_faults(readings: DataFrame, threshold: float = THRESHOLD, step: int = 1000) -> DataFrame:
     """Choose signatures so that each fault resembles one of its label, and no two of those resemble each other.
@@ -43,11 +45,20 @@ def cover_faults(readings: DataFrame, threshold: float = THRESHOLD, step: int =
 
     covered = []
     while not covered or not uncovered.isEmpty():
-        waiting = uncovered.select("id", "alert_label", "vector")
-        next_up = top_per_key(waiting, "alert_label", step, F.xxhash64("id"), "id")
+        next_up = _next_in_order(uncovered.select("id", "alert_label", "vector"), step)
         chosen = materialize(next_up.groupBy("alert_label").applyInArrow(choose, next_up.schema).drop("rank_no"))
         matches = nearest(uncovered, chosen, threshold, rules=same_label)
         matches = materialize(matches.select(*columns, "signature_id", "score"))
         covered.append(matches.where(F.col("score").isNotNull()))
         uncovered = matches.where(F.col("score").isNull()).select(*columns)
     return reduce(DataFrame.union, covered)
+
+
+def _next_in_order(faults: DataFrame, count: int) -> DataFrame:
+    """The first faults of each label in the shuffled order, with ``rank_no``.
+
+    Every task offers ``count`` faults per label. They meet in lanes first, so that no task gets all offers.
+    """
+    order = (F.xxhash64("id"), "id")
+    in_lanes = faults.withColumn("lane", F.struct("alert_label", F.spark_partition_id() % _LANES))
+    return top_per_key(top_per_key(in_lanes, "lane", count, *order).drop("lane"), "alert_label", count, *order)

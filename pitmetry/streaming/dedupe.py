@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitmetry.functions.clock import DAY, period_number
 from pitmetry.operators.messages import identify_messages
 from pitmetry.operators.ranking import first_per_key
 from pitmetry.schemas import MESSAGES, derived_table
 from pitmetry.session import cached
-from pitmetry.sources.store import Store
+from pitmetry.sources.store import PERIOD, Store
 from pitmetry.sources.tables import typed
-from pitmetry.sources.upserts import periods_of, with_period
+from pitmetry.sources.upserts import periods_of
 from pitmetry.streaming.runner import start
 
 UNIQUE_MESSAGES = derived_table(
@@ -29,6 +30,9 @@ UNIDENTIFIED_MESSAGES = derived_table("unidentified_messages", **MESSAGES.column
 _KEY = ["machine_id", "event_time"]
 _ARRIVAL = ["received_at", "delivery_id"]
 
+# Senders choose the time, so days share their folders in a cycle. Else a wild clock could open millions.
+_DAY_CYCLE = 1024
+
 
 def start_dedupe(messages: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep the earliest delivery of each machine and message time. Deliveries that lack either are set aside."""
@@ -37,7 +41,8 @@ def start_dedupe(messages: DataFrame, store: Store, every: timedelta | None = No
         usable = F.col("machine_id").isNotNull() & F.col("event_time").isNotNull()
         with cached(identify_messages(batch).withColumnRenamed("message_time", "event_time")) as identified:
             store.append(UNIDENTIFIED_MESSAGES, identified.where(~usable).hint("rebalance"), label)
-            offered = typed(with_period(identified.where(usable), "event_time"), UNIQUE_MESSAGES)
+            period = F.pmod(period_number(F.col("event_time"), DAY), F.lit(_DAY_CYCLE))
+            offered = typed(identified.where(usable).withColumn(PERIOD, period), UNIQUE_MESSAGES)
             _keep_earliest(store, first_per_key(offered, _KEY, _ARRIVAL), label)
 
     return start(messages, store, UNIQUE_MESSAGES.name, handle, every)

@@ -13,7 +13,7 @@ from pitmetry.operators.constraints import apply_defaults, highest_id
 from pitmetry.operators.messages import stamp_event_time, valid_readings, validate_messages
 from pitmetry.schemas import MACHINES, READINGS, derived_table
 from pitmetry.session import cached
-from pitmetry.sources.store import APPEND, Store
+from pitmetry.sources.store import Store
 from pitmetry.sources.tables import TableSource
 from pitmetry.streaming.runner import start, start_appending
 
@@ -78,13 +78,19 @@ def ingested_readings(store: Store) -> DataFrame:
 
 
 def _last_reading_id(store: Store) -> int:
-    """Ids rise from batch to batch, so only the first batch has to look at the whole history."""
+    """The highest id that is stored or that ingest gave out, even if a cleanup has removed it since.
+
+    Ids rise from batch to batch, so the whole history is read only after something else wrote to it.
+    """
+    last, only_ingest = 0, True
     for write in reversed(store.writes(READINGS.name)):
-        if write.mode != APPEND or not write.label.startswith(_STREAM_PREFIX):
+        if not write.writer.startswith(_STREAM_PREFIX):
+            only_ingest = False
+        elif last := highest_id(store.read_writes(READINGS, [write]), READINGS.key):
             break
-        if last := highest_id(store.read_writes(READINGS, [write]), READINGS.key):
-            return last
-    return highest_id(store.read(READINGS), READINGS.key) if store.exists(READINGS) else 0
+    if (last and only_ingest) or not store.exists(READINGS):
+        return last
+    return max(last, highest_id(store.read(READINGS), READINGS.key))
 
 
 def _with_ids(readings: DataFrame, last_id: int) -> DataFrame:

@@ -7,6 +7,7 @@ in one task. :class:`History` keeps it in tables instead, and looks only where a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pitmetry.operators.joins import temperature_limit, with_limits
 from pitmetry.operators.sequences import in_order, previous
 from pitmetry.schemas import CONFIGS, MACHINES, Table, derived_table
 from pitmetry.session import materialize
-from pitmetry.sources.store import PERIOD, Store
+from pitmetry.sources.store import PERIOD, Store, Write
 from pitmetry.sources.tables import typed
 from pitmetry.sources.upserts import accumulate, periods_of, with_period
 from pitmetry.streaming.runner import start
@@ -45,9 +46,9 @@ _MACHINE_DAY = ["machine_id", PERIOD]
 class History:
     """The samples that a stream has seen, and the first and last of each machine and day.
 
-    A sample has a machine_id, a timestamp, an id, a period and the given ``values``. The edges are
-    enough to link up a batch that arrives in order. A day's samples are read back only for the machines
-    that get one in the middle of it.
+    A sample has a machine_id, a timestamp, an id and the given ``values``. The edges are enough to link
+    up a batch that arrives in order. A day's samples are read back only for the machines that get one
+    in the middle of it.
     """
 
     def __init__(self, store: Store, name: str, **values: str):
@@ -58,19 +59,25 @@ class History:
         self._samples = derived_table(f"{name}_samples", machine_id="string", period="bigint", **fields)
         self._edges = derived_table(f"{name}_edges", machine_id="string", period="bigint", first=sample, last=sample)
 
-    def relinked(self, batch: DataFrame) -> DataFrame:
-        """The samples that get a new predecessor, as ``before``: those of ``batch`` and the ones right after."""
-        timeline = typed(batch, self._samples).withColumn("is_new", F.lit(True))
-        if self._store.exists(self._edges):
-            timeline = timeline.unionByName(materialize(self._around(batch)).withColumn("is_new", F.lit(False)))
+    def add(self, samples: DataFrame, label: str, judge: Callable[[DataFrame], None]) -> None:
+        """Store a batch of samples, and call ``judge`` with all that get a new predecessor, as ``before``.
+
+        Those are the samples of the batch and the ones right after them. ``judge`` must write under
+        ``label``, so that its write is skipped if the batch is repeated after the edges have taken it in.
+        """
+        self._store.append(self._samples, with_period(samples, "timestamp"), label)
+        *earlier, newest = self._store.writes(self._samples.name)
+        batch = self._store.read_writes(self._samples, [newest])
+
+        timeline = batch.withColumn("is_new", F.lit(True))
+        if earlier:
+            neighbours = materialize(self._around(batch, earlier))
+            timeline = timeline.unionByName(neighbours.withColumn("is_new", F.lit(False)))
         before = previous(F.struct(*self._fields, "is_new"))
         linked = in_order(timeline, ["machine_id"], ["timestamp", "id"], before=before)
-        return linked.where(F.col("is_new") | F.col("before.is_new"))
+        judge(linked.where(F.col("is_new") | F.col("before.is_new")))
 
-    def remember(self, batch: DataFrame, label: str) -> None:
-        """Add ``batch``, once everything that was derived from :meth:`relinked` is stored."""
         accumulate(self._store, self._edges, self._edges_of(batch), ["machine_id"], label, first=F.min, last=F.max)
-        self._store.append(self._samples, batch, label)
 
     def last_seen(self) -> DataFrame:
         """machine_id and the time of its newest sample, ``last_seen``."""
@@ -80,8 +87,8 @@ class History:
         sample = F.struct(*self._fields)
         return batch.groupBy(*_MACHINE_DAY).agg(F.min(sample).alias("first"), F.max(sample).alias("last"))
 
-    def _around(self, batch: DataFrame) -> DataFrame:
-        """Stored samples that include both neighbours of every sample in ``batch``."""
+    def _around(self, batch: DataFrame, earlier: list[Write]) -> DataFrame:
+        """Samples of the ``earlier`` writes that include both neighbours of every sample in ``batch``."""
         arrivals = batch.groupBy(*_MACHINE_DAY).agg(F.min("timestamp").alias("earliest"))
         days = materialize(
             self._store.read(self._edges)
@@ -90,13 +97,16 @@ class History:
             .withColumn("is_disturbed", F.coalesce(F.col("earliest") <= F.col("last.timestamp"), F.lit(False)))
         )
         disturbed = days.where("is_disturbed")
-        whole_days = self._store.read(self._samples, periods_of(disturbed)).join(disturbed, _MACHINE_DAY, "left_semi")
+        same_days = self._store.read_writes(self._samples, earlier, periods_of(disturbed))
+        whole_days = same_days.join(disturbed, _MACHINE_DAY, "left_semi")
         edges = F.inline(F.array_distinct(F.array("first", "last")))
         return whole_days.unionByName(days.where(~F.col("is_disturbed")).select(*_MACHINE_DAY, edges))
 
 
 def _revise(store: Store, table: Table, judged: DataFrame, keys: list[str], label: str) -> None:
     """Drop the stored alerts with the keys of ``judged``, and insert its rows with ``is_alert``."""
+    if store.has_write(table, label):
+        return
     if not store.exists(table):
         store.replace(table, judged.where("is_alert"), label)
         return
@@ -112,21 +122,16 @@ def start_overheat_onsets(readings: DataFrame, store: Store, every: timedelta |
     A reading is judged by the limit that is configured when it arrives.
     """
     history = History(store, "oil_temp", oil_temp_c="decimal(10,2)", temp_max="decimal(10,2)")
+    was_hot = F.coalesce(F.col("before.oil_temp_c") > F.col("before.temp_max"), F.lit(False))
+    is_onset = (F.col("oil_temp_c") > F.col("temp_max")) & ~was_hot
 
     def handle(batch: DataFrame, label: str) -> None:
-        limited = with_limits(batch, store.read(MACHINES), store.read(CONFIGS), "temp_threshold_max")
-        limit = temperature_limit(F.col("temp_threshold_max")).alias("temp_max")
-        samples = materialize(with_period(limited.select(*batch.columns, limit), "timestamp"))
-        if not store.has_write(OVERHEAT_ONSETS, label):
-            was_hot = F.coalesce(F.col("before.oil_temp_c") > F.col("before.temp_max"), F.lit(False))
-            judged = history.relinked(samples).withColumns(
-                {
-                    "previous_temp": F.col("before.oil_temp_c"),
-                    "is_alert": (F.col("oil_temp_c") > F.col("temp_max")) & ~was_hot,
-                }
-            )
+        def judge(linked: DataFrame) -> None:
+            judged = linked.withColumns({"previous_temp": F.col("before.oil_temp_c"), "is_alert": is_onset})
             _revise(store, OVERHEAT_ONSETS, judged, ["id"], label)
-        history.remember(samples, label)
+
+        limited = with_limits(batch, store.read(MACHINES), store.read(CONFIGS), "temp_threshold_max")
+        history.add(limited.withColumn("temp_max", temperature_limit(F.col("temp_threshold_max"))), label, judge)
 
     measured = placed_readings(readings).select("id", "machine_id", "timestamp", "oil_temp_c").dropna()
     return start(measured, store, OVERHEAT_ONSETS.name, handle, every)
@@ -140,21 +145,19 @@ def start_silence_alerts(
     offline_at = shifted(F.col("last_seen"), max_gap)
 
     def handle(batch: DataFrame, label: str) -> None:
+        def judge(linked: DataFrame) -> None:
+            pauses = (
+                linked.withColumns({"last_seen": F.col("before.timestamp"), "back_at": F.col("timestamp")})
+                .where(F.col("last_seen") < F.col("back_at"))
+                .withColumns({"offline_at": offline_at, "is_alert": offline_at < F.col("back_at")})
+            )
+            _revise(store, PAST_OUTAGES, pauses, ["machine_id", "back_at"], label)
+
         # No outage fits between two readings in the same stretch of ``max_gap``, so its ends are enough.
         stretches = batch.groupBy("machine_id", period_number(F.col("timestamp"), max_gap)).agg(
             F.min("id").alias("id"), F.array_distinct(F.array(F.min("timestamp"), F.max("timestamp"))).alias("ends")
         )
-        ends = stretches.select("machine_id", "id", F.explode("ends").alias("timestamp"))
-        samples = materialize(with_period(ends, "timestamp"))
-        if not store.has_write(PAST_OUTAGES, label):
-            judged = (
-                history.relinked(samples)
-                .withColumns({"last_seen": F.col("before.timestamp"), "back_at": F.col("timestamp")})
-                .where(F.col("last_seen") < F.col("back_at"))
-                .withColumns({"offline_at": offline_at, "is_alert": offline_at < F.col("back_at")})
-            )
-            _revise(store, PAST_OUTAGES, judged, ["machine_id", "back_at"], label)
-        history.remember(samples, label)
+        history.add(stretches.select("machine_id", "id", F.explode("ends").alias("timestamp")), label, judge)
 
         machines = history.last_seen().withColumns({"offline_at": offline_at, "back_at": F.lit(None)})
         now = machines.agg(F.max("last_seen")).scalar()

@@ -55,6 +55,14 @@ def test_ingest_and_the_dashboard_go_on_across_a_compaction(store, inbox, awkwar
     assert total == [len(set(rows_of(store.read(READINGS), "id")))] == [len(awkward_rows[READINGS]) + len(valid)]
 
 
+def test_ingest_does_not_reuse_the_id_of_a_removed_reading(store, inbox):
+    arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body()]))
+    (removed,) = rows_of(ingest.ingested_readings(store), "id")
+    store.replace(READINGS, store.read(READINGS).where(f"id < {removed}"))
+    arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body()]))
+    assert max(rows_of(store.read(READINGS), "id")) > removed
+
+
 def test_ingest_can_trust_the_clocks_of_the_senders(store, inbox):
     messages = [body(timestamp="2025-03-31T23:30:05"), body(timestamp="soon")]
     write_table(inbox.folder, MESSAGES, deliveries(messages, seconds=60))
