@@ -117,24 +117,32 @@ def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, d
     mean that no sensor is fitted and are left out, as are limits without any value to judge them by.
     """
 
-    def figures(limit: Limit) -> Column:
-        value = fitted_value(F.col(limit.measure))
-        margin = F.stddev_samp(value) * (deviations if limit.side == "max" else -deviations)
+    def comparison(limit: Limit) -> Column:
         return F.struct(
-            F.lit(limit.measure).alias("measure"),
-            F.lit(limit.side).alias("side"),
-            F.first(limit.value()).cast("double").alias("limit_value"),
-            F.count(value).alias("normal_values"),
-            F.count_if(value.isNotNull() & limit.is_breached()).alias("false_alarms"),
-            (F.avg(value) + margin).alias("suggested_limit"),
+            fitted_value(F.col(limit.measure)).alias("value"),
+            limit.value().alias("bound"),
+            limit.is_breached().alias("is_breached"),
         )
 
+    def of_limit(field: str) -> Column:
+        return F.lit([getattr(limit, field) for limit in LIMITS])[F.col("limit_no")]
+
+    margin = F.stddev_samp("value") * F.when(of_limit("side") == "max", deviations).otherwise(-deviations)
     return (
         _with_all_limits(readings.where(is_normal()), machines, configs)
-        .groupBy(*MODEL)
-        .agg(F.array(*map(figures, LIMITS)).alias("limits"))
-        .select(*MODEL, F.inline("limits"))
-        .where(F.col("normal_values") > 0)
+        .select(*MODEL, F.posexplode(F.array(*map(comparison, LIMITS))).alias("limit_no", "comparison"))
+        .select(*MODEL, "limit_no", "comparison.*")
+        .where(F.col("value").isNotNull())
+        .groupBy(*MODEL, "limit_no")
+        .agg(
+            of_limit("measure").alias("measure"),
+            of_limit("side").alias("side"),
+            F.first("bound").cast("double").alias("limit_value"),
+            F.count("*").alias("normal_values"),
+            F.count_if("is_breached").alias("false_alarms"),
+            (F.avg("value") + margin).alias("suggested_limit"),
+        )
+        .drop("limit_no")
     )
 
 

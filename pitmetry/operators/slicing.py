@@ -50,16 +50,24 @@ def slice_busy_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     key_hash = F.xxhash64(F.lit(0), *keys)
     quantiles = _quantiles(df.select(position.alias("position"), key_hash.alias("key_hash")))
     busy = {key for key, count in Counter(cut.key_hash for cut in quantiles).items() if count > 1}
+    if not busy:
+        return Sliced(df.withColumn(SLICE, F.lit(0)), None)
+
+    is_busy = key_hash.isin(sorted(busy))
     cuts = [cut.position_json for cut in quantiles if cut.key_hash in busy]
+    placed = _count_cuts_below(df.withColumn("_position", F.when(is_busy, position)), cuts)
+    return Sliced(placed.drop("_position"), is_busy)
+
 
-    # A binary search among the cuts, one projection per level, so that it stays in generated code.
-    rows = df.withColumn(SLICE, F.lit(0))
+def _count_cuts_below(rows: DataFrame, cuts: list[str]) -> DataFrame:
+    """Set ``SLICE`` by a binary search for ``_position``, one projection per level, all in generated code."""
+    pivots_type = ArrayType(rows.schema["_position"].dataType)
+    rows = rows.withColumn(SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         pivots_json = "[" + ",".join(cuts[2**level - 1 :: 2 ** (level + 1)]) + "]"
-        pivots = F.from_json(F.lit(pivots_json), ArrayType(df.select(*keys, *order).schema), EXACT_JSON_TIMES)
-        is_beyond = F.when(position > F.get(pivots, F.col(SLICE)), 1).otherwise(0)
-        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_beyond)
-    return Sliced(rows, key_hash.isin(sorted(busy)) if busy else None)
+        pivot = F.get(F.from_json(F.lit(pivots_json), pivots_type, EXACT_JSON_TIMES), F.col(SLICE))
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.col("_position") > pivot, 1).otherwise(0))
+    return rows
 
 
 def _quantiles(positions: DataFrame) -> list[_Cut]:
