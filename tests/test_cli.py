@@ -1,8 +1,11 @@
 """The command line, from an empty folder to served results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from pitmetry.cli.main import NOT_ENOUGH_DATA, main
+from pitmetry.cli.main import NOT_ENOUGH_DATA, QUERIES, main
 from pitmetry.schemas import MACHINES, MESSAGES, READINGS, REQUESTS
 from tests.builders import body, deliveries, request, rows_of, write_table
 
@@ -72,3 +75,8 @@ def test_wrong_usage_is_explained(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments, spark)
     assert complaint in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)
