@@ -9,7 +9,7 @@ from pitmetry.jobs import statistics as job
 from pitmetry.jobs.housekeeping import MACHINE_SKETCHES, refresh_machine_sketches
 from pitmetry.jobs.main_path import queue_to_statistics
 from pitmetry.operators import correlations, estimates, statistics
-from pitmetry.plans.workspace import Tables, new_store, read, stream
+from pitmetry.plans.workspace import Tables, new_store, read, read_spread, stream
 from pitmetry.schemas import BRANDS, MACHINE_TYPES, MACHINES, MESSAGES, MODEL, READINGS, SITES
 
 _MODEL_FIGURES = ("temp_moyenne", "vibration_moyenne", "total_releves")
@@ -77,7 +77,7 @@ def machine_peer_comparison(spark: SparkSession, data: Tables) -> DataFrame:
 
 def approx_measure_percentiles(spark: SparkSession, data: Tables) -> DataFrame:
     """The estimated healthy range of every measure per model."""
-    return estimates.healthy_ranges(*read(spark, data, READINGS, MACHINES))
+    return estimates.healthy_ranges(read_spread(spark, data, READINGS), *read(spark, data, MACHINES))
 
 
 def approx_reporting_machines(spark: SparkSession, data: Tables) -> DataFrame:

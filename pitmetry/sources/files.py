@@ -1,8 +1,9 @@
-"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -29,6 +30,13 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file, which is how many tasks can share the reading of it."""
+        inputs = self._java_class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = inputs.fromPath(self._path(path), self._system.getConf())
+        with closing(self._java_class("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            return len(reader.getRowGroups())
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern`` under ``folder``, relative to that folder."""
         matches = self._system.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))

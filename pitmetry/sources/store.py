@@ -62,6 +62,10 @@ class MissingTableError(LookupError):
     """A job needs a table that was never written."""
 
 
+class LostProgressError(RuntimeError):
+    """A stream would count its batches from 0 again, and the store would skip them as already written."""
+
+
 class Store:
     """Tables under ``root``, optionally on top of the read-only tables of ``base``.
 
@@ -165,7 +169,10 @@ class Store:
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
-        return f"{self.root}/_streams/{stream_name}"
+        path = f"{self.root}/_streams/{stream_name}"
+        if not self._files.exists(path) and self._files.glob(self.root, f"*/*.{literal_glob(stream_name)}-*"):
+            raise LostProgressError(f"the stream {stream_name} has written to {self.root}, but {path} is gone")
+        return path
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that no longer hold a current row, for a retention policy to expire."""

@@ -61,8 +61,8 @@ class ParquetFolder:
         """The table under its declared schema, so that no footer is read to infer one.
 
         Args:
-            spread: costly per-row work follows. One Parquet file may hold a single row group, which
-                only one task can read, so the rows of a one-file table are then dealt to all cores.
+            spread: costly per-row work follows. If the table is one file with too few row groups to
+                keep the cores busy, its rows are then dealt to all of them.
         """
         rows = self.spark.read.schema(table.ddl).parquet(literal_glob(self._path(table)))
         return self._spread(rows, table) if spread else rows
@@ -78,6 +78,7 @@ class ParquetFolder:
         return self._spread(rows, table) if spread else rows
 
     def _spread(self, rows: DataFrame, table: Table) -> DataFrame:
-        if not self._files.is_file(self._path(table)):
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, table.key)
+        path, cores = self._path(table), self.spark.sparkContext.defaultParallelism
+        if self._files.is_file(path) and self._files.row_groups(path) <= cores / 2:
+            return rows.repartition(cores, table.key)
+        return rows

@@ -9,8 +9,8 @@ from pitmetry.operators.activity import rolling_trends
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import MESSAGES, READINGS
 from pitmetry.session import CHECKPOINT_SETTING, shared_folder
-from pitmetry.sources.store import Store
-from pitmetry.sources.tables import ParquetFolder
+from pitmetry.sources.store import LostProgressError, Store
+from pitmetry.sources.tables import ParquetFolder, empty_table
 from pitmetry.streaming.ingest import QUARANTINE, ingested_readings, start_ingest
 from tests.builders import rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
@@ -43,6 +43,14 @@ def test_ingest_survives_failed_tasks(store, inbox, awkward_rows):
     assert sorted(settled) == sorted(message["delivery_id"] for message in awkward_rows[MESSAGES])
 
 
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, store, inbox):
+    store.append(QUARANTINE, empty_table(spark, QUARANTINE), "ingest_queue-0")
+    write_table(inbox.folder, MESSAGES, [])
+    with pytest.raises(LostProgressError):
+        start_ingest(inbox.stream(MESSAGES), store)
+    start_ingest(inbox.stream(MESSAGES), store, feed="other").awaitTermination()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

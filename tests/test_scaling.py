@@ -2,11 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pitmetry.operators.slicing import MIN_SLICE_ROWS, SLICE, slice_busy_keys
 from pitmetry.plans.index import all_queries
+from pitmetry.schemas import READINGS
+from pitmetry.sources.tables import ParquetFolder
+from tests.builders import arrow_table
 
 QUERIES = all_queries()
 
@@ -75,6 +79,14 @@ def test_a_message_is_parsed_once_for_each_way_of_reading_it(plan):
     assert plan("decode_messages").count("from_json(") <= 2
 
 
+@pytest.mark.parametrize("rows_per_group, is_shuffled", [(1000, True), (1, False)])
+def test_only_a_file_with_few_row_groups_is_spread(spark, awkward_rows, tmp_path, capsys, rows_per_group, is_shuffled):
+    file = tmp_path / f"{READINGS.name}.parquet"
+    pq.write_table(arrow_table(READINGS, awkward_rows[READINGS]), file, row_group_size=rows_per_group)
+    ParquetFolder(spark, tmp_path).read(READINGS, spread=True).explain()
+    assert ("Exchange" in capsys.readouterr().out) == is_shuffled
+
+
 def rows_with_a_busy_key(spark, busy_every):
     """Every ``busy_every``-th row is of one machine and one instant. The others spread over 1000 machines."""
     is_busy = F.col("id") % busy_every == 0
