@@ -98,6 +98,9 @@ JOBS = {
         "Learn to warn of faults before --split-time and test on the later days",
         lambda at: prediction.forecast_faults(at.store, at.required("split_time")),
     ),
+    "fault_hazard": Command(
+        "Estimate the online hours to each machine's next fault", lambda at: prediction.estimate_fault_hazard(at.store)
+    ),
     "remaining_life": Command(
         "Estimate the running hours that each machine has left", lambda at: prediction.estimate_remaining_life(at.store)
     ),

@@ -25,6 +25,11 @@ def fitted_value(measure: Column) -> Column:
     return F.nullif(measure.cast("double"), F.lit(0.0))
 
 
+def damped(value: Column) -> Column:
+    """A feature on a logarithmic scale, where one wild sensor value can't dominate a model. Null gives 0."""
+    return F.log1p(F.greatest(as_number(value), F.lit(0.0)))
+
+
 def in_units(measure: Column) -> Column:
     """A measure as a whole number of ``1 / UNITS``, which can be added and subtracted without error."""
     return F.rint(measure.cast("double") * UNITS).cast("long")

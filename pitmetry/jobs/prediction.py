@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import instant
-from pitmetry.ml import detector, fault_kinds, forecast, lifetime, tuning
+from pitmetry.ml import detector, fault_kinds, forecast, hazard, lifetime, tuning
 from pitmetry.ml.forest import MIN_ROWS, area_under_roc, score
 from pitmetry.operators.filters import has_rows
 from pitmetry.schemas import MACHINES, MAINTENANCE_LOG, READINGS, Table, derived_table
@@ -71,13 +71,23 @@ FORECASTS = derived_table(
     "fault_forecasts", id="bigint", machine_id="string", timestamp="timestamp", target="double", probability="double"
 )
 FORECAST_QUALITY = derived_table("forecast_quality", cases="bigint", faults="bigint", auc="double")
-REMAINING_LIFE = derived_table(
-    "remaining_life",
+HOURS_TO_FAULT = derived_table(
+    "hours_to_fault",
     machine_id="string",
     last_seen="timestamp",
     hours_observed="double",
-    breakdowns="bigint",
+    onsets_observed="bigint",
     days_since_service="int",
+    expected_hours="double",
+    safe_hours="double",
+)
+REMAINING_LIFE = derived_table(
+    "remaining_life",
+    machine_id="string",
+    breakdowns="bigint",
+    last_breakdown="date",
+    hours_per_day="double",
+    hours_run="double",
     remaining_hours="double",
     safe_hours="double",
 )
@@ -202,11 +212,21 @@ def forecast_faults(store: Store, split_time: datetime) -> bool:
     return True
 
 
+def estimate_fault_hazard(store: Store) -> bool:
+    """Fit and save the fault hazard, and store the online hours to each machine's next fault."""
+    states = materialize(hazard.machine_states(*map(store.read, (READINGS, MACHINES, MAINTENANCE_LOG))))
+    if not _enough(hazard.outcomes(states).where(F.col("next_onsets") > 0), hazard.MIN_ONSETS):
+        return False
+    model = hazard.fit_hazard(states)
+    _publish(store, "fault_hazard", model, HOURS_TO_FAULT, hazard.hours_to_fault(model, states))
+    return True
+
+
 def estimate_remaining_life(store: Store) -> bool:
-    """Fit and save the breakdown hazard, and store the running hours that each machine has left."""
-    states = materialize(lifetime.machine_states(*map(store.read, (READINGS, MACHINES, MAINTENANCE_LOG))))
-    if not _enough(lifetime.outcomes(states).where(F.col("next_breakdowns") > 0), lifetime.MIN_BREAKDOWNS):
+    """Fit and save the time between breakdowns, and store the running hours that each machine has left."""
+    spells = materialize(lifetime.machine_spells(*map(store.read, (READINGS, MACHINES, MAINTENANCE_LOG))))
+    if not _enough(spells.where(F.col("has_ended") == 1), lifetime.MIN_BREAKDOWNS):
         return False
-    model = lifetime.fit_hazard(states)
-    _publish(store, "breakdown_hazard", model, REMAINING_LIFE, lifetime.remaining_life(model, states))
+    model = lifetime.fit_lifetime(spells)
+    _publish(store, "lifetime", model, REMAINING_LIFE, lifetime.remaining_life(model, spells))
     return True

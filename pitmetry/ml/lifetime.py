@@ -1,111 +1,144 @@
-"""Remaining useful life: how long a machine can be expected to run before it next breaks down.
+"""Remaining useful life: the running hours that a machine has left before it next breaks down.
 
-A breakdown is the onset of a fault, and running time is time online. The model is a survival model
-whose hazard is constant within an hour, fitted as a Poisson regression: the state of a machine at the
-end of an hour explains the breakdowns per running hour in its next active hour. Machines that never
-broke down count through the hours that they survived.
+A breakdown is a day on which the maintenance log shows that the machine needed spare parts. The *spells*
+between breakdowns are measured in running hours, at the daily pace of the machine's hour meter, and follow
+a Weibull distribution whose scale depends on the machine. A spell that is still going counts as censored,
+so machines that never broke down are evidence too.
+
+The log reaches further back than the readings. A machine's pace, fault rate, heat and vibration are
+therefore taken as lasting traits that also held in its earlier spells.
 """
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitmetry.functions.clock import HOUR, micros, period_number, utc_date
-from pitmetry.functions.labels import is_normal
-from pitmetry.functions.numbers import as_number, ratio
-from pitmetry.ml.forecast import SYMPTOMS
-from pitmetry.operators.activity import with_onsets
-from pitmetry.operators.joins import with_machine
-from pitmetry.operators.maintenance import with_last_service
-from pitmetry.session import materialize
-
-FEATURES = (*SYMPTOMS, "past_breakdowns", "past_hours", "service_age", "never_serviced", "machine_age")
-
-# With fewer hours that saw a breakdown than this, no hazard is fitted.
-MIN_BREAKDOWNS = 10
+from pitmetry.functions.clock import HOUR, micros, micros_between, utc_date
+from pitmetry.functions.labels import is_fault, is_normal
+from pitmetry.functions.numbers import damped, fitted_value, ratio
+from pitmetry.ml.layout import in_stable_order
+from pitmetry.operators.filters import placed_readings
+from pitmetry.session import cached, materialize
 
+FEATURES = ("earlier_breakdowns", "days_on_record", "machine_age", "fault_percent", "heat", "vibration", "is_silent")
 
-def _damped(value: Column) -> Column:
-    """A logarithmic scale, on which one wild sensor value can't make the hazard explode."""
-    return F.log1p(F.greatest(as_number(value), F.lit(0.0)))
+# With fewer breakdowns than this, no model is fitted.
+MIN_BREAKDOWNS = 30
 
+# The model counts time in this many hours. MLlib starts its search at 1, and finds a nearby scale much sooner.
+_UNIT_HOURS = 1000
 
-def machine_states(readings: DataFrame, machines: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per known machine and active hour: the features at its end, and what the next one brought.
 
-    ``next_hours`` and ``next_breakdowns`` are null in a machine's present state, which is its last row.
-    """
-    hourly = (
-        with_onsets(readings)
-        .groupBy("machine_id", period_number(F.col("timestamp"), HOUR).alias("hour"))
+def machine_traits(readings: DataFrame) -> DataFrame:
+    """Per reporting machine: hours_per_day by its meter, fault_percent, heat, vibration and its last_day."""
+    is_metered = F.col("hours_hmr") > 0
+    days = (
+        placed_readings(readings)
+        .groupBy("machine_id", utc_date(F.col("timestamp")).alias("day"))
         .agg(
-            F.max("timestamp").alias("timestamp"),
-            (F.sum("online_micros") / micros(HOUR)).alias("hours"),
-            F.count_if("is_onset").alias("onsets"),
-            *(F.avg(F.when(is_normal(), F.col(name))).alias(name) for name in SYMPTOMS),
+            F.count("*").alias("readings"),
+            F.count_if(is_fault()).alias("faults"),
+            F.avg(F.when(is_normal(), fitted_value(F.col("oil_temp_c")))).alias("heat"),
+            F.avg(F.when(is_normal(), fitted_value(F.col("vibration_rms_mm_s")))).alias("vibration"),
+            F.max(F.when(is_metered, F.col("hours_hmr"))).alias("meter"),
+            F.max(F.when(is_metered, F.col("timestamp"))).alias("metered_at"),
         )
     )
-    # One row per hour, so the calendar bounds this window however busy the machine is.
-    history = Window.partitionBy("machine_id").orderBy("hour")
-    states = hourly.withColumns(
+    by_day = Window.partitionBy("machine_id").orderBy("day")
+    rise = F.col("meter") - F.lag("meter").over(by_day)
+    elapsed = micros_between(F.lag("metered_at").over(by_day), F.col("metered_at")) / micros(HOUR)
+    # A meter that falls, or outruns the clock, was replaced.
+    is_sound = F.col("rise").between(0, F.col("elapsed"))
+    pace = 24 * ratio(F.sum(F.when(is_sound, F.col("rise"))), F.sum(F.when(is_sound, F.col("elapsed"))))
+    return (
+        days.withColumns({"rise": rise, "elapsed": elapsed})
+        .groupBy("machine_id")
+        .agg(
+            F.nullif(pace, F.lit(0.0)).alias("hours_per_day"),
+            (100 * ratio(F.sum("faults"), F.sum("readings"))).alias("fault_percent"),
+            F.avg("heat").alias("heat"),
+            F.avg("vibration").alias("vibration"),
+            F.max("day").alias("last_day"),
+        )
+    )
+
+
+def machine_spells(readings: DataFrame, machines: DataFrame, log: DataFrame, today: date | None = None) -> DataFrame:
+    """One row per spell of each machine, with its ``hours``, whether it ``has_ended``, and the features.
+
+    The first spell starts with the log, or with the purchase if that is later. The last one lasts until
+    ``today``, by default the last day on record. A machine whose meter tells nothing runs at the fleet's pace.
+    """
+    traits = materialize(machine_traits(readings))
+    last_reading, fleet_pace = traits.agg(F.max("last_day"), F.avg("hours_per_day")).first()
+    first_entry, last_entry = log.agg(F.min("date_intervention"), F.max("date_intervention")).first()
+    end = F.coalesce(F.lit(today), F.greatest(F.lit(last_reading), F.lit(last_entry))).cast("date")
+
+    fleet = machines.join(traits, "machine_id", "left").withColumns(
         {
-            "hours_observed": F.sum("hours").over(history),
-            "breakdowns": F.sum("onsets").over(history),
-            "next_hours": F.lead("hours").over(history),
-            "next_breakdowns": F.lead("onsets").over(history),
+            "on_record_since": F.least(F.greatest(F.lit(first_entry), "date_achat"), end),
+            "hours_per_day": F.coalesce("hours_per_day", F.lit(fleet_pace or 24.0)),
         }
     )
-    return with_last_service(materialize(with_machine(states, machines, "date_achat")), log).withColumns(
+    breakdowns = log.where((F.col("cout_pieces") > 0) & (F.col("date_intervention") <= end))
+    starts = (
+        breakdowns.select("machine_id", F.col("date_intervention").alias("last_breakdown"))
+        .unionByName(machines.select("machine_id"), allowMissingColumns=True)
+        .distinct()
+    )
+    # One row per day at most, so the calendar bounds this window.
+    in_time = Window.partitionBy("machine_id").orderBy(F.asc_nulls_first("last_breakdown"))
+    spells = starts.withColumns(
+        {"breakdowns": F.row_number().over(in_time) - 1, "ended": F.lead("last_breakdown").over(in_time)}
+    )
+    started = F.coalesce("last_breakdown", "on_record_since")
+    # The log has no hours, so a spell that starts and ends on the same day is given half of it.
+    days = F.greatest(F.datediff(F.coalesce("ended", end), started), F.lit(0.5))
+    return spells.join(fleet, "machine_id").withColumns(
         {
-            **{name: _damped(F.col(name)) for name in SYMPTOMS},
-            "past_breakdowns": _damped(F.col("breakdowns")),
-            "past_hours": _damped(F.col("hours_observed")),
-            "service_age": _damped(F.col("days_since")),
-            "never_serviced": F.col("days_since").isNull().cast("double"),
-            "machine_age": _damped(F.datediff(utc_date(F.col("timestamp")), "date_achat")),
+            "hours": days * F.col("hours_per_day"),
+            "has_ended": F.col("ended").isNotNull().cast("double"),
+            "earlier_breakdowns": damped(F.col("breakdowns")),
+            "days_on_record": damped(F.datediff(started, "on_record_since")),
+            "machine_age": damped(F.datediff(started, "date_achat")),
+            "is_silent": F.col("last_day").isNull().cast("double"),
+            **{name: damped(F.col(name)) for name in ("fault_percent", "heat", "vibration")},
         }
     )
 
 
-def outcomes(states: DataFrame) -> DataFrame:
-    """The states that were followed by some running time, from which a hazard can be learned."""
-    return states.where(F.col("next_hours") > 0)
-
-
-def fit_hazard(states: DataFrame) -> PipelineModel:
-    """Fit the breakdown rate. Some state must have been followed by a breakdown."""
+def fit_lifetime(spells: DataFrame) -> PipelineModel:
+    """Fit the distribution of the spells' lengths. Some of them must have ended."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="rate", weightCol="next_hours", predictionCol="hazard", regParam=0.01, tol=1e-4
-    )
-    rates = outcomes(states).withColumn("rate", F.col("next_breakdowns") / F.col("next_hours"))
-    return PipelineModel([assembler, regression.fit(assembler.transform(rates))])
+    regression = AFTSurvivalRegression(censorCol="has_ended", tol=1e-5)
+    length = (F.col("hours") / _UNIT_HOURS).alias("label")
+    examples = spells.select("machine_id", "breakdowns", length, "has_ended", *FEATURES)
+    with cached(in_stable_order(examples, "machine_id", "breakdowns")) as examples:
+        return Pipeline(stages=[assembler, regression]).fit(examples)
 
 
-def calibration(model: PipelineModel, states: DataFrame) -> DataFrame:
-    """One row: the running hours after ``states``, the breakdowns in them and the number that was expected."""
-    return model.transform(outcomes(states)).agg(
-        F.sum("next_hours").alias("hours"),
-        F.sum("next_breakdowns").alias("breakdowns"),
-        F.sum(F.col("hazard") * F.col("next_hours")).alias("expected_breakdowns"),
-    )
+def remaining_life(model: PipelineModel, spells: DataFrame) -> DataFrame:
+    """Per machine, the further running hours that it reaches with a chance of 50%, and as ``safe_hours`` of 90%."""
+    typical_hours, spread = F.col("prediction") * _UNIT_HOURS, model.stages[-1].scale
+    worn = F.pow(F.col("hours") / typical_hours, 1 / spread)
 
+    def reached_with(chance: float) -> Column:
+        """The Weibull quantile, given that the machine has come this far."""
+        return F.round(typical_hours * F.pow(worn - math.log(chance), spread) - F.col("hours"), 1)
 
-def remaining_life(model: PipelineModel, states: DataFrame) -> DataFrame:
-    """Per machine, the expected running hours left, and those that it reaches with 90% probability."""
-    remaining = ratio(F.lit(1), F.col("hazard"))
-    return model.transform(states.where(F.col("next_hours").isNull())).select(
+    return model.transform(spells.where(F.col("has_ended") == 0)).select(
         "machine_id",
-        F.col("timestamp").alias("last_seen"),
-        "hours_observed",
         "breakdowns",
-        F.col("days_since").alias("days_since_service"),
-        remaining.alias("remaining_hours"),
-        (remaining * -math.log(0.9)).alias("safe_hours"),
+        "last_breakdown",
+        F.round("hours_per_day", 2).alias("hours_per_day"),
+        F.round("hours", 1).alias("hours_run"),
+        reached_with(0.5).alias("remaining_hours"),
+        reached_with(0.9).alias("safe_hours"),
     )

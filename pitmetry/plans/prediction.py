@@ -91,8 +91,15 @@ def fault_forecast(spark: SparkSession, data: Tables, split_time: datetime = SPL
     return store.read(job.FORECASTS)
 
 
+def hours_to_next_fault(spark: SparkSession, data: Tables) -> DataFrame:
+    """The online hours that each reporting machine can be expected to run before its next fault."""
+    store = new_store(spark, data)
+    job.estimate_fault_hazard(store)
+    return store.read(job.HOURS_TO_FAULT)
+
+
 def remaining_useful_life(spark: SparkSession, data: Tables) -> DataFrame:
-    """The running hours that each reporting machine can be expected to last before it next breaks down."""
+    """The running hours that each machine has left before it next breaks down and needs spare parts."""
     store = new_store(spark, data)
     job.estimate_remaining_life(store)
     return store.read(job.REMAINING_LIFE)

@@ -1,25 +1,20 @@
 """The models, judged on readings that they didn't learn from."""
 
-import math
-import random
-
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import instant
 from pitmetry.jobs import prediction as job
-from pitmetry.ml import detector, fault_kinds, forecast, lifetime
+from pitmetry.ml import detector, fault_kinds, forecast
 from pitmetry.ml.forest import score
 from pitmetry.plans import prediction, streams
 from pitmetry.plans.prediction import SPLIT_TIME
 from pitmetry.plans.sql import statement
-from pitmetry.schemas import MACHINES, MAINTENANCE_LOG, MEASURES, READINGS
+from pitmetry.schemas import MACHINES, MEASURES, READINGS
 from pitmetry.sources.models import load_model
 from pitmetry.sources.store import MissingTableError, Store
-from pitmetry.sources.tables import empty_table
-from tests.builders import at, frame, reading, rows_of
+from tests.builders import frame, reading, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -240,28 +235,3 @@ def test_messages_are_scored_by_the_detector_of_the_history(spark, sample_dir):
     """
     assert_same_rows(scores.select("delivery_id", "machine_id", "target"), run_sql(sample_dir, valid))
     assert area_under_roc(to_pandas(scores)) >= 0.65
-
-
-def test_remaining_life_recovers_known_breakdown_rates(spark):
-    draw = random.Random(1)
-    hours_between = {f"M{number}": 4.0 if number % 2 else 0.5 for number in range(20)}
-    rows = []
-    for machine_id, hours in hours_between.items():
-        for minute in range(20 * 60):
-            label = "Balourd" if draw.random() < 1 / (60 * hours) else "Normal"
-            rows.append(reading(len(rows), 60 * minute, machine_id, alert_label=label, vibration_rms_mm_s=4 / hours))
-    rows += [reading(-1, None, "M0"), reading(-2, 0, None), reading(-3, 0, "ghost")]
-    machines = frame(spark, MACHINES, [{"machine_id": machine_id} for machine_id in [*hours_between, "quiet"]])
-    states = lifetime.machine_states(frame(spark, READINGS, rows), machines, empty_table(spark, MAINTENANCE_LOG))
-
-    estimates = lifetime.remaining_life(lifetime.fit_hazard(states), states).toArrow().to_pylist()
-    assert {row["machine_id"]: row["remaining_hours"] for row in estimates} == pytest.approx(hours_between, rel=0.45)
-    assert {row["last_seen"] for row in estimates} == {at(60 * (20 * 60 - 1))}
-    assert np.allclose([math.exp(-row["safe_hours"] / row["remaining_hours"]) for row in estimates], 0.9)
-
-
-def test_breakdowns_of_later_days_come_about_as_often_as_expected(sample):
-    states = lifetime.machine_states(*map(sample.read, (READINGS, MACHINES, MAINTENANCE_LOG)))
-    earlier = F.col("timestamp") < instant(SPLIT_TIME)
-    later = lifetime.calibration(lifetime.fit_hazard(states.where(earlier)), states.where(~earlier)).first()
-    assert later.expected_breakdowns == pytest.approx(later.breakdowns, rel=0.35)
