@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitmetry.functions.fleet import TYPE_SETTINGS, in_list, machine_code, type_defaults
-from pitmetry.operators.constraints import apply_defaults, assign_ids, missing_entries, unseen
+from pitmetry.operators.constraints import apply_defaults, assign_ids, missing_entries
 from pitmetry.operators.joins import with_id, with_name
+from pitmetry.operators.ranking import first_per_key
 from pitmetry.schemas import BRANDS, CONFIGS, MACHINE_TYPES, MACHINES, MODEL, SITES
 
 # Lists that are expanded inside one row, of brands or of machine numbers, hold about this many items.
 _LIST_SIZE = 1000
 
+_LOT_COLUMNS = ("brand_name", "tag", "quantity", "type_name", "site_name", "elevation", "date_achat")
+
 
 def brand_mentions(batches: DataFrame) -> DataFrame:
     """The brands that batches name, as rows for the brand table."""
@@ -75,12 +78,12 @@ def new_machines(lots: DataFrame, machines: DataFrame, types: DataFrame, sites:
     Of several offers of an id the earliest batch wins, then the oldest brand: brands can share the
     three letters that start an id.
     """
-    linked = with_id(with_id(lots, types, MACHINE_TYPES), sites, SITES)
-    first, quantity = F.col("first_number"), F.col("quantity").cast("long")
-    offers = (
-        linked.withColumn("first_number", F.explode(F.sequence(F.lit(1), quantity, F.lit(_LIST_SIZE))))
+    linked = with_id(with_id(_winning_ranges(lots), types, MACHINE_TYPES), sites, SITES)
+    start, last = F.col("start"), F.col("quantity")
+    numbered = (
+        linked.withColumn("start", F.explode(F.sequence("first_number", last, F.lit(_LIST_SIZE))))
         .hint("rebalance")
-        .withColumn("number", F.explode(F.sequence(first, F.least(first + (_LIST_SIZE - 1), quantity))))
+        .withColumn("number", F.explode(F.sequence(start, F.least(start + (_LIST_SIZE - 1), last))))
         .select(
             machine_code(F.col("brand_name"), F.col("tag"), F.col("number")).alias("machine_id"),
             "batch_id",
@@ -89,7 +92,23 @@ def new_machines(lots: DataFrame, machines: DataFrame, types: DataFrame, sites:
             "date_achat",
         )
     )
-    return apply_defaults(unseen(machines, offers, MACHINES.unique, ["batch_id", "brand_id"]), MACHINES)
+    return apply_defaults(numbered.join(machines, "machine_id", "left_anti"), MACHINES)
+
+
+def _winning_ranges(lots: DataFrame) -> DataFrame:
+    """The lots that get any id, each with the ``first_number`` that no earlier lot of its series reaches.
+
+    A series is the ids that differ only in their number. Settling the contest between lots means that no
+    id is made twice, however many batches ask for it.
+    """
+    priority = ["batch_id", "brand_id"]
+    series = machine_code(F.col("brand_name"), F.col("tag"), F.lit(0)).alias("series")
+    offers = lots.select(series, *priority, *_LOT_COLUMNS)
+    # Only the first lot of each size can win, which leaves the window few rows even for a busy series.
+    contenders = first_per_key(offers, ["series", "quantity"], priority)
+    earlier = Window.partitionBy("series").orderBy(*priority).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("quantity").over(earlier), F.lit(0)).cast("long")
+    return contenders.withColumn("first_number", reached + 1).where(F.col("first_number") <= F.col("quantity"))
 
 
 def configs_for_named_models(
