@@ -112,13 +112,17 @@ def start_online_machines(
 
 
 def start_model_stats(readings: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the model statistics current in place of the batch job, whose table this writes."""
+    """Keep the model statistics current in place of the batch job. The first batch takes over its table."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return with_model_means(add_model_sums(stored.union(new).drop("temp_moyenne", "vibration_moyenne")))
 
     def handle(batch: DataFrame, label: str) -> None:
-        merge(store, MODEL_STATS, model_stats(batch, store.read(MACHINES)), combine, label)
+        stats = model_stats(batch, store.read(MACHINES))
+        if any(write.writer == MODEL_STATS.name for write in store.writes(MODEL_STATS.name)):
+            merge(store, MODEL_STATS, stats, combine, label)
+        else:
+            store.replace(MODEL_STATS, stats, label)
 
     measured = readings.select("machine_id", "timestamp", "oil_temp_c", "vibration_rms_mm_s")
     return start(measured, store, MODEL_STATS.name, handle, every)

@@ -6,11 +6,12 @@ from functools import partial
 import pytest
 
 from pitmetry.jobs.compaction import compact_appends
+from pitmetry.jobs.statistics import MODEL_STATS, refresh_statistics
 from pitmetry.operators import monitoring
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import MACHINES, MESSAGES, READINGS
 from pitmetry.sources.queue import kafka_deliveries
-from pitmetry.streaming import dashboard, dedupe, ingest, scoring, transitions, watermarked
+from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, scoring, transitions, watermarked
 from tests.builders import at, body, deliveries, frame, reading, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.streams import STREAMS, arrive, drain_through_crashes
@@ -90,6 +91,13 @@ def test_dedupe_sets_aside_what_it_cannot_identify(store, inbox):
     assert rows_of(store.read(dedupe.UNIDENTIFIED_MESSAGES), "delivery_id", "body") == list(enumerate(bodies))[1:]
 
 
+def test_streamed_statistics_do_not_add_to_those_of_the_batch_job(store, inbox, awkward_rows, awkward_dir):
+    refresh_statistics(store, store)
+    arrive(inbox, aggregates.start_model_stats, store, READINGS, awkward_rows[READINGS])
+    expected = run_sql(awkward_dir, statement("stream_model_stats"))
+    assert_same_rows(store.read(MODEL_STATS).select(*expected.column_names), expected)
+
+
 def test_a_late_reading_moves_an_onset_to_the_day_before(store, inbox):
     arrive(inbox, transitions.start_overheat_onsets, store, READINGS, [reading(1, 3600, "quiet", oil_temp_c=200)])
     assert rows_of(store.read(transitions.OVERHEAT_ONSETS), "id") == [1]
