@@ -157,7 +157,10 @@ def _stream(summary: str, start: Callable[..., StreamingQuery | None], *inputs:
 _MESSAGES, _READINGS, _REQUESTS = Deployment.messages, Deployment.readings, Deployment.requests
 
 STREAMS = {
-    "ingest": _stream("Store valid messages and quarantine the others", ingest.start_ingest, _MESSAGES),
+    "ingest": Command(
+        "Store valid messages and quarantine the others",
+        lambda at: ingest.start_ingest(at.messages(), at.store, every=at.every, trust_clocks=at.options.trust_clocks),
+    ),
     "event_times": _stream("Record each message's own time and delay", ingest.start_event_times, _MESSAGES),
     "dedupe": _stream("Keep one message per machine and instant", dedupe.start_dedupe, _MESSAGES),
     "status_board": _stream("Keep each machine's newest values", aggregates.start_status_board, _MESSAGES),

@@ -48,7 +48,7 @@ def forecast_cases(readings: DataFrame, horizon: timedelta = HORIZON, lookback:
 
     # A fault within the horizon comes later in the reading's own period, or early enough in the next.
     fault_follows = (F.col("last_fault") > time) | (F.col("next_first_fault") <= shifted(time, horizon))
-    return cases.join(_surroundings(timed, lookback // horizon), _PERIOD).select(
+    return cases.join(_surroundings(timed, lookback // horizon), _PERIOD, "left").select(
         "id",
         "machine_id",
         "timestamp",

@@ -147,11 +147,7 @@ def trailing_totals(readings: DataFrame, length: timedelta, **amounts: Column) -
         return F.struct(at.alias("at"), F.lit(sign == 0).alias("asks"), F.lit(sign).alias("sign"))
 
     events = F.array(event(time, 1), event(time, 0), event(time + micros(length) + 1, -1))
-    timeline = (
-        placed_readings(readings)
-        .withColumns(amounts)
-        .select("id", "machine_id", *amounts, F.inline(events))
-    )
+    timeline = placed_readings(readings).withColumns(amounts).select("id", "machine_id", *amounts, F.inline(events))
     totals = {f"total_{name}": running_total(F.col("sign") * F.col(name)) for name in amounts}
     return (
         in_order(timeline, ["machine_id"], ["at", "asks", "id"], **totals)

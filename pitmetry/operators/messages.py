@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_, or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,26 +38,35 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Measures are rounded from their written digits to the stored precision. They may be null or
     quoted, but not absent. An absent label means ``Normal``. ``reason`` is null for a message that
     can be stored, else the first of: malformed, missing_key, bad_number, overflow, label_too_long.
+    """
+    for columns in _decoding_steps(messages.sparkSession.sparkContext):
+        messages = messages.withColumns(columns)
+    return messages.drop("_quick", "_variants", "_careful", "_values")
+
+
+@lru_cache(maxsize=1)
+def _decoding_steps(_context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """The columns that decode a message, built once per context instead of for every batch of a stream.
 
     Nearly every message is plain and complete, and is parsed straight into its columns. Only the
     others are read as variants and inspected value by value.
     """
-    quick, careful = F.col("_quick"), F.col("_careful")
+    quick, variants, careful = F.col("_quick"), F.col("_variants"), F.col("_careful")
     is_complete = reduce(and_, (quick[key].isNotNull() for key in MESSAGE_KEYS), quick["_corrupt"].isNull())
-    decoded = (
-        messages.withColumn("_quick", plain_object(F.col("body"), MESSAGE_FIELDS))
-        .withColumn("_quick", F.when(is_complete, quick))
-        .withColumn("_variants", object_fields(F.when(quick.isNull(), F.col("body")), MESSAGE_KEYS))
-        .withColumn("_careful", _converted(F.col("_variants")))
-        .withColumn("_values", F.coalesce(quick, careful))
-    )
-    reason = F.coalesce(
-        F.when(quick.isNull(), _flaw(F.col("_variants"), careful)),
-        F.when(F.length("_values.alert_label") > READINGS.lengths["alert_label"], "label_too_long"),
-    )
     values = {key: F.col(f"_values.{key}") for key in MESSAGE_KEYS}
     values["message_time"] = parse_timestamp(values.pop("timestamp"))
-    return decoded.withColumns({**values, "reason": reason}).drop("_quick", "_variants", "_careful", "_values")
+    reason = F.coalesce(
+        F.when(quick.isNull(), _flaw(variants, careful)),
+        F.when(F.length(values["alert_label"]) > READINGS.lengths["alert_label"], "label_too_long"),
+    )
+    return (
+        {"_quick": plain_object(F.col("body"), MESSAGE_FIELDS)},
+        {"_quick": F.when(is_complete, quick)},
+        {"_variants": object_fields(F.when(quick.isNull(), F.col("body")), MESSAGE_KEYS)},
+        {"_careful": _converted(variants)},
+        {"_values": F.coalesce(quick, careful)},
+        {**values, "reason": reason},
+    )
 
 
 def _converted(variants: Column) -> Column:

@@ -6,6 +6,7 @@ newest reading.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,14 @@ def active_alerts(spark: SparkSession, data: Tables, as_of: datetime | None = No
 
 
 def dashboard_series(
-    spark: SparkSession, data: Tables, start: datetime = datetime(2025, 3, 29), end: datetime = datetime(2025, 4, 1)
+    spark: SparkSession,
+    data: Tables,
+    start: datetime = datetime(2025, 3, 29),
+    end: datetime = datetime(2025, 4, 1),
+    panels: Sequence[str] = tuple(monitoring.PANELS),
 ) -> DataFrame:
     """The points of the oil temperature, vibration and fuel charts in a time range."""
-    return monitoring.dashboard_series(*read(spark, data, READINGS), start, end)
+    return monitoring.dashboard_series(*read(spark, data, READINGS), start, end, panels)
 
 
 def threshold_breaches(spark: SparkSession, data: Tables) -> DataFrame:
