@@ -30,7 +30,10 @@ def stored_copies(readings: DataFrame, span: timedelta = REDELIVERY_SPAN) -> Dat
     placed = placed_readings(readings).select("id", "timestamp", *_CONTENT).withColumn("hash", F.xxhash64(*_CONTENT))
     # Nearly every reading is unique. Counting hashes sorts those out; the rest is compared exactly.
     repeated = placed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = materialize(placed.join(materialize(repeated), "hash", "left_semi"))
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in _CONTENT))).alias("content")
+    suspects = materialize(
+        placed.join(materialize(repeated), "hash", "left_semi").select("id", "machine_id", "timestamp", content)
+    )
 
     # Time is cut into blocks as long as a reading's whole neighbourhood, which therefore is the end
     # of one block and the start of the next. Each part is a running minimum, one of them backwards.
@@ -50,12 +53,12 @@ def stored_copies(readings: DataFrame, span: timedelta = REDELIVERY_SPAN) -> Dat
         event(time + reach, backwards=False, asks=True),
         event(time - reach, backwards=True, asks=True),
     )
-    timeline = suspects.select("id", "timestamp", F.struct(*_CONTENT).alias("content"), F.inline(events))
+    timeline = suspects.select("*", F.inline(events))
     lowest = running_least(F.when(~F.col("asks"), F.col("id")))
     return (
         in_order(timeline, ["block", "backwards", "content"], ["at", "asks", "id"], lowest=lowest)
         .where(F.col("asks") & (F.col("lowest") < F.col("id")))
-        .groupBy("id", "content.machine_id", "timestamp")
+        .groupBy("id", "machine_id", "timestamp")
         .agg(F.min("lowest").alias("original_id"))
     )
 
