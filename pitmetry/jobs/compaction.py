@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 
 from pitmetry.sources.store import PERIOD, Store
+from pitmetry.streaming.aggregates import ONLINE_SIGHTINGS
 from pitmetry.streaming.dedupe import UNIDENTIFIED_MESSAGES, UNIQUE_MESSAGES
 from pitmetry.streaming.ingest import EVENT_TIMES, INGESTED, QUARANTINE
+from pitmetry.streaming.repairs import REPAIR_EVENTS
 from pitmetry.streaming.scoring import MESSAGE_SCORES, SIMILARITY_ALERTS
+from pitmetry.streaming.transitions import HEARTBEATS, OIL_SAMPLES
 
 logger = logging.getLogger(__name__)
 
@@ -20,11 +23,13 @@ _APPENDED = {
     UNIDENTIFIED_MESSAGES: ("delivery_id",),
     SIMILARITY_ALERTS: ("delivery_id",),
     MESSAGE_SCORES: ("delivery_id",),
+    ONLINE_SIGHTINGS: (PERIOD, "window_start", "machine_id"),
+    **dict.fromkeys((HEARTBEATS, OIL_SAMPLES, REPAIR_EVENTS), (PERIOD, "machine_id", "timestamp", "id")),
 }
 
 
 def compact_appends(store: Store) -> int:
-    """Compact what the streams of messages appended since the last run, and return how many appends that were.
+    """Compact what the streams appended since the last run, and return how many appends that were.
 
     Meant to run hourly or daily, while the streams go on. No row is copied twice.
     """

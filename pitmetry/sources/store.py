@@ -131,11 +131,12 @@ class Store:
     def compact(self, table: Table, *order: str) -> int:
         """Copy the appends since the last compaction into one folder of sorted files, which readers then prefer.
 
-        Returns how many appends that were. The copy takes no new number, so a stream may go on appending.
+        Returns how many appends that were. A stream may go on meanwhile: the copy takes no new number, and
+        it leaves out the newest append, which the stream may still be working on.
         """
         writes = self.writes(table.name)
         settled = max((write.number for write in writes if write.mode != APPEND), default=0)
-        recent = [write for write in writes if write.number > settled]
+        recent = [write for write in writes[:-1] if write.number > settled]
         if len(recent) < 2:
             return 0
         rows = self.read_writes(table, recent).orderBy(*order)
@@ -156,8 +157,8 @@ class Store:
     def writes(self, name: str) -> list[Write]:
         """The finished writes to a table or model, oldest first. The last is never a compaction."""
         folders = (marker.split("/")[0] for marker in self._files.glob(f"{self.root}/{name}", f"*/{_MARKER}"))
-        writes = (Write(int(number), *rest) for number, *rest in (folder.split(".", 3) for folder in folders))
-        return sorted(writes, key=lambda write: (write.number, write.mode != COMPACT))
+        parts = (folder.split(".", 3) for folder in folders)
+        return [Write(int(number), *rest) for number, *rest in parts]
 
     def has_write(self, table: Table, label: str) -> bool:
         """Whether an append or a replacement with this label has finished."""

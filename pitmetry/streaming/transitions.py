@@ -40,24 +40,28 @@ _OUTAGE = {"machine_id": "string", "last_seen": "timestamp", "offline_at": "time
 PAST_OUTAGES = derived_table("past_outages", **_OUTAGE, period="bigint")
 OPEN_OUTAGES = derived_table("open_outages", **_OUTAGE)
 
+_SAMPLE = {"machine_id": "string", "period": "bigint", "timestamp": "timestamp", "id": "bigint"}
+HEARTBEATS = derived_table("heartbeats", **_SAMPLE)
+OIL_SAMPLES = derived_table("oil_samples", **_SAMPLE, oil_temp_c="decimal(10,2)", temp_max="decimal(10,2)")
+
 _MACHINE_DAY = ["machine_id", PERIOD]
 
 
 class History:
-    """The samples that a stream has seen, and the first and last of each machine and day.
+    """The ``samples`` that a stream has seen, and their edges: the first and last of each machine and day.
 
-    A sample has a machine_id, a timestamp, an id and the given ``values``. The edges are enough to link
-    up a batch that arrives in order. A day's samples are read back only for the machines that get one
-    in the middle of it.
+    The edges are enough to link up a batch that arrives in order. A day's samples are read back only
+    for the machines that get one in the middle of it.
     """
 
-    def __init__(self, store: Store, name: str, **values: str):
-        fields = {"timestamp": "timestamp", "id": "bigint", **values}
-        sample = "struct<" + ", ".join(f"{field}: {kind}" for field, kind in fields.items()) + ">"
+    def __init__(self, store: Store, samples: Table):
         self._store = store
-        self._fields = list(fields)
-        self._samples = derived_table(f"{name}_samples", machine_id="string", period="bigint", **fields)
-        self._edges = derived_table(f"{name}_edges", machine_id="string", period="bigint", first=sample, last=sample)
+        self._samples = samples
+        self._fields = [name for name in samples.columns if name not in _MACHINE_DAY]
+        sample = "struct<" + ", ".join(f"{name}: {samples.columns[name]}" for name in self._fields) + ">"
+        self._edges = derived_table(
+            f"{samples.name}_edges", machine_id="string", period="bigint", first=sample, last=sample
+        )
 
     def add(self, samples: DataFrame, label: str, judge: Callable[[DataFrame], None]) -> None:
         """Store a batch of samples, and call ``judge`` with all that get a new predecessor, as ``before``.
@@ -121,7 +125,7 @@ def start_overheat_onsets(readings: DataFrame, store: Store, every: timedelta |
 
     A reading is judged by the limit that is configured when it arrives.
     """
-    history = History(store, "oil_temp", oil_temp_c="decimal(10,2)", temp_max="decimal(10,2)")
+    history = History(store, OIL_SAMPLES)
     was_hot = F.coalesce(F.col("before.oil_temp_c") > F.col("before.temp_max"), F.lit(False))
     is_onset = (F.col("oil_temp_c") > F.col("temp_max")) & ~was_hot
 
@@ -141,7 +145,7 @@ def start_silence_alerts(
     readings: DataFrame, store: Store, every: timedelta | None = None, max_gap: timedelta = ONLINE_GAP
 ) -> StreamingQuery:
     """Keep the outages current: every silence of a machine longer than ``max_gap``. See :func:`outages`."""
-    history = History(store, "heartbeat")
+    history = History(store, HEARTBEATS)
     offline_at = shifted(F.col("last_seen"), max_gap)
 
     def handle(batch: DataFrame, label: str) -> None:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
+from pitmetry.jobs.compaction import compact_appends
 from pitmetry.operators.activity import rolling_trends
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import MESSAGES, READINGS
@@ -63,16 +64,17 @@ def test_a_cluster_must_name_a_shared_folder():
 
 @pytest.fixture(scope="module")
 def crashed_stores(request, spark, awkward, awkward_rows, tmp_path_factory):
-    """Per stream, its store once the input has come in three shuffled parts, with a crash after every write."""
+    """Per stream, its store once the input has come in four shuffled parts, with crashes and compactions."""
     root = tmp_path_factory.mktemp("crashes")
 
     def feed(name):
         start, tables, _ = STREAMS[name]
         inbox, store = ParquetFolder(spark, root / name / "inbox"), Store(spark, root / name / "store", awkward)
-        for part in range(3):
+        for part in range(4):
             for table in tables:
-                write_table(inbox.folder, table, awkward_rows[table][part::3])
+                write_table(inbox.folder, table, awkward_rows[table][part::4])
             assert drain_through_crashes(start, [inbox.stream(table) for table in tables], store) > 0
+            compact_appends(store)
         return store
 
     yield from run_ahead(request, feed, "name")

@@ -85,38 +85,38 @@ def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_copies_each_append_once(spark, store):
-    store.replace(NOTES, notes(spark, "first"))
-    for batch, text in enumerate("cab"):
+    store.replace(NOTES, notes(spark, "start"))
+    for batch, text in enumerate("cabe"):
         store.append(NOTES, notes(spark, text), f"feed-{batch}")
     assert store.compact(NOTES, "text") == 3
     store.append(NOTES, notes(spark, "repeated"), "feed-2")
     assert store.compact(NOTES, "text") == 0
-    for batch, text in enumerate("ed", start=3):
+    for batch, text in enumerate("df", start=4):
         store.append(NOTES, notes(spark, text), f"feed-{batch}")
     assert store.compact(NOTES, "text") == 2
 
-    assert rows_of(store.read(NOTES), "text") == [*"abcde", "first"]
-    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 3
-    assert [folder.rpartition(".")[2] for folder in store.superseded(NOTES)] == [f"feed-{n}" for n in range(4)]
+    assert rows_of(store.read(NOTES), "text") == [*"abcdef", "start"]
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 4
+    assert [folder.rpartition(".")[2] for folder in store.superseded(NOTES)] == [f"feed-{n}" for n in range(5)]
 
 
 def test_an_append_that_finishes_during_a_compaction_survives(spark, store):
     def save_slowly(path):
-        Store(spark, store.root).compact(NOTES, "text")
-        notes(spark, "c").write.parquet(path)
+        assert Store(spark, store.root).compact(NOTES, "text") == 2
+        notes(spark, "d").write.parquet(path)
 
-    for text in "ab":
+    for text in "abc":
         store.append(NOTES, notes(spark, text))
     store.commit(NOTES.name, APPEND, "", save_slowly)
-    assert rows_of(store.read(NOTES), "text") == ["a", "b", "c"]
+    assert rows_of(store.read(NOTES), "text") == [*"abcd"]
 
 
 def test_a_compacted_period_can_still_be_replaced(spark, store):
-    store.append(TALLIES, tallies(spark, ("a", 1, 1), ("a", 1, 2)))
-    store.append(TALLIES, tallies(spark, ("b", 1, 1), ("b", 1, 2)))
-    store.compact(TALLIES, "period")
-    store.replace(TALLIES, tallies(spark, ("c", 1, 2)))
-    assert rows_of(store.read(TALLIES), "period", "name") == [(1, "a"), (1, "b"), (2, "c")]
+    for name in "abc":
+        store.append(TALLIES, tallies(spark, (name, 1, 1), (name, 1, 2)))
+    assert store.compact(TALLIES, "period") == 2
+    store.replace(TALLIES, tallies(spark, ("d", 1, 2)))
+    assert rows_of(store.read(TALLIES), "period", "name") == [(1, "a"), (1, "b"), (1, "c"), (2, "d")]
 
 
 def test_the_last_label_of_a_stream_outlives_a_replacement_by_a_job(spark, store):

@@ -44,9 +44,9 @@ def test_ingest_stores_each_valid_delivery_once_with_a_new_id(store, inbox, awkw
 
 
 def test_ingest_and_the_dashboard_go_on_across_a_compaction(store, inbox, awkward_rows, awkward_dir):
-    for part in range(3):
-        arrive(inbox, ingest.start_ingest, store, MESSAGES, awkward_rows[MESSAGES][part::3])
-        assert compact_appends(store) == (4 if part == 1 else 0)
+    for part in range(4):
+        arrive(inbox, ingest.start_ingest, store, MESSAGES, awkward_rows[MESSAGES][part::4])
+        assert compact_appends(store) == (4 if part == 2 else 0)
         dashboard.refresh_dashboard(store)
 
     valid = run_sql(awkward_dir, f"SELECT delivery_id FROM ({statement('parts/valid_messages')})")
