@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -169,6 +170,10 @@ STREAMS = {
     "hourly_alerts": _stream("Count readings and alerts per hour", aggregates.start_hourly_alerts, _READINGS),
     "alert_windows": _stream("Track alerts in sliding windows", aggregates.start_alert_windows, _READINGS),
     "online_machines": _stream("Count the machines online per window", aggregates.start_online_machines, _READINGS),
+    "machine_alerts": _stream("Count each machine's faults and overheats", aggregates.start_machine_alerts, _READINGS),
+    "database_copy": _stream(
+        "Append the readings to the database too", ingest.start_database_copy, _READINGS, lambda at: at.database
+    ),
     "model_stats": _stream("Keep the model statistics current", aggregates.start_model_stats, _READINGS),
     "overheat_onsets": _stream("Alert when oil crosses its limit", transitions.start_overheat_onsets, _READINGS),
     "outages": _stream("Report machines that fall silent", transitions.start_silence_alerts, _READINGS),
@@ -182,7 +187,7 @@ def _view(summary: str, report: Callable[..., DataFrame], *tables: Table) -> Com
 
 
 _WRITERS = (housekeeping, intake, prediction, signatures, statistics)
-_STREAM_WRITERS = (aggregates, dashboard, dedupe, ingest, repairs, scoring, transitions)
+_STREAM_WRITERS = (aggregates, dedupe, ingest, repairs, scoring, transitions)
 
 RESULTS = {
     "top_anomalies": _view("The most frequent machine and fault pairs", top_anomalies, statistics.ANOMALY_COUNTS),
@@ -192,6 +197,14 @@ RESULTS = {
     "reporting_machines": _view("Machines per hour, day and week", reporting_machines, housekeeping.MACHINE_SKETCHES),
     "request_outcomes": Command("What became of each write request", lambda at: intake.request_outcomes(at.store)),
     "outages": Command("Past and open outages", lambda at: transitions.outages(at.store)),
+    "alert_windows": Command("Faults in sliding windows", lambda at: aggregates.ALERT_WINDOWS.read(at.store)),
+    "online_windows": Command("Machines online per window", lambda at: aggregates.ONLINE_WINDOWS.read(at.store)),
+    "machine_alerts": Command("Faults and overheats per machine", lambda at: aggregates.MACHINE_ALERTS.read(at.store)),
+    "failed_repairs": Command("Repairs that a fault followed", lambda at: repairs.FAILED_REPAIRS.read(at.store)),
+    "dashboard": Command(
+        "The counters, the alerts and --hours of charts",
+        lambda at: dashboard.dashboard(at.store, timedelta(hours=at.options.hours)),
+    ),
     **{
         table.name: _view("Stored table", lambda rows: rows, table)
         for module in (schemas, *_WRITERS, *_STREAM_WRITERS)

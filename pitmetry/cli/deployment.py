@@ -9,12 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitmetry.schemas import MACHINES, MESSAGES, READINGS, REQUESTS
+from pitmetry.schemas import INGESTED, MESSAGES, REQUESTS
 from pitmetry.sources.database import Database
 from pitmetry.sources.queue import kafka_messages
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder, TableTarget
-from pitmetry.streaming.ingest import live_readings
+from pitmetry.streaming.following import Readings, StoredReadings
 
 
 class UsageError(Exception):
@@ -69,11 +69,9 @@ class Deployment:
             return kafka_messages(self.spark, dict(self.options.kafka))
         return self.folder.stream(MESSAGES, spread=True)
 
-    def readings(self) -> DataFrame:
-        """Readings as a stream: decoded from the queue, or the files of the readings table."""
-        if self.options.from_queue:
-            return live_readings(self.messages(), self.store.read(MACHINES))
-        return self.folder.stream(READINGS)
+    def readings(self) -> Readings:
+        """Readings as a stream: all that the store holds and gets, or the files that arrive in the input folder."""
+        return self.folder.stream(INGESTED) if self.options.from_files else StoredReadings(self.store)
 
     def requests(self) -> DataFrame:
         """The write requests, as a stream."""

@@ -83,9 +83,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("--split-time", type=datetime.fromisoformat, help="models learn from before this UTC time")
     job.add_argument("--files", metavar="DIR", help="text files with one JSON message per line")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running; without it, end when drained")
-    stream.add_argument("--from-queue", action="store_true", help="decode readings from the queue, not their files")
+    stream.add_argument("--from-files", action="store_true", help="follow the readings in --tables, not the store")
     stream.add_argument("--trust-clocks", action="store_true", help="let ingest store a message's own time")
     stream.add_argument("--dashboard", action="store_true", help="refresh the dashboard table while this runs")
+    show.add_argument("--hours", type=float, default=1.0, help="how far back the charts of the dashboard reach")
     for sub in (job, stream):
         sub.add_argument("--kafka", **pairs, help="read the queue from Kafka, with this option of Spark's connector")
     for sub in (query, job, show):

@@ -58,6 +58,11 @@ def period_number(time: Column, length: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(length))
 
 
+def days_from(start: datetime, end: datetime = datetime.max) -> range:
+    """The numbers of the days that a closed time range touches, counted from 1970."""
+    return range((as_utc(start) - EPOCH) // DAY, (as_utc(end) - EPOCH) // DAY + 1)
+
+
 def period_start(time: Column, length: timedelta) -> Column:
     """The start of the period of the given length that holds ``time``."""
     return F.timestamp_micros(floor_to(F.unix_micros(time), micros(length)))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from operator import methodcaller
 
+from pitmetry.schemas import INGESTED
 from pitmetry.sources.store import PERIOD, Store
-from pitmetry.streaming.aggregates import ONLINE_SIGHTINGS
+from pitmetry.streaming.aggregates import ALERT_WINDOWS, ONLINE_SIGHTINGS, ONLINE_WINDOWS
 from pitmetry.streaming.dedupe import UNIDENTIFIED_MESSAGES, UNIQUE_MESSAGES
-from pitmetry.streaming.ingest import EVENT_TIMES, INGESTED, QUARANTINE
-from pitmetry.streaming.repairs import REPAIR_EVENTS
+from pitmetry.streaming.ingest import EVENT_TIMES, QUARANTINE
+from pitmetry.streaming.repairs import FAILED_REPAIRS, REPAIR_FAULTS, REPAIR_REPORTS
 from pitmetry.streaming.scoring import MESSAGE_SCORES, SIMILARITY_ALERTS
-from pitmetry.streaming.transitions import HEARTBEATS, OIL_SAMPLES
+from pitmetry.streaming.transitions import HEARTBEATS, OIL_SAMPLES, OVERHEAT_ONSETS, PAST_OUTAGES
 
 logger = logging.getLogger(__name__)
 
 # The tables that get one append per batch, with the order that lets their readers skip most files.
-_APPENDED = {
+_ORDERS = {
     INGESTED: ("timestamp", "machine_id", "id"),
     QUARANTINE: ("received_at", "delivery_id"),
     EVENT_TIMES: ("event_time", "delivery_id"),
@@ -24,7 +26,16 @@ _APPENDED = {
     SIMILARITY_ALERTS: ("delivery_id",),
     MESSAGE_SCORES: ("delivery_id",),
     ONLINE_SIGHTINGS: (PERIOD, "window_start", "machine_id"),
-    **dict.fromkeys((HEARTBEATS, OIL_SAMPLES, REPAIR_EVENTS), (PERIOD, "machine_id", "timestamp", "id")),
+    PAST_OUTAGES: (PERIOD, "machine_id", "back_at"),
+    REPAIR_REPORTS: (PERIOD, "machine_id", "request_id"),
+    **dict.fromkeys((HEARTBEATS.samples, OIL_SAMPLES.samples), (PERIOD, "machine_id", "timestamp", "id")),
+    **dict.fromkeys((HEARTBEATS.bridges, OIL_SAMPLES.bridges), (PERIOD, "timestamp", "id")),
+    **dict.fromkeys((OVERHEAT_ONSETS, REPAIR_FAULTS), (PERIOD, "timestamp", "id")),
+}
+
+_ARRANGEMENTS = {
+    **{table: methodcaller("orderBy", *order) for table, order in _ORDERS.items()},
+    **{tally.table: tally.add_up for tally in (ALERT_WINDOWS, ONLINE_WINDOWS, FAILED_REPAIRS)},
 }
 
 
@@ -34,8 +45,8 @@ def compact_appends(store: Store) -> int:
     Meant to run hourly or daily, while the streams go on. No row is copied twice.
     """
     total = 0
-    for table, order in _APPENDED.items():
-        if appends := store.compact(table, *order):
+    for table, arrange in _ARRANGEMENTS.items():
+        if appends := store.compact(table, arrange):
             logger.info("Compacted %d appends to %s", appends, table.name)
             total += appends
     return total

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pitmetry.schemas import BRANDS, CONFIGS, FLEET_TABLES, MACHINE_TYPES, MACHI
 from pitmetry.session import materialize
 from pitmetry.sources.files import literal_glob
 from pitmetry.sources.queue import file_messages
-from pitmetry.sources.store import APPEND, REPLACE, Store
+from pitmetry.sources.store import Store
 from pitmetry.sources.tables import TableSource, TableTarget
 from pitmetry.streaming.ingest import start_ingest
 
@@ -40,14 +41,14 @@ def publish_readings(source: TableSource, store: Store) -> Export:
     # As a table the roster has a known size, so a small one is joined without shuffling the readings.
     roster = materialize(machine_roster(source.read(MACHINES), source.read(MACHINE_TYPES)))
     messages = encode_messages(with_machine(source.read(READINGS), roster))
-    folder = store.commit("outbox", REPLACE, "", messages.select("body").write.text)
+    folder = store.publish("outbox", messages.select("body").write.text)
     return Export(folder, messages.select("id", "machine_id", "type_name", "body"))
 
 
 def export_configs(source: TableSource, store: Store) -> Export:
     """Write one nested JSON document for the configuration of each named model."""
     documents = config_documents(*map(source.read, (CONFIGS, MACHINE_TYPES, BRANDS)))
-    folder = store.commit("config_documents", REPLACE, "", documents.write.json)
+    folder = store.publish("config_documents", documents.write.json)
     return Export(folder, store.spark.read.schema(documents.schema).json(literal_glob(folder)))
 
 
@@ -59,8 +60,8 @@ def load_message_files(store: Store, folder: str) -> DataFrame:
     """
     before = store.writes(READINGS.name)
     start_ingest(file_messages(store.spark, folder), store, feed="files").awaitTermination()
-    since = set(store.writes(READINGS.name)).difference(before)
-    added = store.read_writes(READINGS, [write for write in since if write.mode == APPEND])
+    since = takewhile(lambda write: write not in before[-1:], store.history(READINGS.name))
+    added = store.read_writes(READINGS, list(since))
 
     is_new = F.col("is_new")
     old = store.read_as_of(READINGS, before).withColumn("is_new", F.lit(False))

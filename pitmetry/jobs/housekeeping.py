@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitmetry.functions.clock import DAY
 from pitmetry.operators import audits, requests
 from pitmetry.operators.estimates import hourly_machine_sketches
 from pitmetry.operators.maintenance import health_report
@@ -14,8 +15,8 @@ from pitmetry.operators.quality import stored_copies, without_copies
 from pitmetry.operators.summaries import HOURLY_KEY, hourly_sums
 from pitmetry.schemas import ADJUSTABLE_LIMITS, CONFIGS, MACHINES, MAINTENANCE_LOG, READINGS, derived_table
 from pitmetry.session import materialize
-from pitmetry.sources.store import Store
-from pitmetry.sources.upserts import accumulate, with_period
+from pitmetry.sources.store import PERIOD, Store
+from pitmetry.sources.upserts import Tally, with_period
 
 REMOVED_COPIES = derived_table(
     "removed_copies", id="bigint", machine_id="string", timestamp="timestamp", original_id="bigint"
@@ -79,16 +80,17 @@ def merge_hourly_summary(store: Store, loads: int = 1) -> None:
     is the label of the write, and so counts together with its data. A backlog is taken in ``loads``
     ranges of ids, and a stop loses only the one under way.
     """
-    merged = store.writes(HOURLY_SUMMARY.name)
+    merged = store.last_write(HOURLY_SUMMARY.name)
     readings = store.read(READINGS)
     if merged:
-        readings = readings.where(F.col("id") > int(merged[-1].label))
+        readings = readings.where(F.col("id") > int(merged.label))
     first, last = readings.agg(F.min("id"), F.max("id")).first()
     if first is None:
         return
+    summary = Tally(HOURLY_SUMMARY, [*HOURLY_KEY, PERIOD], {"min_temp": F.min, "max_temp": F.max})
     for end in sorted({first + (last - first) * load // loads for load in range(1, loads + 1)}):
-        sums = with_period(hourly_sums(readings.where(F.col("id").between(first, end))), "hour_start")
-        accumulate(store, HOURLY_SUMMARY, sums, HOURLY_KEY, str(end), min_temp=F.min, max_temp=F.max)
+        sums = with_period(hourly_sums(readings.where(F.col("id").between(first, end))), "hour_start", DAY)
+        summary.merge(store, sums, str(end))
         first = end + 1
 
 

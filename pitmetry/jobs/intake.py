@@ -66,7 +66,7 @@ def _intake(
     ledger, _ = _ROUTES[route]
 
     def apply_last_decisions() -> None:
-        last = store.writes(ledger.name)[-1]
+        last = store.last_write(ledger.name)
         apply(store.read_writes(ledger, [last]).where(is_accepted()), f"{ledger.name}-{last.number}")
 
     pending = requests.where(F.col("route") == route)

@@ -23,9 +23,9 @@ ACTIVE_ALERT_SPAN = timedelta(minutes=15)
 PANELS = {"oil_temp": "oil_temp_c", "vibration": "vibration_rms_mm_s", "fuel": "fuel_consumption_lh"}
 
 
-def newest_time(readings: DataFrame) -> datetime | None:
+def newest_time(readings: DataFrame, time: str = "timestamp") -> datetime | None:
     """The time of the newest reading: the "now" to use when looking at recorded history."""
-    newest = readings.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    newest = readings.agg(F.unix_micros(F.max(time))).first()[0]
     return None if newest is None else EPOCH + timedelta(microseconds=newest)
 
 
@@ -123,11 +123,16 @@ def online_machines(readings: DataFrame, as_of: datetime | None = None) -> DataF
 
 def global_monitoring(readings: DataFrame, machines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The five counters in one row. Only the total looks at the whole history, and at one column of it."""
-    return ingest_totals(readings).withColumns(
+    return with_live_counters(ingest_totals(readings), readings, machines, as_of)
+
+
+def with_live_counters(totals: DataFrame, recent: DataFrame, machines: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Add to one row the three counters that need no reading of more than an hour ago."""
+    return totals.withColumns(
         {
-            "recent_alerts": recent_alert_count(readings, as_of).scalar(),
+            "recent_alerts": recent_alert_count(recent, as_of).scalar(),
             "total_machines": fleet_size(machines).scalar(),
-            "online_machines": online_machines(readings, as_of).scalar(),
+            "online_machines": online_machines(recent, as_of).scalar(),
         }
     )
 

@@ -12,10 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitmetry.functions.clock import EPOCH, days_from
 from pitmetry.operators import filters, limits, monitoring
 from pitmetry.operators.requests import decide_config_updates
-from pitmetry.plans.workspace import Tables, read
+from pitmetry.plans.workspace import Tables, read, read_days
 from pitmetry.schemas import CONFIGS, MACHINES, MEASURES, READINGS, REQUESTS
+from pitmetry.session import materialize
+from pitmetry.sources.store import Store
+from pitmetry.streaming.dashboard import reading_totals
 
 
 def latest_telemetry(spark: SparkSession, data: Tables) -> DataFrame:
@@ -47,14 +51,19 @@ def machine_history(spark: SparkSession, data: Tables, machine_id: str = "VOR-BR
 
 def global_monitoring(spark: SparkSession, data: Tables, as_of: datetime | None = None) -> DataFrame:
     """The five counters: readings, last update, recent alerts, fleet size and machines online."""
-    readings, machines = read(spark, data, READINGS, MACHINES)
-    return monitoring.global_monitoring(readings, machines, as_of or monitoring.newest_time(readings))
+    if not isinstance(data, Store):
+        readings, machines = read(spark, data, READINGS, MACHINES)
+        return monitoring.global_monitoring(readings, machines, as_of or monitoring.newest_time(readings))
+    totals = materialize(reading_totals(data))
+    as_of = as_of or monitoring.newest_time(totals, "last_update") or EPOCH
+    recent = read_days(spark, data, days_from(as_of - monitoring.RECENT_ALERT_SPAN))
+    return monitoring.with_live_counters(totals, recent, data.read(MACHINES), as_of)
 
 
 def active_alerts(spark: SparkSession, data: Tables, as_of: datetime | None = None) -> DataFrame:
     """The faults of the last 15 minutes."""
-    (readings,) = read(spark, data, READINGS)
-    return monitoring.active_alerts(readings, as_of or monitoring.newest_time(readings))
+    as_of = as_of or monitoring.newest_time(*read(spark, data, READINGS)) or EPOCH
+    return monitoring.active_alerts(read_days(spark, data, days_from(as_of - monitoring.ACTIVE_ALERT_SPAN)), as_of)
 
 
 def dashboard_series(
@@ -65,7 +74,7 @@ def dashboard_series(
     panels: Sequence[str] = tuple(monitoring.PANELS),
 ) -> DataFrame:
     """The points of the oil temperature, vibration and fuel charts in a time range."""
-    return monitoring.dashboard_series(*read(spark, data, READINGS), start, end, panels)
+    return monitoring.dashboard_series(read_days(spark, data, days_from(start, end)), start, end, panels)
 
 
 def threshold_breaches(spark: SparkSession, data: Tables) -> DataFrame:

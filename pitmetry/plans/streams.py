@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pitmetry.jobs.statistics import MODEL_STATS
 from pitmetry.plans.workspace import Tables, new_store, open_tables, stream
 from pitmetry.schemas import MESSAGES, MODEL, READINGS, REQUESTS, Table
-from pitmetry.session import scratch_path
 from pitmetry.sources.store import PERIOD, Store
-from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, repairs, scoring, transitions, watermarked
-
-# Readings reach the store up to two days late.
-LATENESS = timedelta(days=2)
+from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, repairs, scoring, transitions
+from pitmetry.streaming.following import StoredReadings
 
 
 def _drain(
@@ -29,13 +26,6 @@ def _drain(
     return store
 
 
-def _drain_to_files(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    folder = scratch_path(spark, "stream")
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    writer.start(f"{folder}/rows", format="parquet").awaitTermination()
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
 def _ingested(spark: SparkSession, data: Tables) -> Store:
     store = new_store(spark)
     ingest.start_ingest(stream(spark, data, MESSAGES), store, catalog=open_tables(spark, data)).awaitTermination()
@@ -44,7 +34,7 @@ def _ingested(spark: SparkSession, data: Tables) -> Store:
 
 def telemetry_ingest_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Consume the queue, and return the readings that its valid messages were stored as."""
-    return ingest.ingested_readings(_ingested(spark, data)).drop("wear_metals_ppm")
+    return ingest.ingested_readings(_ingested(spark, data)).drop("wear_metals_ppm", "ingested_at")
 
 
 def stream_quarantine(spark: SparkSession, data: Tables) -> DataFrame:
@@ -84,12 +74,12 @@ def stream_hourly_alerts(spark: SparkSession, data: Tables) -> DataFrame:
 
 def stream_active_alert_windows(spark: SparkSession, data: Tables) -> DataFrame:
     """Which machines are in alert over a sliding quarter of an hour."""
-    return _drain(spark, data, READINGS, aggregates.start_alert_windows).read(aggregates.ALERT_WINDOWS).drop(PERIOD)
+    return aggregates.ALERT_WINDOWS.read(_drain(spark, data, READINGS, aggregates.start_alert_windows))
 
 
 def stream_online_machines(spark: SparkSession, data: Tables) -> DataFrame:
     """The number of machines that are online in every two-minute window."""
-    return _drain(spark, data, READINGS, aggregates.start_online_machines).read(aggregates.ONLINE_WINDOWS)
+    return aggregates.ONLINE_WINDOWS.read(_drain(spark, data, READINGS, aggregates.start_online_machines))
 
 
 def stream_model_stats(spark: SparkSession, data: Tables) -> DataFrame:
@@ -113,23 +103,23 @@ def stream_faults_after_service(spark: SparkSession, data: Tables) -> DataFrame:
     """The maintenance reports whose machine fails again within a day."""
     store = new_store(spark, data)
     repairs.start_failed_repairs(stream(spark, data, REQUESTS), stream(spark, data, READINGS), store).awaitTermination()
-    return store.read(repairs.FAILED_REPAIRS).drop(PERIOD)
+    return repairs.FAILED_REPAIRS.read(store)
 
 
-def live_dashboard_refresh(spark: SparkSession, data: Tables) -> DataFrame:
+def live_dashboard_refresh(
+    spark: SparkSession, data: Tables, chart_hours: float = 1.0, chart_end: datetime | None = None
+) -> DataFrame:
     """Refresh the panels and counters every five seconds while ingest runs, and return the last state."""
     store = new_store(spark, data)
     dashboard.keep_refreshing(store, ingest.start_ingest(stream(spark, data, MESSAGES), store))
-    return store.read(dashboard.DASHBOARD)
+    return dashboard.dashboard(store, timedelta(hours=chart_hours), chart_end)
 
 
-def stream_closed_alert_hours(spark: SparkSession, data: Tables) -> DataFrame:
-    """Faults per hour and label with bounded state: an hour is written once, when no reading can still come."""
-    readings = stream(spark, data, READINGS)
-    return _drain_to_files(spark, watermarked.closed_alert_windows(readings, LATENESS, keys=["alert_label"]))
-
-
-def stream_closed_online_windows(spark: SparkSession, data: Tables) -> DataFrame:
-    """Machines online per two minutes with bounded state: a window is written once, when it is final."""
-    readings = stream(spark, data, READINGS)
-    return _drain_to_files(spark, watermarked.closed_online_windows(readings, LATENESS))
+def ingest_to_alerts_job(spark: SparkSession, data: Tables) -> DataFrame:
+    """Follow the store while ingest writes to it, and return each machine's readings, faults and overheats."""
+    store = new_store(spark, data)
+    consumer = ingest.start_ingest(stream(spark, data, MESSAGES), store)
+    aggregates.start_machine_alerts(StoredReadings(store), store).awaitTermination()
+    consumer.awaitTermination()
+    aggregates.start_machine_alerts(StoredReadings(store), store).awaitTermination()
+    return store.read(aggregates.MACHINE_ALERTS.table)

@@ -6,10 +6,11 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitmetry.schemas import MESSAGES, Table
+from pitmetry.schemas import MESSAGES, READINGS, Table
 from pitmetry.session import scratch_path
 from pitmetry.sources.store import MissingTableError, Store
 from pitmetry.sources.tables import ParquetFolder, TableSource
+from pitmetry.streaming.following import StoredReadings
 
 # What a query reads: the path of a folder of Parquet tables, a store or a database.
 Tables = str | PathLike | TableSource
@@ -25,14 +26,21 @@ def read(spark: SparkSession, data: Tables, *tables: Table) -> list[DataFrame]:
     return list(map(open_tables(spark, data).read, tables))
 
 
+def read_days(spark: SparkSession, data: Tables, days: range) -> DataFrame:
+    """Readings that include all of the given days. A store doesn't open its folders of other days."""
+    return data.read(READINGS, days) if isinstance(data, Store) else open_tables(spark, data).read(READINGS)
+
+
 def read_spread(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
     """A table for costly per-row work, on all cores even if it is a single file."""
     source = open_tables(spark, data)
     return source.read(table, spread=True) if isinstance(source, ParquetFolder) else source.read(table)
 
 
-def stream(spark: SparkSession, data: Tables, table: Table) -> DataFrame:
-    """The files of a table as a stream. Those of a store are the ones in the folder under it."""
+def stream(spark: SparkSession, data: Tables, table: Table) -> DataFrame | StoredReadings:
+    """A table as a stream. A store gives all its readings, and the inboxes of the folder under it."""
+    if isinstance(data, Store) and table is READINGS:
+        return StoredReadings(data)
     folder = data.base if isinstance(data, Store) else open_tables(spark, data)
     if not isinstance(folder, ParquetFolder):
         raise MissingTableError(f"only a folder of Parquet files can give {table.name} as a stream")

@@ -7,7 +7,7 @@ Parquet enforces no constraint, so the rules are plain data here and
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,6 +24,8 @@ class Table:
         defaults: the value of a column that new rows leave out.
         links: for a column, the table whose key it must name unless it is null.
         derived: a job produces the table, so it reads as empty until that job has run.
+        day_of: the time by whose day a store files the rows, so that a time range opens only its days.
+        ordered: the rows take effect in an order of their own, whatever files they come in.
     """
 
     name: str
@@ -36,6 +38,8 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     links: Mapping[str, Table] = field(default_factory=dict)
     derived: bool = False
+    day_of: str | None = None
+    ordered: bool = False
 
     @property
     def ddl(self) -> str:
@@ -194,8 +198,12 @@ READINGS = Table(
     lengths={"machine_id": 50, "alert_label": 100},
     defaults={"alert_label": NORMAL},
     links={"machine_id": MACHINES},
+    day_of="timestamp",
 )
 
+# The same table as ingest writes it, with the delivery that each reading came from and its arrival time.
+INGESTED = replace(READINGS, columns={"delivery_id": "bigint", **READINGS.columns, "ingested_at": "timestamp"})
+
 MAINTENANCE_LOG = Table(
     "maintenance_log",
     {
@@ -309,6 +317,7 @@ REQUESTS = Table(
         "localisation_id": SITES,
         "config_id": CONFIGS,
     },
+    ordered=True,
 )
 
 BATCHES = Table(

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitmetry.schemas import Table
 from pitmetry.sources.tables import empty_table, typed
@@ -45,10 +46,15 @@ class Database:
         return True
 
     def read(self, table: Table) -> DataFrame:
-        """Every row once, read in parallel ranges if the key is a number. A derived table may be missing."""
+        """Every row once, read in parallel ranges if the key is a number. A derived table may be missing.
+
+        As in a Parquet table, a column that isn't there is null.
+        """
         if table.derived and not self.exists(table):
             return empty_table(self.spark, table)
-        return typed(self._load(dbtable=table.name, **self._ranges(table)), table)
+        rows = self._load(dbtable=table.name, **self._ranges(table))
+        absent = table.columns.keys() - {name.lower() for name in rows.columns}
+        return typed(rows.withColumns(dict.fromkeys(absent, F.lit(None))), table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Drop the table and create it again with ``rows``."""

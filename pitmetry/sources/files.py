@@ -37,15 +37,18 @@ class FileSystem:
         with closing(self._java_class("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
             return len(reader.getRowGroups())
 
-    def glob(self, folder: str, pattern: str) -> list[str]:
-        """The sorted paths that match ``pattern`` under ``folder``, relative to that folder."""
+    def glob(self, folder: str, *patterns: str) -> list[str]:
+        """The sorted paths under ``folder``, and relative to it, that match any of some equally deep patterns."""
+        if not patterns:
+            return []
+        pattern = patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
         matches = self._system.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
         if not matches:
             return []
         # The JVM joins the paths, as fetching thousands of them one by one takes seconds.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
-        depth = pattern.count("/") + 1
+        depth = patterns[0].count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def make_folder(self, path: str) -> None:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 
-from pitmetry.sources.store import REPLACE, Store
+from pitmetry.sources.store import Store
 
 
 def save_model(store: Store, name: str, model: PipelineModel) -> None:
     """Make ``model`` the current one of that name."""
-    store.commit(f"models/{name}", REPLACE, "", model.save)
+    store.publish(f"models/{name}", model.save)
 
 
 def load_model(store: Store, name: str) -> PipelineModel | None:
     """The current model of that name, or None if none was saved."""
-    writes = store.writes(f"models/{name}")
-    return PipelineModel.load(store.path(f"models/{name}", writes[-1])) if writes else None
+    write = store.last_write(f"models/{name}")
+    return PipelineModel.load(store.path(f"models/{name}", write)) if write else None

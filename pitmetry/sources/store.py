@@ -3,29 +3,37 @@
 Parquet can't be changed in place, so every write goes to a new numbered folder and counts only once
 its marker file exists::
 
-    <root>/<table>/<number>.<attempt>.<mode>.<label>/[in_period=<day>/]
+    <root>/<table>/writes/<rack>/<shelf>/<number>.<attempt>.<mode>.<label>/
+    <root>/<table>/periods/in_period=<period>/write=<number>.<attempt>/      the rows, if the table has periods
 
 That one convention gives the jobs what they need. A failed write leaves the table as it was, a job
 may read the table that it replaces, and a write that is repeated under the same label is skipped.
 A table has one writer at a time, any number of readers, and one compaction that may run beside them.
+
+A shelf holds a hundred writes and a rack a hundred shelves. A batch of a stream lists only the newest
+shelf and the periods that it touches, so its cost doesn't grow with the batches before it.
 """
 
 from __future__ import annotations
 
+import math
 import secrets
 import time
-from collections.abc import Callable, Collection
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitmetry.functions.clock import DAY, period_number
 from pitmetry.schemas import Table
 from pitmetry.session import configure
 from pitmetry.sources.files import FileSystem, literal_glob
 from pitmetry.sources.tables import TableSource, empty_table, typed
 
-# A table with this column is stored in one folder per value, and can be read and replaced by period.
+# A table with this column is stored in one folder per value, and is read and replaced by period.
 PERIOD = "period"
 
 APPEND = "append"
@@ -35,27 +43,35 @@ _MARKER = "_COMMITTED"
 
 
 class Write(NamedTuple):
-    """One finished write to a table. The random ``attempt`` keeps it apart from the remains of a failed one."""
+    """One finished write to a table. The random ``attempt`` keeps it apart from the remains of a failed one.
+
+    A compaction stands for the appends from the number in its label up to its own number.
+    """
 
     number: int
     attempt: str
     mode: str
     label: str
 
+    @property
+    def key(self) -> str:
+        """What tells the write from all others to its table."""
+        return f"{self.number:010d}.{self.attempt}"
+
     @property
     def folder(self) -> str:
-        """The name of the write's folder."""
-        return f"{self.number:010d}.{self.attempt}.{self.mode}.{self.label}"
+        """The write's folder, with its rack and shelf."""
+        return f"{_shelf_of(self.key)}/{self.key}.{self.mode}.{self.label}"
 
     @property
     def writer(self) -> str:
-        """The stream or job behind a label like ``<writer>-<batch>``."""
+        """The stream or job behind a label like ``<writer>-<batch>``. Its batch numbers must rise."""
         return self.label.rpartition("-")[0]
 
     @property
-    def compacted(self) -> range:
-        """The numbers of the appends that a compaction stands for: from its label up to its own number."""
-        return range(int(self.label), self.number + 1) if self.mode == COMPACT else range(0)
+    def batch(self) -> int:
+        """The number that ends the label."""
+        return int(self.label.rpartition("-")[2])
 
 
 class MissingTableError(LookupError):
@@ -88,141 +104,217 @@ class Store:
         self.base = base
         self._grace = grace
         self._files = FileSystem(spark, self.root)
-        self._replaced_at: dict[str, float | None] = {}
+        self._run = secrets.token_hex(6)
+        self._leftovers: dict[str, deque[tuple[float, str]]] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether the table was written here or is inherited."""
-        return bool(self.writes(table.name)) or self._in_base(table)
+        return self.last_write(table.name) is not None or self._in_base(table)
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all periods or the given ones. A derived table is empty until written."""
+        """The current rows. A derived table is empty until written.
+
+        With ``periods``, the folders of other periods aren't opened, nor those of other days in a table
+        that is filed by day. Inherited rows come in any case.
+        """
+        if PERIOD in table.columns:
+            return self._scan(table, self._live_folders(table, periods))
         writes = self.writes(table.name)
         if not (writes or table.derived or self._in_base(table)):
             raise MissingTableError(f"no table {table.name} in {self.root}")
-        return self.read_as_of(table, writes) if periods is None else self.read_writes(table, writes, periods)
+        return self.read_as_of(table, writes, periods)
 
-    def read_as_of(self, table: Table, writes: list[Write]) -> DataFrame:
+    def read_as_of(self, table: Table, writes: list[Write], days: Collection[int] | None = None) -> DataFrame:
         """The table as it was when :meth:`writes` listed ``writes``, whatever was written since."""
         if any(write.mode == REPLACE for write in writes) or not self._in_base(table):
-            return self.read_writes(table, writes)
+            return self.read_writes(table, writes, days)
         inherited = self.base.read(table)
-        return inherited.unionByName(self.read_writes(table, writes)) if writes else inherited
+        return inherited.unionByName(self.read_writes(table, writes, days)) if writes else inherited
 
-    def read_writes(self, table: Table, writes: list[Write], periods: Collection[int] | None = None) -> DataFrame:
-        """The rows that the given writes leave, without opening any other folder."""
-        folders = self._live_folders(table, writes, periods)
-        if not folders:
-            return empty_table(self.spark, table)
-        paths = [literal_glob(f"{self.root}/{table.name}/{folder}") for folder in folders]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+    def read_writes(self, table: Table, writes: list[Write], days: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given writes to a table without periods."""
+        top, folders = f"{self.root}/{table.name}/writes", [write.folder for write in writes]
+        if days is not None:
+            dated = self._files.glob(top, *(f"{literal_glob(folder)}/day=*[0-9]" for folder in folders))
+            folders = [folder for folder in dated if int(folder.rpartition("=")[2]) in days]
+        return self._scan(table, [f"{top}/{folder}" for folder in folders])
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, unless a write with this label has finished before."""
-        self.commit(table.name, APPEND, label, lambda path: self._save(table, rows, path, ()))
+        self._commit(table.name, APPEND, label, lambda write: self._save(table, rows, write))
 
     def replace(self, table: Table, rows: DataFrame, label: str = "", periods: Collection[int] = ()) -> None:
         """Replace the table by ``rows``, unless a write with this label has finished before.
 
         In a table with periods, this replaces those that ``rows`` has and those listed in ``periods``.
         """
-        self.commit(table.name, REPLACE, label, lambda path: self._save(table, rows, path, periods))
-        self._remove_own_leftovers(table)
+        replaced = self._live_folders(table, periods)
+        if new := self._commit(table.name, REPLACE, label, lambda write: self._save(table, rows, write, periods)):
+            self._remove_own_leftovers(table, replaced, new)
 
-    def compact(self, table: Table, *order: str) -> int:
-        """Copy the appends since the last compaction into one folder of sorted files, which readers then prefer.
+    def compact(self, table: Table, arrange: Callable[[DataFrame], DataFrame]) -> int:
+        """Store ``arrange(rows)`` for the appends since the last compaction, which readers then skip.
 
         Returns how many appends that were. A stream may go on meanwhile: the copy takes no new number, and
-        it leaves out the newest append, which the stream may still be working on.
+        it leaves out the newest write, which the stream may still be working on.
         """
-        writes = self.writes(table.name)
-        settled = max((write.number for write in writes if write.mode != APPEND), default=0)
-        recent = [write for write in writes[:-1] if write.number > settled]
-        if len(recent) < 2:
+        newest = self.last_write(table.name)
+        live = self._live_folders(table) if newest else {}
+        recent = {path: write.number for path, write in live.items() if write.mode == APPEND and write < newest}
+        numbers = set(recent.values())
+        if len(numbers) < 2:
             return 0
-        rows = self.read_writes(table, recent).orderBy(*order)
-        write = Write(recent[-1].number, secrets.token_hex(4), COMPACT, str(recent[0].number))
-        self._fill(self.path(table.name, write), lambda path: self._save(table, rows, path, ()))
-        return len(recent)
-
-    def commit(self, name: str, mode: str, label: str, save: Callable[[str], None]) -> str:
-        """Let ``save`` fill the next folder of ``name``, mark that folder as finished and return it."""
-        writes = self.writes(name)
-        for write in writes:
-            if label and write.label == label and write.mode != COMPACT:
-                return self.path(name, write)
-        path = self.path(name, Write(writes[-1].number + 1 if writes else 1, secrets.token_hex(4), mode, label))
-        self._fill(path, save)
-        return path
-
-    def writes(self, name: str) -> list[Write]:
-        """The finished writes to a table or model, oldest first. The last is never a compaction."""
-        folders = (marker.split("/")[0] for marker in self._files.glob(f"{self.root}/{name}", f"*/{_MARKER}"))
-        parts = (folder.split(".", 3) for folder in folders)
-        return [Write(int(number), *rest) for number, *rest in parts]
-
-    def has_write(self, table: Table, label: str) -> bool:
+        write = Write(max(numbers), self._new_attempt(), COMPACT, str(min(numbers)))
+        self._save(table, arrange(self._scan(table, recent)), write)
+        self._finish(table.name, write)
+        return len(numbers)
+
+    def publish(self, name: str, save: Callable[[str], None]) -> str:
+        """Let ``save`` fill a new folder for the model or export ``name``, make it the current one and return it."""
+        return self.path(name, self._commit(name, REPLACE, "", lambda write: save(self.path(name, write))))
+
+    def note(self, name: str, label: str) -> None:
+        """Add a write that has nothing but its label to the log ``name``."""
+        self._finish(name, self._next_write(name, APPEND, label))
+
+    def history(self, name: str) -> Iterator[Write]:
+        """The appends and replacements of ``name``, newest first. Only what is asked for gets listed."""
+        for shelf in self._shelves(name):
+            yield from (write for write in self._on_shelves(name, [shelf]) if write.mode != COMPACT)
+
+    def last_write(self, name: str) -> Write | None:
+        """The newest append or replacement."""
+        return next(self.history(name), None)
+
+    def writes(self, name: str, after: int = 0) -> list[Write]:
+        """The writes above the number ``after`` that hold current rows of a table without periods, oldest first."""
+        current, highest = [], math.inf
+        for shelf in self._shelves(name):
+            if int(shelf.replace("/", "")) * 100 > highest:
+                continue
+            for write in self._on_shelves(name, [shelf]):
+                if after < write.number <= highest:
+                    current.append(write)
+                    highest = (write.batch if write.mode == COMPACT else write.number) - 1
+                if write.mode == REPLACE or write.number <= after:
+                    return current[::-1]
+        return current[::-1]
+
+    def has_write(self, name: str, label: str) -> bool:
         """Whether an append or a replacement with this label has finished."""
-        return bool(label) and any(write.label == label and write.mode != COMPACT for write in self.writes(table.name))
+        wanted = Write(0, "", APPEND, label)
+        for write in self.history(name) if label else ():
+            if write.label == label or wanted.writer and write.writer == wanted.writer:
+                return write.label == label or write.batch > wanted.batch
+        return False
 
     def path(self, name: str, write: Write) -> str:
         """The folder of a write to the table or model ``name``."""
-        return f"{self.root}/{name}/{write.folder}"
+        return f"{self.root}/{name}/writes/{write.folder}"
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
-        path = f"{self.root}/_streams/{stream_name}"
-        if not self._files.exists(path) and self._files.glob(self.root, f"*/*.{literal_glob(stream_name)}-*"):
+        path, its_writes = f"{self.root}/_streams/{stream_name}", f"*/writes/*/*/*.{literal_glob(stream_name)}-*"
+        if not self._files.exists(path) and self._files.glob(self.root, its_writes):
             raise LostProgressError(f"the stream {stream_name} has written to {self.root}, but {path} is gone")
         return path
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that no longer hold a current row, for a retention policy to expire."""
-        writes = self.writes(table.name)
-        live = {folder.split("/")[0] for folder in self._live_folders(table, writes, None)}
+        if PERIOD in table.columns:
+            return sorted(self._period_folders(table).keys() - self._live_folders(table))
+        writes = self._on_shelves(table.name, ["*/*"])
         # The newest write of each writer stays in any case: its label tells a restart where to go on.
-        newest = {write.writer: write.folder for write in writes if write.mode != COMPACT}
-        needed = live.union(newest.values())
-        return [self.path(table.name, write) for write in writes if write.folder not in needed]
+        newest = {write.writer: write for write in reversed(writes) if write.mode != COMPACT}
+        needed = {*self.writes(table.name), *newest.values()}
+        return sorted(self.path(table.name, write) for write in writes if write not in needed)
 
     def _in_base(self, table: Table) -> bool:
         return not table.derived and self.base is not None and self.base.exists(table)
 
-    def _live_folders(self, table: Table, writes: list[Write], periods: Collection[int] | None) -> list[str]:
-        """For the table, or for each of its periods: the last replacement and the appends since."""
-        compacted = {number for write in writes for number in write.compacted}
-        modes = {write.folder: write.mode for write in writes if write.mode == COMPACT or write.number not in compacted}
-        folders = list(modes)
-        if writes and PERIOD in table.columns:
-            folders = self._files.glob(f"{self.root}/{table.name}", "*/*=*")
-        live: dict[str, list[str]] = {}
-        for folder in folders:
-            write, _, period = folder.partition("/")
-            if write in modes and (periods is None or int(period.partition("=")[2]) in periods):
-                if modes[write] == REPLACE:
-                    live.pop(period, None)
-                live.setdefault(period, []).append(folder)
-        return [folder for group in live.values() for folder in group]
-
-    def _fill(self, path: str, save: Callable[[str], None]) -> None:
-        save(path)
-        self._files.touch(f"{path}/{_MARKER}")
-        self._replaced_at[path] = None
-
-    def _save(self, table: Table, rows: DataFrame, path: str, periods: Collection[int]) -> None:
-        rows = typed(rows, table)
+    def _shelves(self, name: str) -> Iterator[str]:
+        top = f"{self.root}/{name}/writes"
+        for rack in reversed(self._files.glob(top, "[0-9]*")):
+            yield from reversed(self._files.glob(top, f"{rack}/[0-9]*"))
+
+    def _on_shelves(self, name: str, shelves: Iterable[str]) -> list[Write]:
+        """The finished writes there, newest first, and a compaction before the append that shares its number."""
+        markers = self._files.glob(f"{self.root}/{name}/writes", *(f"{shelf}/*/{_MARKER}" for shelf in shelves))
+        writes = (Write(int(number), *rest) for number, *rest in (path.split("/")[2].split(".", 3) for path in markers))
+        return sorted(writes, key=_age)
+
+    def _period_folders(self, table: Table, periods: Collection[int] | None = None) -> dict[str, Write]:
+        top = f"{self.root}/{table.name}/periods"
+        found = self._files.glob(top, *(f"in_period={period}/*" for period in (["*"] if periods is None else periods)))
+        keys = {f"{top}/{folder}": folder.rpartition("=")[2] for folder in found}
+        finished = {write.key: write for write in self._on_shelves(table.name, set(map(_shelf_of, keys.values())))}
+        return {path: finished[key] for path, key in keys.items() if key in finished}
+
+    def _live_folders(self, table: Table, periods: Collection[int] | None = None) -> dict[str, Write]:
+        """For the table, or for each of its periods: the last replacement and what was added since."""
         if PERIOD not in table.columns:
-            rows.write.parquet(path)
-            return
-        rows.withColumn("in_period", rows[PERIOD]).write.partitionBy("in_period").parquet(path)
-        for period in periods:
-            self._files.make_folder(f"{path}/in_period={period}")
-
-    def _remove_own_leftovers(self, table: Table) -> None:
-        now = time.monotonic()
-        for path in self.superseded(table):
-            if path not in self._replaced_at:
+            return {self.path(table.name, write): write for write in self.writes(table.name)}
+        live, replaced, compacted_from = {}, set(), {}
+        for path, write in sorted(self._period_folders(table, periods).items(), key=lambda item: _age(item[1])):
+            period = path.rpartition("/")[0]
+            if period in replaced or write.mode == APPEND and write.number >= compacted_from.get(period, math.inf):
                 continue
-            self._replaced_at[path] = self._replaced_at[path] or now
-            if now - self._replaced_at[path] >= self._grace.total_seconds():
-                self._files.remove_folder(path)
-                del self._replaced_at[path]
+            live[path] = write
+            if write.mode == REPLACE:
+                replaced.add(period)
+            elif write.mode == COMPACT:
+                compacted_from[period] = write.batch
+        return live
+
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, table)
+        return self.spark.read.schema(table.ddl).parquet(*map(literal_glob, paths), recursiveFileLookup=True)
+
+    def _new_attempt(self) -> str:
+        return self._run + secrets.token_hex(3)
+
+    def _next_write(self, name: str, mode: str, label: str) -> Write:
+        last = self.last_write(name)
+        return Write(last.number + 1 if last else 1, self._new_attempt(), mode, label)
+
+    def _commit(self, name: str, mode: str, label: str, save: Callable[[Write], None]) -> Write | None:
+        if self.has_write(name, label):
+            return None
+        write = self._next_write(name, mode, label)
+        save(write)
+        self._finish(name, write)
+        return write
+
+    def _finish(self, name: str, write: Write) -> None:
+        self._files.touch(f"{self.path(name, write)}/{_MARKER}")
+
+    def _save(self, table: Table, rows: DataFrame, write: Write, periods: Collection[int] = ()) -> None:
+        rows, path = typed(rows, table), self.path(table.name, write)
+        if PERIOD in table.columns:
+            top, folders = f"{self.root}/{table.name}/periods", {"in_period": rows[PERIOD], "write": F.lit(write.key)}
+            # No partition is overwritten, as all are new. This mode stages them apart from those of other writers.
+            writer = rows.withColumns(folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*folders).parquet(top)
+            for period in periods:
+                self._files.make_folder(f"{top}/in_period={period}/write={write.key}")
+        elif table.day_of:
+            rows.withColumn("day", period_number(rows[table.day_of], DAY)).write.partitionBy("day").parquet(path)
+        else:
+            rows.write.parquet(path)
+
+    def _remove_own_leftovers(self, table: Table, replaced: dict[str, Write], new: Write) -> None:
+        waiting, now = self._leftovers.setdefault(table.name, deque()), time.monotonic()
+        for path, write in replaced.items():
+            if write.attempt.startswith(self._run) and (PERIOD in table.columns or write.writer in ("", new.writer)):
+                waiting.append((now + self._grace.total_seconds(), path))
+        while waiting and waiting[0][0] <= now:
+            self._files.remove_folder(waiting.popleft()[1])
+
+
+def _shelf_of(key: str) -> str:
+    return f"{key[:6]}/{key[6:8]}"
+
+
+def _age(write: Write) -> tuple[int, bool]:
+    return -write.number, write.mode != COMPACT

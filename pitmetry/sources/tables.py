@@ -68,13 +68,16 @@ class ParquetFolder:
         return self._spread(rows, table) if spread else rows
 
     def stream(self, table: Table, spread: bool = False, files_per_batch: int = 1000) -> DataFrame:
-        """The table's files as a stream, with any that are added later."""
+        """The table's files as a stream, with any that are added later.
+
+        Files say nothing about the order of rows. So where that order matters, a batch takes all that are waiting.
+        """
         pattern = literal_glob(self._path(table))
         if self._files.is_file(self._path(table)):
             # The file source takes a folder or a pattern, but not the name of one file.
             pattern = f"{literal_glob(self.folder)}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-        rows = reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", ANY_FILE_AGE)
+        rows = (reader if table.ordered else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(pattern)
         return self._spread(rows, table) if spread else rows
 
     def _spread(self, rows: DataFrame, table: Table) -> DataFrame:

@@ -1,22 +1,24 @@
-"""Merging new rows into a stored table, rewriting only the days that they touch."""
+"""Keeping stored tables current at a cost that follows the new rows and not the old ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitmetry.functions.clock import DAY, period_number
+from pitmetry.functions.clock import HOUR, period_number
 from pitmetry.schemas import Table
 from pitmetry.session import cached
 from pitmetry.sources.store import PERIOD, Store
 from pitmetry.sources.tables import typed
 
 
-def with_period(rows: DataFrame, time: str) -> DataFrame:
-    """Add the period under which a store files each row: the day of the column ``time``."""
-    return rows.withColumn(PERIOD, period_number(F.col(time), DAY))
+def with_period(rows: DataFrame, time: str, length: timedelta = HOUR) -> DataFrame:
+    """Add the period under which a store files each row: the hour, or other stretch, of the column ``time``."""
+    return rows.withColumn(PERIOD, period_number(F.col(time), length))
 
 
 def periods_of(rows: DataFrame) -> set[int]:
@@ -24,6 +26,13 @@ def periods_of(rows: DataFrame) -> set[int]:
     return {period for (period,) in rows.select(PERIOD).distinct().collect()}
 
 
+def by_period(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows for writing, so that each period gets few files and a heavy one several tasks. Reads them twice."""
+    spark = rows.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, PERIOD, *order).sortWithinPartitions(PERIOD, *order)
+
+
 def merge(
     store: Store, table: Table, update: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
 ) -> None:
@@ -31,30 +40,36 @@ def merge(
 
     A table without periods is one period. A label that was merged before changes nothing.
     """
-    if store.has_write(table, label):
+    if store.has_write(table.name, label):
         return
     if not store.exists(table):
         store.replace(table, update, label)
-        return
-    with cached(typed(update, table)) as update:
-        periods = periods_of(update) if PERIOD in table.columns else None
-        store.replace(table, combine(store.read(table, periods), update), label)
-
-
-def accumulate(
-    store: Store,
-    table: Table,
-    update: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    **aggregates: Callable[[str], Column],
-) -> None:
-    """Merge partial aggregates into a table: columns are added up, unless given another aggregate."""
-    keys = [*keys, PERIOD] if PERIOD in table.columns else keys
-    totals = [aggregates.get(name, F.sum)(name).alias(name) for name in table.columns if name not in keys]
-    merge(store, table, update, lambda stored, new: stored.union(new).groupBy(*keys).agg(*totals), label)
+    elif PERIOD not in table.columns:
+        store.replace(table, combine(store.read(table), typed(update, table)), label)
+    else:
+        with cached(typed(update, table)) as update:
+            periods = periods_of(update)
+            store.replace(table, combine(store.read(table, periods), update), label, periods)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A table of aggregates per ``keys``. Its other columns add up, unless ``aggregates`` combines them otherwise."""
+
+    table: Table
+    keys: Sequence[str]
+    aggregates: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+
+    def add_up(self, parts: DataFrame) -> DataFrame:
+        """One row for each key."""
+        values = (name for name in self.table.columns if name not in self.keys)
+        totals = parts.groupBy(*self.keys).agg(*(self.aggregates.get(name, F.sum)(name).alias(name) for name in values))
+        return totals.select(*self.table.columns)
 
+    def merge(self, store: Store, update: DataFrame, label: str) -> None:
+        """Add partial aggregates to the stored ones. For tables, or periods, that are cheap to rewrite."""
+        merge(store, self.table, update, lambda stored, new: self.add_up(stored.union(new)), label)
 
-def upsert(store: Store, table: Table, update: DataFrame, keys: Sequence[str], label: str) -> None:
-    """Insert the rows of ``update`` in place of the stored ones with the same non-null keys."""
-    merge(store, table, update, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), label)
+    def read(self, store: Store) -> DataFrame:
+        """The totals of a table to which partial aggregates were appended."""
+        return self.add_up(store.read(self.table))

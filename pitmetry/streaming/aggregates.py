@@ -1,12 +1,12 @@
 """Aggregates that stay exact however late a reading comes.
 
-No watermark closes a window here. Where the keys grow with the data, the stored table is the state:
-a batch is reduced to partial aggregates, and those are merged into the days that they touch.
-:mod:`pitmetry.streaming.watermarked` has the cheaper variants that give up on very late rows.
+No watermark closes a window here. A batch is reduced to partial aggregates. Those are merged into a table
+that is no larger than the fleet or the calendar, and appended to any other, where reading adds them up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,29 +17,38 @@ from pitmetry.functions.clock import HOUR, ONLINE_GAP, time_window
 from pitmetry.functions.labels import is_fault
 from pitmetry.jobs.statistics import MODEL_STATS
 from pitmetry.operators.filters import anomalous_readings, placed_readings
+from pitmetry.operators.joins import temperature_limit, with_limits
 from pitmetry.operators.messages import decode_messages
 from pitmetry.operators.monitoring import ACTIVE_ALERT_SPAN, status_board
 from pitmetry.operators.ranking import top_per_key
 from pitmetry.operators.statistics import add_model_sums, model_stats, with_model_means
-from pitmetry.schemas import CONFIGS, MACHINES, derived_table
-from pitmetry.session import cached, materialize
-from pitmetry.sources.store import Store
-from pitmetry.sources.upserts import accumulate, merge, periods_of, upsert, with_period
+from pitmetry.schemas import CONFIGS, MACHINES, READINGS, derived_table
+from pitmetry.session import materialize
+from pitmetry.sources.store import PERIOD, Store
+from pitmetry.sources.upserts import Tally, by_period, merge, with_period
+from pitmetry.streaming.following import Readings
 from pitmetry.streaming.runner import start
 
 WINDOW = {"window_start": "timestamp", "window_end": "timestamp"}
 
-HOURLY_ALERTS = derived_table("hourly_alerts", **WINDOW, readings="bigint", alerts="bigint", last_update="timestamp")
-ALERT_WINDOWS = derived_table(
-    "alert_windows",
-    **WINDOW,
-    machine_id="string",
-    alert_label="string",
-    alerts="bigint",
-    last_time="timestamp",
-    period="bigint",
+ALERT_WINDOWS = Tally(
+    derived_table(
+        "alert_windows", **WINDOW, machine_id="string", alert_label="string", alerts="bigint", last_time="timestamp"
+    ),
+    keys=[*WINDOW, "machine_id", "alert_label"],
+    aggregates={"last_time": F.max},
+)
+MACHINE_ALERTS = Tally(
+    derived_table(
+        "machine_alerts",
+        machine_id="string",
+        **dict.fromkeys(("readings", "new_readings", "faults", "overheats"), "bigint"),
+        last_alert_at="timestamp",
+    ),
+    keys=["machine_id"],
+    aggregates={"last_alert_at": F.max},
 )
-ONLINE_WINDOWS = derived_table("online_windows", **WINDOW, online_machines="bigint")
+ONLINE_WINDOWS = Tally(derived_table("online_windows", **WINDOW, online_machines="bigint"), keys=list(WINDOW))
 ONLINE_SIGHTINGS = derived_table("online_sightings", **WINDOW, machine_id="string", period="bigint")
 STATUS_BOARD = derived_table(
     "status_board",
@@ -60,21 +69,37 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.select(*bounds, *rows.drop("window").columns)
 
 
-def start_hourly_alerts(readings: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the fleet's readings and alerts per hour current. Spark's state holds one row per hour."""
-    hours = readings.groupBy(time_window("timestamp", HOUR)).agg(
-        F.count("*").alias("readings"), F.count_if(is_fault()).alias("alerts"), F.max("timestamp").alias("last_update")
-    )
+def hourly_alerts(keys: Sequence[str] = ()) -> Tally:
+    """The table of readings and alerts per hour and ``keys``, which are columns of the readings."""
+    groups = {**WINDOW, **{key: READINGS.columns[key] for key in keys}}
+    name = "_by_".join(("hourly_alerts", *keys))
+    table = derived_table(name, **groups, readings="bigint", alerts="bigint", last_update="timestamp")
+    return Tally(table, list(groups), {"last_update": F.max})
+
+
+HOURLY_ALERTS = hourly_alerts().table
 
-    def handle(changed: DataFrame, label: str) -> None:
-        # A batch must run even if the store has it already, or Spark couldn't rebuild its state.
-        upsert(store, HOURLY_ALERTS, materialize(changed), ["window_start"], label)
 
-    return start(flatten_window(hours), store, HOURLY_ALERTS.name, handle, every, output_mode="update")
+def start_hourly_alerts(
+    readings: Readings, store: Store, every: timedelta | None = None, keys: Sequence[str] = ()
+) -> StreamingQuery:
+    """Keep the readings and alerts per hour current: the fleet's, or those of each value of ``keys``, like the label."""
+    tally = hourly_alerts(keys)
+    needed = list(dict.fromkeys(("timestamp", "alert_label", *keys)))
+
+    def handle(batch: DataFrame, label: str) -> None:
+        hours = batch.groupBy(time_window("timestamp", HOUR), *keys).agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_fault()).alias("alerts"),
+            F.max("timestamp").alias("last_update"),
+        )
+        tally.merge(store, flatten_window(hours), label)
+
+    return start(readings.transform(lambda rows: rows.select(needed)), store, tally.table.name, handle, every)
 
 
 def start_alert_windows(
-    readings: DataFrame,
+    readings: Readings,
     store: Store,
     every: timedelta | None = None,
     length: timedelta = ACTIVE_ALERT_SPAN,
@@ -82,36 +107,66 @@ def start_alert_windows(
 ) -> StreamingQuery:
     """Keep the faults per machine and label current, in sliding windows."""
 
+    def faults(rows: DataFrame) -> DataFrame:
+        return anomalous_readings(rows).select("timestamp", "machine_id", "alert_label")
+
     def handle(batch: DataFrame, label: str) -> None:
         counts = batch.groupBy(time_window("timestamp", length, slide), "machine_id", "alert_label").agg(
             F.count("*").alias("alerts"), F.max("timestamp").alias("last_time")
         )
-        update = with_period(flatten_window(counts), "window_start")
-        accumulate(store, ALERT_WINDOWS, update, [*WINDOW, "machine_id", "alert_label"], label, last_time=F.max)
+        store.append(ALERT_WINDOWS.table, flatten_window(counts), label)
 
-    faults = anomalous_readings(readings).select("timestamp", "machine_id", "alert_label")
-    return start(faults, store, ALERT_WINDOWS.name, handle, every)
+    return start(readings.transform(faults), store, ALERT_WINDOWS.table.name, handle, every)
 
 
 def start_online_machines(
-    readings: DataFrame, store: Store, every: timedelta | None = None, length: timedelta = ONLINE_GAP
+    readings: Readings, store: Store, every: timedelta | None = None, length: timedelta = ONLINE_GAP
 ) -> StreamingQuery:
     """Keep the exact number of reporting machines per window current, by remembering who was seen in it."""
 
+    def sightings(rows: DataFrame) -> DataFrame:
+        return placed_readings(rows).select("timestamp", "machine_id")
+
+    def unknown(seen: DataFrame) -> DataFrame:
+        begins = F.unix_micros("window_start")
+        hours, *bounds = seen.agg(F.collect_set(PERIOD), F.min(begins), F.max(begins)).first()
+        touched = F.col("window_start").between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
+        known = store.read(ONLINE_SIGHTINGS, hours).where(touched)
+        return materialize(seen.join(known, ["window_start", "machine_id"], "left_anti"))
+
     def handle(batch: DataFrame, label: str) -> None:
         seen = batch.select(time_window("timestamp", length), "machine_id").distinct()
-        with cached(with_period(flatten_window(seen), "window_start")) as seen:
-            known = store.read(ONLINE_SIGHTINGS, periods_of(seen))
-            new = seen.join(known, ["window_start", "machine_id"], "left_anti")
-            arrivals = new.groupBy(*WINDOW).agg(F.count("*").alias("online_machines"))
-            accumulate(store, ONLINE_WINDOWS, arrivals, list(WINDOW), label)
-            store.append(ONLINE_SIGHTINGS, new, label)
+        seen = materialize(with_period(flatten_window(seen), "window_start"))
+        new = unknown(seen) if store.exists(ONLINE_SIGHTINGS) else seen
+        store.append(ONLINE_WINDOWS.table, new.groupBy(*WINDOW).agg(F.count("*").alias("online_machines")), label)
+        store.append(ONLINE_SIGHTINGS, by_period(new, "window_start", "machine_id"), label)
+
+    return start(readings.transform(sightings), store, ONLINE_WINDOWS.table.name, handle, every)
+
+
+def start_machine_alerts(readings: Readings, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Keep each machine's numbers of readings, faults and overheats current. ``new_readings`` came from messages.
+
+    A reading is judged by the fleet and the limit as they are when it is taken in.
+    """
+    is_hot = F.col("oil_temp_c") > temperature_limit(F.col("temp_threshold_max"))
+
+    def handle(batch: DataFrame, label: str) -> None:
+        limited = with_limits(batch, store.read(MACHINES), store.read(CONFIGS), "temp_threshold_max")
+        # Grouping by a struct keeps the aggregate out of the join's stage, where a busy machine couldn't be split.
+        counts = limited.groupBy(F.struct("machine_id").alias("machine")).agg(
+            F.count("*").alias("readings"),
+            F.count("ingested_at").alias("new_readings"),
+            F.count_if(is_fault()).alias("faults"),
+            F.count_if(is_hot).alias("overheats"),
+            F.max(F.when(is_fault() | is_hot, F.col("timestamp"))).alias("last_alert_at"),
+        )
+        MACHINE_ALERTS.merge(store, counts.withColumn("machine_id", F.col("machine.machine_id")), label)
 
-    sightings = placed_readings(readings).select("timestamp", "machine_id")
-    return start(sightings, store, ONLINE_WINDOWS.name, handle, every)
+    return start(readings, store, MACHINE_ALERTS.table.name, handle, every)
 
 
-def start_model_stats(readings: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def start_model_stats(readings: Readings, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep the model statistics current in place of the batch job. The first batch takes over its table."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -119,12 +174,12 @@ def start_model_stats(readings: DataFrame, store: Store, every: timedelta | None
 
     def handle(batch: DataFrame, label: str) -> None:
         stats = model_stats(batch, store.read(MACHINES))
-        if any(write.writer == MODEL_STATS.name for write in store.writes(MODEL_STATS.name)):
+        if any(write.writer == MODEL_STATS.name for write in store.history(MODEL_STATS.name)):
             merge(store, MODEL_STATS, stats, combine, label)
         else:
             store.replace(MODEL_STATS, stats, label)
 
-    measured = readings.select("machine_id", "timestamp", "oil_temp_c", "vibration_rms_mm_s")
+    measured = readings.transform(lambda rows: rows["machine_id", "timestamp", "oil_temp_c", "vibration_rms_mm_s"])
     return start(measured, store, MODEL_STATS.name, handle, every)
 
 

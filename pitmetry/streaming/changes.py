@@ -16,7 +16,7 @@ from pitmetry.streaming.runner import start
 def start_change_replay(requests: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Apply requests of all routes as they arrive. Each sees the brands and machines of earlier ones.
 
-    Within a batch, requests apply in order of arrival time. One that turns up in a later batch can't
-    take back a name that was granted, but it never overwrites a newer change of limits.
+    All waiting requests form one batch and apply in order of arrival time. One that turns up after that
+    can't take back a name that was granted, but it never overwrites a newer change of limits.
     """
     return start(requests, store, "change_replay", lambda batch, _: apply_requests(store, materialize(batch)), every)

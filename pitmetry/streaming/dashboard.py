@@ -1,44 +1,44 @@
-"""The table behind the live dashboard, refreshed while ingest keeps writing."""
+"""The live dashboard, refreshed while ingest keeps writing.
+
+A refresh reads only the new readings, and replaces the alert panel and the counters. The charts need no copy: they
+are cut from the stored readings, which are filed by day, for whatever range is asked.
+
+"Now" is the latest arrival of a reading, so no sender's clock can move it. Inherited readings have no arrival time.
+For them their own time counts, unless it lies in the future.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitmetry.operators.filters import trailing_readings
+from pitmetry.functions.clock import EPOCH, HOUR, ONLINE_GAP, days_from
+from pitmetry.operators.filters import anomalous_readings, trailing_readings
 from pitmetry.operators.monitoring import (
-    PANELS,
     RECENT_ALERT_SPAN,
     active_alerts,
-    fleet_size,
-    ingest_totals,
+    dashboard_series,
     newest_time,
-    online_machines,
-    recent_alert_count,
+    with_live_counters,
 )
-from pitmetry.schemas import MACHINES, READINGS, Table, derived_table
-from pitmetry.sources.store import APPEND, Store, Write
+from pitmetry.schemas import INGESTED, MACHINES, Table, derived_table
+from pitmetry.sources.store import APPEND, Store
 from pitmetry.sources.tables import empty_table, typed
 
 REFRESH_INTERVAL = timedelta(seconds=5)
 
-# How far back the charts reach. It covers the longest period that a counter looks at.
-CHART_SPAN = RECENT_ALERT_SPAN
-
-# One row per chart point, active alert or counter. ``metric`` is the machine, or the counter's name.
-DASHBOARD = derived_table(
+# One row per active alert or counter. ``metric`` is the machine, or the counter's name.
+_PANELS = derived_table(
     "dashboard", panel="string", metric="string", id="bigint", time="timestamp", value="double", alert_label="string"
 )
-
-_TOTALS = derived_table("dashboard_totals", total_records="bigint", last_update="timestamp")
+_TOTALS = derived_table("dashboard_totals", total_records="bigint", last_update="timestamp", now="timestamp")
+# The faults of the last hour and, without id and label, the last time of each machine that is online.
 _RECENT = derived_table(
-    "dashboard_readings",
-    **{name: READINGS.columns[name] for name in ("id", "timestamp", "machine_id", "alert_label", *PANELS.values())},
+    "dashboard_recent", id="bigint", timestamp="timestamp", machine_id="string", alert_label="string"
 )
 
 
@@ -51,52 +51,59 @@ def keep_refreshing(store: Store, ingest: StreamingQuery, every: timedelta = REF
     refresh_dashboard(store)
 
 
-def refresh_dashboard(store: Store, as_of: datetime | None = None) -> None:
-    """Replace the three charts, the alert panel and the counters, all from the same finished batches.
+def refresh_dashboard(store: Store) -> None:
+    """Bring the alert panel and the counters up to the same finished batch. Only the first call reads the history."""
+    upto = _last_write_number(store)
+    store.replace(_TOTALS, _totals(store, upto), f"upto-{upto}")
+    totals, now = store.read(_TOTALS), _now(store)
 
-    Only the first refresh reads the history. Later ones add what ingest stored since to running totals
-    and to a table of the last hour. ``as_of`` defaults to the time of the newest reading.
-    """
-    writes = store.writes(READINGS.name)
+    kept, new = _since_refresh(store, _RECENT, upto)
+    rows = kept.union(typed(new, _RECENT))
+    faults = trailing_readings(anomalous_readings(rows), RECENT_ALERT_SPAN, now)
+    online = trailing_readings(rows, ONLINE_GAP, now).groupBy("machine_id").agg(F.max("timestamp").alias("timestamp"))
+    store.replace(_RECENT, faults.unionByName(online, allowMissingColumns=True), f"upto-{upto}")
 
-    def add_totals(totals: DataFrame, new: DataFrame) -> DataFrame:
-        both = totals.union(ingest_totals(new))
-        return both.agg(F.sum("total_records").alias("total_records"), F.max("last_update").alias("last_update"))
+    recent = store.read(_RECENT)
+    alerts = active_alerts(recent, now).withColumnRenamed("machine_id", "metric").withColumn("panel", F.lit("alerts"))
+    counters = totals.select(F.lit("counters").alias("panel"), F.col("last_update").alias("time"), "total_records")
+    counters = with_live_counters(counters, recent, store.read(MACHINES), now)
+    counters = counters.unpivot(["panel", "time"], None, "metric", "value")
+    store.replace(_PANELS, alerts.unionByName(counters, allowMissingColumns=True))
 
-    totals = _catch_up(store, _TOTALS, writes, add_totals)
-    now = as_of or newest_time(totals.withColumnRenamed("last_update", "timestamp"))
-    recent = _catch_up(
-        store, _RECENT, writes, lambda kept, new: trailing_readings(kept.union(typed(new, _RECENT)), CHART_SPAN, now)
-    )
 
-    points = recent.select(
-        "id",
-        F.col("timestamp").alias("time"),
-        F.col("machine_id").alias("metric"),
-        *(F.col(measure).cast("double").alias(panel) for panel, measure in PANELS.items()),
-    ).unpivot(["id", "time", "metric"], list(PANELS), "panel", "value")
-    alerts = active_alerts(recent, now).withColumnRenamed("machine_id", "metric").withColumn("panel", F.lit("alerts"))
-    counters = totals.select(
-        F.lit("counters").alias("panel"),
-        F.col("last_update").alias("time"),
-        "total_records",
-        recent_alert_count(recent, now).scalar().alias("recent_alerts"),
-        fleet_size(store.read(MACHINES)).scalar().alias("total_machines"),
-        online_machines(recent, now).scalar().alias("online_machines"),
-    ).unpivot(["panel", "time"], None, "metric", "value")
-    panels = points.unionByName(alerts, allowMissingColumns=True).unionByName(counters, allowMissingColumns=True)
-    store.replace(DASHBOARD, panels)
-
-
-def _catch_up(
-    store: Store, state: Table, writes: list[Write], advance: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Bring ``state`` up to ``writes`` by ``advance(state, new readings)``. Its label says how far it got."""
-    done = store.writes(state.name)
-    unseen = [write for write in writes if not done or write.number > int(done[-1].label)]
-    if done and all(write.mode == APPEND for write in unseen):
-        rows = advance(store.read(state), store.read_writes(READINGS, unseen))
-    else:
-        rows = advance(empty_table(store.spark, state), store.read_as_of(READINGS, writes))
-    store.replace(state, rows, label=str(writes[-1].number if writes else 0))
-    return store.read(state)
+def dashboard(store: Store, span: timedelta = HOUR, end: datetime | None = None) -> DataFrame:
+    """The alerts and counters of the last refresh, and the charts' points for ``span`` up to ``end`` (default: now)."""
+    end = end or _now(store)
+    points = dashboard_series(store.read(INGESTED, days_from(end - span, end)), end - span, end)
+    return store.read(_PANELS).unionByName(points.drop("point_no"), allowMissingColumns=True)
+
+
+def reading_totals(store: Store) -> DataFrame:
+    """One row: total_records and last_update. Once the dashboard runs, this reads only what came since its refresh."""
+    return _totals(store, _last_write_number(store)).drop("now")
+
+
+def _last_write_number(store: Store) -> int:
+    last = store.last_write(INGESTED.name)
+    return last.number if last else 0
+
+
+def _now(store: Store) -> datetime:
+    return newest_time(store.read(_TOTALS), "now") or EPOCH
+
+
+def _totals(store: Store, upto: int) -> DataFrame:
+    totals, new = _since_refresh(store, _TOTALS, upto)
+    arrival = F.coalesce("ingested_at", F.when(F.col("timestamp") <= F.current_timestamp(), F.col("timestamp")))
+    both = totals.union(new.agg(F.count("*"), F.max("timestamp"), F.max(arrival)))
+    return both.agg(F.sum("total_records"), F.max("last_update"), F.max("now")).toDF(*_TOTALS.columns)
+
+
+def _since_refresh(store: Store, state: Table, upto: int) -> tuple[DataFrame, DataFrame]:
+    """``state`` and the readings appended since it was written. After any other change, no state and all readings."""
+    done = store.last_write(state.name)
+    unseen = [write for write in store.writes(INGESTED.name, done.batch if done else 0) if write.number <= upto]
+    if done and [write.mode for write in unseen] == [APPEND] * (upto - done.batch):
+        return store.read_writes(state, [done]), store.read_writes(INGESTED, unseen)
+    writes = [write for write in store.writes(INGESTED.name) if write.number <= upto]
+    return empty_table(store.spark, state), store.read_as_of(INGESTED, writes)

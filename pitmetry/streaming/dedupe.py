@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitmetry.functions.clock import DAY, period_number
+from pitmetry.functions.clock import HOUR, period_number
 from pitmetry.operators.messages import identify_messages
 from pitmetry.operators.ranking import first_per_key
 from pitmetry.schemas import MESSAGES, derived_table
-from pitmetry.session import cached
+from pitmetry.session import cached, materialize
 from pitmetry.sources.store import PERIOD, Store
 from pitmetry.sources.tables import typed
-from pitmetry.sources.upserts import periods_of
+from pitmetry.sources.upserts import by_period, periods_of
 from pitmetry.streaming.runner import start
 
 UNIQUE_MESSAGES = derived_table(
@@ -30,8 +30,8 @@ UNIDENTIFIED_MESSAGES = derived_table("unidentified_messages", **MESSAGES.column
 _KEY = ["machine_id", "event_time"]
 _ARRIVAL = ["received_at", "delivery_id"]
 
-# Senders choose the time, so days share their folders in a cycle. Else a wild clock could open millions.
-_DAY_CYCLE = 1024
+# Senders choose the time, so hours share their folders in a cycle. Else a wild clock could open millions.
+_HOUR_CYCLE = 2**14
 
 
 def start_dedupe(messages: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -41,23 +41,24 @@ def start_dedupe(messages: DataFrame, store: Store, every: timedelta | None = No
         usable = F.col("machine_id").isNotNull() & F.col("event_time").isNotNull()
         with cached(identify_messages(batch).withColumnRenamed("message_time", "event_time")) as identified:
             store.append(UNIDENTIFIED_MESSAGES, identified.where(~usable).hint("rebalance"), label)
-            period = F.pmod(period_number(F.col("event_time"), DAY), F.lit(_DAY_CYCLE))
+            period = F.pmod(period_number(F.col("event_time"), HOUR), F.lit(_HOUR_CYCLE))
             offered = typed(identified.where(usable).withColumn(PERIOD, period), UNIQUE_MESSAGES)
-            _keep_earliest(store, first_per_key(offered, _KEY, _ARRIVAL), label)
+            offered = materialize(first_per_key(offered, _KEY, _ARRIVAL))
+        new = _without_kept_keys(store, offered) if store.exists(UNIQUE_MESSAGES) else offered
+        store.append(UNIQUE_MESSAGES, by_period(new, "event_time", "machine_id"), label)
 
     return start(messages, store, UNIQUE_MESSAGES.name, handle, every)
 
 
-def _keep_earliest(store: Store, offered: DataFrame, label: str) -> None:
-    """New keys are appended. A day is rewritten only if a delivery turns up that precedes a kept one."""
-    if not store.exists(UNIQUE_MESSAGES):
-        store.append(UNIQUE_MESSAGES, offered, label)
-        return
-    with cached(offered):
-        periods = periods_of(offered)
-        kept = store.read(UNIQUE_MESSAGES, periods).select(*_KEY, F.struct(*_ARRIVAL).alias("kept"))
-        earlier = offered.join(kept, _KEY).where(F.struct(*_ARRIVAL) < F.col("kept")).drop("kept")
-        if corrected := periods_of(earlier):
-            others = store.read(UNIQUE_MESSAGES, corrected).join(earlier, _KEY, "left_anti")
-            store.replace(UNIQUE_MESSAGES, others.unionByName(earlier))
-        store.append(UNIQUE_MESSAGES, offered.join(store.read(UNIQUE_MESSAGES, periods), _KEY, "left_anti"), label)
+def _without_kept_keys(store: Store, offered: DataFrame) -> DataFrame:
+    """The deliveries with new keys. One that precedes a kept delivery takes its place, which rewrites that hour."""
+    time = F.unix_micros("event_time")
+    hours, *bounds = offered.agg(F.collect_set(PERIOD), F.min(time), F.max(time)).first()
+    in_range = F.col("event_time").between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
+    kept = store.read(UNIQUE_MESSAGES, hours).where(in_range).select(*_KEY, F.struct(*_ARRIVAL).alias("kept"))
+    compared = materialize(offered.join(kept, _KEY, "left"))
+    earlier = compared.where(F.struct(*_ARRIVAL) < F.col("kept")).drop("kept")
+    if corrected := periods_of(earlier):
+        others = store.read(UNIQUE_MESSAGES, corrected).join(earlier, _KEY, "left_anti")
+        store.replace(UNIQUE_MESSAGES, others.unionByName(earlier), periods=corrected)
+    return compared.where(F.col("kept").isNull())

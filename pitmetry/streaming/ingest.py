@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitmetry.operators.constraints import apply_defaults, highest_id
-from pitmetry.operators.messages import stamp_event_time, valid_readings, validate_messages
-from pitmetry.schemas import MACHINES, READINGS, derived_table
-from pitmetry.session import cached
+from pitmetry.operators.messages import stamp_event_time, validate_messages
+from pitmetry.schemas import INGESTED, MACHINES, READINGS, derived_table
+from pitmetry.session import cached, materialize
+from pitmetry.sources.database import Database
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import TableSource
+from pitmetry.streaming.following import Readings
 from pitmetry.streaming.runner import start, start_appending
 
-# The readings table as ingest writes it, with the delivery that each reading came from.
-INGESTED = replace(READINGS, columns={"delivery_id": "bigint", **READINGS.columns})
-
 QUARANTINE = derived_table("quarantine", delivery_id="bigint", received_at="timestamp", reason="string", body="string")
 
 EVENT_TIMES = derived_table(
@@ -59,17 +57,25 @@ def start_ingest(
         with cached(checked.withColumns({"body": F.when(rejected, F.col("body")), "timestamp": time})) as checked:
             store.append(QUARANTINE, checked.where(rejected).hint("rebalance"), label)
             readings = _with_ids(checked.where(~rejected), _last_reading_id(store))
+            readings = readings.withColumnRenamed("received_at", "ingested_at")
             store.append(INGESTED, apply_defaults(readings, INGESTED), label)
 
     return start(messages, store, _STREAM_PREFIX + feed, handle, every)
 
 
-def live_readings(messages: DataFrame, machines: DataFrame) -> DataFrame:
-    """The valid messages as a stream of readings, for streams that consume the queue beside ingest.
+def start_database_copy(
+    readings: Readings, database: Database, store: Store, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append the readings to their table in a relational database too. An id that it has isn't sent again."""
+
+    def handle(batch: DataFrame, _label: str) -> None:
+        first, last = batch.agg(F.min("id"), F.max("id")).first()
+        if first is not None and database.exists(READINGS):
+            copied = database.read(READINGS).where(F.col("id").between(first, last))
+            batch = materialize(batch.join(copied, "id", "left_anti"))
+        database.append(READINGS, batch)
 
-    A reading's id is its delivery id and its time is its arrival. The fleet is the one at the start.
-    """
-    return valid_readings(messages, machines).withColumnsRenamed({"delivery_id": "id", "received_at": "timestamp"})
+    return start(readings, store, "database_copy", handle, every)
 
 
 def ingested_readings(store: Store) -> DataFrame:
@@ -83,7 +89,7 @@ def _last_reading_id(store: Store) -> int:
     Ids rise from batch to batch, so the whole history is read only after something else wrote to it.
     """
     last, only_ingest = 0, True
-    for write in reversed(store.writes(READINGS.name)):
+    for write in store.history(READINGS.name):
         if not write.writer.startswith(_STREAM_PREFIX):
             only_ingest = False
         elif last := highest_id(store.read_writes(READINGS, [write]), READINGS.key):

@@ -1,8 +1,8 @@
 """Repairs that didn't hold: a join of the streams of maintenance reports and of faults.
 
 A stream-stream join would drop late rows or keep all state forever, and it would pair each report of
-a busy machine with each of its faults in one task. Here both sides are kept by day, and a batch
-recomputes the days of the machines that it touches.
+a busy machine with each of its faults in one task. Here a batch appends only what it adds to the join:
+its faults counted for all reports, and the stored faults counted for its reports.
 """
 
 from __future__ import annotations
@@ -10,63 +10,68 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitmetry.functions.clock import DAY
+from pitmetry.functions.clock import DAY, HOUR
 from pitmetry.operators.filters import anomalous_readings, placed_readings
 from pitmetry.operators.maintenance import faults_after_service
 from pitmetry.operators.requests import ADD_MAINTENANCE
 from pitmetry.schemas import derived_table
 from pitmetry.session import materialize
 from pitmetry.sources.store import PERIOD, Store
-from pitmetry.sources.upserts import periods_of, with_period
+from pitmetry.sources.upserts import Tally, by_period, periods_of, with_period
+from pitmetry.streaming.following import Readings
 from pitmetry.streaming.runner import start
 
-FAILED_REPAIRS = derived_table(
-    "failed_repairs",
-    request_id="bigint",
-    machine_id="string",
-    received_at="timestamp",
-    faults="bigint",
-    first_fault_id="bigint",
-    first_fault_at="timestamp",
-    first_label="string",
-    period="bigint",
-)
+_REPORT = {"request_id": "bigint", "machine_id": "string", "received_at": "timestamp"}
+_FAULT = {"id": "bigint", "machine_id": "string", "timestamp": "timestamp", "alert_label": "string"}
+_FIRST_FAULT = {"first_fault_id": "bigint", "first_fault_at": "timestamp", "first_label": "string"}
+
+
+def _of_first_fault(column: str) -> Column:
+    return F.min_by(column, F.struct("first_fault_at", "first_fault_id"))
+
 
-# Faults, and reports, which have no label and their request id as id.
-REPAIR_EVENTS = derived_table(
-    "repair_events", id="bigint", machine_id="string", timestamp="timestamp", alert_label="string", period="bigint"
+FAILED_REPAIRS = Tally(
+    derived_table("failed_repairs", **_REPORT, faults="bigint", **_FIRST_FAULT),
+    keys=list(_REPORT),
+    aggregates=dict.fromkeys(_FIRST_FAULT, _of_first_fault),
 )
 
+# Reports are few and are filed by day. Faults are filed by hour.
+REPAIR_REPORTS = derived_table("repair_reports", **_REPORT, period="bigint")
+REPAIR_FAULTS = derived_table("repair_faults", **_FAULT, period="bigint")
+
 
 def start_failed_repairs(
-    requests: DataFrame, readings: DataFrame, store: Store, every: timedelta | None = None, within: timedelta = DAY
+    requests: DataFrame, readings: Readings, store: Store, every: timedelta | None = None, within: timedelta = DAY
 ) -> StreamingQuery:
     """Keep the maintenance reports, valid or not, whose machine faulted again at most ``within`` later."""
-    days = range(math.ceil(within / DAY) + 1)
-    is_report = F.col("alert_label").isNull()
+    reach = range(math.ceil(within / HOUR) + 1)
 
     def handle(batch: DataFrame, label: str) -> None:
-        # The result is recomputed from the stored events, batch included, so here they are written first.
-        store.append(REPAIR_EVENTS, batch, label)
-        arrived = store.read_writes(REPAIR_EVENTS, store.writes(REPAIR_EVENTS.name)[-1:])
-        machines = materialize(arrived.select("machine_id").distinct())
-        report_days = {day - back for day in periods_of(arrived) for back in days}
-        fault_days = {day + ahead for day in report_days for ahead in days}
-
-        events = store.read(REPAIR_EVENTS, fault_days).join(machines, "machine_id", "left_semi")
-        events = materialize(events.where(~is_report | F.col(PERIOD).isin(report_days)).distinct())
-        reports = events.where(is_report).withColumnsRenamed({"id": "request_id", "timestamp": "received_at"})
-        failed = with_period(faults_after_service(reports, events, within), "received_at")
-        others = store.read(FAILED_REPAIRS, report_days).join(machines, "machine_id", "left_anti")
-        store.replace(FAILED_REPAIRS, others.unionByName(failed), label)
-
-    reported = requests.where(F.col("route") == ADD_MAINTENANCE).select(
-        F.col("request_id").alias("id"), "machine_id", F.col("received_at").alias("timestamp")
-    )
-    faults = anomalous_readings(readings).select("id", "machine_id", "timestamp", "alert_label")
-    both = placed_readings(faults.unionByName(reported, allowMissingColumns=True))
-    return start(with_period(both, "timestamp"), store, FAILED_REPAIRS.name, handle, every)
+        batch = materialize(with_period(batch, "timestamp"))
+        faults = batch.where(F.col("alert_label").isNotNull())
+        report_days = {(hour - back) * HOUR // DAY for hour in periods_of(batch) for back in reach}
+        known = store.read(REPAIR_REPORTS, report_days).drop(PERIOD)
+        offered = batch.where(F.col("alert_label").isNull()).drop("alert_label", PERIOD).toDF(*_REPORT)
+        reports = materialize(offered.distinct().join(known, "request_id", "left_anti"))
+
+        concerned = known.join(faults.select("machine_id").distinct(), "machine_id", "left_semi")
+        failures = faults_after_service(materialize(reports.unionByName(concerned)), faults, within)
+        if store.exists(REPAIR_FAULTS) and (hours := periods_of(with_period(reports, "received_at"))):
+            stored = store.read(REPAIR_FAULTS, {hour + ahead for hour in hours for ahead in reach})
+            earlier = materialize(stored.join(reports, "machine_id", "left_semi"))
+            failures = failures.union(faults_after_service(reports, earlier, within))
+
+        store.append(FAILED_REPAIRS.table, failures, label)
+        store.append(REPAIR_REPORTS, with_period(reports, "received_at", DAY), label)
+        store.append(REPAIR_FAULTS, by_period(faults, "timestamp", "id"), label)
+
+    # A report looks like a fault without a label.
+    reported = requests.where((F.col("route") == ADD_MAINTENANCE) & F.col("machine_id").isNotNull())
+    reported = reported.select(*_REPORT, F.lit(None).cast("string")).toDF(*_FAULT)
+    faulty = readings.transform(lambda rows: placed_readings(anomalous_readings(rows)).select(*_FAULT))
+    return start(faulty.union(placed_readings(reported)), store, FAILED_REPAIRS.table.name, handle, every)

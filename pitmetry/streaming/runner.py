@@ -18,15 +18,15 @@ from pitmetry.functions.clock import interval
 from pitmetry.schemas import Table
 from pitmetry.session import temporary_intermediates
 from pitmetry.sources.store import Store
+from pitmetry.streaming.following import StoredReadings
 
 
 def start(
-    stream: DataFrame,
+    stream: DataFrame | StoredReadings,
     store: Store,
     name: str,
     handle: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each batch, going on where the last run of ``name`` stopped.
 
@@ -34,15 +34,18 @@ def start(
     through what is there and ends. Select and filter in ``stream``: what ``handle`` leaves unused is
     still read from the source.
     """
+    follows_store = isinstance(stream, StoredReadings)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with temporary_intermediates(store.spark):
-            handle(batch, f"{name}-{number}")
+        rows = stream.batch(batch, number, store, f"_streams/{name}/taken") if follows_store else batch
+        if rows is not None:
+            with temporary_intermediates(store.spark):
+                handle(rows, f"{name}-{number}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.checkpoint_path(name))
+        (stream.trigger() if follows_store else stream)
+        .writeStream.option("checkpointLocation", store.checkpoint_path(name))
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()

@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitmetry.functions.clock import ONLINE_GAP, period_number, shifted
+from pitmetry.functions.clock import DAY, HOUR, ONLINE_GAP, period_number, shifted
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import temperature_limit, with_limits
+from pitmetry.operators.ranking import top_per_key
 from pitmetry.operators.sequences import in_order, previous
 from pitmetry.schemas import CONFIGS, MACHINES, Table, derived_table
 from pitmetry.session import materialize
-from pitmetry.sources.store import PERIOD, Store, Write
+from pitmetry.sources.store import PERIOD, Store
 from pitmetry.sources.tables import typed
-from pitmetry.sources.upserts import accumulate, periods_of, with_period
+from pitmetry.sources.upserts import by_period, merge, periods_of, with_period
+from pitmetry.streaming.following import Readings
 from pitmetry.streaming.runner import start
 
 OVERHEAT_ONSETS = derived_table(
@@ -40,114 +42,115 @@ _OUTAGE = {"machine_id": "string", "last_seen": "timestamp", "offline_at": "time
 PAST_OUTAGES = derived_table("past_outages", **_OUTAGE, period="bigint")
 OPEN_OUTAGES = derived_table("open_outages", **_OUTAGE)
 
-_SAMPLE = {"machine_id": "string", "period": "bigint", "timestamp": "timestamp", "id": "bigint"}
-HEARTBEATS = derived_table("heartbeats", **_SAMPLE)
-OIL_SAMPLES = derived_table("oil_samples", **_SAMPLE, oil_temp_c="decimal(10,2)", temp_max="decimal(10,2)")
-
-_MACHINE_DAY = ["machine_id", PERIOD]
-
 
 class History:
-    """The ``samples`` that a stream has seen, and their edges: the first and last of each machine and day.
+    """What a stream remembers of each machine's samples, in three tables.
 
-    The edges are enough to link up a batch that arrives in order. A day's samples are read back only
-    for the machines that get one in the middle of it.
+    - ``newest`` has one row per machine, which is all that a batch in order needs.
+    - ``samples`` is filed by hour. An hour is read back only if a late sample lands in it.
+    - ``bridges`` has the first sample of each machine's hour with the one before it, filed by day. It gives a
+      late sample its neighbours in other hours, however long the machine was silent.
     """
 
-    def __init__(self, store: Store, samples: Table):
-        self._store = store
-        self._samples = samples
-        self._fields = [name for name in samples.columns if name not in _MACHINE_DAY]
-        sample = "struct<" + ", ".join(f"{name}: {samples.columns[name]}" for name in self._fields) + ">"
-        self._edges = derived_table(
-            f"{samples.name}_edges", machine_id="string", period="bigint", first=sample, last=sample
-        )
+    def __init__(self, name: str, **values: str):
+        self._fields = {"timestamp": "timestamp", "id": "bigint", **values}
+        sample = "struct<" + ", ".join(f"{field}: {kind}" for field, kind in self._fields.items()) + ">"
+        self.newest = derived_table(f"{name}_newest", machine_id="string", **self._fields)
+        self.samples = derived_table(name, **self.newest.columns, period="bigint")
+        self.bridges = derived_table(f"{name}_bridges", **self.samples.columns, before=sample)
 
-    def add(self, samples: DataFrame, label: str, judge: Callable[[DataFrame], None]) -> None:
+    def add(self, store: Store, samples: DataFrame, label: str, judge: Callable[[DataFrame], None]) -> None:
         """Store a batch of samples, and call ``judge`` with all that get a new predecessor, as ``before``.
 
-        Those are the samples of the batch and the ones right after them. ``judge`` must write under
-        ``label``, so that its write is skipped if the batch is repeated after the edges have taken it in.
+        Those are the samples of the batch, marked ``is_new``, and the ones right after them. ``judge`` must write
+        under ``label``, so that its write is skipped if the batch is repeated after the history has taken it in.
         """
-        self._store.append(self._samples, with_period(samples, "timestamp"), label)
-        *earlier, newest = self._store.writes(self._samples.name)
-        batch = self._store.read_writes(self._samples, [newest])
-
+        batch = materialize(typed(samples, self.newest))
         timeline = batch.withColumn("is_new", F.lit(True))
-        if earlier:
-            neighbours = materialize(self._around(batch, earlier))
-            timeline = timeline.unionByName(neighbours.withColumn("is_new", F.lit(False)))
+        if store.exists(self.newest):
+            timeline = timeline.union(materialize(self._around(store, batch)).withColumn("is_new", F.lit(False)))
         before = previous(F.struct(*self._fields, "is_new"))
         linked = in_order(timeline, ["machine_id"], ["timestamp", "id"], before=before)
-        judge(linked.where(F.col("is_new") | F.col("before.is_new")))
-
-        accumulate(self._store, self._edges, self._edges_of(batch), ["machine_id"], label, first=F.min, last=F.max)
-
-    def last_seen(self) -> DataFrame:
-        """machine_id and the time of its newest sample, ``last_seen``."""
-        return self._store.read(self._edges).groupBy("machine_id").agg(F.max("last.timestamp").alias("last_seen"))
-
-    def _edges_of(self, batch: DataFrame) -> DataFrame:
-        sample = F.struct(*self._fields)
-        return batch.groupBy(*_MACHINE_DAY).agg(F.min(sample).alias("first"), F.max(sample).alias("last"))
-
-    def _around(self, batch: DataFrame, earlier: list[Write]) -> DataFrame:
-        """Samples of the ``earlier`` writes that include both neighbours of every sample in ``batch``."""
-        arrivals = batch.groupBy(*_MACHINE_DAY).agg(F.min("timestamp").alias("earliest"))
-        days = materialize(
-            self._store.read(self._edges)
-            .join(arrivals, "machine_id", "left_semi")
-            .join(arrivals, _MACHINE_DAY, "left")
-            .withColumn("is_disturbed", F.coalesce(F.col("earliest") <= F.col("last.timestamp"), F.lit(False)))
-        )
-        disturbed = days.where("is_disturbed")
-        same_days = self._store.read_writes(self._samples, earlier, periods_of(disturbed))
-        whole_days = same_days.join(disturbed, _MACHINE_DAY, "left_semi")
-        edges = F.inline(F.array_distinct(F.array("first", "last")))
-        return whole_days.unionByName(days.where(~F.col("is_disturbed")).select(*_MACHINE_DAY, edges))
+        linked = materialize(with_period(linked.where("is_new OR before.is_new"), "timestamp"))
+        judge(linked)
 
+        crossing = linked.where(~period_number(F.col("before.timestamp"), HOUR).eqNullSafe(F.col(PERIOD)))
+        bridges = with_period(crossing.withColumn("before", F.col("before").dropFields("is_new")), "timestamp", DAY)
+        store.append(self.bridges, bridges.hint("rebalance"), label)
+        store.append(self.samples, by_period(with_period(batch, "timestamp"), "machine_id", "id"), label)
+        merge(store, self.newest, _newest(batch), lambda stored, new: _newest(stored.union(new)), label)
 
-def _revise(store: Store, table: Table, judged: DataFrame, keys: list[str], label: str) -> None:
-    """Drop the stored alerts with the keys of ``judged``, and insert its rows with ``is_alert``."""
-    if store.has_write(table, label):
-        return
-    if not store.exists(table):
-        store.replace(table, judged.where("is_alert"), label)
+    def _around(self, store: Store, batch: DataFrame) -> DataFrame:
+        """Stored samples that include both neighbours of every sample in ``batch``."""
+        newest = store.read(self.newest)
+        hours = with_period(batch, "timestamp").groupBy("machine_id", PERIOD).agg(F.min("timestamp").alias("earliest"))
+        late = materialize(hours.join(newest, "machine_id").where(F.col("earliest") <= F.col("timestamp")))
+        around = newest.join(batch.select("machine_id").distinct(), "machine_id", "left_semi")
+        disturbed, today = late.agg(F.collect_set(PERIOD), period_number(F.max("timestamp"), DAY)).first()
+        if not disturbed:
+            return around
+
+        same_hours = store.read(self.samples, disturbed).join(late, ["machine_id", PERIOD], "left_semi")
+        bridges = store.read(self.bridges, range(min(disturbed) * HOUR // DAY, today + 1))
+        bridges = bridges.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(min(disturbed) * HOUR.seconds)))
+        ends = F.inline(F.array_compact(F.array("before", F.struct(*self._fields))))
+        other_hours = bridges.join(late, "machine_id", "left_semi").select("machine_id", ends)
+        return around.union(same_hours.drop(PERIOD)).union(other_hours).distinct()
+
+
+HEARTBEATS = History("heartbeats")
+OIL_SAMPLES = History("oil_samples", oil_temp_c="decimal(10,2)", temp_max="decimal(10,2)")
+
+
+def _newest(samples: DataFrame) -> DataFrame:
+    return top_per_key(samples, "machine_id", 1, F.desc("timestamp"), F.desc("id"))
+
+
+def _revise(store: Store, table: Table, judged: DataFrame, keys: list[str], may_exist: Column, label: str) -> None:
+    """Withdraw the stored alerts with the keys of ``judged``, then append its rows with ``is_alert``.
+
+    Only keys that ``may_exist`` are looked up, and only an hour that holds one of them is rewritten.
+    """
+    if store.has_write(table.name, label):
         return
-    judged = materialize(judged)
-    periods = periods_of(judged)
-    standing = store.read(table, periods).join(judged, keys, "left_anti")
-    store.replace(table, standing.unionByName(typed(judged.where("is_alert"), table)), label, periods)
+    if store.exists(table) and (doubtful := periods_of(judged.where(may_exist))):
+        if stale := periods_of(store.read(table, doubtful).join(judged, keys, "left_semi")):
+            store.replace(table, store.read(table, stale).join(judged, keys, "left_anti"), periods=stale)
+    store.append(table, by_period(judged.where("is_alert"), *keys), label)
 
 
-def start_overheat_onsets(readings: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def start_overheat_onsets(readings: Readings, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep one alert for each time that a machine's oil goes above its model's limit.
 
-    A reading is judged by the limit that is configured when it arrives.
+    A reading is judged by the fleet and the limit as they are when it arrives.
     """
-    history = History(store, OIL_SAMPLES)
     was_hot = F.coalesce(F.col("before.oil_temp_c") > F.col("before.temp_max"), F.lit(False))
     is_onset = (F.col("oil_temp_c") > F.col("temp_max")) & ~was_hot
 
+    def measured(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "machine_id", "timestamp", "oil_temp_c").dropna()
+
     def handle(batch: DataFrame, label: str) -> None:
         def judge(linked: DataFrame) -> None:
             judged = linked.withColumns({"previous_temp": F.col("before.oil_temp_c"), "is_alert": is_onset})
-            _revise(store, OVERHEAT_ONSETS, judged, ["id"], label)
+            _revise(store, OVERHEAT_ONSETS, judged, ["id"], ~F.col("is_new"), label)
 
         limited = with_limits(batch, store.read(MACHINES), store.read(CONFIGS), "temp_threshold_max")
-        history.add(limited.withColumn("temp_max", temperature_limit(F.col("temp_threshold_max"))), label, judge)
+        samples = limited.withColumn("temp_max", temperature_limit(F.col("temp_threshold_max")))
+        OIL_SAMPLES.add(store, samples, label, judge)
 
-    measured = placed_readings(readings).select("id", "machine_id", "timestamp", "oil_temp_c").dropna()
-    return start(measured, store, OVERHEAT_ONSETS.name, handle, every)
+    return start(readings.transform(measured), store, OVERHEAT_ONSETS.name, handle, every)
 
 
 def start_silence_alerts(
-    readings: DataFrame, store: Store, every: timedelta | None = None, max_gap: timedelta = ONLINE_GAP
+    readings: Readings, store: Store, every: timedelta | None = None, max_gap: timedelta = ONLINE_GAP
 ) -> StreamingQuery:
     """Keep the outages current: every silence of a machine longer than ``max_gap``. See :func:`outages`."""
-    history = History(store, HEARTBEATS)
     offline_at = shifted(F.col("last_seen"), max_gap)
 
+    def heartbeats(rows: DataFrame) -> DataFrame:
+        return placed_readings(rows).select("id", "machine_id", "timestamp")
+
     def handle(batch: DataFrame, label: str) -> None:
         def judge(linked: DataFrame) -> None:
             pauses = (
@@ -155,20 +158,21 @@ def start_silence_alerts(
                 .where(F.col("last_seen") < F.col("back_at"))
                 .withColumns({"offline_at": offline_at, "is_alert": offline_at < F.col("back_at")})
             )
-            _revise(store, PAST_OUTAGES, pauses, ["machine_id", "back_at"], label)
+            # A new heartbeat can tie with the stored one that ended an outage.
+            _revise(store, PAST_OUTAGES, pauses, ["machine_id", "back_at"], F.lit(True), label)
 
         # No outage fits between two readings in the same stretch of ``max_gap``, so its ends are enough.
         stretches = batch.groupBy("machine_id", period_number(F.col("timestamp"), max_gap)).agg(
             F.min("id").alias("id"), F.array_distinct(F.array(F.min("timestamp"), F.max("timestamp"))).alias("ends")
         )
-        history.add(stretches.select("machine_id", "id", F.explode("ends").alias("timestamp")), label, judge)
+        HEARTBEATS.add(store, stretches.select("machine_id", "id", F.explode("ends").alias("timestamp")), label, judge)
 
-        machines = history.last_seen().withColumns({"offline_at": offline_at, "back_at": F.lit(None)})
+        machines = store.read(HEARTBEATS.newest).withColumnRenamed("timestamp", "last_seen")
+        machines = machines.withColumns({"offline_at": offline_at, "back_at": F.lit(None)})
         now = machines.agg(F.max("last_seen")).scalar()
         store.replace(OPEN_OUTAGES, machines.where(F.col("offline_at") < now), label)
 
-    heartbeats = placed_readings(readings).select("id", "machine_id", "timestamp")
-    return start(heartbeats, store, "outages", handle, every)
+    return start(readings.transform(heartbeats), store, "outages", handle, every)
 
 
 def outages(store: Store) -> DataFrame:

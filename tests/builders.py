@@ -98,10 +98,8 @@ class CrashingStore(Store):
         super().__init__(store.spark, store.root, store.base)
         self.writes_left = writes
 
-    def commit(self, name, mode, label, save):
-        known = len(self.writes(name))
-        path = super().commit(name, mode, label, save)
-        self.writes_left -= len(self.writes(name)) - known
+    def _finish(self, name, write):
+        super()._finish(name, write)
+        self.writes_left -= 1
         if self.writes_left <= 0:
             raise Crash(f"stopped after writing {name}")
-        return path

@@ -64,6 +64,8 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", "sf0.01"))
 
 

@@ -22,12 +22,12 @@ STREAMS = {
     "stream_latest_telemetry": (aggregates.start_status_board, [MESSAGES], stored(aggregates.STATUS_BOARD)),
     "stream_similarity_alerts": (scoring.start_similarity_alerts, [MESSAGES], stored(scoring.SIMILARITY_ALERTS)),
     "stream_hourly_alerts": (aggregates.start_hourly_alerts, [READINGS], stored(aggregates.HOURLY_ALERTS)),
-    "stream_active_alert_windows": (aggregates.start_alert_windows, [READINGS], stored(aggregates.ALERT_WINDOWS)),
-    "stream_online_machines": (aggregates.start_online_machines, [READINGS], stored(aggregates.ONLINE_WINDOWS)),
+    "stream_active_alert_windows": (aggregates.start_alert_windows, [READINGS], aggregates.ALERT_WINDOWS.read),
+    "stream_online_machines": (aggregates.start_online_machines, [READINGS], aggregates.ONLINE_WINDOWS.read),
     "stream_model_stats": (aggregates.start_model_stats, [READINGS], stored(MODEL_STATS)),
     "stream_overheat_onsets": (transitions.start_overheat_onsets, [READINGS], stored(transitions.OVERHEAT_ONSETS)),
     "stream_silence_alerts": (transitions.start_silence_alerts, [READINGS], transitions.outages),
-    "stream_faults_after_service": (repairs.start_failed_repairs, [REQUESTS, READINGS], stored(repairs.FAILED_REPAIRS)),
+    "stream_faults_after_service": (repairs.start_failed_repairs, [REQUESTS, READINGS], repairs.FAILED_REPAIRS.read),
 }
 
 

@@ -31,7 +31,7 @@ def test_a_new_deployment_from_catalog_to_ranking(run, tmp_path):
     write_table(tmp_path, MESSAGES, deliveries([sound, leaking, "PING"]))
     run("job", "requests", *store)
     run("stream", "ingest", "--dashboard", *store)
-    run("stream", "overheat_onsets", "--from-queue", *store)
+    run("stream", "overheat_onsets", *store)
     run("job", "statistics", *store)
 
     assert "Caterpillar|95.50" in run("show", "model_ranking", *store)

@@ -13,8 +13,9 @@ from pitmetry.schemas import BRANDS, FANS, MACHINES, READINGS, derived_table
 from pitmetry.session import materialize, shared_folder, temporary_intermediates
 from pitmetry.sources.archive import DayArchive
 from pitmetry.sources.database import Database
-from pitmetry.sources.store import APPEND, MissingTableError, Store
-from pitmetry.sources.upserts import accumulate
+from pitmetry.sources.files import FileSystem
+from pitmetry.sources.store import APPEND, COMPACT, MissingTableError, Store, Write
+from pitmetry.sources.upserts import Tally
 from tests.builders import at, frame, reading, rows_of
 from tests.comparison import assert_same_rows
 
@@ -30,6 +31,10 @@ def tallies(spark, *rows):
     return frame(spark, TALLIES, [dict(zip(TALLIES.columns, row)) for row in rows])
 
 
+def by_text(rows):
+    return rows.orderBy("text")
+
+
 def test_a_result_is_empty_until_written_but_an_input_must_exist(store):
     assert store.read(NOTES).dtypes == [("text", "string")] and store.read(NOTES).isEmpty()
     with pytest.raises(MissingTableError):
@@ -63,10 +68,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
 
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, store):
-    accumulate(store, TALLIES, tallies(spark, ("a", 1, -1), ("a", 1, 2), (None, 1, 2)), ["name"], "1")
+    tally = Tally(TALLIES, ["name", "period"])
+    tally.merge(store, tallies(spark, ("a", 1, -1), ("a", 1, 2), (None, 1, 2)), "1")
     untouched = store.read(TALLIES, [-1]).inputFiles()
     for _ in range(2):
-        accumulate(store, TALLIES, tallies(spark, (None, 5, 2), ("b", 1, 3)), ["name"], "2")
+        tally.merge(store, tallies(spark, (None, 5, 2), ("b", 1, 3)), "2")
     assert store.read(TALLIES, [-1]).inputFiles() == untouched
     merged = rows_of(store.read(TALLIES), "period", "name", "total")
     assert merged == [(-1, "a", 1), (2, None, 6), (2, "a", 1), (3, "b", 1)]
@@ -80,7 +86,7 @@ def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
     store = Store(spark, tmp_path, grace=timedelta(0))
     for text in ("one", "two", "three"):
         store.replace(NOTES, notes(spark, text))
-    assert [write.number for write in store.writes(NOTES.name)] == [1, 4]
+    assert [write.number for write in store.history(NOTES.name)] == [4, 1]
     assert [Path(folder).name[:10] for folder in store.superseded(NOTES)] == ["0000000001"]
 
 
@@ -88,12 +94,12 @@ def test_compaction_keeps_the_rows_and_copies_each_append_once(spark, store):
     store.replace(NOTES, notes(spark, "start"))
     for batch, text in enumerate("cabe"):
         store.append(NOTES, notes(spark, text), f"feed-{batch}")
-    assert store.compact(NOTES, "text") == 3
+    assert store.compact(NOTES, by_text) == 3
     store.append(NOTES, notes(spark, "repeated"), "feed-2")
-    assert store.compact(NOTES, "text") == 0
+    assert store.compact(NOTES, by_text) == 0
     for batch, text in enumerate("df", start=4):
         store.append(NOTES, notes(spark, text), f"feed-{batch}")
-    assert store.compact(NOTES, "text") == 2
+    assert store.compact(NOTES, by_text) == 2
 
     assert rows_of(store.read(NOTES), "text") == [*"abcdef", "start"]
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 4
@@ -101,24 +107,57 @@ def test_compaction_keeps_the_rows_and_copies_each_append_once(spark, store):
 
 
 def test_an_append_that_finishes_during_a_compaction_survives(spark, store):
-    def save_slowly(path):
-        assert Store(spark, store.root).compact(NOTES, "text") == 2
-        notes(spark, "d").write.parquet(path)
+    def arrange_slowly(rows):
+        Store(spark, store.root).append(NOTES, notes(spark, "d"))
+        return rows
 
     for text in "abc":
         store.append(NOTES, notes(spark, text))
-    store.commit(NOTES.name, APPEND, "", save_slowly)
+    assert store.compact(NOTES, arrange_slowly) == 2
     assert rows_of(store.read(NOTES), "text") == [*"abcd"]
 
 
 def test_a_compacted_period_can_still_be_replaced(spark, store):
     for name in "abc":
         store.append(TALLIES, tallies(spark, (name, 1, 1), (name, 1, 2)))
-    assert store.compact(TALLIES, "period") == 2
+    assert store.compact(TALLIES, lambda rows: rows) == 2
     store.replace(TALLIES, tallies(spark, ("d", 1, 2)))
     assert rows_of(store.read(TALLIES), "period", "name") == [(1, "a"), (1, "b"), (1, "c"), (2, "d")]
 
 
+def test_appends_on_both_sides_of_a_replaced_period_are_compacted(spark, store):
+    store.append(TALLIES, tallies(spark, ("a", 1, 1), ("a", 1, 2)))
+    store.replace(TALLIES, tallies(spark, ("b", 1, 2)))
+    for name in "cd":
+        store.append(TALLIES, tallies(spark, (name, 1, 2)))
+    assert store.compact(TALLIES, lambda rows: rows) == 2
+    assert rows_of(store.read(TALLIES), "period", "name") == [(1, "a"), (2, "b"), (2, "c"), (2, "d")]
+    assert len(store.superseded(TALLIES)) == 3
+
+
+def test_a_batch_lists_as_little_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
+    listed, glob = [], FileSystem.glob
+
+    def counted_glob(*arguments):
+        listed.extend(found := glob(*arguments))
+        return found
+
+    def cost_after(batches):
+        store = Store(spark, tmp_path / str(batches))
+        # The earlier batches are made up for the test: markers without rows.
+        earlier = [Write(number, "0", APPEND, f"feed-{number}") for number in range(1, batches + 1)]
+        for write in [*earlier, Write(batches - 1, "1", COMPACT, "1")]:
+            Path(store.path(NOTES.name, write)).mkdir(parents=True)
+            Path(store.path(NOTES.name, write), "_COMMITTED").touch()
+        listed.clear()
+        store.append(NOTES, notes(spark, "new"), f"feed-{batches + 1}")
+        assert rows_of(store.read(NOTES), "text") == ["new"]
+        return len(listed)
+
+    monkeypatch.setattr(FileSystem, "glob", counted_glob)
+    assert cost_after(20_150) < 2 * cost_after(150)
+
+
 def test_the_last_label_of_a_stream_outlives_a_replacement_by_a_job(spark, store):
     for batch in range(2):
         store.append(NOTES, notes(spark, "streamed"), f"feed-{batch}")

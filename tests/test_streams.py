@@ -1,17 +1,20 @@
 """What each stream does with late, repeated and unusable input."""
 
+import shutil
 from datetime import timedelta
-from functools import partial
 
 import pytest
 
 from pitmetry.jobs.compaction import compact_appends
 from pitmetry.jobs.statistics import MODEL_STATS, refresh_statistics
 from pitmetry.operators import monitoring
+from pitmetry.plans import monitoring as views
+from pitmetry.plans import streams
 from pitmetry.plans.sql import statement
-from pitmetry.schemas import MACHINES, MESSAGES, READINGS
+from pitmetry.schemas import CONFIGS, MACHINES, MESSAGES, READINGS
 from pitmetry.sources.queue import kafka_deliveries
-from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, scoring, transitions, watermarked
+from pitmetry.streaming import aggregates, dashboard, dedupe, ingest, scoring, transitions
+from pitmetry.streaming.following import StoredReadings
 from tests.builders import at, body, deliveries, frame, reading, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.streams import STREAMS, arrive, drain_through_crashes
@@ -37,7 +40,7 @@ def test_ingest_stores_each_valid_delivery_once_with_a_new_id(store, inbox, awkw
     valid_messages = statement("parts/valid_messages")
     valid = f"SELECT * EXCLUDE (message_time) RENAME (received_at AS timestamp) FROM ({valid_messages})"
     added = ingest.ingested_readings(store)
-    assert_same_rows(added.drop("id", "wear_metals_ppm"), run_sql(awkward_dir, valid))
+    assert_same_rows(added.drop("id", "wear_metals_ppm", "ingested_at"), run_sql(awkward_dir, valid))
     ids = rows_of(added, "id")
     assert len(set(ids)) == len(ids) and min(ids) > max(row["id"] for row in awkward_rows[READINGS])
     assert store.read(READINGS).count() == len(awkward_rows[READINGS]) + len(ids)
@@ -52,7 +55,7 @@ def test_ingest_and_the_dashboard_go_on_across_a_compaction(store, inbox, awkwar
     valid = run_sql(awkward_dir, f"SELECT delivery_id FROM ({statement('parts/valid_messages')})")
     assert_same_rows(ingest.ingested_readings(store).select("delivery_id"), valid)
     assert_same_rows(store.read(ingest.QUARANTINE), run_sql(awkward_dir, statement("stream_quarantine")))
-    total = rows_of(store.read(dashboard.DASHBOARD).where("metric = 'total_records'"), "value")
+    total = rows_of(dashboard.dashboard(store).where("metric = 'total_records'"), "value")
     assert total == [len(set(rows_of(store.read(READINGS), "id")))] == [len(awkward_rows[READINGS]) + len(valid)]
 
 
@@ -129,12 +132,12 @@ def test_scoring_resumes_with_the_model_that_it_started_with(spark, store, inbox
 def test_dashboard_follows_ingest_and_a_replaced_history(spark, store, inbox, awkward_rows):
     def assert_current():
         dashboard.refresh_dashboard(store)
-        board, readings = store.read(dashboard.DASHBOARD), store.read(READINGS)
+        board, readings = dashboard.dashboard(store, timedelta(days=3)), store.read(READINGS)
         now = monitoring.newest_time(readings)
         counters = monitoring.global_monitoring(readings, store.read(MACHINES), now).drop("last_update").first()
         assert dict(rows_of(board.where("panel = 'counters'"), "metric", "value")) == counters.asDict()
         assert rows_of(board.where("panel = 'alerts'"), "id") == rows_of(monitoring.active_alerts(readings, now), "id")
-        points = monitoring.dashboard_series(readings, now - dashboard.CHART_SPAN, now).drop("point_no")
+        points = monitoring.dashboard_series(readings, now - timedelta(days=3), now).drop("point_no")
         assert_same_rows(board.where(board["panel"].isin(*monitoring.PANELS)).drop("alert_label"), points)
 
     assert_current()
@@ -145,30 +148,84 @@ def test_dashboard_follows_ingest_and_a_replaced_history(spark, store, inbox, aw
     assert_current()
 
 
-def run_watermarked(spark, inbox, operator, batches):
-    for rows in batches:
-        write_table(inbox.folder, READINGS, rows)
-        writer = operator(inbox.stream(READINGS)).writeStream.trigger(availableNow=True)
-        writer.start(f"{inbox.folder}/out", checkpointLocation=f"{inbox.folder}/progress").awaitTermination()
-    return spark.read.parquet(f"{inbox.folder}/out")
+def test_a_clock_in_the_future_does_not_empty_the_dashboard(store, inbox):
+    messages = [body(timestamp="2025-05-01T00:00:00", alert_label="Fuite"), body(timestamp="2035-01-01T00:00:00")]
+    for message in messages:
+        write_table(inbox.folder, MESSAGES, deliveries([message], seconds=30 * 86_400 + 1860))
+        ingest.start_ingest(inbox.stream(MESSAGES), store, trust_clocks=True).awaitTermination()
+        dashboard.refresh_dashboard(store)
+        shown = rows_of(dashboard.dashboard(store).where("panel <> 'counters'"), "panel")
+        assert shown == ["alerts", "fuel", "oil_temp", "vibration"]
+
+
+def test_time_ranges_open_no_other_day_of_the_store(spark, store, inbox):
+    later = 30 * 86_400
+    arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body()]) + deliveries([body(alert_label="x")], later))
+    dashboard.refresh_dashboard(store)
+    total = store.read(READINGS).count()
+    # The file of the first day is damaged on purpose: a read that opened it would fail.
+    with open(min(ingest.ingested_readings(store).inputFiles()).removeprefix("file:"), "wb") as file:
+        file.write(b"not parquet")
+    assert views.dashboard_series(spark, store, at(later), at(later + 60)).count() == 3
+    assert rows_of(views.active_alerts(spark, store, at(later)), "alert_label") == ["x"]
+    assert rows_of(views.global_monitoring(spark, store), "total_records", "recent_alerts") == [(total, 1)]
+
+
+def test_a_follower_counts_every_stored_reading_once(spark, store, inbox, awkward_rows, awkward_dir):
+    for part in range(4):
+        arrive(inbox, ingest.start_ingest, store, MESSAGES, awkward_rows[MESSAGES][part::4])
+        compact_appends(store)
+        for folder in store.superseded(READINGS):
+            shutil.rmtree(folder)
+        if part != 1:
+            drain_through_crashes(aggregates.start_machine_alerts, [StoredReadings(store)], store)
+    aggregates.start_machine_alerts(StoredReadings(store), store).awaitTermination()
+    assert_same_rows(aggregates.MACHINE_ALERTS.read(store), run_sql(awkward_dir, statement("ingest_to_alerts_job")))
+    counted = sum(rows_of(streams.stream_hourly_alerts(spark, store), "readings"))
+    assert counted == store.read(READINGS).where("timestamp IS NOT NULL").count()
+
+
+def test_a_follower_joins_a_stream_of_files(spark, store, awkward_dir):
+    expected = run_sql(awkward_dir, statement("stream_faults_after_service"))
+    assert_same_rows(streams.stream_faults_after_service(spark, store), expected)
+
+
+def test_a_machine_that_is_added_meanwhile_raises_its_alert(spark, store, inbox):
+    store.replace(READINGS, frame(spark, READINGS, []))
+    follower = transitions.start_overheat_onsets(StoredReadings(store), store, every=timedelta(milliseconds=200))
+
+    def let_batches_pass():
+        awaited = (follower.lastProgress or {"batchId": -1})["batchId"] + 2
+        while (follower.lastProgress or {"batchId": -1})["batchId"] < awaited:
+            assert not follower.awaitTermination(0.1)
+
+    try:
+        let_batches_pass()
+        model = {"type_id": 77, "brand_id": 77}
+        store.append(MACHINES, frame(spark, MACHINES, [{"machine_id": "new", **model}]))
+        store.append(CONFIGS, frame(spark, CONFIGS, [{"config_id": 777, "temp_threshold_max": 40, **model}]))
+        arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body(machine_id="new", oil_temp_c=50)]))
+        let_batches_pass()
+    finally:
+        follower.stop()
+    assert rows_of(store.read(transitions.OVERHEAT_ONSETS), "machine_id", "temp_max") == [("new", 40)]
 
 
-def test_redeliveries_are_dropped_across_a_restart(spark, inbox):
-    batches = [[reading(1, 0), reading(2, 0, "B"), reading(3, None)], [reading(4, 0), reading(5, 10)]]
-    kept = run_watermarked(spark, inbox, lambda rows: watermarked.drop_redeliveries(rows, timedelta(hours=1)), batches)
-    assert rows_of(kept, "id") == [1, 2, 5]
+def test_stored_readings_reach_the_database_once(store, inbox, database):
+    database.append(READINGS, store.read(READINGS).where("id % 2 = 0"))
+    for _ in range(2):
+        arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body()]))
+        ingest.start_database_copy(StoredReadings(store), database, store).awaitTermination()
+    assert_same_rows(database.read(READINGS), store.read(READINGS))
 
 
-@pytest.mark.parametrize(
-    "operator, column",
-    [(watermarked.closed_alert_windows, "alerts"), (watermarked.closed_online_windows, "online_machines")],
-)
-def test_a_closed_window_counts_late_readings_only_within_the_delay(spark, inbox, operator, column):
-    arrivals = [[(0, "A"), (200, "A")], [(60, "B"), (9000, "A")], [(61, "C")]]
-    batches = [[reading(time, time, machine, alert_label="Fuite") for time, machine in rows] for rows in arrivals]
-    windows = partial(operator, delay=timedelta(minutes=5), length=timedelta(minutes=2))
-    closed = run_watermarked(spark, inbox, windows, batches)
-    assert rows_of(closed, "window_start", column) == [(at(0), 2), (at(120), 1)]
+def test_hours_can_be_counted_per_label_however_late_a_reading_comes(store, inbox):
+    for seconds, label in [(0, "Fuite"), (9 * 86_400, None), (1, "Fuite"), (2, "Normal")]:
+        write_table(inbox.folder, READINGS, [reading(seconds, seconds, alert_label=label)])
+    readings = inbox.stream(READINGS, files_per_batch=1)
+    aggregates.start_hourly_alerts(readings, store, keys=["alert_label"]).awaitTermination()
+    hours = aggregates.hourly_alerts(["alert_label"]).read(store)
+    assert rows_of(hours, "alert_label", "readings", "alerts") == [(None, 1, 0), ("Fuite", 2, 2), ("Normal", 1, 0)]
 
 
 def test_kafka_records_become_distinct_deliveries(spark):
