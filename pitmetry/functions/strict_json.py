@@ -1,8 +1,8 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-Values are read as variants. That keeps the written digits of a number, tells a number from a quoted
-one, and tells an absent key (SQL null) from a null value (variant null), all in one parse. Converting
-variants is slow, so :func:`plain_object` offers a short cut for objects that need none of this care.
+Values are read as variants. That tells a number from a quoted one, and an absent key (SQL null) from a
+null value (variant null), all in one parse. Converting variants is slow, so :func:`plain_object` offers
+a short cut for objects that need none of this care.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ _OPTIONS = {
 # A key that no sender can know, so that no text can imitate the end of the wrapper around it.
 _SEAL = f"_{secrets.token_hex(8)}"
 
+# A number that is no key, with all that lies between it and the number before.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\-\d]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+
 # The JSON kind of a variant by the first letters of its SQL type. Every other type is a number.
 _KINDS = {"STRI": "string", "VOID": "null", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
 
@@ -40,6 +46,11 @@ def plain_object(text: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(F.when(is_plain, text), f"{columns}, _corrupt string", _OPTIONS)
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON with each number as a string of its written digits, which a variant would round. Invalid JSON stays so."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
 def _parse_once(text: Column, object_type: str) -> Column:
     """A generator of exactly one row: the parsed object, or null if ``text`` is anything else.
 

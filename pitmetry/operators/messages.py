@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import ONLINE_GAP, iso_timestamp, micros, micros_between, parse_timestamp
-from pitmetry.functions.strict_json import last_entries, object_fields, object_map, plain_object, value_kind
+from pitmetry.functions.strict_json import (
+    last_entries,
+    object_fields,
+    object_map,
+    plain_object,
+    quote_numbers,
+    value_kind,
+)
 from pitmetry.schemas import MEASURES, NORMAL, READINGS
 
 MESSAGE_FIELDS = {"machine_id": "string", "timestamp": "string", "alert_label": "string", **MEASURES}
@@ -21,7 +28,8 @@ REQUIRED_KEYS = ("machine_id", *MEASURES)
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Such a number rounds to 0 anyway, but working that out from "1e-99999999" would block a task for minutes.
-_VANISHING_EXPONENT = r"[eE]-0*[1-9]\d{4,}"
+# And "0e99" would pass for a number of a hundred digits.
+_VANISHING_EXPONENT = r"[eE]-0*[1-9]\d{4,}|\A(\s*[+-]?[0.]++)[eE]\+?\d+"
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def _decoding_steps(_context: SparkContext) -> tuple[dict[str, Column], ...]:
     return (
         {"_quick": plain_object(F.col("body"), MESSAGE_FIELDS)},
         {"_quick": F.when(is_complete, quick)},
-        {"_variants": object_fields(F.when(quick.isNull(), F.col("body")), MESSAGE_KEYS)},
+        {"_variants": object_fields(F.when(quick.isNull(), quote_numbers(F.col("body"))), MESSAGE_KEYS)},
         {"_careful": _converted(variants)},
         {"_values": F.coalesce(quick, careful)},
         {**values, "reason": reason},
@@ -73,7 +81,7 @@ def _converted(variants: Column) -> Column:
     """A message's variants in the shape of a plain message. A value that doesn't convert is null."""
     values = {key: variants[key].try_cast("string") for key in MESSAGE_KEYS}
     for name, sql_type in MEASURES.items():
-        values[name] = F.regexp_replace(values[name], _VANISHING_EXPONENT, "e-9999").try_cast(sql_type)
+        values[name] = F.regexp_replace(values[name], _VANISHING_EXPONENT, "$1e-9999").try_cast(sql_type)
     values["alert_label"] = F.when(variants["alert_label"].isNull(), NORMAL).otherwise(values["alert_label"])
     values["_corrupt"] = F.lit(None)
     return F.when(variants.isNotNull(), F.struct(*(value.alias(key) for key, value in values.items())))
@@ -86,7 +94,7 @@ def _flaw(variants: Column, values: Column) -> Column:
         return value.try_cast("string").isNotNull()
 
     def is_no_number(value: Column) -> Column:
-        return (value_kind(value) != "number") & ~value.try_cast("string").rlike(_DECIMAL_NUMBER)
+        return ~value.try_cast("string").rlike(_DECIMAL_NUMBER)
 
     lost = F.filter(F.array(*(F.when(values[name].isNull(), variants[name]) for name in MEASURES)), was_sent)
     return (

@@ -43,6 +43,8 @@ def test_only_strict_json_objects_are_messages(spark):
         body({"extra": '"tab\tinside"'}),
         body({"extra": r'"\x41"'}),
         '"text"',
+        body()[:-1] + ", 1: 2}",
+        body({"extra": "1."}),
     ]
     assert decoded(spark, lax, "reason") == [("malformed",)] * len(lax)
 
@@ -95,6 +97,21 @@ def test_numbers_are_rounded_from_their_written_digits(spark):
     assert decoded(spark, bodies, "reason", "oil_temp_c") == list(cases.values())
 
 
+def test_long_numbers_keep_their_digits_on_both_ways_of_decoding(spark):
+    nines = "1.004" + "9" * 45
+    cases = [
+        ({"idle_time_pct": "1.00499999999999999999e0"}, (Decimal("1.00"), "Normal", "A")),
+        ({"idle_time_pct": "9.9999499999999999999e2"}, (Decimal("999.99"), "Normal", "A")),
+        ({"idle_time_pct": nines}, (Decimal("1.00"), "Normal", "A")),
+        ({"idle_time_pct": nines, "alert_label": "null"}, (Decimal("1.00"), None, "A")),
+        ({"idle_time_pct": "0e99", "alert_label": "1.50", "machine_id": "1e3"}, (0, "1.50", "1e3")),
+        ({"alert_label": r'"a\" 1.50 \\"', "extra": str(list(range(20_000)))}, (1.5, 'a" 1.50 \\', "A")),
+    ]
+    bodies = [lead + body(raw) for lead in ("", " ") for raw, _ in cases]
+    outcomes = decoded(spark, bodies, "reason", "idle_time_pct", "alert_label", "machine_id")
+    assert outcomes == [(None, *values) for _, values in cases] * 2
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.decimals(-1100, 1100, places=3) | st.decimals(-1100, 1100, places=22), min_size=50, max_size=200))
 def test_rounding_and_overflow_agree_with_decimal_arithmetic(spark, numbers):
