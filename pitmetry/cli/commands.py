@@ -144,8 +144,8 @@ JOBS = {
         "Replace the report with one line per machine", lambda at: housekeeping.refresh_health_report(at.store)
     ),
     "config_history": Command(
-        "Replace the versions that the pending requests would give each model's limits",
-        lambda at: housekeeping.refresh_config_history(at.store, at.store.read(REQUESTS)),
+        "Replace the versions that applied and pending requests give each model's limits",
+        lambda at: housekeeping.refresh_config_history(at.store, at.store),
     ),
     "audit_links": Command("Store the orphaned rows and count them", lambda at: housekeeping.audit_links(at.store)),
 }

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import DAY
+from pitmetry.jobs.intake import limit_changes
 from pitmetry.operators import audits, requests
 from pitmetry.operators.estimates import hourly_machine_sketches
 from pitmetry.operators.maintenance import health_report
 from pitmetry.operators.quality import stored_copies, without_copies
 from pitmetry.operators.summaries import HOURLY_KEY, hourly_sums
-from pitmetry.schemas import ADJUSTABLE_LIMITS, CONFIGS, MACHINES, MAINTENANCE_LOG, READINGS, derived_table
+from pitmetry.schemas import ADJUSTABLE_LIMITS, CONFIGS, INGESTED, MACHINES, MAINTENANCE_LOG, READINGS, derived_table
 from pitmetry.session import materialize
 from pitmetry.sources.store import PERIOD, Store
+from pitmetry.sources.tables import TableSource
 from pitmetry.sources.upserts import Tally, with_period
 
 REMOVED_COPIES = derived_table(
@@ -68,9 +70,8 @@ ORPHANED_ROWS = derived_table(
 
 def remove_stored_copies(store: Store) -> None:
     """Replace the history by one without the readings that were stored twice, and list those."""
-    readings = store.read(READINGS)
-    store.replace(REMOVED_COPIES, stored_copies(readings))
-    store.replace(READINGS, without_copies(readings, store.read(REMOVED_COPIES)))
+    store.replace(REMOVED_COPIES, stored_copies(store.read(READINGS)))
+    store.replace(INGESTED, without_copies(store.read(INGESTED), store.read(REMOVED_COPIES)))
 
 
 def merge_hourly_summary(store: Store, loads: int = 1) -> None:
@@ -104,10 +105,9 @@ def refresh_health_report(store: Store, as_of: datetime | None = None) -> None:
     store.replace(HEALTH_REPORT, health_report(*map(store.read, (MACHINES, READINGS, MAINTENANCE_LOG)), as_of))
 
 
-def refresh_config_history(store: Store, pending: DataFrame) -> None:
-    """Replace the versions of each model's limits: the stored ones, then those that ``pending`` requests make."""
-    configs = store.read(CONFIGS)
-    store.replace(CONFIG_HISTORY, requests.config_history(configs, requests.decide_config_updates(pending, configs)))
+def refresh_config_history(source: TableSource, store: Store) -> None:
+    """Replace the versions of each model's limits: the original one, then one for each applied or pending request."""
+    store.replace(CONFIG_HISTORY, requests.config_history(*limit_changes(source)))
 
 
 def audit_links(store: Store) -> DataFrame:

@@ -24,11 +24,13 @@ from pitmetry.schemas import (
     MACHINE_TYPES,
     MACHINES,
     MAINTENANCE_LOG,
+    REQUESTS,
     SITES,
     derived_table,
 )
 from pitmetry.session import materialize, side_by_side
 from pitmetry.sources.store import Store
+from pitmetry.sources.tables import TableSource, empty_table, typed
 
 _DECISION = {"request_id": "bigint", "received_at": "timestamp", "outcome": "string"}
 
@@ -46,6 +48,9 @@ CONFIG_LEDGER = derived_table(
 )
 MAINTENANCE_LEDGER = derived_table("maintenance_requests", **_DECISION, **MAINTENANCE_LOG.columns)
 
+# Each configuration that a request changed, as it was before the first change.
+ORIGINAL_CONFIGS = derived_table("original_configurations", **CONFIGS.columns)
+
 # For each route, its ledger and the table that it changes.
 _ROUTES = {
     rules.ADD_BRAND: (BRAND_LEDGER, BRANDS),
@@ -121,8 +126,11 @@ def update_configs(store: Store, requests: DataFrame) -> None:
     """Set each configuration's adjustable limits to those of its newest valid request."""
 
     def apply(accepted: DataFrame, label: str) -> None:
+        touched = accepted.select("config_id").distinct()
+        first_changed = touched.join(store.read(ORIGINAL_CONFIGS), "config_id", "left_anti")
+        store.append(ORIGINAL_CONFIGS, store.read(CONFIGS).join(first_changed, "config_id", "left_semi"), label)
         # The whole ledger of a touched configuration decides, so a request that comes late can't win.
-        decisions = store.read(CONFIG_LEDGER).join(accepted.select("config_id").distinct(), "config_id", "left_semi")
+        decisions = store.read(CONFIG_LEDGER).join(touched, "config_id", "left_semi")
         store.replace(CONFIGS, rules.update_configs(store.read(CONFIGS), decisions), label)
 
     _intake(
@@ -158,6 +166,23 @@ def apply_requests(store: Store, requests: DataFrame) -> None:
     side_by_side(store.spark, additions, lambda: update_configs(store, requests))
 
 
+def forget_requests(store: Store) -> None:
+    """Empty the ledgers, for a catalog that is built anew. Every request will then be decided again."""
+    for table in filter(store.exists, (ORIGINAL_CONFIGS, *(ledger for ledger, _ in _ROUTES.values()))):
+        store.replace(table, empty_table(store.spark, table))
+
+
+def limit_changes(source: TableSource) -> tuple[DataFrame, DataFrame]:
+    """The configurations before any request, and the decisions on all requests for them, applied or pending."""
+    configs = source.read(CONFIGS)
+    decisions = rules.decide_config_updates(source.read(REQUESTS), configs)
+    if not source.exists(ORIGINAL_CONFIGS):
+        return configs, decisions
+    originals, ledger = source.read(ORIGINAL_CONFIGS), source.read(CONFIG_LEDGER)
+    pending = typed(decisions.join(ledger, "request_id", "left_anti"), CONFIG_LEDGER)
+    return configs.join(originals, "config_id", "left_anti").unionByName(originals), ledger.union(pending)
+
+
 def request_outcomes(store: Store) -> DataFrame:
     """Every decided request with its route and outcome, and the key of the row that it added or changed."""
     return reduce(

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitmetry.jobs.intake import forget_requests
 from pitmetry.operators import registration
 from pitmetry.operators.constraints import apply_defaults, assign_ids, breaks, missing_entries, unseen
 from pitmetry.schemas import BRANDS, CONFIGS, FLEET_TABLES, MACHINE_TYPES, MACHINES, SITES, Table
@@ -72,8 +73,9 @@ def bootstrap(store: Store, batches: DataFrame, types: DataFrame) -> None:
 
     Each batch creates its brand and its site unless they exist, then registers its machines. A batch
     for every brand covers those created up to it. Every model in use gets a default configuration.
-    Telemetry and maintenance start empty, and result tables stay as they are.
+    Telemetry, maintenance and the ledgers of requests start empty, and result tables stay as they are.
     """
+    forget_requests(store)
     nothing = {table: empty_table(store.spark, table) for table in FLEET_TABLES}
 
     def create(table: Table, mentions: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def machine_reactivation(spark: SparkSession, data: Tables) -> DataFrame:
 def config_history(spark: SparkSession, data: Tables) -> DataFrame:
     """Store and return every version of each model's adjustable limits, with the period in which it held."""
     store = new_store(spark, data)
-    refresh_config_history(store, store.read(REQUESTS))
+    refresh_config_history(store.base, store)
     return store.read(CONFIG_HISTORY)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import EPOCH, days_from
+from pitmetry.jobs.intake import limit_changes
 from pitmetry.operators import filters, limits, monitoring
-from pitmetry.operators.requests import decide_config_updates
-from pitmetry.plans.workspace import Tables, read, read_days
-from pitmetry.schemas import CONFIGS, MACHINES, MEASURES, READINGS, REQUESTS
+from pitmetry.plans.workspace import Tables, open_tables, read, read_days
+from pitmetry.schemas import CONFIGS, MACHINES, MEASURES, READINGS
 from pitmetry.session import materialize
 from pitmetry.sources.store import Store
 from pitmetry.streaming.dashboard import reading_totals
@@ -94,5 +94,4 @@ def limit_review(spark: SparkSession, data: Tables, deviations: float = 3.0) ->
 
 def overheats_under_changing_limits(spark: SparkSession, data: Tables) -> DataFrame:
     """The readings that were too hot for the limit in force at their time, as requests change that limit."""
-    readings, machines, configs, requests = read(spark, data, READINGS, MACHINES, CONFIGS, REQUESTS)
-    return limits.overheats_over_time(readings, machines, configs, decide_config_updates(requests, configs))
+    return limits.overheats_over_time(*read(spark, data, READINGS, MACHINES), *limit_changes(open_tables(spark, data)))

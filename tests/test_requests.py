@@ -5,8 +5,10 @@ from itertools import count
 import pytest
 
 from pitmetry.jobs import intake, registration
+from pitmetry.jobs.housekeeping import remove_stored_copies
+from pitmetry.jobs.main_path import queue_to_statistics
 from pitmetry.jobs.statistics import ANOMALY_COUNTS, refresh_statistics
-from pitmetry.plans import changes
+from pitmetry.plans import changes, monitoring
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import (
     BATCHES,
@@ -16,6 +18,7 @@ from pitmetry.schemas import (
     MACHINE_TYPES,
     MACHINES,
     MAINTENANCE_LOG,
+    MESSAGES,
     REQUESTS,
     SITES,
 )
@@ -23,7 +26,7 @@ from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
 from pitmetry.starter import starter_batches, starter_types
 from pitmetry.streaming.changes import start_change_replay
-from tests.builders import Crash, CrashingStore, frame, request, rows_of, write_table
+from tests.builders import Crash, CrashingStore, body, deliveries, frame, request, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 CHANGED = (BRANDS, MACHINES, CONFIGS, MAINTENANCE_LOG)
@@ -71,6 +74,34 @@ def test_replay_equals_running_the_requests_one_by_one(spark, awkward_dir, awkwa
     assert rows_of(outcomes, "request_id") == sorted(known)
 
 
+def test_replay_orders_a_backlog_of_more_than_a_thousand_shuffled_files(store, inbox, awkward_rows):
+    requests = awkward_rows[REQUESTS]
+    for part in (requests[::2], *[[]] * 1000, requests[1::2]):
+        write_table(inbox.folder, REQUESTS, part)
+    start_change_replay(inbox.stream(REQUESTS), store).awaitTermination()
+    added = intake.request_outcomes(store).where("outcome = 'added'")
+    assert dict(rows_of(added, "request_id", "record_key")) == one_by_one(awkward_rows)
+
+
+def test_jobs_that_share_one_store_leave_each_others_answers_intact(spark, store, inbox, awkward_dir):
+    intake.apply_requests(store, store.read(REQUESTS).where("request_id % 3 > 0"))
+    for query in (changes.config_history, monitoring.overheats_under_changing_limits):
+        assert_same_rows(query(spark, store), run_sql(awkward_dir, statement(query.__name__)))
+
+    sender = min(rows_of(store.read(MACHINES).join(store.read(MACHINE_TYPES), "type_id"), "machine_id"))
+    write_table(inbox.folder, MESSAGES, deliveries(body(machine_id=sender, oil_temp_c=temp) for temp in (1, 2, 2)))
+    assert sum(rows_of(queue_to_statistics(inbox.stream(MESSAGES), store), "new_releves")) == 3
+    remove_stored_copies(store)
+    assert sum(rows_of(queue_to_statistics(inbox.stream(MESSAGES), store), "new_releves")) == 2
+
+    wish = frame(spark, REQUESTS, [request(-1, "add_brand", name="Retour")])
+    intake.add_brands(store, wish)
+    registration.bootstrap(store, starter_batches(spark), starter_types(spark))
+    assert intake.request_outcomes(store).isEmpty()
+    intake.add_brands(store, wish)
+    assert rows_of(store.read(BRANDS).where("name = 'Retour'"), "brand_id") == [9]
+
+
 def test_replay_in_overlapping_batches_equals_one_run(spark, store, awkward_rows, tmp_path):
     requests = in_line(awkward_rows[REQUESTS])
     inbox = ParquetFolder(spark, tmp_path / "inbox")
