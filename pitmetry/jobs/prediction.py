@@ -184,10 +184,10 @@ def tune_detector(store: Store) -> bool:
     return True
 
 
-def classify_faults(store: Store, split_time: datetime) -> bool:
+def classify_faults(store: Store, split_time: datetime, max_kinds: int = fault_kinds.MAX_KINDS) -> bool:
     """Learn the kinds of fault before ``split_time``, save the classifier and name the later faults."""
     readings = store.read(READINGS)
-    model = fault_kinds.train_kind_classifier(readings.where(_before(split_time)))
+    model = fault_kinds.train_kind_classifier(readings.where(_before(split_time)), max_kinds)
     if model is None:
         logger.warning("No faults to learn from; earlier results stay as they are")
         return False

@@ -13,10 +13,14 @@ from pitmetry.ml.forest import Forest
 from pitmetry.operators.filters import anomalous_readings
 from pitmetry.schemas import MEASURES
 
-KIND_CLASSIFIER = Forest(tuple(MEASURES), depth=8, bins=32, features_per_split="0.5")
+# A forest keeps counts per class in every node. More labels than this are free text, and no kinds.
+MAX_KINDS = 1000
 
-# A forest keeps counts per class in every node, so the number of classes must not grow with the data.
-MAX_KINDS = 100
+
+def _forest(kinds: int) -> Forest:
+    """A forest with enough leaves and cuts for all kinds. Entropy halves them, where Gini may peel off one at a time."""
+    depth, bins = max(8, 2 * kinds.bit_length()), max(32, 2 * kinds)
+    return Forest(tuple(MEASURES), depth=depth, bins=bins, features_per_split="0.5", impurity="entropy")
 
 
 def _fault_rows(readings: DataFrame) -> DataFrame:
@@ -26,17 +30,20 @@ def _fault_rows(readings: DataFrame) -> DataFrame:
 def train_kind_classifier(readings: DataFrame, max_kinds: int = MAX_KINDS) -> PipelineModel | None:
     """Learn from all faults among ``readings``. None if there are none.
 
-    Labels beyond the ``max_kinds`` most frequent are learned as one more class that is never named.
-    The last stage of the model holds the label list, so it is saved with the forest.
+    Every label is a class. The last stage of the model holds their list, so it is saved with the forest.
+
+    Raises:
+        ValueError: there are more than ``max_kinds`` labels.
     """
     faults = _fault_rows(readings)
-    frequent = faults.groupBy("alert_label").count().orderBy(F.desc("count"), "alert_label").limit(max_kinds)
+    frequent = faults.groupBy("alert_label").count().orderBy(F.desc("count"), "alert_label").limit(max_kinds + 1)
     kinds = [row["alert_label"] for row in frequent.collect()]
+    if len(kinds) > max_kinds:
+        raise ValueError(f"the faults have more than {max_kinds} different labels; clean them or raise max_kinds")
     if not kinds:
         return None
-    position = F.array_position(F.lit(kinds), F.col("alert_label"))
-    label = F.when(position > 0, position - 1).otherwise(len(kinds)).cast("double")
-    model = KIND_CLASSIFIER.fit(faults.withColumn("label", label), classes=len(kinds) + 1)
+    label = (F.array_position(F.lit(kinds), F.col("alert_label")) - 1).cast("double")
+    model = _forest(len(kinds)).fit(faults.withColumn("label", label), classes=max(len(kinds), 2))
     return PipelineModel([*model.stages, IndexToString(inputCol="kind", outputCol="predicted_label", labels=kinds)])
 
 

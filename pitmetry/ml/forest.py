@@ -34,6 +34,7 @@ class Forest:
     trees: int = 20
     bins: int = 128
     features_per_split: str = "auto"
+    impurity: str = "gini"
     seed: int = SEED
 
     def fit(self, rows: DataFrame, classes: int = 2) -> PipelineModel:
@@ -55,6 +56,7 @@ class Forest:
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy=self.features_per_split,
+            impurity=self.impurity,
             seed=self.seed,
         )
         # Each output column of a forest walks the trees or copies their votes. One is enough.

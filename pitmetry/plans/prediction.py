@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitmetry.jobs import prediction as job
 from pitmetry.ml import detector
+from pitmetry.ml.fault_kinds import MAX_KINDS
 from pitmetry.plans.workspace import Tables, new_store, read
 from pitmetry.schemas import MACHINES, READINGS
 
@@ -77,10 +78,12 @@ def detector_cross_validation(spark: SparkSession, data: Tables) -> DataFrame:
     return store.read(job.DEPTH_TRIALS)
 
 
-def fault_kind_classifier(spark: SparkSession, data: Tables, split_time: datetime = SPLIT_TIME) -> DataFrame:
+def fault_kind_classifier(
+    spark: SparkSession, data: Tables, split_time: datetime = SPLIT_TIME, max_kinds: int = MAX_KINDS
+) -> DataFrame:
     """The later faults as named by a classifier that learned from the earlier ones."""
     store = new_store(spark, data)
-    job.classify_faults(store, split_time)
+    job.classify_faults(store, split_time, max_kinds)
     return store.read(job.FAULT_KINDS)
 
 

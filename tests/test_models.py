@@ -181,12 +181,14 @@ def test_later_faults_are_named_right_also_by_the_saved_classifier(sample_store)
     assert_same_rows(fault_kinds.name_faults(load_model(sample_store, "fault_kinds"), later), stored)
 
 
-def test_rare_labels_are_learned_but_never_named(spark):
-    rows = [reading(key, alert_label="", **dict.fromkeys(MEASURES, 10)) for key in range(20)]
-    rows += [reading(key, alert_label=f"code {key}", **dict.fromkeys(MEASURES, 99)) for key in range(20, 40)]
+def test_each_of_many_labels_can_be_named(spark):
+    kinds = [key % 120 for key in range(1200)]
+    rows = [reading(key, alert_label=f"code {kind}", **dict.fromkeys(MEASURES, kind)) for key, kind in enumerate(kinds)]
     readings = frame(spark, READINGS, rows)
-    named = fault_kinds.name_faults(fault_kinds.train_kind_classifier(readings, max_kinds=1), readings)
-    assert rows_of(named, "id", "predicted_label", "confidence") == [(key, "", float(key < 20)) for key in range(40)]
+    named = fault_kinds.name_faults(fault_kinds.train_kind_classifier(readings), readings)
+    assert rows_of(named, "id", "predicted_label") == rows_of(readings, "id", "alert_label")
+    with pytest.raises(ValueError, match="more than 119 different labels"):
+        fault_kinds.train_kind_classifier(readings, max_kinds=119)
 
 
 def test_forecast_features_come_from_the_past_and_labels_from_the_next_minute(awkward, awkward_dir):
