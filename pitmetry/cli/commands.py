@@ -91,6 +91,10 @@ JOBS = {
         "Train on all measures before --split-time and score the later readings",
         lambda at: prediction.train_wide_detector(at.store, at.required("split_time")),
     ),
+    "network_detector": Command(
+        "Learn faults from the waiting messages and their timing, and weigh the groups of features",
+        lambda at: prediction.train_network_detector(at.store.read(schemas.MESSAGES), at.store),
+    ),
     "classify": Command(
         "Learn the kinds of fault before --split-time and name the later ones",
         lambda at: prediction.classify_faults(at.store, at.required("split_time")),

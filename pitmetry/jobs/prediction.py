@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import instant
-from pitmetry.ml import detector, fault_kinds, forecast, hazard, lifetime, tuning
+from pitmetry.ml import detector, fault_kinds, forecast, hazard, lifetime, network_detector, tuning
 from pitmetry.ml.forest import MIN_ROWS, area_under_roc, score
 from pitmetry.operators.filters import has_rows
 from pitmetry.schemas import MACHINES, MAINTENANCE_LOG, READINGS, Table, derived_table
@@ -71,6 +71,20 @@ FORECASTS = derived_table(
     "fault_forecasts", id="bigint", machine_id="string", timestamp="timestamp", target="double", probability="double"
 )
 FORECAST_QUALITY = derived_table("forecast_quality", cases="bigint", faults="bigint", auc="double")
+DELIVERY_SCORES = derived_table(
+    "delivery_scores",
+    delivery_id="bigint",
+    machine_id="string",
+    **dict.fromkeys(("delay_us", "gap_us", "jitter_us"), "bigint"),
+    target="double",
+    held_out="boolean",
+    probability="double",
+)
+NETWORK_DETECTOR_REPORT = derived_table(
+    "network_detector_report",
+    **FORECAST_QUALITY.columns,
+    **{f"{group}_importance": "double" for group in network_detector.FEATURE_GROUPS},
+)
 HOURS_TO_FAULT = derived_table(
     "hours_to_fault",
     machine_id="string",
@@ -116,6 +130,14 @@ def _as_target(scored: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("label", "target")
 
 
+def _quality(tested: DataFrame) -> tuple[int, int, float | None]:
+    """The cases, the faults among them and the area under the ROC curve, which needs both kinds of case."""
+    cases, faults = tested.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+    area = area_under_roc(tested.withColumnRenamed("target", "label")) if 0 < faults < cases else None
+    logger.info("Area under the ROC curve on %d unseen cases: %s", cases, area)
+    return cases, faults, area
+
+
 def _publish(store: Store, name: str, model: PipelineModel, table: Table, rows: DataFrame) -> None:
     side_by_side(store.spark, lambda: save_model(store, name, model), lambda: store.replace(table, rows))
 
@@ -203,12 +225,20 @@ def forecast_faults(store: Store, split_time: datetime) -> bool:
         return False
     model = forecast.FORECASTER.fit(learned)
     _publish(store, "forecaster", model, FORECASTS, _as_target(score(model, tested)))
+    quality = _quality(store.read(FORECASTS))
+    store.replace(FORECAST_QUALITY, literal_rows(store.spark, [quality], FORECAST_QUALITY.columns))
+    return True
 
-    forecasts = store.read(FORECASTS).withColumnRenamed("target", "label")
-    cases, faults = forecasts.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    area = area_under_roc(forecasts) if 0 < faults < cases else None
-    store.replace(FORECAST_QUALITY, literal_rows(store.spark, [(cases, faults, area)], FORECAST_QUALITY.columns))
-    logger.info("Area under the ROC curve on %d later cases: %s", cases, area)
+
+def train_network_detector(messages: DataFrame, store: Store) -> bool:
+    """Learn from the measures and the timing of deliveries, save the model, and report what it relies on."""
+    cases = materialize(detector.with_split(network_detector.delivery_cases(messages)))
+    if not _enough(cases):
+        return False
+    model = detector.train_detector(cases, network_detector.NETWORK_DETECTOR)
+    _publish(store, "network_detector", model, DELIVERY_SCORES, _as_target(score(model, cases)))
+    report = (*_quality(store.read(DELIVERY_SCORES).where("held_out")), *network_detector.group_importance(model).values())
+    store.replace(NETWORK_DETECTOR_REPORT, literal_rows(store.spark, [report], NETWORK_DETECTOR_REPORT.columns))
     return True
 
 

@@ -114,12 +114,13 @@ def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, d
     """Each limit of each model, how often normal readings breach it, and a suggestion to compare it with.
 
     The suggestion lies ``deviations`` standard deviations beyond the mean of the normal readings. Zeros
-    mean that no sensor is fitted and are left out, as are limits without any value to judge them by.
+    mean that no sensor is fitted and stay out of it, but they do raise alarms and are counted. Limits
+    without any value to judge them by are left out.
     """
 
     def comparison(limit: Limit) -> Column:
         return F.struct(
-            fitted_value(F.col(limit.measure)).alias("value"),
+            F.col(limit.measure).cast("double").alias("value"),
             limit.value().alias("bound"),
             limit.is_breached().alias("is_breached"),
         )
@@ -127,7 +128,8 @@ def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, d
     def of_limit(field: str) -> Column:
         return F.lit([getattr(limit, field) for limit in LIMITS])[F.col("limit_no")]
 
-    margin = F.stddev_samp("value") * F.when(of_limit("side") == "max", deviations).otherwise(-deviations)
+    fitted = fitted_value(F.col("value"))
+    margin = F.stddev_samp(fitted) * F.when(of_limit("side") == "max", deviations).otherwise(-deviations)
     return (
         _with_all_limits(readings.where(is_normal()), machines, configs)
         .select(*MODEL, F.posexplode(F.array(*map(comparison, LIMITS))).alias("limit_no", "comparison"))
@@ -140,7 +142,7 @@ def limit_review(readings: DataFrame, machines: DataFrame, configs: DataFrame, d
             F.first("bound").cast("double").alias("limit_value"),
             F.count("*").alias("normal_values"),
             F.count_if("is_breached").alias("false_alarms"),
-            (F.avg("value") + margin).alias("suggested_limit"),
+            (F.avg(fitted) + margin).alias("suggested_limit"),
         )
         .drop("limit_no")
     )

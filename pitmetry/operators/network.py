@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.clock import DAY, ONLINE_GAP, micros, micros_between, utc_date
@@ -12,7 +12,8 @@ from pitmetry.functions.numbers import floor_div, ratio
 from pitmetry.operators.activity import along_history, online_micros
 from pitmetry.operators.joins import with_machine
 from pitmetry.operators.messages import identify_messages
-from pitmetry.operators.sequences import previous
+from pitmetry.operators.sequences import in_order, previous
+from pitmetry.session import materialize
 
 # How often a running machine reports.
 REPORT_INTERVAL = timedelta(seconds=10)
@@ -51,6 +52,20 @@ def delivery_quality(
     )
 
 
+def delivery_timing(messages: DataFrame, *kept: Column | str) -> DataFrame:
+    """For each delivery with a machine and a usable time: the columns ``kept``, and its timing in microseconds.
+
+    ``delay_us`` runs from the message's own time to its arrival. Against the machine's delivery that arrived before
+    it, ``gap_us`` is the step in their own times and ``jitter_us`` the size of the change in delay.
+    """
+    sent, delay = F.col("message_time"), micros_between(F.col("message_time"), F.col("received_at"))
+    usable = identify_messages(messages).dropna(subset=["machine_id", "message_time"])
+    usable = materialize(usable.select("delivery_id", "machine_id", "received_at", sent, *kept))
+    linked = in_order(usable, ["machine_id"], ["received_at", "delivery_id"], _sent=previous(sent), _delay=previous(delay))
+    gap, jitter = micros_between(F.col("_sent"), sent), F.abs(delay - F.col("_delay"))
+    return linked.withColumns({"delay_us": delay, "gap_us": gap, "jitter_us": jitter}).drop("_sent", "_delay")
+
+
 def lost_reports(readings: DataFrame, machines: DataFrame, interval: timedelta = REPORT_INTERVAL) -> DataFrame:
     """Per site and day, the reports that machines must have sent while online but that were never stored.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitmetry.jobs.exchange import publish_readings
 from pitmetry.jobs.housekeeping import HOURLY_SUMMARY, merge_hourly_summary
-from pitmetry.operators import activity, summaries, ventilation
+from pitmetry.operators import activity, availability, summaries, ventilation
 from pitmetry.plans.workspace import Tables, new_store, read
-from pitmetry.schemas import FAN_READINGS, MACHINES, READINGS, Table
+from pitmetry.schemas import FAN_READINGS, MACHINES, READINGS, STATUS_LOG, Table
 from pitmetry.session import scratch_path
 from pitmetry.sources.archive import DayArchive
 
@@ -23,6 +25,11 @@ def fault_episodes(spark: SparkSession, data: Tables) -> DataFrame:
     return activity.fault_episodes(*read(spark, data, READINGS))
 
 
+def fleet_availability(spark: SparkSession, data: Tables, until: datetime = datetime(2025, 4, 7)) -> DataFrame:
+    """The daily uptime, downtime and breakdowns per site and machine type."""
+    return availability.daily_availability(*read(spark, data, STATUS_LOG, MACHINES), until)
+
+
 def model_reliability(spark: SparkSession, data: Tables) -> DataFrame:
     """The online hours between faults of each model."""
     return activity.model_reliability(*read(spark, data, READINGS, MACHINES))

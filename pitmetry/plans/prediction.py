@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pitmetry.jobs import prediction as job
 from pitmetry.ml import detector
 from pitmetry.ml.fault_kinds import MAX_KINDS
-from pitmetry.plans.workspace import Tables, new_store, read
-from pitmetry.schemas import MACHINES, READINGS
+from pitmetry.plans.workspace import Tables, new_store, read, read_spread
+from pitmetry.schemas import MACHINES, MESSAGES, READINGS
 
 # Models that are tested on later days learn from the readings before this time.
 SPLIT_TIME = datetime(2025, 4, 4)
@@ -64,6 +64,13 @@ def fault_detector_all_measures(spark: SparkSession, data: Tables, split_time: d
     return store.read(job.WIDE_SCORES)
 
 
+def network_aware_detector(spark: SparkSession, data: Tables) -> DataFrame:
+    """Each delivery as scored by a detector that learned from measures, surroundings and network timing."""
+    store = new_store(spark)
+    job.train_network_detector(read_spread(spark, data, MESSAGES), store)
+    return store.read(job.DELIVERY_SCORES)
+
+
 def feature_importance(spark: SparkSession, data: Tables) -> DataFrame:
     """The measures, ranked by how much a forest relies on them to recognise faults."""
     store = new_store(spark, data)

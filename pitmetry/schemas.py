@@ -54,6 +54,7 @@ def derived_table(name: str, /, **columns: str) -> Table:
 
 NORMAL = "Normal"
 ACTIVE = "Actif"
+BROKEN_DOWN = "En panne"
 
 # A model is a machine type as built by one brand.
 MODEL = ("type_id", "brand_id")
@@ -220,6 +221,19 @@ MAINTENANCE_LOG = Table(
     links={"machine_id": MACHINES},
 )
 
+STATUS_LOG = Table(
+    "machine_status_log",
+    {
+        "change_id": "bigint",
+        "machine_id": "string",
+        "changed_at": "timestamp",
+        "status": "string",
+        "hours_hmr": "decimal(12,2)",
+    },
+    key="change_id",
+    links={"machine_id": MACHINES},
+)
+
 MAINTENANCE_PLAN = Table(
     "maintenance_plan",
     {
@@ -275,6 +289,7 @@ FLEET_TABLES = (
     MACHINES,
     READINGS,
     MAINTENANCE_LOG,
+    STATUS_LOG,
     MAINTENANCE_PLAN,
     FANS,
     FAN_READINGS,

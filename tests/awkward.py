@@ -105,7 +105,7 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
     log += [{**entry, "log_id": key} for key, entry in enumerate(draw.choices(log[:4], k=6), start=len(log))]
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    return tables | {schemas.STATUS_LOG: [_status_change(draw, key) for key in range(120)]}
 
 
 def _sender(draw: random.Random) -> str | None:
@@ -247,6 +247,15 @@ def _task(draw: random.Random, key: int) -> dict:
     }
 
 
+def _status_change(draw: random.Random, key: int) -> dict:
+    return {
+        "change_id": key,
+        "machine_id": _sender(draw),
+        "changed_at": draw.choice([at(_seconds(draw))] * 9 + [None, at(9 * 86_400)]),
+        "status": draw.choice(["Actif", "En panne"] * 3 + ["En révision", "actif", None]),
+    }
+
+
 def _fan_reading(draw: random.Random, key: int) -> dict:
     return {
         "log_id": key,

@@ -11,7 +11,7 @@ from pitmetry.ml.forest import score
 from pitmetry.plans import prediction, streams
 from pitmetry.plans.prediction import SPLIT_TIME
 from pitmetry.plans.sql import statement
-from pitmetry.schemas import MACHINES, MEASURES, READINGS
+from pitmetry.schemas import MACHINES, MEASURES, MESSAGES, READINGS
 from pitmetry.sources.models import load_model
 from pitmetry.sources.store import MissingTableError, Store
 from tests.builders import frame, reading, rows_of
@@ -181,6 +181,26 @@ def test_later_faults_are_named_right_also_by_the_saved_classifier(sample_store)
     assert_same_rows(fault_kinds.name_faults(load_model(sample_store, "fault_kinds"), later), stored)
 
 
+def test_the_network_detector_ranks_unseen_deliveries_and_weighs_its_features(sample_store, sample_dir):
+    assert job.train_network_detector(sample_store.read(MESSAGES), sample_store)
+    scores, report = sample_store.read(job.DELIVERY_SCORES), sample_store.read(job.NETWORK_DETECTOR_REPORT).first()
+    expected = f"""
+        SELECT delivery_id, message ->> 'machine_id' AS machine_id,
+            epoch_us(received_at) - epoch_us(message_time) AS delay_us,
+            epoch_us(message_time) - lag(epoch_us(message_time)) OVER arrival AS gap_us,
+            abs(delay_us - lag(delay_us) OVER arrival) AS jitter_us,
+            (json_exists(message, 'alert_label') AND (message ->> 'alert_label') IS DISTINCT FROM 'Normal')::DOUBLE
+                AS target
+        FROM ({statement("parts/timed_messages")})
+        WHERE message_time IS NOT NULL AND json_type(message, 'machine_id') = 'VARCHAR'
+        WINDOW arrival AS (PARTITION BY machine_id ORDER BY received_at, delivery_id)
+    """
+    assert_same_rows(scores.drop("held_out", "probability"), run_sql(sample_dir, expected))
+    assert 0.75 <= report.auc == pytest.approx(area_under_roc(to_pandas(scores.where("held_out"))))
+    assert sum(report[3:]) == pytest.approx(1) and report.physical_importance > 0.5
+    assert load_model(sample_store, "network_detector").stages[-1].getNumTrees == 20
+
+
 def test_each_of_many_labels_can_be_named(spark):
     kinds = [key % 120 for key in range(1200)]
     rows = [reading(key, alert_label=f"code {kind}", **dict.fromkeys(MEASURES, kind)) for key, kind in enumerate(kinds)]
