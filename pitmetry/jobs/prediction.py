@@ -148,6 +148,7 @@ def refresh_predictions(source: TableSource, target: TableTarget) -> bool:
     if not _enough(readings):
         return False
     rows = detector.with_split(detector.detector_rows(readings, machines))
+    rows = materialize(rows.select("id", "label", "held_out", *detector.DETECTOR.features))
     model = detector.train_detector(rows)
     side_by_side(
         readings.sparkSession,

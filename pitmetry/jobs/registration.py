@@ -5,6 +5,7 @@ The jobs that add rows return them, with the ``batch_id`` that each came from.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,16 @@ from pitmetry.jobs.intake import forget_requests
 from pitmetry.operators import registration
 from pitmetry.operators.constraints import apply_defaults, assign_ids, breaks, missing_entries, unseen
 from pitmetry.schemas import BRANDS, CONFIGS, FLEET_TABLES, MACHINE_TYPES, MACHINES, SITES, Table
-from pitmetry.session import materialize, side_by_side
+from pitmetry.session import side_by_side
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import empty_table
 
 
 def _add(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    store.append(table, rows)
-    return rows
+    """Append the rows with their further columns, which readers of the table ignore, and return them as stored."""
+    with_origin = replace(table, columns={name: table.columns.get(name, kind) for name, kind in rows.dtypes})
+    store.append(with_origin, rows)
+    return store.read_writes(with_origin, [store.last_write(table.name)])
 
 
 def create_lookups(store: Store, batches: DataFrame) -> tuple[DataFrame, DataFrame]:

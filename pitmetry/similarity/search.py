@@ -60,7 +60,10 @@ def _match_schema(queries: DataFrame, signatures: DataFrame) -> StructType:
 def _search_broadcast(
     queries: DataFrame, signatures: DataFrame, threshold: float, count: int, rules: Sequence[Rule]
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(signatures.toArrow())
+    """Only ids and scores come back from Python. The signatures' other columns are joined to them afterwards."""
+    needed = dict.fromkeys(("signature_id", "signature_vector", *(rule.signature_column for rule in rules)))
+    library = signatures.toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(library.select(list(needed)))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = None
@@ -68,7 +71,9 @@ def _search_broadcast(
             matcher = matcher or Matcher(shared.value, count, rules)
             yield from matcher.match(table, threshold).to_batches()
 
-    return queries.mapInArrow(match, _match_schema(queries, signatures))
+    matches = queries.mapInArrow(match, _match_schema(queries, signatures.select(*needed)))
+    details = queries.sparkSession.createDataFrame(library.drop_columns(list(needed)[1:]))
+    return matches.join(F.broadcast(details), "signature_id", "left").select(_match_schema(queries, signatures).names)
 
 
 def _search_tiled(
