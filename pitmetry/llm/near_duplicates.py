@@ -9,7 +9,8 @@
    threshold falls below the tolerance, and the rest are verified exactly.
 
 A large venue is cut into tiles of bounded rows and bytes. Counting the links among m distinct near copies takes
-m * m / 2 comparisons, but tiles spread those evenly and return only one row for each member.
+m * m / 2 comparisons, but tiles spread those evenly and return only one row for each member. Dropping near
+duplicates needs no counts, and takes time in proportion to m.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitmetry.llm.common.batches import limit_batches
@@ -36,6 +37,7 @@ TILE_ROWS = Setting("spark.pitmetry.llm.tileRows", 768)
 TILE_BYTES = Setting("spark.pitmetry.llm.tileBytes", 2 * 2**20)
 
 _NODE = "struct<row_id: long, row_hash: long>"
+_SUMMARY = f"node {_NODE}, root {_NODE}, links long"
 _PAIRS_AT_ONCE = 2**14
 
 
@@ -49,9 +51,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A text that is null or has no word is a class of its own, without links. A repeated row is a copy like any other,
     and a null id counts as the greatest.
     """
-    classes = _classes(docs, similarity)
-    doc_id, class_id, copy_of = (doc_id_of(classes[name]["row_id"]) for name in ("node", "root", "first_copy"))
-    return classes.select(doc_id.alias("doc_id"), class_id.alias("class_id"), "n_links", copy_of.alias("copy_of"))
+    with scratch_tables(docs.sparkSession) as save:
+        sketches = save(_sketches(docs, similarity))
+        texts = save(_distinct_texts(sketches))
+        judged = save(_judge_tiles(_all_tiles(_visitors(docs, texts, save)), similarity, _Links.summary, _SUMMARY))
+        roots = component_roots(save(_edges(judged)), save)
+        links = judged.groupBy("node").agg(F.sum("links").alias("links"))
+        per_text = texts.join(links, "node", "left").join(roots, "node", "left").withColumnRenamed("node", "first")
+        return materialize(
+            sketches.join(per_text, "digest", "left").select(
+                doc_id_of(F.col("node.row_id")).alias("doc_id"),
+                doc_id_of(F.coalesce("root", "first", "node")["row_id"]).alias("class_id"),
+                (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+                doc_id_of(F.coalesce("first", "node")["row_id"]).alias("copy_of"),
+            )
+        )
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,7 +77,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with scratch_tables(docs.sparkSession) as save:
         texts = save(_distinct_texts(_sketches(docs, similarity)))
         schema = f"node {_NODE}, other {_NODE}, jaccard double"
-        pairs = materialize(_judge_tiles(_tiles(docs, texts, save), similarity, _Links.pairs, schema))
+        pairs = materialize(_judge_tiles(_all_tiles(_visitors(docs, texts, save)), similarity, _Links.pairs, schema))
     ids = doc_id_of(F.col("node.row_id")).alias("doc_id"), doc_id_of(F.col("other.row_id")).alias("other_id")
     return pairs.select(*ids, "jaccard")
 
@@ -73,7 +87,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that agree in id and text only the one stays whose other columns come first as text.
     """
-    others = _classes(docs, similarity).where("node != root").select("node.*")
+    with scratch_tables(docs.sparkSession) as save:
+        sketches = save(_sketches(docs, similarity))
+        texts = save(_distinct_texts(sketches))
+        roots = _roots_without_counting(save(_visitors(docs, texts, save)), similarity, save)
+        keepers = texts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("keeper"))
+        others = materialize(sketches.join(keepers, "digest").where("node != keeper").select("node.*"))
     docs, key = keyed(docs)
     copy = spare_name(docs, "copy")
     copies = Window.partitionBy(key).orderBy(F.expr("CAST(struct(* EXCEPT (text)) AS string)"))
@@ -81,23 +100,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.where(F.col(copy) == 1).drop(*key, copy)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    with scratch_tables(docs.sparkSession) as save:
-        sketches = save(_sketches(docs, similarity))
-        texts = save(_distinct_texts(sketches))
-        schema = f"node {_NODE}, root {_NODE}, links long"
-        judged = save(_judge_tiles(_tiles(docs, texts, save), similarity, _Links.summary, schema))
-        roots = component_roots(save(judged.where("node != root").select("node", "root").distinct()), save)
-        links = judged.groupBy("node").agg(F.sum("links").alias("links"))
-        per_text = texts.join(links, "node", "left").join(roots, "node", "left").withColumnRenamed("node", "first_copy")
-        return materialize(
-            sketches.join(per_text, "digest", "left").select(
-                "node",
-                F.coalesce("root", "first_copy", "node").alias("root"),
-                F.coalesce("first_copy", "node").alias("first_copy"),
-                (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-            )
-        )
+def _roots_without_counting(visitors: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """The classes, without comparing texts that are already known to be connected.
+
+    First each slice of a venue meets only itself and the venue's host, which connects nearly all near copies. Then
+    the strays of a large venue, those still outside the class of its host, meet everyone there.
+    """
+    slices, is_stray = F.col("slices"), F.col("is_stray")
+    attended = F.when(F.col("is_host"), _below(slices)).otherwise(F.array(_slice_among(slices)))
+    alone = visitors.withColumn("slice", F.explode(attended)).selectExpr("*", "slice AS low", "slice AS high")
+    roots = component_roots(save(_edges(_judge_tiles(alone, similarity, _Links.summary, _SUMMARY))), save)
+    if visitors.where(slices > 1).isEmpty():
+        return roots
+
+    crowds = visitors.where(slices > 1).withColumn("node", F.struct(*ROW_KEY)).join(roots, "node", "left")
+    hosts = save(crowds.where("is_host").select("venue", F.coalesce("root", "node").alias("host_root")))
+    crowds = save(crowds.join(hosts, "venue").withColumn("is_stray", F.coalesce("root", "node") != F.col("host_root")))
+    strays = crowds.where(is_stray).groupBy("venue").agg(_slices_needed(crowds).alias("stray_slices"))
+    stray_slices = F.col("stray_slices")
+    own = F.when(is_stray, _slice_among(stray_slices)).otherwise(stray_slices + _slice_among(slices))
+    tiles = _tiles(crowds.join(save(strays), "venue"), own, stray_slices + F.when(is_stray, slices).otherwise(0))
+    further = save(_edges(_judge_tiles(tiles, similarity, _Links.summary, _SUMMARY)))
+    return roots if further.isEmpty() else component_roots(save(roots.union(further).distinct()), save)
+
+
+def _edges(judged: DataFrame) -> DataFrame:
+    return judged.where("node != root").select("node", "root").distinct()
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,31 +151,23 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return texts.where(F.size("bands") > 0)
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
-    """Each text once for every tile that it takes part in. A tile pairs the slices ``low`` and ``high`` of a venue."""
+def _visitors(docs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """Each text once for each of its venues, with the ``earlier`` ones among them."""
     texts = texts.withColumn("member", F.xxhash64("digest"))
-    itineraries = save(texts.join(_visits(texts, save), "member").select("node.*", "copies", "bands", "visits"))
+    plans = texts.join(_visits(texts, save), "member").select("node.*", "member", "bytes", "copies", "bands", "visits")
     # Repeated rows share their key, and only one of them may travel.
     copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    travellers = docs.select(*row_key(), "text").join(itineraries, ROW_KEY).withColumn("copy", copy).where("copy = 1")
-    visits = travellers.select("*", F.posexplode("visits").alias("earlier_visits", "visit"))
-    own, other = F.pmod(F.xxhash64(*ROW_KEY), F.col("visit.slices")), F.col("other")
-    return visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("visit.slices") - 1))).select(
+    travellers = docs.select(*row_key(), "text").join(save(plans), ROW_KEY).withColumn("copy", copy).where("copy = 1")
+    return travellers.select("*", F.posexplode("visits").alias("earlier_visits", "visit")).select(
         *ROW_KEY,
-        "text",
-        "copies",
-        "bands",
-        "visit.venue",
+        *("text", "bytes", "copies", "bands", "visit.venue", "visit.slices"),
+        (F.col("member") == F.col("visit.host")).alias("is_host"),
         F.slice("visits.venue", 1, F.col("earlier_visits")).alias("earlier"),
-        own.alias("slice"),
-        F.least(own, other).alias("low"),
-        F.greatest(own, other).alias("high"),
     )
 
 
 def _visits(texts: DataFrame, save: Save) -> DataFrame:
-    """For each text that may have a link, its venues in order, with the number of slices of each."""
-    spark = texts.sparkSession
+    """For each text that may have a link, its venues in order, with the number of slices and the host of each."""
     entries = texts.select("member", "bytes", F.posexplode("bands").alias("band", "value"))
     entries = entries.select("member", "bytes", F.xxhash64("band", "value").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("member").alias("venue"))
@@ -156,12 +176,35 @@ def _visits(texts: DataFrame, save: Save) -> DataFrame:
     venues = F.array_distinct(F.slice("ranked", 1, F.greatest(F.size("ranked") - SPARE_BANDS, F.lit(0))))
     visits = save(shared.select("member", "bytes", F.explode(venues).alias("venue")))
 
-    load = F.greatest(F.count("*") / TILE_ROWS.of(spark), F.sum("bytes") / TILE_BYTES.of(spark))
-    sizes = visits.groupBy("venue").agg(F.count("*").alias("size"), F.ceil(load).alias("slices")).where("size > 1")
-    in_order = F.sort_array(F.collect_set(F.struct("venue", "slices")))
+    facts = F.count("*").alias("size"), _slices_needed(visits).alias("slices"), F.min("member").alias("host")
+    sizes = visits.groupBy("venue").agg(*facts).where("size > 1")
+    in_order = F.sort_array(F.collect_set(F.struct("venue", "slices", "host")))
     return visits.join(sizes, "venue").groupBy("member").agg(in_order.alias("visits"))
 
 
+def _slices_needed(rows: DataFrame) -> Column:
+    spark = rows.sparkSession
+    return F.ceil(F.greatest(F.count("*") / TILE_ROWS.of(spark), F.sum("bytes") / TILE_BYTES.of(spark)))
+
+
+def _slice_among(slices: Column) -> Column:
+    return F.pmod(F.xxhash64(*ROW_KEY), slices)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _tiles(visitors: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Each visitor once for each tile (low, high) that pairs its ``own`` slice with one of the first ``partners``."""
+    paired = visitors.withColumn("slice", own).withColumn("other", F.explode(_below(partners)))
+    return paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+
+
+def _all_tiles(visitors: DataFrame) -> DataFrame:
+    return _tiles(visitors, _slice_among(F.col("slices")), F.col("slices"))
+
+
 @dataclass(frozen=True)
 class _Links:
     """The verified pairs of one tile, as places among its members, which are sorted by their key."""

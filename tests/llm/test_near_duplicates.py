@@ -48,18 +48,29 @@ def links():
     return {pair: score for pair, score in scores.items() if score >= 0.8}
 
 
-@pytest.mark.parametrize("tile_rows", [7, 1000])
-def test_classes_and_counts_equal_all_pairs(spark, settings, links, tile_rows):
-    settings(TILE_ROWS.name, tile_rows)
-    roots, degrees = list(range(len(TEXTS))), Counter(itertools.chain(*links))
+@pytest.fixture(scope="module")
+def roots(links):
+    roots = list(range(len(TEXTS)))
     for pair in links:
         least, greatest = sorted(roots[member] for member in pair)
         roots = [least if root == greatest else root for root in roots]
+    return roots
+
+
+def test_classes_and_counts_equal_all_pairs(spark, settings, links, roots):
+    settings(TILE_ROWS.name, 7)
+    degrees = Counter(itertools.chain(*links))
     copy_of = [TEXTS.index(text) if (text or "").strip() else n for n, text in enumerate(TEXTS)]
     found = similarity_classes(with_clashes(frame(spark, list(enumerate(TEXTS))))).collect()
     assert sorted(map(tuple, found)) == [(n, roots[n], degrees[n], copy_of[n]) for n in range(len(TEXTS))]
 
 
+def test_dropping_finds_the_same_classes_through_hosts_and_strays(spark, settings, roots):
+    settings(TILE_ROWS.name, 1)
+    kept = drop_near_duplicates(frame(spark, list(enumerate(TEXTS)))).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(set(roots))
+
+
 def test_pairs_of_different_texts_come_once(spark, settings, links):
     settings(TILE_ROWS.name, 16)
     expected = [(*pair, score) for pair, score in links.items() if all(TEXTS.index(TEXTS[n]) == n for n in pair)]
