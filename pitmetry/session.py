@@ -29,6 +29,16 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that shorten the many small jobs of streams. They take effect only if given when a session starts.
+QUICK_START_SETTINGS = {
+    # Recording the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch can need more than the default of 100 generated classes, so that each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Otherwise every start of a stream gets its own class loader, and can reuse none of those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -50,8 +60,7 @@ def build_session(app_name: str = "pitmetry") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        # Recording the Python line behind every column expression takes longer than building it.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START_SETTINGS)
         .getOrCreate()
     )
 

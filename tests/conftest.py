@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitmetry.operators.slicing import MIN_SLICE_ROWS
-from pitmetry.session import configure
+from pitmetry.session import QUICK_START_SETTINGS, configure
 from pitmetry.sources.database import SETTINGS_PREFIX, Database
 from pitmetry.sources.store import Store
 from pitmetry.sources.tables import ParquetFolder
@@ -34,7 +34,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(MIN_SLICE_ROWS.name, "3")
