@@ -238,7 +238,8 @@ def train_network_detector(messages: DataFrame, store: Store) -> bool:
         return False
     model = detector.train_detector(cases, network_detector.NETWORK_DETECTOR)
     _publish(store, "network_detector", model, DELIVERY_SCORES, _as_target(score(model, cases)))
-    report = (*_quality(store.read(DELIVERY_SCORES).where("held_out")), *network_detector.group_importance(model).values())
+    quality = _quality(store.read(DELIVERY_SCORES).where("held_out"))
+    report = (*quality, *network_detector.group_importance(model).values())
     store.replace(NETWORK_DETECTOR_REPORT, literal_rows(store.spark, [report], NETWORK_DETECTOR_REPORT.columns))
     return True
 

@@ -18,7 +18,7 @@ MAX_KINDS = 1000
 
 
 def _forest(kinds: int) -> Forest:
-    """A forest with enough leaves and cuts for all kinds. Entropy halves them, where Gini may peel off one at a time."""
+    """Enough leaves and cuts for all kinds. Entropy halves them, where Gini may peel off one at a time."""
     depth, bins = max(8, 2 * kinds.bit_length()), max(32, 2 * kinds)
     return Forest(tuple(MEASURES), depth=depth, bins=bins, features_per_split="0.5", impurity="entropy")
 

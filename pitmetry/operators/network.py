@@ -61,7 +61,8 @@ def delivery_timing(messages: DataFrame, *kept: Column | str) -> DataFrame:
     sent, delay = F.col("message_time"), micros_between(F.col("message_time"), F.col("received_at"))
     usable = identify_messages(messages).dropna(subset=["machine_id", "message_time"])
     usable = materialize(usable.select("delivery_id", "machine_id", "received_at", sent, *kept))
-    linked = in_order(usable, ["machine_id"], ["received_at", "delivery_id"], _sent=previous(sent), _delay=previous(delay))
+    arrival = ["received_at", "delivery_id"]
+    linked = in_order(usable, ["machine_id"], arrival, _sent=previous(sent), _delay=previous(delay))
     gap, jitter = micros_between(F.col("_sent"), sent), F.abs(delay - F.col("_delay"))
     return linked.withColumns({"delay_us": delay, "gap_us": gap, "jitter_us": jitter}).drop("_sent", "_delay")
 

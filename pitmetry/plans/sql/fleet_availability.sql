@@ -11,7 +11,8 @@ days AS (
 ),
 shares AS (
     SELECT *,
-        (epoch_us(least(ended_at, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(changed_at, midnight))) / 3.6e9 AS spent
+        (epoch_us(least(ended_at, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(changed_at, midnight)))
+            / 3.6e9 AS spent
     FROM days
 )
 SELECT localisation_id, type_id, midnight::DATE AS status_date,

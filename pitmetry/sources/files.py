@@ -26,6 +26,10 @@ class FileSystem:
         """Whether there is a file or a folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """``path`` with the scheme and the host that Spark would assume for it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))

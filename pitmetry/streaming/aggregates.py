@@ -83,7 +83,7 @@ HOURLY_ALERTS = hourly_alerts().table
 def start_hourly_alerts(
     readings: Readings, store: Store, every: timedelta | None = None, keys: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Keep the readings and alerts per hour current: the fleet's, or those of each value of ``keys``, like the label."""
+    """Keep the readings and alerts per hour current: the fleet's, or split by ``keys`` such as the label."""
     tally = hourly_alerts(keys)
     needed = list(dict.fromkeys(("timestamp", "alert_label", *keys)))
 

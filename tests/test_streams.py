@@ -160,7 +160,8 @@ def test_a_clock_in_the_future_does_not_empty_the_dashboard(store, inbox):
 
 def test_time_ranges_open_no_other_day_of_the_store(spark, store, inbox):
     later = 30 * 86_400
-    arrive(inbox, ingest.start_ingest, store, MESSAGES, deliveries([body()]) + deliveries([body(alert_label="x")], later))
+    messages = deliveries([body()]) + deliveries([body(alert_label="x")], later)
+    arrive(inbox, ingest.start_ingest, store, MESSAGES, messages)
     dashboard.refresh_dashboard(store)
     total = store.read(READINGS).count()
     # The file of the first day is damaged on purpose: a read that opened it would fail.

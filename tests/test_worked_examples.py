@@ -69,7 +69,8 @@ def test_a_stoppage_lasts_until_the_fan_is_seen_turning(spark):
 
 
 def test_a_status_lasts_across_midnight_and_a_repeated_breakdown_counts_once(spark):
-    changes = [(-1, "Actif"), (0, "En panne"), (1, "En panne"), (1.25, None), (1.5, "actif"), (2, "Actif"), (5, "Réformé")]
+    statuses = ["Actif", "En panne", "En panne", None, "actif", "Actif", "Réformé"]
+    changes = zip([-1, 0, 1, 1.25, 1.5, 2, 5], statuses)
     log = [
         {"change_id": key, "machine_id": "A", "changed_at": at(hours * 3600), "status": status}
         for key, (hours, status) in enumerate(changes)
