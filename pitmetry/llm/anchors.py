@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from pitmetry.llm.common.hashing import PrefixHashes
-from pitmetry.llm.common.ragged import row_of, true_runs
+from pitmetry.llm.common.ragged import blocks, row_of, true_runs
 
 MAX_WINDOW = 2**16
 
@@ -28,8 +28,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int)
     run is given, with the bytes from its start to the end of the last one as ``periodic``, which is otherwise 0.
     """
     text_edges = np.sort(np.concatenate((offsets, offsets - window + 1)))
-    for first in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
-        block = data[first : first + _BLOCK_WINDOWS + window - 1]
+    for first, stop in _stretches(offsets, window):
+        block = data[first:stop]
         hashes = PrefixHashes(block)
         candidates = hashes.windows(width)
         ranks = candidates >> _POSITION_BITS << _POSITION_BITS | np.arange(len(candidates), dtype=np.uint64)
@@ -57,6 +57,13 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int)
         }
 
 
+def _stretches(offsets: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges that hold every window once. Only a long text is cut, so equal texts always get equal runs."""
+    for texts in blocks(offsets, _BLOCK_WINDOWS):
+        for first in range(offsets[texts.start], offsets[texts.stop] - window + 1, _BLOCK_WINDOWS):
+            yield first, min(first + _BLOCK_WINDOWS + window - 1, offsets[texts.stop])
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
