@@ -33,6 +33,7 @@ from pitmetry.llm.common.batches import Columns, map_batches
 from pitmetry.llm.common.ragged import blocks, group_offsets, offsets_of, pack_bytes, unpack_bytes
 from pitmetry.llm.common.scratch import scratch_tables
 from pitmetry.llm.common.tokens import TOKEN, Encoder, Vocabulary
+from pitmetry.sources.files import FileSystem
 
 _INDEX = "index.json"
 _MAGIC = b"PTK1"
@@ -45,8 +46,9 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: i
 
     A null text is empty. Repeated rows are all written, rows with one id in an order that their texts fix, and those
     with a null id last. Other columns are ignored, and no rows give an index without files. There is about one file
-    for each shuffle partition. ``folder`` is an absolute path or a URI, and must hold no index yet.
+    for each shuffle partition. ``folder`` must hold no index yet.
     """
+    folder = FileSystem(docs.sparkSession, folder).uri(folder)
     system, root = fs.FileSystem.from_uri(folder)
     if system.get_file_info(f"{root}/{_INDEX}").is_file:
         raise FileExistsError(f"{folder} already holds token files")
@@ -72,6 +74,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A damaged file raises an error.
     """
+    folder = FileSystem(spark, folder).uri(folder)
     system, root = fs.FileSystem.from_uri(folder)
     with system.open_input_stream(f"{root}/{_INDEX}") as stream:
         index = json.loads(stream.read())
