@@ -60,8 +60,8 @@ class Encoder:
         self._end_id, self._memory = end_id, memory
         self._pieces = self._ids = pa.array([], pa.large_binary())
         self._read_word_marks()
-        added = (f"a{token.content}b {token.content} c" for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([_PROBE, *added])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, *(f"a{token}b {token} c" for token in added)])
         self._piecewise = all(map(np.array_equal, self._by_pieces(probe), self._whole(probe)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

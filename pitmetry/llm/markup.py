@@ -15,8 +15,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot"
-    " th thead tr ul".split()
+    " form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td"
+    " tfoot th thead tr ul".split()
 )
 # Elements that end an open one of their own kind.
 _SIBLINGS = frozenset("a dd dt li option td th tr".split())

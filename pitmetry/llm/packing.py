@@ -55,7 +55,8 @@ def _pack(
 ) -> Iterator[Columns]:
     encoder, waiting = Encoder(vocabulary, end_id), []
     for batch in batches:
-        pieces = pa.concat_batches([*waiting, _pieces(batch["doc_id"], *encoder.encode(batch["text"]), capacity, slack)])
+        ids, offsets = encoder.encode(batch["text"])
+        pieces = pa.concat_batches([*waiting, _pieces(batch["doc_id"], ids, offsets, capacity, slack)])
         bins = _harmonic_bins(pieces["length"].to_numpy(), capacity)
         waiting = [pieces.filter(bins < 0)]
         yield from _sequences(pieces, bins, capacity, end_id)

@@ -28,7 +28,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, the words that lie in a run of ten shared with a benchmark item, or in a whole shorter item."""
+    """For every document, its words in runs of ten from a benchmark item, or in a whole shorter item."""
     found = find_contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
     return found.select(
         "doc_id",

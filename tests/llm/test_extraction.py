@@ -44,8 +44,9 @@ def test_of_tied_regions_the_first_is_taken():
         (f"<div><ul>{LINKS}</ul></div><div><p>{FIRST}<p>End.</div><div><div>Legal note</div></div>", [FIRST, "End."]),
         (f'<div class="page has-sidebar"><p class="ad">Buy now<p>{FIRST}<p hidden>secret<p>{SECOND}', [FIRST, SECOND]),
         (
-            f'<header>Site</header><div id="cookie-notice">{prose(3, 30)}</div><article><header><h1>Big news</h1></header>'
-            f'<p>{FIRST}</p><div class="ad-slot"><a href="/">Buy now</a></div><p>{SECOND}</p><form>Sign up</form></article>'
+            f'<header>Site</header><div id="cookie-notice">{prose(3, 30)}</div>'
+            f"<article><header><h1>Big news</h1></header><p>{FIRST}</p>"
+            f'<div class="ad-slot"><a href="/">Buy now</a></div><p>{SECOND}</p><form>Sign up</form></article>'
             f'<section class="comments"><article><p>{prose(4, 500)}</p></article></section><aside>{LINKS}</aside>',
             ["Big news", FIRST, SECOND],
         ),
@@ -73,7 +74,8 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    cases = {None: "", "": "", "<p> </p>": "", "<p>😀": "😀", f"<main>{f'<p>{FIRST}' * 5000}": "\n\n".join([FIRST] * 5000)}
+    long = [FIRST] * 5000
+    cases = {None: "", "": "", "<p> </p>": "", "<p>😀": "😀", "<main>" + "<p>".join(long): "\n\n".join(long)}
     pages = with_clashes(frame(spark, [(None, page) for page in cases] * 2, SCHEMA)).selectExpr("*", "1 AS text")
     rows = extract_text(pages, fit_weights(pages)).collect()
     assert len(rows) == 2 * len(cases) and clashes_survive(rows)

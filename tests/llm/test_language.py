@@ -32,9 +32,11 @@ def textbook_probability(counts, gram):
         return 1 / SYMBOLS
     lower = textbook_probability(Counter(seen[1:] for seen in counts), gram[1:])
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+    if not followers:
+        return lower
     times = Counter(counts.values())
     discount = min(max((times[1] + 1) / (times[1] + 2 * times[2] + 2), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_probabilities_follow_the_formula_and_sum_to_one():

@@ -129,7 +129,8 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, by_bytes):
 
 def test_each_class_fills_its_sequences_with_a_fixed_count(spark, by_bytes):
     rows = [(n, " the" * (length - 1)) for n, length in enumerate([40, 30, 22, 20, 17, 15] * 12)]
-    sequences = pack_sequences(frame(spark, rows, partitions=1), by_bytes.vocabulary, 0, capacity=64, slack=64).collect()
+    docs = frame(spark, rows, partitions=1)
+    sequences = pack_sequences(docs, by_bytes.vocabulary, 0, capacity=64, slack=64).collect()
     assert Counter(len(sequence.pieces) for sequence in sequences) == {1: 12, 2: 12, 3: 8, 4: 3}
     assert all(64 // piece.length == len(sequence.pieces) for sequence in sequences for piece in sequence.pieces)
 
