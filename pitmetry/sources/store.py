@@ -66,7 +66,8 @@ class Write(NamedTuple):
     @property
     def writer(self) -> str:
         """The stream or job behind a label like ``<writer>-<batch>``. Its batch numbers must rise."""
-        return self.label.rpartition("-")[0]
+        writer, _, batch = self.label.rpartition("-")
+        return writer if batch.isdecimal() else ""
 
     @property
     def batch(self) -> int:
@@ -204,8 +205,10 @@ class Store:
         """Whether an append or a replacement with this label has finished."""
         wanted = Write(0, "", APPEND, label)
         for write in self.history(name) if label else ():
-            if write.label == label or wanted.writer and write.writer == wanted.writer:
-                return write.label == label or write.batch > wanted.batch
+            if write.label == label:
+                return True
+            if wanted.writer and write.writer == wanted.writer and write.batch < wanted.batch:
+                break
         return False
 
     def path(self, name: str, write: Write) -> str:

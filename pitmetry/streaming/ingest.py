@@ -84,7 +84,7 @@ def ingested_readings(store: Store) -> DataFrame:
 
 
 def _last_reading_id(store: Store) -> int:
-    """The highest id that is stored or that ingest gave out, even if a cleanup has removed it since.
+    """The highest id that is stored, was inherited or that ingest gave out, even if it was removed since.
 
     Ids rise from batch to batch, so the whole history is read only after something else wrote to it.
     """
@@ -96,7 +96,9 @@ def _last_reading_id(store: Store) -> int:
             break
     if (last and only_ingest) or not store.exists(READINGS):
         return last
-    return max(last, highest_id(store.read(READINGS), READINGS.key))
+    writes = store.writes(READINGS.name)
+    known = store.read_as_of(READINGS, []).union(store.read_writes(READINGS, writes))
+    return max(last, highest_id(known, READINGS.key))
 
 
 def _with_ids(readings: DataFrame, last_id: int) -> DataFrame:

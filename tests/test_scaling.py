@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pitmetry.operators.joins import with_machine
 from pitmetry.operators.slicing import MIN_SLICE_ROWS, SLICE, slice_busy_keys
 from pitmetry.plans.index import all_queries
 from pitmetry.schemas import READINGS
@@ -105,6 +106,18 @@ def test_a_third_of_all_rows_at_one_instant_is_split_evenly(spark, settings):
     assert sliced.where(is_busy).count() == 20_000
 
 
+def test_a_shuffled_join_with_the_fleet_splits_the_busy_machine(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        settings(f"spark.sql.adaptive.{size}", "16k")
+    settings("spark.sql.shuffle.partitions", 40)
+    readings = rows_with_a_busy_key(spark, 3).withColumnRenamed("machine", "machine_id")
+    joined = with_machine(readings, spark.range(1000).selectExpr("string(id) AS machine_id"), how="left")
+    assert len(joined.collect()) == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_even_keys_stay_whole(spark, settings):
     settings(MIN_SLICE_ROWS.name, 1000)
     assert slice_busy_keys(rows_with_a_busy_key(spark, 1000), ["machine"], ["time", "id"]).is_busy is None
