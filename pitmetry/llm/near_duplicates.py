@@ -183,8 +183,8 @@ def _visits(texts: DataFrame, save: Save) -> DataFrame:
 
 
 def _slices_needed(rows: DataFrame) -> Column:
-    spark = rows.sparkSession
-    return F.ceil(F.greatest(F.count("*") / TILE_ROWS.of(spark), F.sum("bytes") / TILE_BYTES.of(spark)))
+    spark, texts = rows.sparkSession, F.count("*")
+    return F.least(F.ceil(F.greatest(texts / TILE_ROWS.of(spark), F.sum("bytes") / TILE_BYTES.of(spark))), texts)
 
 
 def _slice_among(slices: Column) -> Column:
