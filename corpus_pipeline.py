@@ -6,6 +6,8 @@ columns that they were given, further ones included, and an empty table passes t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pitmetry.llm.near_duplicates import drop_near_duplicates
 from pitmetry.llm.packing import pack_sequences
 from pitmetry.llm.repeats import remove_repeats
 from pitmetry.llm.tables import read_table
-from pitmetry.session import materialize, temporary_intermediates
+from pitmetry.session import build_session, materialize, temporary_intermediates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` as the length of the text, where there is one."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_intermediates(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
