@@ -85,7 +85,8 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_rows: int) -> DataFrame
 
 def _search(pieces: DataFrame, runs: DataFrame, window: int, bucket_rows: int, save: Save) -> DataFrame:
     """Bring the contexts of all anchors that occur more than once into buckets, and sort them there."""
-    shared = runs.groupBy("anchor").count().where("count > 1")
+    # Adaptive execution splits the join for a crowded anchor, but only if the counting is over by then.
+    shared = save(runs.groupBy("anchor").count().where("count > 1"))
     buckets = F.ceil(F.col("count") / bucket_rows)
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(*_PIECE, "start"), buckets))
     run = F.struct("start", "size", "lead", bucket.alias("bucket"), (buckets > 1).alias("crowded"))
