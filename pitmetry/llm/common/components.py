@@ -25,28 +25,25 @@ def component_roots(edges: DataFrame, save: Save) -> DataFrame:
     """Rewire edges (node, root) with ``root < node`` until each node has one, to the least node of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014). They never add to the number of
-    edges, and their rounds grow with the logarithm of a component's size. Neighbours are only ever reduced to
-    their minimum, so a node with very many of them is no burden to one task.
+    edges, and their rounds grow with the logarithm of a component's size. A node with very many neighbours is no
+    burden to one task: they are reduced to their minimum, and that is saved so that its join can be split.
     """
     while not _are_stars(edges):
-        edges = save(_small_star(save(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = save(step(edges, save(edges.groupBy("node").agg(F.min("root").alias("least")))))
     return edges
 
 
-def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least_roots: DataFrame) -> DataFrame:
     """Lead each edge on to the least root of its root."""
-    onward = _least_roots(edges).withColumnRenamed("node", "root")
+    onward = least_roots.withColumnRenamed("node", "root")
     return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least_roots: DataFrame) -> DataFrame:
     """Tie each node, and its other roots, to its least root."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_roots(edges), "node").select(tied.alias("node"), F.col("least").alias("root")).distinct()
+    return edges.join(least_roots, "node").select(tied.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -171,15 +171,17 @@ def _visits(texts: DataFrame, save: Save) -> DataFrame:
     entries = texts.select("member", "bytes", F.posexplode("bands").alias("band", "value"))
     entries = entries.select("member", "bytes", F.xxhash64("band", "value").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("member").alias("venue"))
+    # Adaptive execution splits the join for a crowded bucket, but only if the counting is over by then.
+    buckets = save(buckets.where("size > 1"))
     ranked = F.sort_array(F.collect_list(F.struct("size", "bucket", "venue")))["venue"].alias("ranked")
-    shared = entries.join(buckets.where("size > 1"), "bucket").groupBy("member", "bytes").agg(ranked)
+    shared = entries.join(buckets, "bucket").groupBy("member", "bytes").agg(ranked)
     venues = F.array_distinct(F.slice("ranked", 1, F.greatest(F.size("ranked") - SPARE_BANDS, F.lit(0))))
     visits = save(shared.select("member", "bytes", F.explode(venues).alias("venue")))
 
     facts = F.count("*").alias("size"), _slices_needed(visits).alias("slices"), F.min("member").alias("host")
     sizes = visits.groupBy("venue").agg(*facts).where("size > 1")
     in_order = F.sort_array(F.collect_set(F.struct("venue", "slices", "host")))
-    return visits.join(sizes, "venue").groupBy("member").agg(in_order.alias("visits"))
+    return visits.join(save(sizes), "venue").groupBy("member").agg(in_order.alias("visits"))
 
 
 def _slices_needed(rows: DataFrame) -> Column:
