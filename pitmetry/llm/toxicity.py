@@ -1,6 +1,6 @@
 """Toxicity scores from subword embeddings that are averaged into a linear softmax, after Joulin et al. (2016).
 
-A text is the set of character n-grams of its words, so a misspelling that training never saw still shares
+A text is the bag of character n-grams of its words, so a misspelling that training never saw still shares
 vectors with the word that it stands for. Only n-grams that are more common in toxic texts get a vector. If all
 did, the harmless words of a long text would average its few insults away.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitmetry.llm.common.batches import Columns, map_batches
 from pitmetry.llm.common.hashing import BASE
-from pitmetry.llm.common.ragged import group_offsets, pack_bytes, row_numbers, row_of, unpack_bytes
+from pitmetry.llm.common.ragged import pack_bytes, row_numbers, row_of, unpack_bytes
 from pitmetry.llm.common.rows import unpacked, with_spare
 from pitmetry.llm.common.scratch import scratch_tables
 from pitmetry.llm.common.text import SPACE, letters, sections, text_blocks
@@ -26,10 +26,15 @@ _SHORTEST, _LONGEST = 3, 9
 _HASH_BITS = 22
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# So that no single text weighs too much, an n-gram counts at most so often in it: for that test, and in the mean.
+_TEST_REPEATS, _MEAN_REPEATS = 3, 15
+# Counts are taken per page of so many symbols, or stray n-grams would pile up in a long text.
+_PAGE_SYMBOLS = 3000
 # Every text also holds a neutral token so many times, so that one stray n-gram can't decide its mean.
 _NEUTRAL_TOKENS = 8
+_TRAINING_STEPS, _BATCH_PER_CLASS = 600, 128
 _BLOCK_BYTES = 2**17
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
 _EXAMPLES_PER_TASK = 4096
 
 
@@ -43,15 +48,12 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        bags, scores = _bags(texts, self.subwords), np.zeros(len(texts))
-        for first in range(0, len(texts), _ROWS_AT_ONCE):
-            rows = slice(first, first + _ROWS_AT_ONCE)
-            scores[rows] = _softmax(_shares(bags[rows], len(self.subwords)) @ self.embeddings @ self.output)[:, 1]
-        return scores
+        logits = (_shares(bags) @ self.embeddings @ self.output for bags in _bags(texts, self.subwords))
+        return _softmax(np.concatenate([np.empty((0, 2)), *logits]))[:, 1]
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_subwords: int = 2048, dimensions: int = 16
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_subwords: int = 2048, dimensions: int = 16
 ) -> ToxicityModel:
     """Learn from documents (doc_id, text) and their labels (doc_id, toxic), which are 0 or 1.
 
@@ -60,7 +62,7 @@ def fit_toxicity(
 
     Args:
         max_examples: bounds the labelled sample. Each class gives at most half of it, chosen by a hash of the id.
-            Spark reduces each example to one bit for each subword, and only those bits are collected.
+            Spark reduces each example to one byte for each subword, and only those bytes are collected.
         max_subwords: bounds the n-grams that get a vector.
     """
     spark = docs.sparkSession
@@ -73,8 +75,8 @@ def fit_toxicity(
         subwords = _telling_subwords(examples, max_subwords)
         bags = map_batches(examples, _bag_examples, "doc_id long, toxic int, bag binary", subwords).toArrow()
     bags = bags.sort_by("doc_id")
-    bits = unpack_bytes(bags["bag"].combine_chunks())[0].reshape(len(bags), _bag_bytes(subwords))
-    return ToxicityModel(subwords, *_train(bits, bags["toxic"].to_numpy(), len(subwords), dimensions))
+    counts = unpack_bytes(bags["bag"].combine_chunks())[0].reshape(len(bags), len(subwords))
+    return ToxicityModel(subwords, *_train(counts, bags["toxic"].to_numpy(), dimensions))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -107,7 +109,7 @@ def _sample(labels: DataFrame, per_class: int) -> DataFrame:
 def _telling_subwords(examples: DataFrame, most: int) -> np.ndarray:
     """The n-grams whose excess in toxic examples is most significant by Dunning's log-likelihood ratio."""
     sizes = dict(examples.groupBy("toxic").count().collect())
-    toxic_texts, clean_texts = (F.lit(float(sizes.get(toxic, 0))) for toxic in (1, 0))
+    toxic_texts, clean_texts = (F.lit(float(sizes.get(toxic, 0) * _TEST_REPEATS)) for toxic in (1, 0))
     counts = map_batches(examples, _count_subwords, "subword int, toxic long, clean long")
     counts = counts.groupBy("subword").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -117,7 +119,7 @@ def _telling_subwords(examples: DataFrame, most: int) -> np.ndarray:
 
 
 def _nats(first: Column, second: Column) -> Column:
-    """The information in the labels of so many texts of either class."""
+    """The information in the labels of so many cases of either class."""
     whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (first + second, first, second))
     return whole - parts[0] - parts[1]
 
@@ -137,7 +139,7 @@ def _subwords(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many toxic and clean texts of the partition each n-gram occurs."""
+    """How often each n-gram occurs in the toxic and in the clean texts of the partition."""
     counts = np.zeros((2, 2**_HASH_BITS), np.int32)
     for batch in batches:
         for block in text_blocks(batch["text"], _BLOCK_BYTES):
@@ -146,42 +148,42 @@ def _count_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
                 symbols, offsets = letters(texts)
                 owners = rows[row_numbers(offsets)] << _HASH_BITS
                 pairs = np.sort(np.concatenate([pairs, *(owners[at] | hashes for at, hashes in _subwords(symbols))]))
-                pairs = pairs[group_offsets(pairs)[:-1]]
+                first, further = np.split(pairs, [_TEST_REPEATS])
+                pairs = np.concatenate((first, further[further != pairs[: len(further)]]))
             classes = batch["toxic"][block].to_numpy()[pairs >> _HASH_BITS]
             np.add.at(counts.ravel(), classes << _HASH_BITS | pairs & (2**_HASH_BITS - 1), np.int32(1))
     seen = np.flatnonzero(counts[0] | counts[1])
     yield {"subword": seen, "toxic": counts[1, seen], "clean": counts[0, seen]}
 
 
-def _bag_bytes(subwords: np.ndarray) -> int:
-    return -(-len(subwords) // 8)
-
-
-def _bags(texts: pa.Array, subwords: np.ndarray) -> np.ndarray:
-    """For each text, one bit for each of the subwords: whether it holds it."""
+def _bags(texts: pa.Array, subwords: np.ndarray) -> Iterator[np.ndarray]:
+    """For a few texts at a time, how often each holds each subword on an average page, rounded up."""
     number_of = np.full(2**_HASH_BITS, -1, np.min_scalar_type(-len(subwords) - 1))
     number_of[subwords] = np.arange(len(subwords))
-    bags = np.zeros((len(texts), _bag_bytes(subwords)), np.uint8)
-    for rows, block in sections(texts, _BLOCK_BYTES):
-        symbols, offsets = letters(block)
-        for positions, hashes in _subwords(symbols):
-            numbers = number_of[hashes]
-            known = np.flatnonzero(numbers >= 0)
-            byte, bit = np.divmod(numbers[known].astype(np.intp), 8)
-            np.bitwise_or.at(bags, (rows[row_of(offsets, positions[known])], byte), (128 >> bit).astype(np.uint8))
-    return bags
+    for first in range(0, len(texts), _ROWS_AT_ONCE):
+        some = texts[first : first + _ROWS_AT_ONCE]
+        counts, lengths = np.zeros((len(some), len(subwords)), np.int64), np.zeros(len(some), np.int64)
+        for rows, block in sections(some, _BLOCK_BYTES):
+            symbols, offsets = letters(block)
+            np.add.at(lengths, rows, np.diff(offsets))
+            for positions, hashes in _subwords(symbols):
+                numbers = number_of[hashes]
+                known = np.flatnonzero(numbers >= 0)
+                np.add.at(counts, (rows[row_of(offsets, positions[known])], numbers[known]), 1)
+        pages = np.maximum(lengths / _PAGE_SYMBOLS, 1)
+        yield np.minimum(np.ceil(counts / pages[:, None]), _MEAN_REPEATS).astype(np.uint8)
 
 
 def _bag_examples(batches: Iterable[pa.RecordBatch], subwords: np.ndarray) -> Iterator[Columns]:
     for batch in batches:
-        bags = _bags(batch["text"], subwords)
+        bags = np.concatenate(list(_bags(batch["text"], subwords)))
         packed = pack_bytes(bags.ravel(), np.arange(len(bags) + 1) * bags.shape[1])
         yield {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "bag": packed}
 
 
-def _shares(bags: np.ndarray, subwords: int) -> np.ndarray:
+def _shares(bags: np.ndarray) -> np.ndarray:
     """The weight of each vector in the mean of each text."""
-    tokens = np.column_stack((np.unpackbits(bags, axis=1, count=subwords), np.full(len(bags), _NEUTRAL_TOKENS, "u1")))
+    tokens = np.column_stack((bags, np.full(len(bags), _NEUTRAL_TOKENS, np.uint8)))
     return tokens / tokens.sum(axis=1, keepdims=True)
 
 
@@ -190,12 +192,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _train(
-    bags: np.ndarray, toxic: np.ndarray, subwords: int, dimensions: int, steps: int = 600, batch: int = 128
-) -> list[np.ndarray]:
-    """Embeddings and output weights, learned together by Adam on batches with ``batch`` texts of each class."""
+def _train(bags: np.ndarray, toxic: np.ndarray, dimensions: int) -> list[np.ndarray]:
+    """Embeddings and output weights, learned together by Adam on batches with as many texts of each class."""
+    steps, batch = _TRAINING_STEPS, _BATCH_PER_CLASS
     random = np.random.default_rng(0)
-    weights = [random.normal(0, 0.1, (subwords + 1, dimensions)), np.zeros((dimensions, 2))]
+    weights = [random.normal(0, 0.1, (bags.shape[1] + 1, dimensions)), np.zeros((dimensions, 2))]
     classes = [np.flatnonzero(toxic == value) for value in (0, 1)]
     if not all(map(len, classes)):
         return weights
@@ -203,7 +204,7 @@ def _train(
     truth = np.repeat(np.eye(2), batch, axis=0)
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
-        shares = _shares(bags[np.concatenate([random.choice(rows, batch) for rows in classes])], subwords)
+        shares = _shares(bags[np.concatenate([random.choice(rows, batch) for rows in classes])])
         hidden = shares @ embeddings
         errors = (_softmax(hidden @ output) - truth) / len(truth)
         gradients = [shares.T @ (errors @ output.T), hidden.T @ errors]
