@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns that they were given, further ones included, and an empty table passes through all of them.
+columns that they were given, with further ones of any name unchanged. Texts of any length are handled whole, and an
+empty table passes through all stages.
 """
 
 from __future__ import annotations

@@ -58,9 +58,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
     - ``spans``: the byte ranges from the first to the last of consecutive hit words;
     - ``item_ids``: the items behind those runs, each once, sorted as strings.
 
-    A null text has no words. An item without words matches nothing, and one without an id hits words but isn't
-    listed. Rows are judged one by one, so null and repeated ids do no harm. The documents are shuffled only if
-    the benchmark needs several automata.
+    A null or empty text has no words, and a very long one is read to its end. An item without words matches nothing,
+    a repeated one counts once, and one without an id hits words but isn't listed. Rows are judged one by one, so null
+    and repeated ids do no harm. No documents give no rows, and no items give no hits. The documents are shuffled only
+    if the benchmark needs several automata.
     """
     return unpacked(*_with_findings(docs, benchmark, limits))
 

@@ -90,7 +90,7 @@ def extract_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and an empty line separates blocks.
     A page that is null or has no main text gives the empty string. Rows are judged one by one, and of regions that tie
-    the first is taken. Nothing is shuffled.
+    the first is taken. A page of any length is read whole, no rows give no rows, and nothing is shuffled.
     """
 
     @F.arrow_udf("text string, n_chars long")

@@ -49,7 +49,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     - ``copy_of``: the least doc_id with exactly its text.
 
     A text that is null or has no word is a class of its own, without links. A repeated row is a copy like any other,
-    and a null id counts as the greatest.
+    and a null id counts as the greatest. Texts of any length are compared whole, a pair exactly at the threshold is
+    linked, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as save:
         sketches = save(_sketches(docs, similarity))

@@ -43,7 +43,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = 512)
 
     A string is repeated if it also starts anywhere else, in the same text or another, overlapping or not. All its
     occurrences count, the first too, and none crosses from one text into the next. Texts are UTF-8 bytes and null
-    is empty. Ids may be null or repeated, and a repeated row is a copy like any other.
+    is empty; those of any length are searched whole. Ids may be null or repeated, a repeated row is a copy like any
+    other, and no rows give no rows.
 
     Two columns are added, and replace any of the same name: ``spans``, the maximal covered byte ranges in order,
     and ``kept``, the other bytes. ``bucket_rows`` is the usual bound on the suffixes that are sorted together.

@@ -37,7 +37,8 @@ def top_k(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller vec_id, a query never finds
     its own id, and it gets all others if they are fewer than ``k``. Rows with a null id, vector or component take no
     part. A shorter vector counts as filled up with zeros. A repeated vector is listed each time, while a repeated query
-    is answered once. Other columns are ignored. Products that may exceed 64 bits raise an error.
+    is answered once. Other columns are ignored, and an empty side gives no rows. Products that may exceed 64 bits
+    raise an error.
 
     One task holds a shard of about ``shard_rows`` vectors and a block of about ``block_rows`` queries.
     """

@@ -27,7 +27,8 @@ def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str], shards
 
     ``documents/shard=N`` gets the rows, with the columns ``curve``, ``shard`` and ``slot`` (gapless from 0 in each
     shard), which replace any of the same name. ``ranges`` gets the least and greatest value of each dimension in each
-    shard. Nulls and repeated rows are written like any other, and with fewer rows than shards some shards stay empty.
+    shard. Nulls, texts of any length and repeated rows are written like any other. With fewer rows than shards some
+    shards stay empty, and no rows give an empty table.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("expected at least one shard, and 1 to 63 bits in all dimensions together")

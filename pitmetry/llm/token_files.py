@@ -44,9 +44,10 @@ _BLOCK_TOKENS = 2**17
 def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int) -> None:
     """Write the ids of all documents (doc_id, text), each followed by ``end_id``, in ascending order of doc_id.
 
-    A null text is empty. Repeated rows are all written, rows with one id in an order that their texts fix, and those
-    with a null id last. Other columns are ignored, and no rows give an index without files. There is about one file
-    for each shuffle partition. ``folder`` must hold no index yet.
+    A null text is empty, and so is just ``end_id``. A very long one gets a block of its own. Repeated rows are all
+    written, rows with one id in the order of their texts, and those with a null id last. Other columns are ignored,
+    and no rows give an index without files. There is about one file for each shuffle partition. ``folder`` must hold
+    no index yet.
     """
     folder = FileSystem(docs.sparkSession, folder).uri(folder)
     system, root = fs.FileSystem.from_uri(folder)

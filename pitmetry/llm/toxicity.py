@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Every row with the ``score`` of its whole ``text``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     The two replace columns of the same names. Null and empty texts score as texts with no known n-gram do, and
-    equal texts score alike. Nothing is shuffled.
+    equal texts score alike. A very long text is read in sections, all of which count. No rows give no rows, and
+    nothing is shuffled.
     """
 
     @F.arrow_udf("score double, predicted int")
