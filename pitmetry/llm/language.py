@@ -100,8 +100,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     - ``rejected``: whether the text is too unlike that language to be trusted.
 
     A text that is null or has no letter is ``und`` with score 0, and is rejected. If no language was learned,
-    other texts are ``und`` too, but aren't rejected, as there is nothing to judge them by. A very long text is scored in
-    sections, all of which count. Repeated rows each get the same answer, and no rows give no rows.
+    other texts are ``und`` too, but aren't rejected, as there is nothing to judge them by. A very long text is scored
+    in sections, all of which count. Repeated rows each get the same answer, and no rows give no rows.
     """
     return unpacked(*with_spare(docs, _prediction(identifier)))
 
