@@ -17,17 +17,21 @@ from pitmetry.llm.common.scratch import Save
 _ROW_BITS = 2**33 - 1
 
 
+def row_in_partition() -> Column:
+    """The number of rows before each row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+
+
 def with_running_total(
-    rows: DataFrame, name: str, order: Sequence[Column | str], save: Save, weight: Column | None = None
+    rows: DataFrame, name: str, order: Sequence[Column | str], weight: Column, save: Save
 ) -> tuple[DataFrame, int]:
     """The rows with the sum of ``weight`` up to and including each in the column ``name``, and the whole sum.
 
-    Without a weight rows are counted. The rows are sorted once and saved with sums that start anew in each
-    partition. Only one number for each partition is collected and broadcast to complete them.
+    The rows are sorted once and saved with sums that start anew in each partition. Only one number for each
+    partition is collected and broadcast to complete them.
     """
     part, base = spare_name(rows, f"{name}_part"), spare_name(rows, f"{name}_base")
-    counted = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1 if weight is None else _sum_so_far(weight)
-    ordered = save(rows.orderBy(*order).withColumns({part: F.spark_partition_id(), name: counted}))
+    ordered = save(rows.orderBy(*order).withColumns({part: F.spark_partition_id(), name: _sum_so_far(weight)}))
     totals = ordered.groupBy(part).agg(F.max(name).alias(name)).toArrow().sort_by(part)
     bases = offsets_of(totals[name].to_numpy())
     lookup = rows.sparkSession.createDataFrame(pa.table({part: totals[part], base: bases[:-1]}))

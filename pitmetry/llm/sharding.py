@@ -1,8 +1,13 @@
-"""Shards that follow a Hilbert curve through several metadata columns, so that a filter on any skips most files."""
+"""Shards that follow a Hilbert curve through several metadata columns, so that a filter on any skips most files.
+
+The layout is planned on the metadata alone, which cuts the curve into *parts* of equal bytes. Each text then moves
+once, to the task that writes its part. Spark's own sort would give each task equally many rows instead, and so
+overload those at which the curve passes the long texts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 from typing import Any
@@ -12,10 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitmetry.llm.common.ordering import with_running_total
+from pitmetry.llm.common.ordering import row_in_partition, with_running_total
+from pitmetry.llm.common.ragged import offsets_of
 from pitmetry.llm.common.rows import row_key, spare_name
 from pitmetry.llm.common.scratch import Save, scratch_tables
-from pitmetry.session import side_by_side
+from pitmetry.session import Setting, side_by_side
+
+PART_BYTES = Setting("spark.pitmetry.llm.partBytes", 128 * 2**20)
+
+_SMALLEST_PART = 2**20
+# The plan takes 32 bytes for each part and is sent to all tasks. Beyond so many, the parts grow instead.
+_MOST_PARTS = 2**20
+# What a row weighs besides its text, so that a crowd of empty texts is cut into parts too.
+_ROW_BYTES = 64
 
 
 def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str], shards: int = 16, bits: int = 6) -> None:
@@ -28,20 +42,26 @@ def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str], shards
     ``documents/shard=N`` gets the rows, with the columns ``curve``, ``shard`` and ``slot`` (gapless from 0 in each
     shard), which replace any of the same name. ``ranges`` gets the least and greatest value of each dimension in each
     shard. Nulls, texts of any length and repeated rows are written like any other. With fewer rows than shards some
-    shards stay empty, and no rows give an empty table.
+    shards stay empty, and no rows give an empty table. ``docs`` is read twice and must give the same rows both times.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("expected at least one shard, and 1 to 63 bits in all dimensions together")
-    spark, rank = docs.sparkSession, spare_name(docs, "rank")
+    spark, point = docs.sparkSession, F.struct(*dimensions)
     with scratch_tables(spark) as save:
-        cells = side_by_side(spark, *(partial(_cell, docs, name, 2**bits, save) for name in dimensions))
-        placed = docs.withColumn("curve", _curve(cells, bits))
-        ranked, total = with_running_total(placed, rank, ["curve", *row_key()], save)
-        shard = F.expr(f"({rank} - 1) * {shards} div {max(total, 1)}L").cast("int")
-        rows_before_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-        sharded = ranked.withColumn("shard", shard).withColumn("slot", F.col(rank) - 1 - rows_before_shard)
-        # A partitioned table without rows would have no file to tell its columns.
-        sharded.drop(rank).write.partitionBy(["shard"] if total else []).parquet(f"{folder}/documents")
+        size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+        facts = save(docs.select(point.alias("point"), *row_key(), size.alias("bytes")))
+        curve = _fit_curve(facts.select("point"), bits, save)
+        places = facts.select(F.array(curve(F.col("point")), "row_id", "row_hash").alias("place"), "bytes")
+        firsts, rows_before = _plan_parts(places, save)
+
+    rank, total = spare_name(docs, "rank"), int(rows_before[-1])
+    ranked = _ranked(docs.withColumn("curve", curve(point)), rank, firsts, rows_before)
+    shard = F.expr(f"{rank} * {shards} div {max(total, 1)}L").cast("int")
+    rows_before_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    sharded = ranked.withColumn("shard", shard).withColumn("slot", F.col(rank) - rows_before_shard).drop(rank)
+    # A partitioned table without rows would have no file to tell its columns.
+    writer = sharded.sortWithinPartitions("shard", "slot").write.partitionBy(["shard"] if total else [])
+    writer.parquet(f"{folder}/documents")
     ranges = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions)
     read_shards(spark, folder).groupBy("shard").agg(*ranges).write.parquet(f"{folder}/ranges")
 
@@ -80,20 +100,61 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _cell(docs: DataFrame, dimension: str, cells: int, save: Save) -> Column:
-    """The cell of a row's value: that in which the middle one of all rows with this value would lie."""
-    counts = save(docs.groupBy(F.col(dimension).alias("value")).count())
-    ranked, total = with_running_total(counts, "upto", ["value"], save, F.col("count"))
+def _fit_curve(points: DataFrame, bits: int, save: Save) -> Callable[[Column], Column]:
+    """A function from a struct like ``point`` to the index of its cell on the curve."""
+    names = points.schema["point"].dataType.names
+    axes = (points.select(F.col("point")[name].alias("value")) for name in names)
+    quantisers = side_by_side(points.sparkSession, *(partial(_fit_cells, axis, 2**bits, save) for axis in axes))
+
+    @F.arrow_udf("long")
+    def place_on_curve(coordinates: pa.Array) -> pa.Array:
+        return pa.array(hilbert_index(_matrix(coordinates, len(names)), bits))
+
+    return lambda point: place_on_curve(F.array(*(cell(point[name]) for cell, name in zip(quantisers, names))))
+
+
+def _fit_cells(values: DataFrame, cells: int, save: Save) -> Callable[[Column], Column]:
+    """A function from a value to its cell: that in which the middle one of all rows with this value would lie."""
+    counts = save(values.groupBy("value").count())
+    ranked, total = with_running_total(counts, "upto", ["value"], F.col("count"), save)
     cell = F.floor((F.col("upto") - F.col("count") / 2) * cells / max(total, 1))
     steps = sorted(ranked.dropna().groupBy(cell).agg(F.min("value")).collect())
     firsts = F.array(*(F.lit(value) for _, value in steps)).cast(f"array<{counts.dtypes[0][1]}>")
-    passed = F.size(F.filter(firsts, lambda first: first <= F.col(dimension)))
-    return F.lit([0, *(number for number, _ in steps)])[passed]
+    numbers = F.lit([0, *(number for number, _ in steps)])
+    return lambda value: numbers[F.size(F.filter(firsts, lambda first: first <= value))]
 
 
-def _curve(cells: Sequence[Column], bits: int) -> Column:
-    @F.arrow_udf("long")
-    def place_on_curve(coordinates: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(coordinates.flatten().to_numpy().reshape(len(coordinates), -1), bits))
+def _plan_parts(places: DataFrame, save: Save) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the rows (place, bytes) into parts of equal bytes. Gives each part's first place, and their row offsets."""
+    spark = places.sparkSession
+    distinct = places.groupBy("place").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    summed, total = with_running_total(distinct, "upto", ["place"], F.col("bytes"), save)
+    even_share = max(total // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1, _SMALLEST_PART)
+    part_bytes = max(min(even_share, PART_BYTES.of(spark)), total // _MOST_PARTS + 1)
+    parts = summed.groupBy(F.expr(f"(upto - bytes) div {part_bytes}L").alias("part"))
+    parts = parts.agg(F.min("place").alias("first"), F.sum("rows").alias("rows")).toArrow().sort_by("part")
+    return _sortable(parts["first"].combine_chunks()), offsets_of(parts["rows"].to_numpy())
+
+
+def _ranked(docs: DataFrame, rank: str, firsts: np.ndarray, rows_before: np.ndarray) -> DataFrame:
+    """The documents with one part in each partition, and in the column ``rank`` the number of rows before them."""
+
+    @F.arrow_udf("number int, rows_before long")
+    def find_part(places: pa.Array) -> pa.Array:
+        numbers = np.searchsorted(firsts[1:], _sortable(places), side="right")
+        return pa.StructArray.from_arrays([numbers.astype(np.int32), rows_before[numbers]], ["number", "rows_before"])
+
+    place, part = spare_name(docs, "place"), spare_name(docs, "part")
+    placed = docs.withColumn(place, F.array("curve", *row_key())).withColumn(part, find_part(place))
+    dealt = placed.repartitionById(max(len(firsts), 1), F.col(part)["number"]).sortWithinPartitions("curve", place)
+    return dealt.withColumn(rank, F.col(part)["rows_before"] + row_in_partition()).drop(place, part)
+
+
+def _sortable(places: pa.Array) -> np.ndarray:
+    """Places, which are lists of the curve index and the row key, as byte strings that sort alike."""
+    unsigned = _matrix(places, 3).view(np.uint64) ^ np.uint64(2**63)
+    return unsigned.astype(">u8").view("S24").ravel()
+
 
-    return place_on_curve(F.array(*cells))
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
-CLASHING = ["result", "facts", "ROW_ID", "row_hash", "copy", "rank", "count", "data", "node", "value", "odd.name"]
+CLASHING = "result facts ROW_ID row_hash copy rank count data node value place part point odd.name".split()
 
 
 def frame(spark, rows, schema="doc_id long, text string", partitions=3):

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pitmetry.llm import queries
-from pitmetry.llm.sharding import hilbert_index, read_shards, shards_within, write_shards
+from pitmetry.llm.sharding import PART_BYTES, hilbert_index, read_shards, shards_within, write_shards
 from tests.llm.corpus import clashes_survive, frame, prose, sample_rows, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, year int"
@@ -48,6 +49,21 @@ def test_odd_rows_and_a_crowded_cell_are_spread_evenly(spark, tmp_path, copies):
     assert_even_runs_of_the_curve(stored, 16)
 
 
+def test_long_texts_that_lie_together_are_written_in_parts_of_equal_bytes(spark, settings, tmp_path):
+    rows = [(n - 300, "x" * size, "en", size) for n, size in enumerate([10] * 560 + [5000] * 40)]
+    docs = frame(spark, [*rows, *rows[:30], (None, "a", None, 1), (None, "b", None, 1)], SCHEMA)
+    write_shards(docs, str(tmp_path / "whole"), ["lang", "year"], shards=2)
+    settings(PART_BYTES.name, 20_000)
+    write_shards(docs, str(tmp_path / "parts"), ["lang", "year"], shards=2)
+
+    files = [pq.ParquetFile(path).read().to_pydict() for path in tmp_path.glob("parts/documents/*/*.parquet")]
+    assert max(sum(map(len, file["text"])) for file in files) <= 20_000 + 5000
+    assert all((np.diff(file["slot"]) == 1).all() for file in files)
+    whole, parts = (read_shards(spark, str(tmp_path / name)).collect() for name in ("whole", "parts"))
+    assert Counter(parts) == Counter(whole)
+    assert_even_runs_of_the_curve(parts, 2)
+
+
 def test_empty_table(spark, tmp_path):
     write_shards(frame(spark, [], SCHEMA), str(tmp_path), ["lang", "year"])
     assert read_shards(spark, str(tmp_path), {"year": (0, 1)}).select("shard", "slot").collect() == []
