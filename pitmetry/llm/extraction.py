@@ -48,7 +48,7 @@ class TokenWeights:
 
     def main_text(self, html: str) -> str:
         """The blocks that the best region of the page touches, without the furniture that stands among them."""
-        page = list(tokens(html))
+        page = tokens(html)
         chances = [self.chance(token) for token in page]
         scores = [
             max(math.log(chance), _LOWEST_SCORE) if token.text is None else chance * _size(token)
@@ -150,7 +150,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     inside, seen = Counter(), Counter()
     for batch in batches:
         for html, label in zip(decoded(batch["html"]), batch["label"].to_pylist()):
-            page = list(tokens(html))
+            page = tokens(html)
             if (article := _article_places(page, label)) is None:
                 continue
             extent = range(min(article, default=0), max(article, default=0))

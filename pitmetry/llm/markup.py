@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -38,6 +38,10 @@ _OPAQUE_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for n
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as has-sidebar describes the layout around the element, not the element.
 _LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*")
+# On an article, a class such as tag-cookies names its topic.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic)[-_]\S*")
+# Words by which an element says that it lays out the content, as in content-sidebar-wrap.
+_FRAME_WORDS = re.compile("content|layout", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -58,8 +62,31 @@ class Token(NamedTuple):
     landmark: str = ""
 
 
-def tokens(html: str) -> Iterator[Token]:
-    """The tokens of a page in order. Of a piece of furniture, only the outermost tags are given."""
+def tokens(html: str) -> list[Token]:
+    """The tokens of a page in order. Of a piece of furniture, only the outermost tags are given.
+
+    Some sites put a whole page into one form, or into a container that is named after its sidebar too. If no word is
+    left outside the furniture, such frames around the top heading don't count as furniture.
+    """
+    page = list(_read(html))
+    has_words = any(token.text and not token.furniture and not token.text.isspace() for token in page)
+    return page if has_words or not (frames := _frames(html)) else list(_read(html, frames))
+
+
+def _frames(html: str) -> set[int]:
+    """The numbers of the tags that open a form or a layout container around the first ``h1``."""
+    still_open = {"form": [], "div": []}
+    for number, (_, closing, name, attributes) in enumerate(_split(html)):
+        if name == "h1":
+            return {opened for elements in still_open.values() for opened, is_frame in elements if is_frame}
+        if name in still_open and closing:
+            del still_open[name][-1:]
+        elif name in still_open:
+            still_open[name].append((number, name == "form" or bool(_FRAME_WORDS.search(attributes))))
+    return set()
+
+
+def _read(html: str, frames: Container[int] = ()) -> Iterator[Token]:
     names, inside, open_count = [""], [Token(None, "body")], Counter()
 
     def close(name: str) -> Iterator[Token]:
@@ -70,7 +97,7 @@ def tokens(html: str) -> Iterator[Token]:
             if not inside[-1].furniture:
                 yield Token(None, closed, *context[2:])
 
-    for text, closing, name, attributes in _split(html):
+    for number, (text, closing, name, attributes) in enumerate(_split(html)):
         if text:
             yield Token(unescape(text), *inside[-1][1:])
         if closing and open_count[name]:
@@ -81,7 +108,7 @@ def tokens(html: str) -> Iterator[Token]:
             yield from close("p")
         if name in _SIBLINGS and names[-1] == name:
             yield from close(name)
-        context = _entered(inside[-1], name, attributes)
+        context = Token(None, name, *inside[-1][2:]) if number in frames else _entered(inside[-1], name, attributes)
         if not inside[-1].furniture:
             yield Token(None, name, *context[2:])
         if name not in _VOID and not attributes.endswith("/"):
@@ -109,8 +136,8 @@ def _entered(outer: Token, name: str, attributes: str) -> Token:
         values = dict(_ATTRIBUTE.findall(attributes.lower()))
         marked |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         if own := " ".join(values[key].strip("\"'") for key in ("class", "id", "role") if key in values):
-            style = own
-            marked |= not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", own)))
+            style, roles = own, _TOPIC_CLASS.sub("", own) if name == "article" else own
+            marked |= not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", roles)))
     furniture = (outer.furniture or marked) and name not in ("html", "body", "main")
     landmark = name if name == "article" or name == "main" and not outer.landmark else outer.landmark
     return Token(None, name if name in BLOCKS else outer.tag, style, furniture, outer.linked or name == "a", landmark)

@@ -57,7 +57,34 @@ def test_built_in_estimates_find_the_article(page, blocks):
     assert TokenWeights().main_text(page) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<div>", "</i>", "<", "<script>", "<a b=' c=\">"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<form id="page"><nav>{menu}</nav><form>Search</form><div>{article}</div><footer>Legal</footer></form>',
+        '<header>Site</header><div class="content-sidebar-wrap"><div>{article}</div><aside>{menu}</aside></div>',
+        '<nav>{menu}</nav><article class="post category-social tag-cookies">{article}</article>',
+    ],
+    ids=["form", "wrapper", "topics"],
+)
+def test_what_frames_the_article_is_not_furniture(layout):
+    page = layout.format(menu=LINKS, article=f"<h1>Big news</h1><p>{FIRST}</p><div class='ad'>Buy</div><p>{SECOND}</p>")
+    assert TokenWeights().main_text(page) == "\n\n".join(["Big news", FIRST, SECOND])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{SECOND}</form><header><h1>Site</h1></header><footer>{FIRST}</footer>",
+        f'<div class="masthead"><h1>Site</h1><p>{SECOND}</p></div><div class="comment-content">{FIRST}</div>',
+        f'<form><header><h1>Site</h1></header><ul class="category-menu">{LINKS}</ul></form>',
+    ],
+    ids=["search", "masthead", "empty frame"],
+)
+def test_a_page_of_furniture_alone_has_no_text(page):
+    assert TokenWeights().main_text(page) == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<div>", "<form>", "</i>", "<", "<script>", "<a b=' c=\">"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     TokenWeights().main_text(piece * 50_000)
