@@ -39,6 +39,7 @@ _INDEX = "index.json"
 _MAGIC = b"PTK1"
 _HEADER = "<4sIII"
 _BLOCK_TOKENS = 2**17
+_OPENING_CHARS = 64
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int) -> None:
@@ -55,9 +56,10 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: i
         raise FileExistsError(f"{folder} already holds token files")
     system.create_dir(root)
 
-    in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(F.asc_nulls_last("doc_id"))
-    in_order = in_order.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
-    numbered = in_order.withColumn("place", F.monotonically_increasing_id())
+    # Openings sort like their texts and are small enough for Spark to sample, so they can split a crowded or null id.
+    by_id, opening = F.asc_nulls_last("doc_id"), F.substring("text", 1, _OPENING_CHARS)
+    ranges = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(by_id, opening)
+    numbered = ranges.sortWithinPartitions(by_id, "text").withColumn("place", F.monotonically_increasing_id())
     with scratch_tables(docs.sparkSession) as save:
         schema = "place long, documents int, block binary"
         unranked = save(map_batches(numbered, _tokenise, schema, vocabulary, end_id))

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -51,7 +52,7 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, TOKEN))
 
 
-@settings(deadline=None, max_examples=300)
+@example_settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), min_size=8).map("".join)))
 def test_encoder_agrees_with_the_tokenizer(by_words, by_bytes, texts):
     by_words.assert_encoder_agrees(texts)
@@ -88,6 +89,16 @@ def test_files_return_odd_rows_in_order(spark, by_words, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("*.tok")) < 2 * start
 
 
+def test_a_crowded_id_is_spread_over_files_in_the_order_of_its_texts(spark, settings, by_words, tmp_path):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = [*(prose(n, 20) for n in range(400)), *(f"{prose(0, 20)} {n}" for n in range(9))]
+    write_tokens(frame(spark, [(None, text) for text in texts]), str(tmp_path), by_words.vocabulary, end_id=1)
+    stored = sorted(read_tokens(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert [np.frombuffer(row.ids, TOKEN).tolist() for row in stored] == [by_words.ids(text) for text in sorted(texts)]
+    files = json.loads((tmp_path / "index.json").read_text())["files"]
+    assert max(file["documents"] for file in files) < len(texts) / 4
+
+
 def test_damage_is_noticed_and_files_are_never_overwritten(spark, by_words, tmp_path):
     docs = frame(spark, [(1, "some words")])
     write_tokens(docs, str(tmp_path), by_words.vocabulary, end_id=1)
