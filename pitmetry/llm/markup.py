@@ -36,6 +36,8 @@ _MARKUP = re.compile(
 )
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits lie beyond Unicode already, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 # A class such as has-sidebar describes the layout around the element, not the element.
 _LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*")
 # On an article, a class such as tag-cookies names its topic.
@@ -99,7 +101,7 @@ def _read(html: str, frames: Container[int] = ()) -> Iterator[Token]:
 
     for number, (text, closing, name, attributes) in enumerate(_split(html)):
         if text:
-            yield Token(unescape(text), *inside[-1][1:])
+            yield Token(_unescaped(text), *inside[-1][1:])
         if closing and open_count[name]:
             yield from close(name)
         if closing or not name:
@@ -111,7 +113,7 @@ def _read(html: str, frames: Container[int] = ()) -> Iterator[Token]:
         context = Token(None, name, *inside[-1][2:]) if number in frames else _entered(inside[-1], name, attributes)
         if not inside[-1].furniture:
             yield Token(None, name, *context[2:])
-        if name not in _VOID and not attributes.endswith("/"):
+        if name not in _VOID and not _closes_itself(attributes):
             names.append(name)
             inside.append(context)
             open_count[name] += 1
@@ -123,12 +125,21 @@ def _split(html: str) -> Iterator[tuple[str, str, str, str]]:
     while match := _MARKUP.search(html, position):
         text, (closing, name, attributes) = html[position : match.start()], match.groups("")
         name, position = name.lower(), match.end()
-        if name in _OPAQUE_ENDS and not closing and not attributes.endswith("/"):
+        if name in _OPAQUE_ENDS and not closing and not _closes_itself(attributes):
             name, position = "", _OPAQUE_ENDS[name].search(html, position).end()
         yield text, closing, name, attributes
     yield html[position:], "", "", ""
 
 
+def _unescaped(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, and not in that of a bare value such as ``href=/news/``."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
 def _entered(outer: Token, name: str, attributes: str) -> Token:
     """What holds for text directly inside a new element."""
     style, marked = outer.style, name in _FURNITURE and (name != "header" or outer.landmark != "article")

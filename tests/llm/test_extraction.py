@@ -84,6 +84,30 @@ def test_a_page_of_furniture_alone_has_no_text(page):
     assert TokenWeights().main_text(page) == ""
 
 
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "233", "é"), ("0" * 5000, "\ufffd"), ("128512", "😀")],
+    ids=["beyond Unicode", "leading zeros", "zero", "ordinary"],
+)
+def test_a_character_reference_may_have_any_length(digits, character):
+    assert TokenWeights().main_text(f"<p>one &#{digits}; two") == f"one {character} two"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        f"<div class=sidebar data-url=/side/>{SECOND}</div>",
+        f"<script src=/code/>{SECOND}</script>",
+        '<script src="/code/"/>',
+        "<div class=sidebar />",
+        "<aside/>",
+    ],
+    ids=["bare value", "bare script", "quoted", "spaced", "no attributes"],
+)
+def test_only_a_slash_outside_any_value_closes_a_tag(opening):
+    assert TokenWeights().main_text(f"{opening}<p>{FIRST}") == FIRST
+
+
 @pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<div>", "<form>", "</i>", "<", "<script>", "<a b=' c=\">"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
