@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_SCORE = -(2**63) + 1
+ANY_ID = 2**63 - 1
 
 # Bounds are widened by this share of the largest possible product, which is far more than rounding can cost.
 _ROUNDING = 1e-9
@@ -18,6 +19,7 @@ class _Ball:
     rows: np.ndarray
     centre: np.ndarray
     radius: float
+    least_id: int
     halves: tuple[_Ball, ...]
 
 
@@ -31,16 +33,22 @@ class BallTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = 128):
         self._ids, self._vectors, self._points = ids, vectors, vectors.astype(np.float64)
         self._longest = np.linalg.norm(self._points, axis=1).max()
-        self._root = self._enclose(np.arange(len(ids)), leaf_rows)
+        self._root = self._enclose(np.argsort(ids), leaf_rows)
         self.products = 0
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
+        last_ids: np.ndarray | int = ANY_ID,
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each query the ``k`` best scores from its floor on, and their ids. ``NO_SCORE`` fills the rest.
 
-        Ties go to the smaller id, and a vector with the query's own id is left out. Balls are opened in the order of
-        their bounds, and only for the queries whose kth score so far they can still reach.
+        Ties go to the smaller id, so a score that only equals the floor counts up to the query's last id. A vector with
+        the query's own id is left out. Balls are opened in the order of their bounds, and only for the queries whose
+        kth result so far they can still displace.
         """
         points = queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
@@ -50,23 +58,25 @@ class BallTree:
         # Below 2**53 the much faster floating-point products are exact.
         left, right = (points, self._points) if largest < 2**53 else (queries, self._vectors)
         scores, ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
-        floors = np.maximum(floors, NO_SCORE + 1)
-        waiting = [(0.0, 0, self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        floors, last_ids = np.maximum(floors, NO_SCORE + 1), np.full(len(queries), last_ids)
+        waiting = [(0.0, 0, 0, self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
-            _, _, ball, asking, bounds = heapq.heappop(waiting)
-            asking = asking[bounds >= floors[asking]]
+            *_, ball, asking, bounds = heapq.heappop(waiting)
+            asking = asking[bounds >= floors[asking] + (ball.least_id > last_ids[asking])]
             if not len(asking):
                 continue
             for half in ball.halves:
                 bounds = points[asking] @ half.centre + norms[asking] * (half.radius + _ROUNDING * self._longest)
-                heapq.heappush(waiting, (-bounds.max(), half.rows[0], half, asking, bounds))
+                heapq.heappush(waiting, (-bounds.max(), half.least_id, half.rows[0], half, asking, bounds))
             if not ball.halves:
-                found = (left[asking] @ right[ball.rows].T).astype(np.int64)
-                found[(found < floors[asking, None]) | (query_ids[asking, None] == self._ids[ball.rows])] = NO_SCORE
+                found, found_ids = (left[asking] @ right[ball.rows].T).astype(np.int64), self._ids[ball.rows]
+                needed = floors[asking, None] + (found_ids > last_ids[asking, None])
+                found[(found < needed) | (query_ids[asking, None] == found_ids)] = NO_SCORE
                 self.products += found.size
                 better = (found > NO_SCORE).any(axis=1)
-                _keep_best(scores, ids, asking[better], found[better], self._ids[ball.rows])
-                floors[asking] = np.maximum(floors[asking], scores[asking, -1])
+                _keep_best(scores, ids, asking[better], found[better], found_ids)
+                full = asking[scores[asking, -1] > NO_SCORE]
+                floors[full], last_ids[full] = scores[full, -1], ids[full, -1]
         return scores, ids
 
     def _enclose(self, rows: np.ndarray, leaf_rows: int) -> _Ball:
@@ -78,8 +88,9 @@ class BallTree:
         if len(rows) > leaf_rows:
             outermost = points[distances.argmax()]
             direction = points[np.linalg.norm(points - outermost, axis=1).argmax()] - outermost
-            halves = np.array_split(rows[np.argsort(points @ direction)], 2)
-        return _Ball(rows, centre, distances.max(), tuple(self._enclose(half, leaf_rows) for half in halves))
+            halves = np.array_split(rows[np.argsort(points @ direction, kind="stable")], 2)
+        inner = tuple(self._enclose(half, leaf_rows) for half in halves)
+        return _Ball(rows, centre, distances.max(), self._ids[rows].min(), inner)
 
 
 def _keep_best(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, found: np.ndarray, found_ids: np.ndarray) -> None:

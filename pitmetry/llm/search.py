@@ -2,7 +2,8 @@
 
 Shards are searched in waves, each eight times as large as the one before. After a wave every query knows its kth score
 so far and takes it to all further shards, which then prune against it and return only what can still enter the result.
-Queries travel in blocks, so neither side is ever broadcast or collected.
+The id behind that score goes along, or every shard would answer with its copies of a very common vector. Queries travel
+in blocks, so neither side is ever broadcast or collected.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitmetry.llm.ball_tree import NO_SCORE, BallTree
+from pitmetry.llm.ball_tree import ANY_ID, NO_SCORE, BallTree
 from pitmetry.llm.common.scratch import scratch_tables
 from pitmetry.session import materialize
 
@@ -40,24 +41,26 @@ def top_k(
     is answered once. Other columns are ignored, and an empty side gives no rows. Products that may exceed 64 bits
     raise an error.
 
-    One task holds a shard of about ``shard_rows`` vectors and a block of about ``block_rows`` queries.
+    One task holds a shard of about ``shard_rows`` vectors and a block of about ``block_rows`` queries, however many
+    rows share an id, a vector or both.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     asked = _usable(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct()
     asked = asked.withColumn("query_hash", F.xxhash64("vector"))
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
     with scratch_tables(vectors.sparkSession) as save:
-        asked = save(asked)
+        asked, stored = save(asked), save(_distinct_rows(vectors, k))
+        shards = math.ceil((stored.agg(F.sum("places")).first()[0] or 1) / shard_rows)
         blocks = max(math.ceil(asked.count() / block_rows), 1)
         asked = asked.withColumn("block", F.pmod(F.xxhash64(*_QUERY), F.lit(blocks)))
-        stored = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+        stored = stored.withColumn("shard", F.pmod("lot", F.lit(shards))).drop("lot")
         stored = stored.withColumn("block", F.explode(_numbers(0, blocks)))
 
-        searched, best = 1, _ranked(_search(asked.withColumn("floor", F.lit(NO_SCORE)), stored, 0, 1, k), k)
+        unbounded = asked.withColumns({"floor": F.lit(NO_SCORE), "last_id": F.lit(ANY_ID)})
+        searched, best = 1, _ranked(_search(unbounded, stored, 0, 1, k), k)
         while searched < shards:
             best, stop = save(best), min(searched * _WAVE_GROWTH, shards)
-            floors = best.where(F.col("rank") == k).select(*_QUERY, F.col("score").alias("floor"))
+            floors = best.where(F.col("rank") == k).selectExpr(*_QUERY, "score AS floor", "vec_id AS last_id")
             found = _search(asked.join(floors, _QUERY, "left"), stored, searched, stop, k)
             searched, best = stop, _ranked(best.drop("rank").unionByName(found), k)
         return materialize(best.select("query_id", "rank", "vec_id", "score"))
@@ -67,6 +70,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where("vec_id IS NOT NULL")
 
 
+def _distinct_rows(vectors: DataFrame, k: int) -> DataFrame:
+    """Each row once, with the ``places`` that its repeats can take among ``k`` results and a ``lot`` for its shard."""
+    counted = _usable(vectors).groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("places"))
+    return counted.withColumn("lot", F.xxhash64("vec_id", "vector"))
+
+
 def _numbers(start: int, stop: int) -> Column:
     return F.sequence(F.lit(start).cast("long"), F.lit(stop - 1).cast("long"))
 
@@ -83,10 +92,12 @@ def _search(asked: DataFrame, stored: DataFrame, start: int, stop: int, k: int)
         queries, shard = _complete(queries), _complete(shard)
         scores = ids = np.empty((0, k), np.int64)
         if len(queries) and len(shard):
+            shard = shard.take(np.repeat(np.arange(len(shard)), shard["places"].to_numpy()))
             width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard))
             tree = BallTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-            floors = queries["floor"].fill_null(NO_SCORE).to_numpy()
-            scores, ids = tree.search(queries["query_id"].to_numpy(), _matrix(queries["vector"], width), floors, k)
+            query_ids, points = queries["query_id"].to_numpy(), _matrix(queries["vector"], width)
+            floors, last_ids = queries["floor"].fill_null(NO_SCORE), queries["last_id"].fill_null(ANY_ID)
+            scores, ids = tree.search(query_ids, points, floors.to_numpy(), k, last_ids.to_numpy())
         found = np.nonzero(scores > NO_SCORE)
         owners = {name: queries[name].take(found[0]) for name in _QUERY}
         return pa.table({**owners, "vec_id": ids[found], "score": scores[found]})

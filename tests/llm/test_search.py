@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitmetry.llm import queries, sql
+from pitmetry.llm import queries, search, sql
 from pitmetry.llm.ball_tree import NO_SCORE, BallTree
 from pitmetry.llm.search import quantised, top_k
 from tests.llm.corpus import assert_equals_sql, frame, with_clashes
@@ -34,6 +34,30 @@ def test_the_tree_is_exact_and_prunes_more_with_a_shared_floor(scale):
     assert tree.products - alone < alone < 0.3 * 20 * len(ids)
 
 
+def test_copies_of_a_common_vector_are_pruned_by_their_ids():
+    ids, copies = np.random.default_rng(3).permutation(5000), np.tile([700, -300, 500], (5000, 1))
+    tree, query_id = BallTree(ids, copies, leaf_rows=16), np.array([2])
+    scores, found = tree.search(query_id, copies[:1], np.full(1, NO_SCORE), k=5)
+    assert found.tolist() == [[0, 1, 3, 4, 5]] and tree.products <= 16
+
+    later = BallTree(ids + 6, copies, leaf_rows=16)
+    assert (later.search(query_id, copies[:1], scores[:, -1], k=5, last_ids=found[:, -1])[0] == NO_SCORE).all()
+    assert later.products == 0
+
+
+def test_a_crowded_id_and_a_repeated_row_leave_every_shard_small(spark, monkeypatch):
+    def small_tree(ids, vectors):
+        if len(ids) > 120:
+            raise MemoryError(f"a shard of {len(ids)} vectors")
+        return BallTree(ids, vectors)
+
+    monkeypatch.setattr(search, "BallTree", small_tree)
+    vectors = np.random.default_rng(4).integers(-50, 50, (600, 3)).tolist()
+    rows = [*((min(n, 300), vector) for n, vector in enumerate(vectors)), *[(7, [60, 60, 60])] * 300]
+    found = top_k(frame(spark, rows[:20], SCHEMA), frame(spark, rows, SCHEMA), k=4, shard_rows=80)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows[:20], rows, 4)
+
+
 def test_waves_of_shards_keep_ties_and_odd_rows_right(spark):
     usable = list(enumerate(np.random.default_rng(2).integers(-2, 3, (300, 3)).tolist()))
     usable += [*((n, [2, 2, 2]) for n in range(300, 450)), (450, []), (460, [3]), (470, [0, 0, 3, 9]), usable[0]]
