@@ -69,7 +69,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents with the spans of :func:`find_contamination` cut out of ``text``, and no other change.
 
-    A document that is cut down to white space goes. Clean ones stay, even if empty or null.
+    A document that is cut down to white space goes. Clean ones stay, even if empty or null. Texts are judged as they
+    came, so words that only meet across a cut are not searched again.
     """
     docs, findings = _with_findings(docs, benchmark, limits)
     return cut_out(docs, F.col(findings)["spans"]).drop(findings)
@@ -81,7 +82,7 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> tup
 
     def scan(part: int, known_spans: Column) -> Column:
         share = items.where((F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) & (F.col("text") != ""))
-        index = _ItemIndex(share.toArrow(), limits)
+        index = _ItemIndex(share.distinct().toArrow(), limits)
 
         @F.arrow_udf(_FINDINGS)
         def match_items(texts: pa.Array, spans: pa.Array) -> pa.Array:
