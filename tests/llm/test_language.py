@@ -10,6 +10,7 @@ from pitmetry.llm import queries
 from pitmetry.llm.common.text import SYMBOLS, sections
 from pitmetry.llm.kneser_ney import CharacterModel, character_grams, count_grams, probabilities
 from pitmetry.llm.language import drop_rejected, fit_languages, identify_languages
+from pitmetry.llm.tables import read_table
 from tests.llm.corpus import clashes_survive, frame, prose, sample_rows, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -114,3 +115,10 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     assert len(rows) == len(truth) and 0.2 < len(held_out) / len(rows) < 0.3
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.97
     assert np.mean([row.rejected for row in held_out]) < 0.02
+
+
+def test_a_sample_language_that_was_never_taught_is_rejected(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    rows = identify_languages(docs, fit_languages(docs.where("lang != 'es'"))).select("lang", "rejected").collect()
+    assert np.mean([row.rejected for row in rows if row.lang == "es"]) > 0.9
+    assert np.mean([row.rejected for row in rows if row.lang not in ("es", None)]) < 0.02
