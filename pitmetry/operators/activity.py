@@ -12,7 +12,7 @@ from pitmetry.functions.labels import is_fault
 from pitmetry.functions.numbers import UNITS, as_number, in_units, ratio
 from pitmetry.operators.filters import placed_readings
 from pitmetry.operators.joins import with_machine
-from pitmetry.operators.sequences import Step, following, in_order, previous, running_total, runs
+from pitmetry.operators.sequences import Step, following, in_order, previous, runs, totals_to_date
 from pitmetry.schemas import MODEL
 from pitmetry.session import materialize
 
@@ -144,21 +144,13 @@ def trailing_totals(readings: DataFrame, length: timedelta, **amounts: Column) -
     time = F.unix_micros("timestamp")
 
     def event(at: Column, sign: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(sign == 0).alias("asks"), F.lit(sign).alias("sign"))
+        signed = ((sign * amount).alias(name) for name, amount in amounts.items())
+        return F.struct(at.alias("at"), F.lit(sign > 0).alias("adds"), *signed)
 
-    events = F.array(event(time, 1), event(time, 0), event(time + micros(length) + 1, -1))
-    timeline = placed_readings(readings).withColumns(amounts).select("id", "machine_id", *amounts, F.inline(events))
-    totals = {f"total_{name}": running_total(F.col("sign") * F.col(name)) for name in amounts}
-    return (
-        in_order(timeline, ["machine_id"], ["at", "asks", "id"], **totals)
-        .where("asks")
-        .select(
-            "id",
-            "machine_id",
-            F.timestamp_micros("at").alias("timestamp"),
-            *(F.col(f"total_{name}").alias(name) for name in amounts),
-        )
-    )
+    events = F.array(event(time, 1), event(time + micros(length) + 1, -1))
+    timeline = placed_readings(readings).select("id", "machine_id", F.inline(events))
+    totals = totals_to_date(timeline, ["machine_id"], "at", "id", list(amounts)).where("adds")
+    return totals.select("id", "machine_id", F.timestamp_micros("at").alias("timestamp"), *amounts)
 
 
 def rolling_trends(readings: DataFrame, length: timedelta = TREND_SPAN) -> DataFrame:

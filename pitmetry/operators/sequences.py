@@ -112,14 +112,37 @@ def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], **steps:
     result = sliced.withColumns({f"_own_{name}": step.within(own) for name, step in steps.items()})
     handed = dict.fromkeys(steps, F.lit(None))
     if is_busy is not None:
-        handover = _handover(sliced.where(is_busy), keys, order, steps)
-        same_place = [F.col(name).eqNullSafe(F.col(f"_to_{name}")) for name in (SLICE, *keys)]
-        result = result.join(F.broadcast(handover), same_place, "left")
+        result = _handed_over(result, _handover(sliced.where(is_busy), keys, order, steps), keys)
         handed = {name: F.col(f"_handed_{name}") for name in steps}
     added = (step.combine(F.col(f"_own_{name}"), handed[name]).alias(name) for name, step in steps.items())
     return result.select(*df.columns, *added)
 
 
+def totals_to_date(df: DataFrame, keys: Sequence[str], time: str, tie_break: str, amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum per ``keys`` up to the row's ``time``, with all rows of that instant.
+
+    Nulls add nothing. ``tie_break`` changes no sum; it spreads a crowded instant over several tasks.
+    """
+    sliced, is_busy = slice_busy_keys(df, keys, [time, tie_break], ties_apart=True)
+    own, across = Window.partitionBy(*keys, SLICE).orderBy(time), Window.partitionBy(*keys).orderBy(time)
+    result = sliced.withColumns({name: F.zeroifnull(F.sum(name).over(own)) for name in amounts})
+    if is_busy is not None:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in amounts)
+        summaries = sliced.where(is_busy).groupBy(SLICE, *keys).agg(F.min(time).alias(time), *sums)
+        # The slices of one instant tie in this window, so each inherits from all the others.
+        handed = ((F.sum(name).over(across) - F.col(name)).alias(f"_handed_{name}") for name in amounts)
+        result = _handed_over(result, summaries.select(SLICE, *keys, *handed), keys)
+        result = result.withColumns({name: F.col(name) + F.zeroifnull(f"_handed_{name}") for name in amounts})
+    return result.select(*df.columns)
+
+
+def _handed_over(rows: DataFrame, handover: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row to what its slice inherits. ``MAX_SLICES`` bounds that table, whatever the number of rows."""
+    addresses = {name: f"_to_{name}" for name in (SLICE, *keys)}
+    same_place = [F.col(name).eqNullSafe(F.col(address)) for name, address in addresses.items()]
+    return rows.join(F.broadcast(handover.withColumnsRenamed(addresses)), same_place, "left")
+
+
 def _handover(busy: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
     """What each slice of a busy key inherits from its other slices: under ``2 * MAX_SLICES`` rows."""
     position = F.struct(*order)
@@ -127,10 +150,8 @@ def _handover(busy: DataFrame, keys: Sequence[str], order: Sequence[str], steps:
         *(step.summary(position).alias(f"_all_{name}") for name, step in steps.items())
     )
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    return summaries.select(
-        *(F.col(name).alias(f"_to_{name}") for name in (SLICE, *keys)),
-        *(step.between(F.col(f"_all_{name}"), across).alias(f"_handed_{name}") for name, step in steps.items()),
-    )
+    handed = (step.between(F.col(f"_all_{name}"), across).alias(f"_handed_{name}") for name, step in steps.items())
+    return summaries.select(SLICE, *keys, *handed)
 
 
 def runs(

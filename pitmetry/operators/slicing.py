@@ -41,10 +41,13 @@ class _Cut(NamedTuple):
     key_hash: int
 
 
-def slice_busy_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+def slice_busy_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_apart: bool = False) -> Sliced:
     """Number the slices of each key, rising with ``order``. This reads the key and order columns twice.
 
     The cuts are constants of the plan, so a row is in the same slice in every branch and every retry.
+
+    Rows *tie* if they differ only in the last column of ``order``. With ``ties_apart``, a slice holds
+    either whole groups of tied rows or a part of just one.
     """
     position = F.struct(*keys, *order)
     key_hash = F.xxhash64(F.lit(0), *keys)
@@ -56,20 +59,36 @@ def slice_busy_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     is_busy = key_hash.isin(sorted(busy))
     cuts = [cut.position_json for cut in quantiles if cut.key_hash in busy]
     placed = _count_cuts_below(df.withColumn("_position", F.when(is_busy, position)), cuts)
+    if ties_apart:
+        placed = _set_ties_apart(placed, cuts, order[-1])
     return Sliced(placed.drop("_position"), is_busy)
 
 
 def _count_cuts_below(rows: DataFrame, cuts: list[str]) -> DataFrame:
     """Set ``SLICE`` by a binary search for ``_position``, one projection per level, all in generated code."""
-    pivots_type = ArrayType(rows.schema["_position"].dataType)
     rows = rows.withColumn(SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
-        pivots_json = "[" + ",".join(cuts[2**level - 1 :: 2 ** (level + 1)]) + "]"
-        pivot = F.get(F.from_json(F.lit(pivots_json), pivots_type, EXACT_JSON_TIMES), F.col(SLICE))
+        pivot = F.get(_positions(rows, cuts[2**level - 1 :: 2 ** (level + 1)]), F.col(SLICE))
         rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.col("_position") > pivot, 1).otherwise(0))
     return rows
 
 
+def _set_ties_apart(rows: DataFrame, cuts: list[str], tie_break: str) -> DataFrame:
+    """Split each slice in three: the rows that tie with the cut below, those between, and those with the cut above."""
+    positions, number = _positions(rows, cuts), F.col(SLICE)
+    below, above, own = (
+        position.dropFields(tie_break)
+        for position in (F.get(positions, number - 1), F.get(positions, number), F.col("_position"))
+    )
+    return rows.withColumn(SLICE, 3 * number + F.when(own == below, 0).when(own == above, 2).otherwise(1))
+
+
+def _positions(rows: DataFrame, cuts: list[str]) -> Column:
+    """The cuts as a constant array of the type of ``_position``."""
+    as_array = ArrayType(rows.schema["_position"].dataType)
+    return F.from_json(F.lit("[" + ",".join(cuts) + "]"), as_array, EXACT_JSON_TIMES)
+
+
 def _quantiles(positions: DataFrame) -> list[_Cut]:
     """Estimate the positions that would cut all rows into a few even slices per shuffle partition."""
     spark = positions.sparkSession

@@ -33,6 +33,27 @@ def test_every_step_equals_its_window_function(awkward, settings, keys, min_rows
     assert_same_rows(sliced, readings.withColumns({name: plain.over(window) for name, (_, plain) in pairs.items()}))
 
 
+@pytest.mark.parametrize("min_rows", [1, 40, 10_000])
+@pytest.mark.parametrize("keys", [[], ["machine"]])
+def test_totals_to_date_count_all_rows_of_an_instant(spark, settings, keys, min_rows):
+    settings(slicing.MIN_SLICE_ROWS.name, min_rows)
+    rows = spark.range(900).selectExpr(
+        "id",
+        "nullif(least(id % 7, 2), 1) AS machine",
+        "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 30 WHEN 2 THEN 31 ELSE id div 15 END AS time",
+        "nullif(id % 11 - 4, 3) AS amount",
+    )
+    plain = F.zeroifnull(F.sum("amount").over(Window.partitionBy(*keys).orderBy("time")))
+    assert_same_rows(sequences.totals_to_date(rows, keys, "time", "id", ["amount"]), rows.withColumn("amount", plain))
+
+
+def test_a_stuck_clock_is_spread_over_slices_of_its_own(spark):
+    rows = spark.range(30_000).selectExpr("id", "1 AS machine", "if(id % 3 = 0, 15000, id) AS time")
+    sliced = slicing.slice_busy_keys(rows, ["machine"], ["time", "id"], ties_apart=True).rows
+    slices = sliced.groupBy(slicing.SLICE).agg(F.count("*"), F.count_if(F.col("time") == 15_000)).collect()
+    assert all(size < 3000 and stuck in (0, size) for _, size, stuck in slices)
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
