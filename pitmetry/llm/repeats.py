@@ -114,8 +114,19 @@ def _list_runs(batches: Iterable[pa.RecordBatch], window: int, width: int) -> It
             yield {name: batch[name].take(runs["row"]) for name in _PIECE} | runs
 
 
-def _cut_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _two_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's first two copies of each piece. They prove the repeat, and no salt could tell further ones apart."""
+    repeated = []
     for batch in batches:
+        keys = pd.concat([*repeated, *repeated, batch.select(_PIECE).to_pandas()], ignore_index=True)
+        earlier = keys.groupby(_PIECE, sort=False).cumcount().to_numpy()
+        repeated = [keys[earlier == 1]]
+        if len(needed := batch.filter(earlier[len(keys) - len(batch) :] < 2)):
+            yield needed
+
+
+def _cut_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in _two_of_each(batches):
         data, offsets = unpack_bytes(batch["data"])
         all_runs, all_rows = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
         for block in blocks(offsets_of(all_runs.field("size")), _BYTES_AT_ONCE):

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitmetry.llm import queries
+from pitmetry.llm import queries, repeats
 from pitmetry.llm.anchors import anchor_runs
 from pitmetry.llm.common.hashing import BASE
 from pitmetry.llm.repeats import find_repeats, remove_repeats
@@ -110,3 +110,20 @@ def test_sample_equals_brute_force(spark, sample_dir):
         (spans, kept), size = results[text], len((text or "").encode())
         expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == sorted(expected)
+
+
+def test_a_row_that_is_repeated_thousands_of_times_crowds_no_bucket(spark, settings, monkeypatch):
+    largest_buckets, map_batches = [], repeats.map_batches
+
+    def measured(rows, *arguments):
+        if "bucket" in rows.columns:
+            largest_buckets.append(rows.groupBy("bucket").count().groupBy().max("count").first()[0] or 0)
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(repeats, "map_batches", measured)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    common, own = prose(70, 120), prose(71, 120)
+    docs = frame(spark, [*[(1, common)] * 3000, (2, f"<{common[100:350]}>"), (3, own)])
+    found = find_repeats(docs).groupBy("doc_id", "kept").count().orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == [(1, b"", 3000), (2, b"<>", 1), (3, own.encode(), 1)]
+    assert 0 < max(largest_buckets) < 20
