@@ -70,8 +70,8 @@ def fit_toxicity(
         chosen = save(_sample(labels, max_examples // 2))
         labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         tasks = max(spark.sparkContext.defaultParallelism, chosen.count() // _EXAMPLES_PER_TASK)
-        examples = labelled.repartition(tasks, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        examples = save(examples)
+        examples = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        examples = save(examples.repartition(tasks, "doc_id"))
         subwords = _telling_subwords(examples, max_subwords)
         bags = map_batches(examples, _bag_examples, "doc_id long, toxic int, bag binary", subwords).toArrow()
     bags = bags.sort_by("doc_id")
