@@ -47,6 +47,15 @@ def reach(score: np.ndarray) -> np.ndarray:
     return np.sqrt(2 - 2 * (np.minimum(score, 1.0) - 1 / _PARTS))
 
 
+def scores_to_beat(matches: pa.Table, count: int, threshold: float) -> np.ndarray:
+    """For each row from :meth:`Matcher.match`, its query's score at rank ``count``, or else the threshold."""
+    ranks = matches["rank_no"].to_numpy()
+    query, last = np.cumsum(ranks == 1) - 1, ranks == count
+    floor = np.full(len(matches), threshold)
+    floor[query[last]] = matches["score"].fill_null(threshold).to_numpy()[last]
+    return floor[query]
+
+
 def _rounded(cosines: np.ndarray) -> np.ndarray:
     return np.floor(cosines * _PARTS + 0.5)
 
@@ -115,6 +124,13 @@ class Tiling:
             rows, nodes = rows[close], nodes[close]
         return rows, nodes - self.size
 
+    def others_near(self, points: np.ndarray, radius: np.ndarray, known: Sequence[int]) -> pa.ListArray:
+        """For each point, the tiles that are :meth:`near` it and not ``known``. A zero vector has none."""
+        rows, tiles = self.near(points, radius)
+        wanted = np.flatnonzero(~np.isin(tiles, known) & points.any(axis=1)[rows])
+        wanted = wanted[np.argsort(rows[wanted], kind="stable")]
+        return pa.ListArray.from_arrays(np.searchsorted(rows[wanted], np.arange(len(points) + 1)), tiles[wanted])
+
 
 class Matcher:
     """Signatures that fit in one task, tiled so that a query is scored only against those near it."""

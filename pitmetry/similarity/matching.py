@@ -44,7 +44,8 @@ def match_signatures(
         fault_date. The last five are null without a match.
     """
     dated = library.withColumn("date", iso_date(utc_date(F.col("timestamp")))).drop("timestamp")
-    return nearest(readings.select("id", *shown, signature_vector(scaling)), dated, threshold).select(
+    queries = readings.select("id", *shown, signature_vector(scaling))
+    return nearest(queries, dated, threshold, keep_vector=False).select(
         "id",
         *shown,
         F.col("score").isNotNull().alias("matched"),
@@ -89,7 +90,7 @@ def threshold_sweep(readings: DataFrame, library: DataFrame, thresholds: Sequenc
         )
 
     return (
-        nearest(judged, library.select("id", "vector"), min(thresholds) / 10_000)
+        nearest(judged, library.select("id", "vector"), min(thresholds) / 10_000, keep_vector=False)
         .agg(F.array(*map(tally, thresholds)).alias("tallies"))
         .select(F.inline("tallies"))
         .withColumn("fault_recall", ratio(F.col("flagged_faults"), F.col("faults")))
@@ -110,7 +111,7 @@ def search_all_faults(readings: DataFrame, threshold: float = THRESHOLD, cell: f
     representatives = top_per_key(anomalous_readings(vectors).withColumn("cell", grid_cell), "cell", 2, "id")
     library = materialize(representatives.select(*vectors.columns))
     other_than_itself = [Rule("id", np.not_equal, "signature_id")]
-    matches = nearest(vectors.drop("alert_label"), library, threshold, rules=other_than_itself)
+    matches = nearest(vectors.drop("alert_label"), library, threshold, rules=other_than_itself, keep_vector=False)
     return matches.where(F.col("score").isNotNull()).select(
         "id", "signature_id", F.col("signature_alert_label").alias("fault_label"), "score"
     )
@@ -125,7 +126,7 @@ def fault_precedents(readings: DataFrame, count: int = 3, threshold: float = THR
         Rule("machine_id", np.not_equal, "signature_machine_id"),
         Rule("timestamp", np.greater, "signature_timestamp"),
     ]
-    matches = nearest(latest, _possible_precedents(faults, count), threshold, count, rules)
+    matches = nearest(latest, _possible_precedents(faults, count), threshold, count, rules, keep_vector=False)
     return matches.where(F.col("score").isNotNull()).select(
         "machine_id",
         "rank_no",

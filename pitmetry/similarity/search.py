@@ -1,28 +1,29 @@
 """Exact nearest-neighbour join by cosine, for a library of any size.
 
 A library whose measured size is small is broadcast, and the queries aren't shuffled at all. A larger
-one is cut into tiles of nearby vectors. Each query first visits its own tile, which tells it the
-score to beat, and then only the tiles that could hold something as good. Neither way forms all pairs.
+one is cut into tiles of nearby vectors, and only the most visited tiles are broadcast, up to the same
+size. Each query first searches its own tile, which tells it the score to beat. That settles most
+queries, and the others go on to the tiles that could hold something as good. Neither way forms all pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pitmetry.operators.ranking import top_per_key
 from pitmetry.session import Setting, materialize
-from pitmetry.similarity.kernel import Matcher, Rule, Tiling, directions, in_tables, reach
+from pitmetry.similarity.kernel import Matcher, Rule, Tiling, directions, in_tables, reach, scores_to_beat
 from pitmetry.similarity.vectors import DIMENSIONS, has_direction, unit_components
 
-# The largest library that is broadcast, and the rows of each side in one task beyond it.
+# The most of a library that is broadcast, and the rows of each side in one task beyond it.
 BROADCAST_BYTES = Setting("spark.pitmetry.search.broadcastBytes", 16 * 2**20)
 BLOCK_ROWS = Setting("spark.pitmetry.search.blockRows", 50_000)
 
@@ -31,7 +32,12 @@ _DRAWS_PER_TILE = 16
 
 
 def nearest(
-    queries: DataFrame, library: DataFrame, threshold: float, count: int = 1, rules: Sequence[Rule] = ()
+    queries: DataFrame,
+    library: DataFrame,
+    threshold: float,
+    count: int = 1,
+    rules: Sequence[Rule] = (),
+    keep_vector: bool = True,
 ) -> DataFrame:
     """Left join each query to the ``count`` signatures that are most similar to it.
 
@@ -39,17 +45,26 @@ def nearest(
     match needs at least ``threshold`` and must meet all ``rules``. Ties go to the lowest signature id,
     and a zero vector matches nothing.
 
+    Args:
+        keep_vector: whether to return the query's ``vector``. A large search writes far less without it.
+
     Returns:
         The query's columns, the library's other columns with the prefix ``signature_``, ``score`` and
         ``rank_no``. A query without a match has one row, with a null signature and score.
     """
     signatures = library.where(has_direction(F.col("vector"))).toDF(*(f"signature_{c}" for c in library.columns))
+    rows, size = signatures.agg(F.count("*"), _total_bytes(signatures)).first()
+    if size <= BROADCAST_BYTES.of(queries.sparkSession):
+        matches = _search_broadcast(queries, signatures, threshold, count, rules)
+    else:
+        matches = _search_tiled(queries, signatures, rows, float(threshold), count, rules, keep_vector)
+    return matches if keep_vector else matches.drop("vector")
+
+
+def _total_bytes(signatures: DataFrame) -> Column:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in signatures.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (DIMENSIONS + len(signatures.columns))))
-    rows, size = signatures.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    if size <= BROADCAST_BYTES.of(queries.sparkSession):
-        return _search_broadcast(queries, signatures, threshold, count, rules)
-    return _search_tiled(queries, signatures, rows, threshold, count, rules)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _match_schema(queries: DataFrame, signatures: DataFrame) -> StructType:
@@ -77,29 +92,100 @@ def _search_broadcast(
 
 
 def _search_tiled(
-    queries: DataFrame, signatures: DataFrame, rows: int, threshold: float, count: int, rules: Sequence[Rule]
+    queries: DataFrame,
+    signatures: DataFrame,
+    rows: int,
+    threshold: float,
+    count: int,
+    rules: Sequence[Rule],
+    keep_vector: bool,
 ) -> DataFrame:
-    block_rows = BLOCK_ROWS.of(queries.sparkSession)
+    spark = queries.sparkSession
+    block_rows = BLOCK_ROWS.of(spark)
     tiling, tiled = _tile_library(signatures, rows, block_rows)
+    columns = _match_schema(queries, signatures).names
 
-    at_home = materialize(_with_home_tile(queries.withColumn("floor", F.lit(threshold)), "vector", tiling))
-    first = _match_in_tiles(at_home, tiled, count, rules, block_rows, whole_tiles=False)
-
-    # The first pass met one block of the home tile. The second visits all that could do as well.
-    to_beat = first.where((F.col("rank_no") == count) & F.col("score").isNotNull()).select("id", "score")
-    informed = at_home.join(to_beat, "id", "left").select(*queries.columns, F.coalesce("score", "floor").alias("floor"))
-
-    def visit_near_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            askers, tiles = tiling.near(directions(batch["vector"]), reach(batch["floor"].to_numpy()))
-            yield batch.take(askers).append_column("tile", pa.array(tiles))
-
-    visits = materialize(informed.mapInArrow(visit_near_tiles, _with_tile_field(informed)))
-    second = _match_in_tiles(visits, tiled, count, rules, block_rows, whole_tiles=True)
-    found = second.where(F.col("score").isNotNull()).select("id", *signatures.drop("signature_vector").columns, "score")
-    best = top_per_key(found, "id", count, F.desc("score"), "signature_id")
-    joined = at_home.join(best, "id", "left").fillna({"rank_no": 1})
-    return joined.select(*_match_schema(queries, signatures).names)
+    # One row per tile, so at most 2 ** _MAX_DEPTH.
+    sizes = materialize(
+        tiled.groupBy("tile").agg(
+            F.ceil(F.count("*") / block_rows).alias("blocks"), _total_bytes(signatures).alias("bytes")
+        )
+    )
+    layout = materialize(_lay_out(_with_home_tile(queries.select("vector"), "vector", tiling), sizes, block_rows))
+    visited = layout.collect()
+    busy = _busiest_tiles(visited, BROADCAST_BYTES.of(spark))
+    crowded = {row.tile for row in visited if row.blocks > 1}
+
+    def search_home(matcher: Matcher, asking: pa.Table, searched: Sequence[int]) -> pa.Table:
+        matches = matcher.match(asking.drop_columns("tile"), threshold)
+        floor = scores_to_beat(matches, count, threshold)
+        open_tiles = tiling.others_near(directions(matches["vector"]), reach(floor), searched)
+        return matches.append_column("floor", pa.array(floor)).append_column("open_tiles", open_tiles)
+
+    def search_first_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        home = asking["tile"][0].as_py()
+        searched = [home] if len(offered) and home not in crowded else []
+        return search_home(Matcher(offered, count, rules), asking, searched)
+
+    home_schema = _match_schema(queries, signatures).add("floor", "double").add("open_tiles", ArrayType(LongType()))
+    travellers = _with_home_tile(queries, "vector", tiling).where(~F.col("tile").isin(busy))
+    quiet = layout.where(~F.col("tile").isin(busy))
+    first = _match_in_tiles(travellers, tiled, quiet, search_first_block, home_schema, whole_tiles=False)
+
+    if busy:
+        shared = spark.sparkContext.broadcast(tiled.where(F.col("tile").isin(busy)).drop("tile").toArrow())
+        arrow_schema = to_arrow_schema(home_schema)
+
+        def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = None
+            for table in in_tables(batches):
+                homes = tiling.home(directions(table["vector"]))
+                asking = table.append_column("tile", pa.array(homes)).filter(np.isin(homes, busy))
+                if len(asking):
+                    matcher = matcher or Matcher(shared.value, count, rules)
+                    yield from search_home(matcher, asking, busy).cast(arrow_schema).to_batches()
+
+        first = queries.mapInArrow(search_in_place, home_schema).union(first)
+
+    is_open = F.size("open_tiles") > 0
+    needed = {"vector": F.when(is_open | F.lit(keep_vector), F.col("vector")), "floor": F.when(is_open, F.col("floor"))}
+    first = materialize(first.withColumns(needed))
+
+    def search_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        floor = asking["floor"].to_numpy()
+        matches = Matcher(offered, count, rules).match(asking.drop_columns(["floor", "tile"]), floor)
+        return matches.filter(matches["score"].is_valid())
+
+    unsettled = first.where(is_open)
+    visits = unsettled.where("rank_no = 1").select(*queries.columns, "floor", F.explode("open_tiles").alias("tile"))
+    layout = _lay_out(visits, sizes, block_rows)
+    second = _match_in_tiles(visits, tiled, layout, search_block, _match_schema(queries, signatures), whole_tiles=True)
+    return first.where(~is_open).select(columns).union(_best_matches(unsettled.select(columns).union(second), count))
+
+
+def _lay_out(visits: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
+    """For each visited tile: its ``blocks`` and ``bytes``, 0 if it is empty, its ``visitors`` and their ``lanes``."""
+    crowds = visits.groupBy("tile").agg(F.count("*").alias("visitors"))
+    return crowds.join(sizes, "tile", "left").fillna(0).withColumn("lanes", F.ceil(F.col("visitors") / block_rows))
+
+
+def _busiest_tiles(layout: Sequence[Row], room: int) -> list[int]:
+    """The tiles with most visitors for their size, as many as fit into ``room`` bytes."""
+    busy = []
+    for row in sorted(layout, key=lambda row: (row.bytes / row.visitors, row.tile)):
+        if 0 < row.bytes <= room:
+            busy.append(row.tile)
+            room -= row.bytes
+    return busy
+
+
+def _best_matches(candidates: DataFrame, count: int) -> DataFrame:
+    """Each query's best rows. Its row of nulls stays only if it has no other."""
+    if count > 1:
+        # Both passes meet the first block of a crowded home tile.
+        candidates = candidates.dropDuplicates(["id", "signature_id"])
+    best = top_per_key(candidates, "id", count, F.desc("score"), "signature_id")
+    return best.where((F.col("rank_no") == 1) | F.col("score").isNotNull())
 
 
 def _tile_library(signatures: DataFrame, rows: int, block_rows: int) -> tuple[Tiling, DataFrame]:
@@ -130,39 +216,40 @@ def _with_home_tile(df: DataFrame, vector: str, tiling: Tiling) -> DataFrame:
 
 
 def _match_in_tiles(
-    visits: DataFrame, tiled: DataFrame, count: int, rules: Sequence[Rule], block_rows: int, whole_tiles: bool
+    visits: DataFrame,
+    tiled: DataFrame,
+    layout: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    whole_tiles: bool,
 ) -> DataFrame:
-    """Match the queries that visit a tile with its signatures: with all of them, or with its first block.
+    """Give ``search`` the queries that visit a tile and its signatures: all of them, or its first block.
 
     A crowded tile is salted on both sides, its signatures into blocks and its visitors into lanes, so
-    a task never holds much more than ``block_rows`` of either.
+    a task never holds much more than a block of either. Visitors of an empty tile meet an empty block.
     """
 
-    def shares(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("tile").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
     def own(identity: str, parts: str) -> Column:
-        return F.pmod(F.xxhash64(identity), F.col(parts))
+        return F.pmod(F.xxhash64(identity), F.coalesce(parts, F.lit(1)))
 
     def each(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
     # One row per tile, so at most 2 ** _MAX_DEPTH.
-    layout = F.broadcast(shares(visits, "lanes").join(shares(tiled, "blocks"), "tile"))
-    askers = visits.join(layout, "tile").withColumn("lane", own("id", "lanes"))
+    layout = F.broadcast(layout.select("tile", "lanes", "blocks"))
+    askers = visits.join(layout, "tile", "left").withColumn("lane", own("id", "lanes"))
     askers = askers.withColumn("block", each("blocks") if whole_tiles else F.lit(0).cast("long"))
     answers = tiled.join(layout, "tile").withColumn("block", own("signature_id", "blocks"))
     answers = answers.where(F.lit(whole_tiles) | (F.col("block") == 0)).withColumn("lane", each("lanes"))
 
     cell = ["tile", "block", "lane"]
-    query_side, signature_side = visits.drop("tile"), tiled.drop("tile")
-    query_columns, signature_columns = query_side.columns, signature_side.columns
-    schema = _match_schema(query_side, signature_side)
+    query_columns, signature_columns = visits.drop("tile").columns, tiled.drop("tile").columns
     arrow_schema = to_arrow_schema(schema)
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        matcher = Matcher(offered.select(signature_columns), count, rules)
-        matches = matcher.match(asking.select(query_columns).combine_chunks(), asking["floor"].to_numpy())
+        if not len(asking):
+            return arrow_schema.empty_table()
+        matches = search(asking.select([*query_columns, "tile"]).combine_chunks(), offered.select(signature_columns))
         # Timestamps come in with the session's zone, but must go back marked as UTC.
         return matches.cast(arrow_schema)
 

@@ -8,6 +8,7 @@ from pitmetry.jobs import signatures as job
 from pitmetry.plans import similarity
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import READINGS
+from pitmetry.session import materialize
 from pitmetry.similarity import matching
 from pitmetry.similarity.clusters import cluster_faults
 from pitmetry.similarity.cover import cover_faults
@@ -74,6 +75,45 @@ def test_nearest_equals_brute_force(spark, strategy, count, threshold):
     assert rows_of(found, "id", "rank_no", "signature_id", "score") == sorted(expected)
 
 
+def vector_rows(spark, vectors):
+    return spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": vectors.tolist()}))
+
+
+@pytest.mark.parametrize("count, threshold", [(1, 0.98), (3, 0.9)])
+def test_a_partly_broadcast_library_gives_the_same_matches(spark, settings, count, threshold):
+    random = np.random.default_rng(7)
+    queries, library = random.normal(size=(600, 5)), random.normal(size=(900, 5))
+    queries[::7] = library[::3] = [1, 2, 3, 0, 0]
+    queries[1::50] = 0
+    sides = vector_rows(spark, queries), vector_rows(spark, library)
+    columns = "id", "rank_no", "signature_id", "score", "vector"
+    expected = rows_of(nearest(*sides, threshold, count), *columns)
+
+    settings(BROADCAST_BYTES.name, 15_000)
+    settings(BLOCK_ROWS.name, 40)
+    assert rows_of(nearest(*sides, threshold, count), *columns) == expected
+
+
+def test_a_large_library_does_not_make_all_readings_be_written_twice(spark, settings, monkeypatch):
+    vectors = np.random.default_rng(9).integers(1, (10, 300, 150, 50, 100), size=(400, 5)).tolist()
+    rows = [fault(key, vectors[key % 400], label="Fuite" if key < 800 else "Normal") for key in range(4000)]
+    written = []
+
+    def recorded(df):
+        written.append(materialize(df))
+        return written[-1]
+
+    monkeypatch.setattr("pitmetry.similarity.search.materialize", recorded)
+    settings(BROADCAST_BYTES.name, 20_000)
+    found = matching.search_all_faults(frame(spark, READINGS, rows))
+
+    twins = [(key, key + 400 if key < 400 else key % 400) for key in range(4000)]
+    assert rows_of(found, "id", "signature_id") == twins
+    of_readings = [table for table in written if "vector" in table.columns]
+    assert sum(table.count() for table in of_readings) == len(rows)
+    assert sum(table.where("vector IS NOT NULL").count() for table in of_readings) < len(rows) / 10
+
+
 def test_precedents_stay_exact_among_many_copies(spark, strategy, tmp_path):
     random = np.random.default_rng(5)
     shared = [(9, 0, 80, 0, 20), (2, 200, 70, 0, 0), (0, 0, 0, 0, 0)]
