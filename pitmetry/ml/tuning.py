@@ -6,6 +6,7 @@ Whole machines are dealt to the folds instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -16,8 +17,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitmetry.ml.depths import score_at_depths
 from pitmetry.ml.detector import DETECTOR, detector_rows
-from pitmetry.ml.forest import area_under_roc, score
+from pitmetry.ml.forest import area_under_roc
 from pitmetry.operators.sequences import in_order, row_number
 from pitmetry.session import cached, literal_rows, materialize, side_by_side
 
@@ -31,6 +33,8 @@ TRIAL_COLUMNS = {
     "chosen": "boolean",
 }
 
+_TASKS_PER_CORE = 4
+
 
 class DepthChoice(NamedTuple):
     """The scores of all trials, and the best depth trained on all rows."""
@@ -59,19 +63,19 @@ def choose_depth(
 
     with cached(DETECTOR.examples(rows, keep=["fold"])) as examples:
         folds = _measure_folds(examples, fold_count)
-        # The deep forests take longest, so they start first.
-        grid = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in folds]
-        areas = dict(zip(grid, side_by_side(rows.sparkSession, *(partial(_trial, examples, *cell) for cell in grid))))
+        tasks = (partial(_trials, examples, sorted(set(depths)), fold) for fold in folds)
+        areas = dict(zip(folds, side_by_side(rows.sparkSession, *tasks, at_once=_forests_at_once(examples))))
 
         def mean_area(depth: int) -> float:
-            return fmean([areas[depth, fold] for fold in folds if fold.has_both_classes()] or [0.0])
+            return fmean([areas[fold][depth] for fold in folds if fold.has_both_classes()] or [0.0])
 
         best = max(sorted(depths), key=mean_area)
         model = DETECTOR.pipeline(replace(DETECTOR, depth=best).grow(examples))
 
     trials = [
-        (depth, fold.number, fold.train_rows, fold.test_rows, fold.test_faults, areas[depth, fold], depth == best)
-        for depth, fold in sorted(grid)
+        (depth, fold.number, fold.train_rows, fold.test_rows, fold.test_faults, areas[fold][depth], depth == best)
+        for depth in sorted(depths)
+        for fold in folds
     ]
     return DepthChoice(literal_rows(rows.sparkSession, trials, TRIAL_COLUMNS), model)
 
@@ -90,10 +94,19 @@ def _measure_folds(examples: DataFrame, fold_count: int) -> list[_Fold]:
     return [_Fold(number, *counts) for number, counts in enumerate(examples.agg(*sizes).first())]
 
 
-def _trial(examples: DataFrame, depth: int, fold: _Fold) -> float | None:
-    """The area under the ROC curve on one fold, after learning from the others."""
+def _forests_at_once(examples: DataFrame) -> int:
+    """A growing forest caches its own copy of the rows, so no more grow together than keep the cores busy."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(_TASKS_PER_CORE * cores / max(examples.rdd.getNumPartitions(), cores))
+
+
+def _trials(examples: DataFrame, depths: Sequence[int], fold: _Fold) -> dict[int, float | None]:
+    """By depth, the area under the ROC curve on one fold after learning from the others. One forest serves all."""
     if not fold.has_both_classes():
-        return None
+        return dict.fromkeys(depths)
     tested = F.col("fold") == fold.number
-    trees = replace(DETECTOR, depth=depth).grow(examples.where(~tested))
-    return area_under_roc(score(trees, examples.where(tested)))
+    trees = replace(DETECTOR, depth=max(depths)).grow(examples.where(~tested))
+    with cached(score_at_depths(trees, examples.where(tested), depths)) as scored:
+        return {
+            depth: area_under_roc(scored.withColumnRenamed(f"probability_{depth}", "probability")) for depth in depths
+        }

@@ -1,5 +1,7 @@
 """The models, judged on readings that they didn't learn from."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +9,13 @@ from pyspark.sql import functions as F
 from pitmetry.functions.clock import instant
 from pitmetry.jobs import prediction as job
 from pitmetry.ml import detector, fault_kinds, forecast
-from pitmetry.ml.forest import score
+from pitmetry.ml.forest import Forest, score
+from pitmetry.ml.tuning import choose_depth
 from pitmetry.plans import prediction, streams
 from pitmetry.plans.prediction import SPLIT_TIME
 from pitmetry.plans.sql import statement
 from pitmetry.schemas import MACHINES, MEASURES, MESSAGES, READINGS
+from pitmetry.session import cached
 from pitmetry.sources.models import load_model
 from pitmetry.sources.store import MissingTableError, Store
 from tests.builders import frame, reading, rows_of
@@ -163,6 +167,25 @@ def test_cross_validation_keeps_machines_apart_and_saves_the_best_depth(sample_s
     assert load_model(sample_store, "tuned_detector").stages[-1].getMaxDepth() == means.idxmax()
 
 
+def test_cross_validation_grows_one_forest_per_fold_and_scores_like_separate_ones(sample, monkeypatch):
+    grow, grown = Forest.grow, []
+
+    def recorded(forest, examples):
+        grown.append(examples)
+        return grow(forest, examples)
+
+    monkeypatch.setattr(Forest, "grow", recorded)
+    trials = choose_depth(sample.read(READINGS), sample.read(MACHINES)).trials
+    assert len(grown) == 3 + 1
+
+    with cached(grown[-1]) as examples:
+        for fold, depth in enumerate((3, 5, 8)):
+            trees = grow(replace(detector.DETECTOR, depth=depth), examples.where(F.col("fold") != fold))
+            scored = score(trees, examples.where(F.col("fold") == fold)).selectExpr("label AS target", "probability")
+            found = trials.where(f"fold = {fold} AND max_depth = {depth}").first().auc
+            assert found == pytest.approx(area_under_roc(to_pandas(scored)), abs=1e-12)
+
+
 def test_cross_validation_of_one_machine_has_no_scores(spark, store):
     labels = ["Normal", "Fuite"] * 50
     store.replace(READINGS, frame(spark, READINGS, [reading(key, alert_label=text) for key, text in enumerate(labels)]))
