@@ -122,8 +122,8 @@ JOBS = {
     ),
     "clusters": Command("Group the faults into families", lambda at: signatures.rebuild_clusters(at.tables, at.store)),
     "publish": Command(
-        "Write the readings as JSON messages and print their folder",
-        lambda at: exchange.publish_readings(at.tables, at.store).folder,
+        "Write the readings as JSON messages in gzip files and print their folder",
+        lambda at: exchange.publish_readings(at.tables, at.store, compress=True).folder,
     ),
     "export_configs": Command(
         "Write the configurations as JSON documents and print their folder",

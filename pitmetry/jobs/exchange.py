@@ -20,6 +20,9 @@ from pitmetry.sources.store import Store
 from pitmetry.sources.tables import TableSource, TableTarget
 from pitmetry.streaming.ingest import start_ingest
 
+# A gzip file can't be split among the tasks that read it, so a new one starts after about 128 MB of text.
+_GZIP_FILES = {"compression": "gzip", "maxRecordsPerFile": 250_000}
+
 
 class Export(NamedTuple):
     """The new folder of an export, and what was written to it."""
@@ -36,12 +39,18 @@ def copy_fleet_tables(source: TableSource, target: TableTarget) -> list[str]:
     return [table.name for table in present]
 
 
-def publish_readings(source: TableSource, store: Store) -> Export:
-    """Write each reading of a typed machine as one line of JSON that the ingest job can consume."""
+def publish_readings(source: TableSource, store: Store, compress: bool = False) -> Export:
+    """Write each reading of a typed machine as one line of JSON that the ingest job can consume.
+
+    Args:
+        compress: write gzip files, which :func:`load_message_files` reads as they are. Every line
+            repeats all keys, so they take a fraction of the space.
+    """
     # As a table the roster has a known size, so a small one is joined without shuffling the readings.
     roster = materialize(machine_roster(source.read(MACHINES), source.read(MACHINE_TYPES)))
     messages = encode_messages(with_machine(source.read(READINGS), roster))
-    folder = store.publish("outbox", messages.select("body").write.text)
+    lines = messages.select("body").write.options(**(_GZIP_FILES if compress else {}))
+    folder = store.publish("outbox", lines.text)
     return Export(folder, messages.select("id", "machine_id", "type_name", "body"))
 
 

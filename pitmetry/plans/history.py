@@ -76,4 +76,4 @@ def fan_stoppages(spark: SparkSession, data: Tables) -> DataFrame:
 def telemetry_publish_job(spark: SparkSession, data: Tables) -> DataFrame:
     """Publish the readings of all typed machines as JSON messages, and return the messages."""
     store = new_store(spark, data)
-    return publish_readings(store, store).rows
+    return publish_readings(store, store, compress=True).rows

@@ -1,5 +1,6 @@
 """Decoding and publishing JSON messages. The damaged bodies are made up for the tests."""
 
+import gzip
 import json
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pitmetry.jobs.exchange import load_message_files, publish_readings
 from pitmetry.operators.messages import MESSAGE_KEYS, decode_messages, key_profile
+from pitmetry.plans import history
 from pitmetry.schemas import MEASURES, MESSAGES, READINGS
+from pitmetry.sources.store import Store
 from pitmetry.streaming.ingest import QUARANTINE, ingested_readings
 from tests.builders import body, deliveries, frame, rows_of
 from tests.comparison import assert_same_rows, run_sql
@@ -135,6 +138,18 @@ def test_published_messages_decode_to_the_readings_of_typed_machines(store, awkw
     assert {tuple(json.loads(line)) for line in lines} == {MESSAGE_KEYS}
 
 
+def test_the_publish_job_writes_small_files_that_ingest_can_load(spark, sample, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path, sample)
+    monkeypatch.setattr(history, "new_store", lambda *_: store)
+    bodies = rows_of(history.telemetry_publish_job(spark, sample), "body")
+    folder = store.path("outbox", store.last_write("outbox"))
+    files = [file.read_bytes() for file in Path(folder).glob("part-*")]
+
+    assert sum(map(len, files)) < sum(map(len, bodies)) / 5
+    assert sorted(line.decode() for file in files for line in gzip.decompress(file).splitlines()) == bodies
+    assert sum(rows_of(load_message_files(store, folder), "new_rows")) == len(bodies)
+
+
 def test_message_files_are_loaded_once(store, tmp_path):
     backlog = tmp_path / "backlog"
     backlog.mkdir()
