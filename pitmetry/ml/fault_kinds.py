@@ -16,11 +16,17 @@ from pitmetry.schemas import MEASURES
 # A forest keeps counts per class in every node. More labels than this are free text, and no kinds.
 MAX_KINDS = 1000
 
+# With many kinds every task fills its room for counts, however few its rows, and the tasks share one heap.
+# This much still holds a whole level of the forest for up to 15 kinds.
+_COUNTS_MB = 96
+
 
 def _forest(kinds: int) -> Forest:
     """Enough leaves and cuts for all kinds. Entropy halves them, where Gini may peel off one at a time."""
     depth, bins = max(8, 2 * kinds.bit_length()), max(32, 2 * kinds)
-    return Forest(tuple(MEASURES), depth=depth, bins=bins, features_per_split="0.5", impurity="entropy")
+    return Forest(
+        tuple(MEASURES), depth=depth, bins=bins, features_per_split="0.5", impurity="entropy", counts_mb=_COUNTS_MB
+    )
 
 
 def _fault_rows(readings: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ class Forest:
 
     Faults sit in the outer percent of a measure. MLlib's default of 32 quantile ``bins`` can't put a
     split there, so the default here is finer.
+
+    A task holds ``counts_mb`` of counts per node, bin and class. Nodes beyond that wait for another pass.
     """
 
     features: tuple[str, ...]
@@ -36,6 +38,7 @@ class Forest:
     features_per_split: str = "auto"
     impurity: str = "gini"
     seed: int = SEED
+    counts_mb: int = 256
 
     def fit(self, rows: DataFrame, classes: int = 2) -> PipelineModel:
         """Learn ``label``, from 0 to ``classes - 1``, from rows with a unique ``id`` and the features."""
@@ -58,6 +61,7 @@ class Forest:
             featureSubsetStrategy=self.features_per_split,
             impurity=self.impurity,
             seed=self.seed,
+            maxMemoryInMB=self.counts_mb,
         )
         # Each output column of a forest walks the trees or copies their votes. One is enough.
         return classifier.fit(examples).setRawPredictionCol("").setPredictionCol("")

@@ -234,6 +234,12 @@ def test_each_of_many_labels_can_be_named(spark):
         fault_kinds.train_kind_classifier(readings, max_kinds=119)
 
 
+def test_eight_tasks_learn_the_kinds_with_under_a_gigabyte_of_counts(spark):
+    rows = [reading(key, alert_label=f"code {key}", **dict.fromkeys(MEASURES, key)) for key in range(20)]
+    _, trees, _ = fault_kinds.train_kind_classifier(frame(spark, READINGS, rows)).stages
+    assert 8 * trees.getMaxMemoryInMB() < 1024
+
+
 def test_forecast_features_come_from_the_past_and_labels_from_the_next_minute(awkward, awkward_dir):
     expected = """
         WITH timed AS (SELECT *, date_trunc('minute', timestamp) AS minute FROM sensor_data),
