@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitmetry.functions.labels import is_fault
+from pitmetry.functions.numbers import or_default
 from pitmetry.operators.catalog import config_documents
+from pitmetry.operators.constraints import highest_id
 from pitmetry.operators.joins import machine_roster, with_machine
 from pitmetry.operators.messages import encode_messages
 from pitmetry.schemas import BRANDS, CONFIGS, FLEET_TABLES, MACHINE_TYPES, MACHINES, READINGS
@@ -67,21 +69,31 @@ def load_message_files(store: Store, folder: str) -> DataFrame:
     Readings get the load time and ids above the stored ones. A file that an earlier run loaded is
     skipped. Returns, per machine, the rows that it had and the rows that this run added.
     """
+    messages = file_messages(store.spark, folder)
     before = store.writes(READINGS.name)
-    start_ingest(file_messages(store.spark, folder), store, feed="files").awaitTermination()
+    # The history is read once: a row per machine serves both the numbering and the report.
+    old = materialize(_ids_per_machine(store.read_as_of(READINGS, before)))
+    start_ingest(messages, store, feed="files", highest_stored_id=highest_id(old, "last_id")).awaitTermination()
     since = takewhile(lambda write: write not in before[-1:], store.history(READINGS.name))
     added = store.read_writes(READINGS, list(since))
 
-    is_new = F.col("is_new")
-    old = store.read_as_of(READINGS, before).withColumn("is_new", F.lit(False))
     return (
-        old.union(added.withColumn("is_new", F.lit(True)))
+        old.unionByName(added, allowMissingColumns=True)
         .groupBy("machine_id")
         .agg(
-            F.count_if(~is_new).alias("old_rows"),
-            F.count_if(is_new).alias("new_rows"),
-            F.count_if(is_new & is_fault()).alias("new_faults"),
-            F.sum(F.when(is_new, F.col("oil_temp_c"))).cast("decimal(28,2)").alias("new_oil_temp_sum"),
-            F.count_distinct("id").alias("distinct_ids"),
+            or_default(F.sum("readings"), 0).alias("old_rows"),
+            F.count("id").alias("new_rows"),
+            F.count_if(is_fault()).alias("new_faults"),
+            F.sum("oil_temp_c").cast("decimal(28,2)").alias("new_oil_temp_sum"),
+            # New ids lie above all old ones, so none is counted twice.
+            (or_default(F.sum("ids"), 0) + F.count_distinct("id")).alias("distinct_ids"),
         )
     )
+
+
+def _ids_per_machine(readings: DataFrame) -> DataFrame:
+    """Each machine's number of ``readings``, its number of different ``ids`` and its ``last_id``."""
+    copies = readings.groupBy("machine_id", "id").count()
+    return copies.groupBy("machine_id").agg(
+        F.sum("count").alias("readings"), F.count("id").alias("ids"), F.max("id").alias("last_id")
+    )

@@ -13,7 +13,7 @@ from pitmetry.operators.messages import stamp_event_time, validate_messages
 from pitmetry.schemas import INGESTED, MACHINES, READINGS, derived_table
 from pitmetry.session import cached, materialize
 from pitmetry.sources.database import Database
-from pitmetry.sources.store import Store
+from pitmetry.sources.store import REPLACE, Store
 from pitmetry.sources.tables import TableSource
 from pitmetry.streaming.following import Readings
 from pitmetry.streaming.runner import start, start_appending
@@ -41,6 +41,7 @@ def start_ingest(
     every: timedelta | None = None,
     feed: str = "queue",
     trust_clocks: bool = False,
+    highest_stored_id: int | None = None,
 ) -> StreamingQuery:
     """Append the valid messages to the readings, and keep the others in quarantine with the reason.
 
@@ -48,6 +49,8 @@ def start_ingest(
         catalog: where the fleet is looked up anew for each batch. Default: the store.
         feed: names this source of messages. Each feed keeps its own progress.
         trust_clocks: stamp a reading with its message's time, where usable, instead of its arrival.
+        highest_stored_id: the highest id among the store's readings, if the caller has just read them and
+            nothing else writes to them until the stream ends. They are then not read again to find it.
     """
     time = F.coalesce("message_time", "received_at") if trust_clocks else F.col("received_at")
 
@@ -56,7 +59,7 @@ def start_ingest(
         checked = validate_messages(batch, (catalog or store).read(MACHINES))
         with cached(checked.withColumns({"body": F.when(rejected, F.col("body")), "timestamp": time})) as checked:
             store.append(QUARANTINE, checked.where(rejected).hint("rebalance"), label)
-            readings = _with_ids(checked.where(~rejected), _last_reading_id(store))
+            readings = _with_ids(checked.where(~rejected), _last_reading_id(store, highest_stored_id))
             readings = readings.withColumnRenamed("received_at", "ingested_at")
             store.append(INGESTED, apply_defaults(readings, INGESTED), label)
 
@@ -83,7 +86,7 @@ def ingested_readings(store: Store) -> DataFrame:
     return store.read_writes(INGESTED, store.writes(INGESTED.name))
 
 
-def _last_reading_id(store: Store) -> int:
+def _last_reading_id(store: Store, highest_stored_id: int | None) -> int:
     """The highest id that is stored, was inherited or that ingest gave out, even if it was removed since.
 
     Ids rise from batch to batch, so the whole history is read only after something else wrote to it.
@@ -97,6 +100,9 @@ def _last_reading_id(store: Store) -> int:
     if (last and only_ingest) or not store.exists(READINGS):
         return last
     writes = store.writes(READINGS.name)
+    # A replacement hides the inherited readings from the caller, but their ids stay taken.
+    if highest_stored_id is not None and all(write.mode != REPLACE for write in writes):
+        return max(last, highest_stored_id)
     known = store.read_as_of(READINGS, []).union(store.read_writes(READINGS, writes))
     return max(last, highest_id(known, READINGS.key))
 

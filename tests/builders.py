@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,6 +88,17 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def counted(rows: DataFrame, seen: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``seen`` each time that they are read."""
+
+    def pass_on(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 class Crash(Exception):
     """Stands for the loss of the process."""
 

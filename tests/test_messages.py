@@ -5,6 +5,7 @@ import json
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pitmetry.jobs.exchange import load_message_files, publish_readings
 from pitmetry.operators.messages import MESSAGE_KEYS, decode_messages, key_profile
 from pitmetry.plans import history
-from pitmetry.schemas import MEASURES, MESSAGES, READINGS
+from pitmetry.schemas import MACHINES, MEASURES, MESSAGES, READINGS
 from pitmetry.sources.store import Store
+from pitmetry.sources.tables import ParquetFolder
 from pitmetry.streaming.ingest import QUARANTINE, ingested_readings
-from tests.builders import body, deliveries, frame, rows_of
+from tests.builders import body, counted, deliveries, frame, reading, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -167,3 +169,54 @@ def test_message_files_are_loaded_once(store, tmp_path):
     fresh = F.col("timestamp") > F.current_timestamp() - F.expr("INTERVAL 1 HOUR")
     assert ingested_readings(store).where(fresh & F.col("wear_metals_ppm").isNull()).count() == 4
     assert store.read(READINGS).select("id").distinct().count() == store.base.read(READINGS).count() + 4
+
+
+@pytest.fixture
+def backlog(tmp_path):
+    """A folder with one file, which has a message twice, a fault of another machine and two unusable lines."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    lines = [body(), body(), "", "PING", body(machine_id="B", alert_label="Fuite", oil_temp_c=None)]
+    (folder / "1.json").write_text("\n".join(lines))
+    return str(folder)
+
+
+def store_over(spark, folder, readings):
+    write_table(folder, MACHINES, [{"machine_id": "A"}, {"machine_id": "B"}])
+    write_table(folder, READINGS, readings)
+    return Store(spark, folder / "store", ParquetFolder(spark, folder))
+
+
+def test_loading_files_reads_the_history_once(spark, tmp_path, backlog, monkeypatch):
+    store = store_over(spark, tmp_path, [reading(number) for number in range(50)])
+    seen, read = spark.sparkContext.accumulator(0), store.base.read
+    tables = {READINGS: counted(read(READINGS), seen), MACHINES: read(MACHINES)}
+    monkeypatch.setattr(store.base, "read", tables.get)
+
+    assert rows_of(load_message_files(store, backlog), "old_rows", "distinct_ids") == [(0, 1), (50, 52)]
+    assert seen.value == 50
+
+
+def test_loading_files_reports_repeated_ids_and_null_keys_of_the_history(spark, tmp_path, backlog):
+    hot_fault = reading(7, alert_label="Fuite", oil_temp_c=99)
+    odd = [hot_fault, hot_fault, reading(None), reading(7, machine_id="gone"), reading(90, machine_id=None)]
+    store = store_over(spark, tmp_path, odd)
+    store.append(READINGS, frame(spark, READINGS, [reading(500, machine_id="")]))
+
+    report = load_message_files(store, backlog)
+    assert rows_of(report, *report.columns) == [
+        (None, 1, 0, 0, None, 1),
+        ("", 1, 0, 0, None, 1),
+        ("A", 3, 2, 0, Decimal("3.00"), 3),
+        ("B", 0, 1, 1, None, 1),
+        ("gone", 1, 0, 0, None, 1),
+    ]
+    assert min(rows_of(store.read_writes(READINGS, [store.last_write(READINGS.name)]), "id")) > 500
+
+
+def test_loading_files_does_not_reuse_the_id_of_a_removed_reading(spark, tmp_path, backlog):
+    store = store_over(spark, tmp_path, [reading(1), reading(90)])
+    store.replace(READINGS, store.read(READINGS).where("id = 1"))
+
+    assert rows_of(load_message_files(store, backlog), "old_rows", "new_rows") == [(0, 1), (1, 2)]
+    assert rows_of(store.read(READINGS).where("id <= 90"), "id") == [1]
