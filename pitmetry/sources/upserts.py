@@ -27,10 +27,11 @@ def periods_of(rows: DataFrame) -> set[int]:
 
 
 def by_period(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows for writing, so that each period gets few files and a heavy one several tasks. Reads them twice."""
-    spark = rows.sparkSession
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, PERIOD, *order).sortWithinPartitions(PERIOD, *order)
+    """Sort rows for writing, so that each period gets few files and a heavy one several tasks.
+
+    Adaptive execution sizes the tasks from what was shuffled, so the rows are read only once.
+    """
+    return rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, *order)
 
 
 def merge(

@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether a query still works on a thousand times the data."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,10 @@ from pitmetry.operators.joins import with_machine
 from pitmetry.operators.slicing import MIN_SLICE_ROWS, SLICE, slice_busy_keys
 from pitmetry.plans.index import all_queries
 from pitmetry.schemas import READINGS
+from pitmetry.sources.store import PERIOD
 from pitmetry.sources.tables import ParquetFolder
-from tests.builders import arrow_table
+from pitmetry.sources.upserts import by_period
+from tests.builders import arrow_table, counted, rows_of
 
 QUERIES = all_queries()
 
@@ -121,3 +124,19 @@ def test_a_shuffled_join_with_the_fleet_splits_the_busy_machine(spark, settings,
 def test_even_keys_stay_whole(spark, settings):
     settings(MIN_SLICE_ROWS.name, 1000)
     assert slice_busy_keys(rows_with_a_busy_key(spark, 1000), ["machine"], ["time", "id"]).is_busy is None
+
+
+def test_rows_are_read_once_to_sort_them_by_period(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = counted(spark.range(100).withColumn(PERIOD, F.col("id") % 7), seen)
+    assert rows_of(by_period(rows, "id"), "id") == list(range(100))
+    assert seen.value == 100
+
+
+def test_only_a_heavy_period_is_written_by_several_tasks(spark, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    settings("spark.sql.shuffle.partitions", 200)
+    rows = spark.range(60_000, numPartitions=8).withColumn(PERIOD, F.greatest(F.col("id") % 100 - 96, F.lit(0)))
+    placed = by_period(rows, "id").select(PERIOD, F.spark_partition_id().alias("task"), "id").collect()
+    tasks = Counter(period for period, _ in {row[:2] for row in placed})
+    assert tasks.pop(0) >= 4 and tasks == {1: 1, 2: 1, 3: 1}

@@ -94,6 +94,16 @@ def test_dedupe_sets_aside_what_it_cannot_identify(store, inbox):
     assert rows_of(store.read(dedupe.UNIDENTIFIED_MESSAGES), "delivery_id", "body") == list(enumerate(bodies))[1:]
 
 
+def test_dedupe_takes_repeated_deliveries_and_batches_without_a_usable_one(store, inbox):
+    bodies = [body(), body(oil_temp_c=2), body(machine_id=""), body(timestamp="9999-01-01T00:00:00")]
+    unusable = [None, "", body(machine_id=None)]
+    for batch in ([], deliveries(unusable), deliveries(bodies) * 2, deliveries(bodies)):
+        arrive(inbox, dedupe.start_dedupe, store, MESSAGES, batch)
+    kept = rows_of(store.read(dedupe.UNIQUE_MESSAGES), "delivery_id", "body")
+    assert kept == [(number, bodies[number]) for number in (0, 2, 3)]
+    assert rows_of(store.read(dedupe.UNIDENTIFIED_MESSAGES), "body") == unusable
+
+
 def test_streamed_statistics_do_not_add_to_those_of_the_batch_job(store, inbox, awkward_rows, awkward_dir):
     refresh_statistics(store, store)
     arrive(inbox, aggregates.start_model_stats, store, READINGS, awkward_rows[READINGS])
